@@ -52,7 +52,7 @@ def load_files(warehouse: Warehouse, zone: LandingZone, listing: DataFrame, load
                 partial(stage, CONNECTIONS.name, connection_batch(accepted, _IN_FILE, "load_no")),
             )
             report = warehouse.stage(FILE_REPORT, _report(files, refused, site_counts, connection_counts))
-    warehouse.commit(changes=[sites, connections], appends=[rejected], replacements=[report])
+    warehouse.commit(changes=[sites, connections, rejected], replacements=[report])
     return report.rows
 
 

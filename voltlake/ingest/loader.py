@@ -16,14 +16,19 @@ from voltlake.operators import extract
 from voltlake.operators.conform import prepare_batch
 from voltlake.operators.integrity import require_constraints
 from voltlake.operators.ranking import Precedence, keep_first
-from voltlake.operators.upsert import COUNT_NAMES, Loads, count_actions, outranks_stored, plan_upsert
-from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITE_VALUES, SITES
+from voltlake.operators.upsert import COUNT_NAMES, Loads, as_changes, count_actions, outranks_stored, plan_upsert
+from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITE_VALUES, SITES, Table, columns
 from voltlake.storage.warehouse import Staged, Warehouse
 from voltlake.storage.workspace import cached, together
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
+# ``origin`` locates a document, as a JSON object of the columns that its load ordered documents by.
+QUARANTINE = Table(
+    "quarantine",
+    columns(origin="string", child_pos="integer", poi_uuid="string", reason="string", text="string"),
+    key=("origin", "child_pos"),
+)
 
 
 @dataclass(frozen=True)
@@ -41,10 +46,10 @@ def stage_upsert(warehouse: Warehouse, name: str, batch: DataFrame, **options: A
     return Upsert(changes, {"table_name": name, **count_actions(changes.rows, table).first().asDict()})
 
 
-def commit_upserts(warehouse: Warehouse, *upserts: Upsert, **more: Any) -> None:
-    """Commit upserts together with ``more`` arguments of :meth:`Warehouse.commit`."""
-    changes = [upsert.changes for upsert in upserts if upsert.counts["rows_written"]]
-    warehouse.commit(changes=changes, counts=[upsert.counts for upsert in upserts], **more)
+def commit_upserts(warehouse: Warehouse, *upserts: Upsert, changes: Iterable[Staged] = (), **more: Any) -> None:
+    """Commit upserts and log their counts, together with other arguments of :meth:`Warehouse.commit`."""
+    effective = [upsert.changes for upsert in upserts if upsert.counts["rows_written"]]
+    warehouse.commit(changes=[*effective, *changes], counts=[upsert.counts for upsert in upserts], **more)
 
 
 def upsert_rows(warehouse: Warehouse, name: str, rows: DataFrame, precedence: Precedence, **options: Any) -> Upsert:
@@ -71,7 +76,7 @@ def connection_batch(screened: DataFrame, precedence: Precedence, *load_columns:
 def stage_rejects(warehouse: Warehouse, screened: DataFrame, origin: Iterable[str]) -> Staged:
     """Write the records that a load leaves out. ``origin`` names the columns that locate a document."""
     located = screened.withColumn("origin", F.to_json(F.struct(*origin)))
-    staged = warehouse.stage(QUARANTINE, extract.rejects(located, "origin").hint("rebalance"))
+    staged = warehouse.stage(QUARANTINE, as_changes(extract.rejects(located, "origin").distinct()))
     for reason, n_records in staged.rows.groupBy("reason").count().collect():
         log.warning("quarantined %d records: %s", n_records, reason)
     return staged
@@ -114,7 +119,7 @@ def load_documents(
             partial(stage, SITES.name, sites, precedence),
             partial(stage, CONNECTIONS.name, connections, precedence.then("child_pos")),
         )
-    commit_upserts(warehouse, site_upsert, connection_upsert, appends=[rejected, *appends], progress=progress)
+    commit_upserts(warehouse, site_upsert, connection_upsert, changes=[rejected], appends=appends, progress=progress)
     return site_upsert, connection_upsert
 
 
@@ -153,18 +158,10 @@ def _load_pass(warehouse: Warehouse, documents: DataFrame, runs: list[int], load
     with cached(extract.screen(documents.select(*origin, "doc"))) as screened:
         rejected, sites, connections = together(
             warehouse.spark,
-            partial(stage_rejects, warehouse, _not_yet_quarantined(warehouse, screened), origin),
+            partial(stage_rejects, warehouse, screened, origin),
             partial(stage, SITES.name, site_batch(screened, extract.FIRST_COPY, "run_no")),
             partial(stage, CONNECTIONS.name, connection_batch(screened, extract.FIRST_COPY, "run_no")),
         )
-    quarantined = warehouse.progress("quarantined_run_no")
-    if quarantined is None or quarantined < runs[-1]:
-        warehouse.commit(appends=[rejected], progress={"quarantined_run_no": runs[-1]})
+    warehouse.commit(changes=[rejected])
     for run in runs:
         commit_upserts(warehouse, sites[run], connections[run], progress={"run_no": run})
-
-
-def _not_yet_quarantined(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
-    """A pass that stopped between two runs has already quarantined the rejects of the later ones."""
-    quarantined = warehouse.progress("quarantined_run_no")
-    return screened if quarantined is None else screened.where(F.col("run_no") > quarantined)

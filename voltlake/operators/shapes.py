@@ -6,7 +6,7 @@ import json
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,16 +24,18 @@ MAX_COLUMNS = 10_000
 
 # The members that lead to a value; None stands for the elements of an array.
 Path = tuple[str | None, ...]
+Leaves = Mapping[tuple[str, ...], set[str]]
 
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
     int: "integer",
-    float: "fraction",
+    float: "number",
     bool: "boolean",
     type(None): "null",
 }
+_COLUMN_TYPES = {"boolean": "boolean", "integer": "decimal(38,0)", "number": "double"}
 _PATH_COUNTS = pa.schema(
     {
         "group": pa.int64(),
@@ -49,20 +51,21 @@ class ColumnCollision(ValueError):
     """Two paths would be flattened to the same column name."""
 
 
-def path_counts(documents: DataFrame, text: Column | str, group: Column | None = None) -> DataFrame:
-    """Partial counts of the values below the top level of every text that is a JSON object.
+def path_counts(documents: DataFrame, group: str | None = None, tell_integers: bool = False) -> DataFrame:
+    """Partial counts of the values below the top level of every ``doc`` that is a JSON object.
 
-    Rows have ``group`` (an integer that documents are counted by), ``members`` (the path; null for
-    an array's elements), ``json_type``, ``n_values`` and ``n_docs``, and are to be summed. Built-in
-    functions cannot descend to an unknown depth, so tasks walk the documents and emit only counts.
+    Rows have ``group`` (the named integer column), ``members`` (the path; null for an array's
+    elements), ``json_type``, ``n_values`` and ``n_docs``, and are to be summed. With
+    ``tell_integers``, ``integer`` is a type apart from ``number``. Built-in functions cannot descend
+    to an unknown depth, so tasks walk the documents and emit only counts.
     """
-    texts = documents.select(text, F.lit(0) if group is None else group).toDF("text", "group")
-    return texts.mapInArrow(_count_paths, from_arrow_schema(_PATH_COUNTS))
+    texts = documents.select("doc", group or F.lit(0)).toDF("text", "group")
+    return texts.mapInArrow(partial(_count_paths, tell_integers), from_arrow_schema(_PATH_COUNTS))
 
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_paths(tell_integers: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # int() refuses the non-standard constants NaN and Infinity, as strict JSON does.
-    decode = json.JSONDecoder(parse_constant=int).decode
+    decode = json.JSONDecoder(parse_constant=int, parse_int=int if tell_integers else float).decode
     for batch in batches:
         n_values, n_docs = defaultdict(Counter), defaultdict(Counter)
         for text, group in zip(batch["text"].to_pylist(), batch["group"].to_pylist()):
@@ -99,32 +102,27 @@ def _encodable(member: str | None) -> str | None:
     return member and member.encode(errors="replace").decode()
 
 
-def leaf_types(counts: DataFrame, below: Path = ()) -> dict[tuple[str, ...], str]:
-    """The column type of every leaf in :func:`path_counts` that lies under ``below`` through objects only.
+def discover_leaves(documents: DataFrame, below: Path = ()) -> Leaves:
+    """The JSON types of every path under ``below`` that leads through objects only and is somewhere a leaf.
 
-    Arrays are leaves. A leaf whose JSON type varies is kept as text, which loses no value.
+    Arrays are leaves. The result becomes a table's schema, and is refused beyond ``MAX_COLUMNS`` paths.
     """
     members = F.col("members")
     rest = F.slice(members, len(below) + 1, F.size(members))
     is_below = F.slice(members, 1, len(below)) == F.lit(list(below)).cast("array<string>")
-    leaves = counts.where(is_below & (F.size(rest) > 0) & ~F.exists(rest, F.isnull) & (F.col("json_type") != "object"))
-    found = leaves.groupBy(rest).agg(F.collect_set("json_type")).take(MAX_COLUMNS + 1)
+    counts = path_counts(documents, tell_integers=True).where(is_below & (F.size(rest) > 0) & ~F.exists(rest, F.isnull))
+    found = counts.groupBy(rest).agg(F.collect_set("json_type")).take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the documents have more than {MAX_COLUMNS} distinct paths, too many for a table")
-    return {tuple(path): _column_type(set(kinds) - {"null"}) for path, kinds in sorted(found)}
+    types = {tuple(path): set(kinds) - {"null"} for path, kinds in sorted(found)}
+    return {path: kinds for path, kinds in types.items() if kinds != {"object"}}
 
 
-def _column_type(kinds: set[str]) -> str:
-    if kinds == {"boolean"}:
-        return "boolean"
-    if kinds == {"integer"}:
-        return "decimal(38,0)"
-    return "double" if kinds == {"fraction"} else "string"
-
-
-def flatten(rows: DataFrame, value: Json, leaves: Mapping[tuple[str, ...], str], carried: Sequence[str]) -> DataFrame:
+def flatten(rows: DataFrame, value: Json, leaves: Leaves, carried: Sequence[str]) -> DataFrame:
     """The ``carried`` columns and one column per leaf of ``value``, named by its path with underscores.
 
+    A leaf whose JSON type varies is kept as text, which loses no value.
+
     Raises:
         ColumnCollision: two columns would have one name, as the session compares names.
     """
@@ -133,15 +131,22 @@ def flatten(rows: DataFrame, value: Json, leaves: Mapping[tuple[str, ...], str],
     fold = str if rows.sparkSession.conf.get("spark.sql.caseSensitive") == "true" else str.lower
     origins = {fold(name): f"the column {name}" for name in carried}
     cells = []
-    for path, data_type in leaves.items():
+    for path, kinds in leaves.items():
         name, origin = "_".join(path), f"the path {'.'.join(path)}"
         if fold(name) in origins:
             raise ColumnCollision(f"{origins[fold(name)]} and {origin} both give the name {name}")
         origins[fold(name)] = origin
-        cells.append(value.at(*path).text().try_cast(data_type).alias(name))
+        cells.append(_leaf_value(value.at(*path), kinds).alias(name))
     return rows.select(*map(quoted, carried), *cells)
 
 
+def _leaf_value(leaf: Json, kinds: set[str]) -> Column:
+    if "object" in kinds:
+        return F.when(~leaf.is_object(), leaf.text())
+    data_type = _COLUMN_TYPES.get(min(kinds)) if len(kinds) == 1 else None
+    return leaf.text().try_cast(data_type) if data_type else leaf.text()
+
+
 def n_filled(names: Sequence[str]) -> Column:
     """How many of the named columns are not null."""
     cells = ", ".join(["false", *(f"{quoted(name)} IS NOT NULL" for name in names)])

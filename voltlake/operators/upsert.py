@@ -148,9 +148,14 @@ def apply_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFr
     return untouched.selectExpr(*names).unionByName(effective.where(F.col("action") != DELETED).selectExpr(*names))
 
 
+def as_changes(rows: DataFrame) -> DataFrame:
+    """The changes that put these rows in their table, in the place of any with the same identity."""
+    return rows.withColumn("action", F.lit(UPDATED))
+
+
 def replacement_changes(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     """The changes that put ``new`` in the place of ``old``, some of a table's rows."""
-    both = old.select(*table.identity).join(new.withColumn("action", F.lit(UPDATED)), table.identity, "full")
+    both = old.select(*table.identity).join(as_changes(new), table.identity, "full")
     return both.fillna({"action": DELETED})
 
 

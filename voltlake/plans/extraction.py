@@ -79,7 +79,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write ``flat_documents``, with a column for every nested field of any document; return the main ones."""
     documents = waiting_documents(spark, data_dir).selectExpr("source_file AS _file", "pos AS _pos", "doc")
-    leaves = shapes.leaf_types(shapes.path_counts(documents, "doc"))
+    leaves = shapes.discover_leaves(documents)
     objects = with_parsed(documents, "doc").where(parsed().is_object())
     carried = ["_file", "_pos"]
     wide = Warehouse(spark, work_dir).write("flat_documents", shapes.flatten(objects, parsed(), leaves, carried))
@@ -100,7 +100,7 @@ def flatten_documents(spark: SparkSession, data_dir: str, work_dir: str | None =
 def flatten_children(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write ``flat_connections``, with a column for every field of any connection and the site's numeric ID."""
     documents = waiting_documents(spark, data_dir).selectExpr("source_file AS _file", "pos AS _pos", "doc")
-    leaves = shapes.leaf_types(shapes.path_counts(documents, "doc"), below=("Connections", None))
+    leaves = shapes.discover_leaves(documents, below=("Connections", None))
     elements = with_parsed(documents, "doc").select(
         "_file",
         "_pos",

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.json_values import parsed, with_parsed
 from voltlake.functions.names import file_country
 from voltlake.ingest.consolidate import consolidate, open_files
 from voltlake.operators import arrays

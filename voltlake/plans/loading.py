@@ -45,7 +45,7 @@ def ingest_connections(
             partial(loader.stage_rejects, warehouse, screened, origin),
             partial(loader.stage_upsert, warehouse, CONNECTIONS.name, batch, loaded_at=loaded_at),
         )
-    loader.commit_upserts(warehouse, upsert, appends=[rejected])
+    loader.commit_upserts(warehouse, upsert, changes=[rejected])
     return with_action(warehouse.read(CONNECTIONS.name), upsert.changes.rows, CONNECTIONS).selectExpr(
         "id", f"IF(action = '{INSERTED}', NULL, id) AS stored_id", *CONNECTIONS.key, *CONNECTION_VALUES, "raw_json", "action"
     )

@@ -5,22 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.json_values import Field, parsed, with_parsed
 from voltlake.ingest import inherited, loader
+from voltlake.ingest.sync import synchronize
 from voltlake.operators import extract, integrity
 from voltlake.operators.lookups import with_connection_count
-from voltlake.operators.upsert import apply_changes, plan_upsert, with_action
-from voltlake.operators.versions import newest_copies
+from voltlake.operators.upsert import with_action
 from voltlake.plans.loading import LOAD_TIME
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, columns
 from voltlake.sources.tables import read_for_parsing, read_table, stored_connections, stored_sites, waiting_documents
 from voltlake.storage.warehouse import Warehouse
-from voltlake.storage.workspace import cached, materialize, together
+from voltlake.storage.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -149,34 +148,11 @@ def sync_with_deletes(
 ) -> DataFrame:
     """Bring both tables in line with the source: upsert, drop detached connections and apply deletes.
 
-    A site survives a delete request only if its current copy was fetched after the last such request.
+    Returns the remaining sites, each with its ``origin``: ``source`` if it has a document, else ``stored``.
     """
     warehouse = inherited.inherited_warehouse(spark, data_dir, work_dir)
-    requests = read_table(spark, data_dir, "poi_deletes").groupBy("poi_uuid").agg(F.max("requested_at").alias("deleted_at"))
-    screened = extract.screen(waiting_documents(spark, data_dir))
-    copies = newest_copies(screened, *SITE_VALUES, "doc", "elements", "reason", "fetched_at")
-    current = copies.join(requests, "poi_uuid", "left").where("deleted_at IS NULL OR fetched_at > deleted_at")
-
-    def synchronized(name: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        table = warehouse.definition(name)
-        # Ids follow the whole table, so that those of deleted rows are not handed out again.
-        changes = materialize(plan_upsert(warehouse.read(name), batch, table, loaded_at=loaded_at))
-        return warehouse.stage(table, apply_changes(stored, changes, table))
-
-    with cached(current):
-        from_source = materialize(current.select("poi_uuid"))
-        doomed = requests.join(from_source, "poi_uuid", "left_anti")
-        sites = warehouse.read(SITES.name).join(doomed, "poi_uuid", "left_anti")
-        listed = current.select("poi_uuid", F.explode_outer(F.array_distinct(extract.connection_ids())).alias("connection_id"))
-        connections = integrity.with_detached(warehouse.read(CONNECTIONS.name), listed).where("NOT detached")
-        connections = connections.join(sites.select("poi_uuid").union(from_source), "poi_uuid", "left_semi")
-        staged = together(
-            spark,
-            partial(synchronized, SITES.name, sites, extract.with_site_payload(current)),
-            partial(synchronized, CONNECTIONS.name, connections, loader.connection_batch(current, extract.NEWEST_COPY)),
-        )
-    warehouse.commit(replacements=staged)
-
+    requests = read_table(spark, data_dir, "poi_deletes")
+    from_source = synchronize(warehouse, waiting_documents(spark, data_dir), requests, loaded_at)
     origins = from_source.withColumn("origin", F.lit("source"))
-    result = warehouse.read(SITES.name).join(origins, "poi_uuid", "left").fillna({"origin": "stored"})
-    return with_connection_count(result.select("poi_uuid", *SITE_VALUES, "origin"), warehouse.read(CONNECTIONS.name))
+    sites = warehouse.read(SITES.name).join(origins, "poi_uuid", "left").fillna({"origin": "stored"})
+    return with_connection_count(sites.select("poi_uuid", *SITE_VALUES, "origin"), warehouse.read(CONNECTIONS.name))

@@ -93,11 +93,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "site_docs").select("source_file", "pos", "run_no", "doc").distinct()
     steps = "transform(members, member -> coalesce('.' || member, '[]'))"
     return (
-        path_counts(documents, "doc", F.col("run_no"))
-        .groupBy(
-            F.expr(f"substring(array_join({steps}, ''), 2) AS path"),
-            F.expr("IF(json_type IN ('integer', 'fraction'), 'number', json_type) AS json_type"),
-        )
+        path_counts(documents, "run_no")
+        .groupBy(F.expr(f"substring(array_join({steps}, ''), 2) AS path"), "json_type")
         .agg(
             F.sum("n_values").alias("n_values"),
             F.sum("n_docs").alias("n_docs"),

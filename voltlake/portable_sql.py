@@ -1,16 +1,44 @@
 """What the jobs return, stated a second time in DuckDB's SQL over views named like the input tables.
 
-The statements lie in ``sql`` folders beside the jobs, one file for each job that SQL can state.
-A statement that reads documents continues the ``WITH`` clause in ``plans/sql/_documents.sql``.
+Each statement lies in the ``sql`` folder beside its job and is named after it. The tests hold the
+jobs to these statements. They may use the common table expressions in ``plans/sql/_shared.sql``
+and the one-argument macros below.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-_PACKAGES = ("voltlake.plans", "voltlake.streaming")
+_DECIMAL = r"regexp_full_match({0}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
+_WHOLE = f"CASE WHEN {_DECIMAL} THEN round(try_cast({{0}} AS DECIMAL(38, 18))) END"
+_MACROS = {
+    "as_bigint": f"try_cast({_WHOLE} AS BIGINT)",
+    "as_int": f"try_cast({_WHOLE} AS INTEGER)",
+    "as_double": f"CASE WHEN {_DECIMAL} AND isfinite(try_cast({{0}} AS DOUBLE)) THEN try_cast({{0}} AS DOUBLE) END",
+    "full_upper": "upper(replace({0}, 'ß', 'SS'))",
+    "is_blank": """(coalesce({0}::VARCHAR, 'null') IN ('null', '""', '0', '0.0', 'false', '[]', '{{}}'))""",
+    "canonical": r"""regexp_replace(json_normalize({0}), '("(?:[^"\\]|\\.)*")|\.0([,}}\]]|$)', '\1\2', 'g')""",
+}
+_MACRO_CALL = re.compile(rf"\b({'|'.join(_MACROS)})(\([^()]*\))")
+_SHARED_NAME = re.compile(r"^(\w+) AS \(", re.MULTILINE)
 
 
-def statements() -> dict[str, str]:
-    """The SQL of each job that has any, by the job's name."""
-    return {}
+def _sources() -> dict[str, Traversable]:
+    folders = [files(package) / "sql" for package in ("voltlake.plans", "voltlake.streaming")]
+    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
+
+
+def job_names() -> list[str]:
+    """The jobs that have a statement."""
+    return sorted(name for name in _sources() if not name.startswith("_"))
+
+
+def statement(job_name: str) -> str:
+    """One self-contained query that gives the job's result."""
+    sources = _sources()
+    text, shared = (sources[name].read_text(encoding="utf-8") for name in (job_name, "_shared"))
+    if set(_SHARED_NAME.findall(shared)) & set(re.findall(r"\w+", text)):
+        text = f"{shared}SELECT * FROM (\n{text})"
+    return _MACRO_CALL.sub(lambda call: _MACROS[call[1]].format(call[2]), text)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltlake.operators import extract, lookups
 from voltlake.operators.ranking import keep_first
-from voltlake.operators.upsert import UPDATED, apply_changes, replacement_changes
+from voltlake.operators.upsert import apply_changes, as_changes, replacement_changes
 from voltlake.operators.versions import power_changes
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, Table, columns
 from voltlake.sources.tables import stored_connections, stored_sites
@@ -70,7 +69,7 @@ def stream_power_changes(spark: SparkSession, data_dir: str, work_dir: str | Non
     connection = list(CONNECTIONS.key)
 
     def update(batch: DataFrame, progress: Mapping[str, int]) -> None:
-        readings = warehouse.stage(POWER_READINGS, batch.withColumn("action", F.lit(UPDATED)))
+        readings = warehouse.stage(POWER_READINGS, as_changes(batch))
         touched = readings.rows.select(*connection).distinct()
         earlier = warehouse.read(POWER_READINGS.name).join(touched, connection, "left_semi")
         current = power_changes(apply_changes(earlier, readings.rows, POWER_READINGS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.operators import arrays, extract
-from voltlake.operators.upsert import UPDATED
+from voltlake.operators.upsert import as_changes
 from voltlake.schemas import Table
 from voltlake.storage.warehouse import Warehouse
 from voltlake.streaming.runner import catch_up, first_arrivals, table_stream
@@ -20,8 +20,7 @@ def _keep_current(warehouse: Warehouse, name: str, aggregates: DataFrame, *key:
     warehouse.create(table)
 
     def update(groups: DataFrame, progress: Mapping[str, int]) -> None:
-        changes = warehouse.stage(table, groups.withColumn("action", F.lit(UPDATED)))
-        warehouse.commit(changes=[changes], progress=progress)
+        warehouse.commit(changes=[warehouse.stage(table, as_changes(groups))], progress=progress)
 
     catch_up(aggregates, warehouse, name, update, output_mode="update")
     return warehouse.read(name)
