@@ -58,11 +58,35 @@ def _stored_sites():
     undated = site("A", DateLastStatusUpdate="2023-02-29T00:00:00Z", StatusType={"IsOperational": "true"})
     at_home = {"country_code": "DE", "latitude": 50.0, "longitude": 8.0, "created_at": T0, "updated_at": LATER}
     return [
-        {"poi_uuid": "a", "title": "Depot", "raw_json": json.dumps(site("a", Access=5)), "payload_hash": "1", **at_home},
-        {"poi_uuid": "same", "title": "By hand", "raw_json": json.dumps(same, indent=1), "payload_hash": "2", **at_home},
-        {"poi_uuid": "old", "title": "", "raw_json": json.dumps(json.dumps(dated)), "created_at": datetime(2024, 11, 30)},
+        {
+            "poi_uuid": "a",
+            "title": "Depot",
+            "raw_json": json.dumps(site("a", Access=5)),
+            "payload_hash": "1",
+            **at_home,
+        },
+        {
+            "poi_uuid": "same",
+            "title": "By hand",
+            "raw_json": json.dumps(same, indent=1),
+            "payload_hash": "2",
+            **at_home,
+        },
+        {
+            "poi_uuid": "old",
+            "title": "",
+            "raw_json": json.dumps(json.dumps(dated)),
+            "created_at": datetime(2024, 11, 30),
+        },
         {"poi_uuid": "A", "title": "Depot", "country_code": "de", "raw_json": json.dumps(undated), "latitude": 91.0},
-        {"poi_uuid": "a ", "title": LONG_TEXT, "country_code": "", "latitude": 0.0, "longitude": 0.0, "payload_hash": ""},
+        {
+            "poi_uuid": "a ",
+            "title": LONG_TEXT,
+            "country_code": "",
+            "latitude": 0.0,
+            "longitude": 0.0,
+            "payload_hash": "",
+        },
         {"poi_uuid": "pole", "title": "ÉCOLE 100%", "latitude": -90.0, "longitude": 180.0, "created_at": T0},
         {"poi_uuid": "😀", "title": "école\n_", "country_code": "FR", "latitude": 0.25, "longitude": -179.75},
     ]
@@ -97,7 +121,10 @@ def _files():
         file_row("pois_FR.json", b"[1] [2]", 4),
         file_row("pois_FR.json", b"{}", 5),
         file_row("pois_FR.json", b" []\n", 6),
-        *(file_row(name, [site("i")]) for name in ("pois_all.json", "pois_de.json", "pois_DE.json\n", "../up", "", "x.gz")),
+        *(
+            file_row(name, [site("i")])
+            for name in ("pois_all.json", "pois_de.json", "pois_DE.json\n", "../up", "", "x.gz")
+        ),
     ]
 
 
@@ -156,7 +183,15 @@ def write_odd_tables(folder):
         {"search_text": "säule ladesäule x", "poi_uuid": "old", "latitude": 10.0, "longitude": 10.0},
     ]
     visits = numbered([visit | {"visited_at": LATER} for visit in visits], "visit_id")
-    events = [(1, 0, "view"), (1, 0, None), (1, 1, None), (1, 2, "view"), (2, 0, "view"), (2, 5, "view"), (None, 0, "x")]
+    events = [
+        (1, 0, "view"),
+        (1, 0, None),
+        (1, 1, None),
+        (1, 2, "view"),
+        (2, 0, "view"),
+        (2, 5, "view"),
+        (None, 0, "x"),
+    ]
     return write_tables(
         folder,
         site_docs=_documents(),

@@ -1,13 +1,18 @@
 """These tests use Derby inside the test's own JVM; no server is involved."""
 
+import math
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings, tuples
-from voltlake.schemas import Table, columns
+from tests.support import T0, doc_rows, session_settings, site, tuples
+from voltlake.ingest.loader import load_documents
+from voltlake.ingest.publish import publish
+from voltlake.schemas import CONNECTIONS, SITES, Table, columns
+from voltlake.sources.tables import SCHEMAS
 from voltlake.storage.database import URL_SETTING, Database, PostgreSql, UpsertCounts, configured_database
+from voltlake.storage.warehouse import Warehouse
 
 NOTES = Table("notes", columns(name="string", text="string", payload_hash="string"), key=("name",))
 READINGS = Table("readings", columns(id="long", at="timestamp_ntz", value="double"), key=("id",))
@@ -25,12 +30,20 @@ def notes(spark, *rows):
 
 def test_upsert_skips_unchanged_digests_and_matches_keys_exactly(spark, database):
     database.create(NOTES, notes(spark, ("a", "old", "1"), ("b", "old", "1"), ("it's", "old", None)))
-    batch = notes(spark, ("a", "ignored", "1"), ("b", None, "2"), ("it's", "ignored", None), ("A", "x", "1"), ("a ", "y", "1"))
+    batch = notes(
+        spark, ("a", "ignored", "1"), ("b", None, "2"), ("it's", "ignored", None), ("A", "x", "1"), ("a ", "y", "1")
+    )
     assert database.upsert(NOTES, batch, batch_size=2) == UpsertCounts(attempted=5, affected=3)
     assert database.upsert(NOTES, batch).skipped == 5
     assert database.upsert(NOTES, notes(spark)) == UpsertCounts(0, 0)
     database.create(NOTES, notes(spark, ("not", "loaded", "again")))
-    assert tuples(database.read(NOTES), "name", "text") == [("A", "x"), ("a", "old"), ("a ", "y"), ("b", None), ("it's", "old")]
+    assert tuples(database.read(NOTES), "name", "text") == [
+        ("A", "x"),
+        ("a", "old"),
+        ("a ", "y"),
+        ("b", None),
+        ("it's", "old"),
+    ]
 
 
 def test_rows_that_a_retried_task_sends_twice_are_merged_once(spark, database):
@@ -58,6 +71,27 @@ def test_a_scan_is_exact_and_even_however_ids_are_spread(spark, database):
     assert len(sizes) == database.n_connections and max(sizes) <= 11
 
 
+def test_doubles_that_derby_lacks_come_back_unchanged(spark, database):
+    values = [math.nan, math.inf, -math.inf, -0.0, 0.0, 5e-324, None]
+    database.create(READINGS, spark.createDataFrame(list(enumerate(values)), "id bigint, value double"))
+    assert repr(tuples(database.read(READINGS), "id", "value")) == repr(list(enumerate(values)))
+
+
+def test_publishing_sends_only_what_the_database_lacks(spark, database, work_dir):
+    def load_and_publish(*documents):
+        rows = spark.createDataFrame(doc_rows(*documents), SCHEMAS["site_docs"])
+        load_documents(warehouse, rows, loaded_at=T0)
+        return [counts.attempted for counts in publish(warehouse, database).values()]
+
+    warehouse = Warehouse(spark, work_dir)
+    warehouse.create(SITES)
+    warehouse.create(CONNECTIONS)
+    assert load_and_publish(site("a", connections=[1, 2]), site("b")) == [2, 2]
+    assert load_and_publish(site("a", connections=[1, 2, 3]), site("b")) == [1, 1]
+    for table in (SITES, CONNECTIONS):
+        assert tuples(database.read(table)) == tuples(warehouse.read(table.name))
+
+
 def test_the_address_comes_from_the_session(spark, database):
     database.create(NOTES, notes(spark, ("a", "x", "1")))
     with session_settings(spark, {URL_SETTING: database.url}), configured_database(spark) as named:
@@ -68,7 +102,8 @@ def test_the_address_comes_from_the_session(spark, database):
 
 def test_the_postgresql_statement_updates_only_on_a_different_digest():
     assert PostgreSql().merge(NOTES, "staging", NOTES.columns) == (
-        'INSERT INTO "notes" AS t ("name", "text", "payload_hash") SELECT "name", "text", "payload_hash" FROM "staging" '
+        'INSERT INTO "notes" AS t ("name", "text", "payload_hash") '
+        'SELECT "name", "text", "payload_hash" FROM "staging" '
         'ON CONFLICT ("name") DO UPDATE SET "text" = excluded."text", "payload_hash" = excluded."payload_hash" '
         'WHERE t."payload_hash" IS DISTINCT FROM excluded."payload_hash"'
     )

@@ -57,7 +57,9 @@ def test_frequent_values_are_found_among_more_values_than_a_sketch_holds(spark,
     n, share = 12_000, 0.02
     titles = ["Charging Point"] * 4000 + [""] * 240 + ["Just too rare"] * 119 + [None] * 1000
     titles += [f"Site {number}" for number in range(n - len(titles))]
-    documents = [{"UUID": f"u{number % 10 and number}", "AddressInfo": {"Title": title}} for number, title in enumerate(titles)]
+    documents = [
+        {"UUID": f"u{number % 10 and number}", "AddressInfo": {"Title": title}} for number, title in enumerate(titles)
+    ]
     found = quality.frequent_values(spark, write_tables(tmp_path, site_docs=doc_rows(*documents)), share)
     expected = {("title", "Charging Point"): 4000, ("title", ""): 240, ("poi_uuid", "u0"): 1200}
     assert {row[:2]: row[2] for row in tuples(found)} == pytest.approx(expected, abs=n * share / 4)
@@ -89,7 +91,11 @@ def test_type_model_beats_the_commonest_type(spark, sample_dir, connections):
 def test_held_out_labels_influence_no_prediction(spark, tmp_path):
     usual = {"poi_uuid": "a", "connection_type": "Socket", "power_kw": 22.0, "voltage": 400, "amperage": 32}
     held_out = usual | {"connection_type": "Plug", "power_kw": 99.0}
-    rows = [usual | {"id": 1}, *(held_out | {"id": 5 * n} for n in range(1, 9)), {"id": 2, "poi_uuid": "a", "voltage": -7}]
+    rows = [
+        usual | {"id": 1},
+        *(held_out | {"id": 5 * n} for n in range(1, 9)),
+        {"id": 2, "poi_uuid": "a", "voltage": -7},
+    ]
     data_dir = write_tables(tmp_path, stored_connections=rows)
     assert set(by_key(learning.impute_power(spark, data_dir), "id", "predicted_kw").values()) == {22.0}
     assert set(by_key(learning.infer_connection_type(spark, data_dir), "id", "predicted_type").values()) == {"Socket"}
@@ -122,7 +128,14 @@ def test_wrong_units_rank_above_harmless_rarities(spark, tmp_path):
         {"poi_uuid": "a", "connection_type": "Rare", "power_kw": 350.0, "voltage": 920, "amperage": 380},
     ]
     data_dir = write_tables(tmp_path, stored_connections=numbered(unusual + [socket] * 200, "id"))
-    ranked = tuples(learning.flag_implausible_connections(spark, data_dir), "place", "id", "suspect", "usual_value", "is_implausible")
+    ranked = tuples(
+        learning.flag_implausible_connections(spark, data_dir),
+        "place",
+        "id",
+        "suspect",
+        "usual_value",
+        "is_implausible",
+    )
     assert ranked == [
         (1, 1, "power_kw", "22.0", True),
         (2, 2, "power_kw", "22.0", True),

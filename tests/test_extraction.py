@@ -52,7 +52,9 @@ def test_digests_are_equal_exactly_for_equal_documents(spark, sample_dir):
 
     texts = {(row["source_file"], row["pos"]): row["doc"] for row in read_rows(sample_dir, "site_docs")}
     rows = extraction.payload_hash(spark, sample_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted({row[:3] for row in extraction.extract_pois(spark, sample_dir).collect()})
+    assert sorted(row[:3] for row in rows) == sorted(
+        {row[:3] for row in extraction.extract_pois(spark, sample_dir).collect()}
+    )
 
     contents = [content(texts[row.source_file, row.pos]) for row in rows]
     digests = [row.payload_hash for row in rows]

@@ -34,7 +34,9 @@ def test_integers_are_exact_and_halves_go_away_from_zero(evaluate):
         "1e-999999999": 0,
         "9007199254740993.0": 9007199254740993,
         "9223372036854775807.4": 2**63 - 1,
-        **dict.fromkeys(["9223372036854775807.5", "1e999999999999", "", "7,4", "400 V", "1\n", "\t1", "١", "0x10", None]),
+        **dict.fromkeys(
+            ["9223372036854775807.5", "1e999999999999", "", "7,4", "400 V", "1\n", "\t1", "١", "0x10", None]
+        ),
     }
     assert evaluate(read_number(F.col("text"), "bigint"), expected) == expected
 
@@ -47,7 +49,21 @@ def test_doubles_are_finite_or_null(evaluate):
 def test_only_one_strict_json_value_parses(evaluate):
     valid = ["{}", " [1]\r\n", "null", '"text"', "0"]
     # Made-up broken JSON of the kinds that lenient parsers accept.
-    broken = [None, "", "[1", "[1]]", "[1],2", "{} {}", "[1,]", "{'a':1}", "[NaN]", "[01]", "﻿[]", '["\t"]', "[]\0"]
+    broken = [
+        None,
+        "",
+        "[1",
+        "[1]]",
+        "[1],2",
+        "{} {}",
+        "[1,]",
+        "{'a':1}",
+        "[NaN]",
+        "[01]",
+        "\ufeff[]",
+        '["\t"]',
+        "[]\0",
+    ]
     expected = dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
     assert evaluate(F.isnotnull("parsed"), expected) == expected
 
@@ -80,9 +96,20 @@ def test_times_keep_their_clock_reading(evaluate):
 
 
 def test_country_codes_in_names(evaluate):
-    files = {"pois_DE.json": "DE", **dict.fromkeys(["pois_de.json", "pois_all.json", "pois_DE.json.tmp", "pois_DE.json\n"])}
+    files = {
+        "pois_DE.json": "DE",
+        **dict.fromkeys(["pois_de.json", "pois_all.json", "pois_DE.json.tmp", "pois_DE.json\n"]),
+    }
     assert evaluate(file_country("text"), files) == files
-    locales = {"de_DE": "DE", "zh_Hant_TW": "TW", "C": "C", "de_DE.UTF-8": "DE.UTF-8", "fr_": None, "": None, None: None}
+    locales = {
+        "de_DE": "DE",
+        "zh_Hant_TW": "TW",
+        "C": "C",
+        "de_DE.UTF-8": "DE.UTF-8",
+        "fr_": None,
+        "": None,
+        None: None,
+    }
     assert evaluate(locale_country("text"), locales) == locales
 
 
@@ -99,8 +126,9 @@ def test_digest_ignores_spelling_and_nothing_else(evaluate):
     assert len(set(digests.values())) == len(groups)
 
 
+NUMBERS = st.integers(-(10**15), 10**15) | st.floats(allow_nan=False, allow_infinity=False)
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers(-(10**15), 10**15) | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    st.none() | st.booleans() | NUMBERS | st.text(),
     lambda values: st.lists(values, max_size=3) | st.dictionaries(st.text(max_size=3), values, max_size=3),
     max_leaves=8,
 )

@@ -114,7 +114,11 @@ def test_running_a_job_again_changes_nothing(spark, odd_dir, work_dir, job, name
 def test_synchronizing_keeps_ids_and_leaves_no_connection_without_a_site(spark, odd_dir, work_dir):
     maintenance.sync_with_deletes(spark, odd_dir, work_dir)
     connections = Warehouse(spark, work_dir).read("connections")
-    assert tuples(connections, "id", "poi_uuid", "connection_id") == [(4, "same", 1), (6, "same", 2), (2**62 + 1, "b", 1)]
+    assert tuples(connections, "id", "poi_uuid", "connection_id") == [
+        (4, "same", 1),
+        (6, "same", 2),
+        (2**62 + 1, "b", 1),
+    ]
 
 
 def test_adopted_tables_have_the_digests_that_a_load_computes(spark, odd_dir, work_dir):

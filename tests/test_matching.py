@@ -41,7 +41,9 @@ def test_more_evidence_bridges_more_distance(spark, tmp_path, work_dir):
         {"poi_uuid": "g"},
     ]
     connections = numbered([{"poi_uuid": uuid} for uuid in ("a1", "a2", "a2", "nowhere")], "id")
-    matches = match_duplicate_sites(spark, write_tables(tmp_path, stored_pois=sites, stored_connections=connections), work_dir)
+    matches = match_duplicate_sites(
+        spark, write_tables(tmp_path, stored_pois=sites, stored_connections=connections), work_dir
+    )
 
     assert matches.count() == len(sites)
     assert tuples(matches.where("n_sites > 1"), "poi_uuid", "place_uuid", "matched_by") == [

@@ -1,11 +1,18 @@
 """Properties of physical plans that decide how the jobs behave on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import physical_plan, session_settings
+from voltlake.operators.joins import skew_join
+from voltlake.operators.upsert import plan_upsert
 from voltlake.plans import extraction, files, maps, serving, staging
+from voltlake.schemas import SITES
+from voltlake.sources.tables import stored_sites
+from voltlake.storage.workspace import materialize
 
 
 @pytest.mark.parametrize("job", [extraction.extract_pois, extraction.extract_connections])
@@ -30,6 +37,31 @@ def test_caps_per_key_apply_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(job(spark, sample_dir)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, how):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    rows = spark.range(60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    with session_settings(spark, as_if_large):
+        joined = skew_join(rows, rows.groupBy("key").agg(F.min("text").alias("first")), "key", how)
+        results = joined.withColumn("task", F.spark_partition_id()).collect()
+    hot_rows_per_task = Counter(row.task for row in results if row.key == 0)
+    assert len(results) == 60_000
+    assert hot_rows_per_task.total() == 20_000 and max(hot_rows_per_task.values()) < 5_000
+
+
+def test_a_small_upsert_shuffles_only_the_stored_rows_that_it_touches(spark, sample_dir):
+    batch = materialize(spark.createDataFrame([("a", "1")], "poi_uuid string, payload_hash string"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = physical_plan(plan_upsert(stored_sites(spark, sample_dir), batch, SITES))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*(Filter|Project).*\n)*.*FileScan.*stored_pois", plan)
+
+
 def test_a_country_lookup_prunes_folders_and_pushes_its_filter_down(spark, sample_dir):
     plan = physical_plan(serving.pois_by_country(spark, sample_dir, codes=["DE"]))
     assert re.search(r"PartitionFilters: \[[^]]*country_bucket#\d+ = \d+", plan)

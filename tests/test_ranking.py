@@ -56,4 +56,6 @@ def test_occurrences_match_a_plain_substring_test(spark):
         spark.createDataFrame([(text,) for text in [*needles, *needles, None]], "needle string"),
         anchor_length=3,
     )
-    assert tuples(found) == sorted((text, needle) for text in haystacks for needle in needles if needle and needle in text)
+    assert tuples(found) == sorted(
+        (text, needle) for text in haystacks for needle in needles if needle and needle in text
+    )

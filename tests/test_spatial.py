@@ -79,7 +79,9 @@ def test_density_clusters_in_a_crowd(crowd):
 def test_legs_in_a_crowd_and_along_a_long_road(crowd):
     points, frame = crowd
     goals = {points[n][0] for n in (0, 1, 300, 301, 450, -1)}
-    found = tuples(proximity.legs_to_goal(frame.withColumn("is_goal", F.col("poi_uuid").isin(goals)), 2000, leaf_size=12))
+    found = tuples(
+        proximity.legs_to_goal(frame.withColumn("is_goal", F.col("poi_uuid").isin(goals)), 2000, leaf_size=12)
+    )
     assert found == brute_force.legs_to_goal(points, goals, 2000)
     assert max(row[1] or 0 for row in found) == 149
 
@@ -89,8 +91,11 @@ def test_nearest_in_a_crowd(spark, crowd, k, within_m):
     points, frame = crowd
     probes = [(name, latitude, longitude + 0.001) for name, latitude, longitude in crowded_points(2)[::3]]
     probes.append(("far", -60.0, -100.0))
-    found = spatial.nearest(spark.createDataFrame(probes, ["probe", "latitude", "longitude"]), "probe", frame, k, within_m, 12)
-    assert_same_neighbours(tuples(found, "probe", "place", "poi_uuid", "distance_m"), brute_force.nearest(probes, points, k, within_m))
+    positions = spark.createDataFrame(probes, ["probe", *geo.POSITION])
+    found = positions.join(spatial.nearest(positions, frame, k, within_m, leaf_size=12), list(geo.POSITION))
+    assert_same_neighbours(
+        tuples(found, "probe", "place", "poi_uuid", "distance_m"), brute_force.nearest(probes, points, k, within_m)
+    )
 
 
 def test_windows_in_a_crowd(crowd):
@@ -108,7 +113,9 @@ def test_windows_in_a_crowd(crowd):
 
 def test_a_crowd_within_range_is_counted_by_boxes_and_not_by_pairs(spark):
     positions = scatter(random.Random(3), 3000, 48.0, 11.0, 0.004)
-    points = spark.createDataFrame(positions, ["latitude", "longitude"]).withColumns({**geo.cartesian(), "one": F.lit(1)})
+    points = spark.createDataFrame(positions, ["latitude", "longitude"]).withColumns(
+        {**geo.cartesian(), "one": F.lit(1)}
+    )
     index = spatial.BoxIndex.build(points, 4000.0, leaf_size=32)
     groups = index.cover(points.select(*spatial.SPACE), spatial.ball(2000.0), {"n": ("sum", "one")})
     n_rows, n_pairs = groups.agg(F.count("*"), F.sum("n")).first()
@@ -118,7 +125,13 @@ def test_a_crowd_within_range_is_counted_by_boxes_and_not_by_pairs(spark):
 def test_components_across_many_small_chunks(spark):
     chance = random.Random(4)
     chain = chance.sample(range(1000), 300)
-    edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(5001, 5200)), (7000, 7000), (7001, 7002), (7002, 7001)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((5000, leaf) for leaf in range(5001, 5200)),
+        (7000, 7000),
+        (7001, 7002),
+        (7002, 7001),
+    ]
     neighbours = defaultdict(set)
     for a, b in edges:
         neighbours[a].add(b)
@@ -130,7 +143,8 @@ def test_components_across_many_small_chunks(spark):
 
 
 def test_nearest_origin_across_regions_prefers_the_smaller_origin(spark):
-    edges = [(a, b, 1, max(a, b) // 3) for n in range(8) for a, b in ((n, n + 1), (n + 1, n))] + [(4, 9, 0, 0), (10, 0, 1, 0)]
+    edges = [(a, b, 1, max(a, b) // 3) for n in range(8) for a, b in ((n, n + 1), (n + 1, n))]
+    edges += [(4, 9, 0, 0), (10, 0, 1, 0)]
     found = graph.nearest_origin(
         spark.createDataFrame(edges, "src int, dst int, length int, region int"),
         spark.createDataFrame([(0, 0, "z"), (8, 0, "a")], "node int, distance int, origin string"),
@@ -148,20 +162,32 @@ def test_charging_hubs(spark, sample_dir, sample_sites):
 
 
 def test_legs_to_fast_charging(spark, sample_dir, sample_stops):
-    fast = {row["poi_uuid"] for row in read_rows(sample_dir, "stored_connections") if 150 <= (row["power_kw"] or 0) < math.inf}
-    assert tuples(network.legs_to_fast_charging(spark, sample_dir)) == brute_force.legs_to_goal(sample_stops, fast, 25_000)
+    fast = {
+        row["poi_uuid"]
+        for row in read_rows(sample_dir, "stored_connections")
+        if 150 <= (row["power_kw"] or 0) < math.inf
+    }
+    assert tuples(network.legs_to_fast_charging(spark, sample_dir)) == brute_force.legs_to_goal(
+        sample_stops, fast, 25_000
+    )
 
 
 def test_nearest_sites(spark, sample_dir, sample_stops):
     visits = located(read_rows(sample_dir, "page_visits"), "visit_id")
-    assert_same_neighbours(tuples(maps.nearest_sites(spark, sample_dir)), brute_force.nearest(visits, sample_stops, 5, 50_000))
+    assert_same_neighbours(
+        tuples(maps.nearest_sites(spark, sample_dir)), brute_force.nearest(visits, sample_stops, 5, 50_000)
+    )
 
 
 def test_thinning_keeps_sparse_cells_whole_and_samples_crowded_ones_evenly(spark, tmp_path):
     chance = random.Random(5)
     positions = [(chance.uniform(-5, 5), chance.uniform(-2, 2)) for _ in range(4000)] + [(90.0, 180.0), (-0.5, 30.0)]
-    rows = [{"poi_uuid": f"{n:05}", "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(sorted(positions))]
-    kept = tuples(maps.thin_map_points(spark, write_tables(tmp_path / "up", stored_pois=rows + [{"poi_uuid": "nowhere"}])))
+    rows = [
+        {"poi_uuid": f"{n:05}", "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(sorted(positions))
+    ]
+    kept = tuples(
+        maps.thin_map_points(spark, write_tables(tmp_path / "up", stored_pois=rows + [{"poi_uuid": "nowhere"}]))
+    )
     assert kept == tuples(maps.thin_map_points(spark, write_tables(tmp_path / "down", stored_pois=rows[::-1])))
 
     sizes = Counter((math.floor(lat), math.floor(lon)) for lat, lon in positions)
@@ -172,7 +198,18 @@ def test_thinning_keeps_sparse_cells_whole_and_samples_crowded_ones_evenly(spark
 
 
 def test_identity_groups_follow_chains_of_shared_ids(spark, tmp_path):
-    pairs = [("c", 1), ("b", "1"), ("b", 2), ("a", 2.0), ("a", 2), ("B", 3), ("x", 0), ("y", 0), ("y", "abc"), ("c", None)]
+    pairs = [
+        ("c", 1),
+        ("b", "1"),
+        ("b", 2),
+        ("a", 2.0),
+        ("a", 2),
+        ("B", 3),
+        ("x", 0),
+        ("y", 0),
+        ("y", "abc"),
+        ("c", None),
+    ]
     rows = doc_rows(*(site(uuid, country="DEU", ID=number) for uuid, number in pairs), {"ID": 1})
     assert tuples(network.site_identity_groups(spark, write_tables(tmp_path, site_docs=rows))) == [
         ("B", "B", 1, 1),

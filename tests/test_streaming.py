@@ -83,9 +83,14 @@ def test_a_late_run_never_overwrites_a_newer_one_and_finished_input_is_not_read_
 
 def test_a_late_run_corrects_and_withdraws_reported_power_changes(spark, tmp_path, work_dir):
     def arrive(**powers):
-        rows = [doc_rows(site("a", connections=[{"ID": 1, "PowerKW": kw}]), run_no=int(run[3:])) for run, kw in powers.items()]
+        rows = [
+            doc_rows(site("a", connections=[{"ID": 1, "PowerKW": kw}]), run_no=int(run[3:]))
+            for run, kw in powers.items()
+        ]
         data_dir = write_tables(tmp_path, site_docs=sum(rows, []))
-        return tuples(feeds.stream_power_changes(spark, data_dir, work_dir), "run_no", "previous_run", "old_kw", "new_kw")
+        return tuples(
+            feeds.stream_power_changes(spark, data_dir, work_dir), "run_no", "previous_run", "old_kw", "new_kw"
+        )
 
     assert arrive(run1=11, run3=22, run5=None) == [(3, 1, 11.0, 22.0), (5, 3, 22.0, None)]
     assert arrive(run2="22.0", run4=50) == [(2, 1, 11.0, 22.0), (4, 3, 22.0, 50.0), (5, 4, 50.0, None)]

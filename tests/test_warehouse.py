@@ -46,7 +46,10 @@ def test_updated_at_advances_on_request_and_only_with_a_real_change(warehouse):
     warehouse.create(TRACKED)
     upsert(warehouse, [("a", "1"), ("b", "2")], loaded_at=MONDAY)
     upsert(warehouse, [("a", "1"), ("b", "3")], loaded_at=TUESDAY, touch_updated_at=True)
-    assert tuples(warehouse.read("prices"), "sku", "created_at", "updated_at") == [("a", MONDAY, MONDAY), ("b", MONDAY, TUESDAY)]
+    assert tuples(warehouse.read("prices"), "sku", "created_at", "updated_at") == [
+        ("a", MONDAY, MONDAY),
+        ("b", MONDAY, TUESDAY),
+    ]
 
 
 def test_without_a_digest_every_match_is_overwritten_and_other_columns_stay(spark, warehouse, caplog):

@@ -8,13 +8,15 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.ingest.publish import publish
 from voltlake.ingest.refresh import refresh
 from voltlake.jobs import all_jobs
 from voltlake.session import build_session
 from voltlake.sources.landing import LandingZone
 from voltlake.sources.web import HttpTransport, iso_countries
+from voltlake.storage.database import URL_SETTING, configured_database
 from voltlake.storage.warehouse import Warehouse
 
 API_KEY_VARIABLE = "VOLTLAKE_API_KEY"
@@ -44,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--timeout", type=float, default=HttpTransport.timeout_s, help="seconds per call")
     live.add_argument("--pause", type=float, default=HttpTransport.pause_s, help="seconds after each call")
     live.add_argument("--callers", type=int, default=HttpTransport.n_callers, help="calls in flight")
+    live.add_argument("--publish", action="store_true", help=f"then upsert both tables into {URL_SETTING}")
     live.set_defaults(command=_refresh)
     return parser
 
@@ -68,17 +71,18 @@ def _refresh(arguments: argparse.Namespace) -> None:
     if not api_key:
         raise SystemExit(f"set {API_KEY_VARIABLE} to the key for the source")
     spark = build_session()
+    if arguments.publish and not spark.conf.get(URL_SETTING, None):
+        raise SystemExit(f"set {URL_SETTING} to the database to publish to")
+    warehouse, zone = Warehouse(spark, arguments.warehouse), LandingZone(spark, arguments.zone)
     transport = HttpTransport(arguments.url, api_key, arguments.timeout, arguments.pause, arguments.callers)
-    refresh(
-        Warehouse(spark, arguments.warehouse),
-        LandingZone(spark, arguments.zone),
-        transport,
-        _requests(spark, arguments.countries, arguments.pages),
-        max_results=arguments.max_results,
-    )
+    requests = _requests(spark, arguments.countries, arguments.pages)
+    refresh(warehouse, zone, transport, requests, max_results=arguments.max_results)
+    if arguments.publish:
+        with configured_database(spark) as database:
+            publish(warehouse, database)
 
 
-def _requests(spark: SparkSession, codes: Sequence[str] | None, n_pages: int):
+def _requests(spark: SparkSession, codes: Sequence[str] | None, n_pages: int) -> DataFrame:
     countries = spark.createDataFrame([(code,) for code in codes], "code string") if codes else iso_countries(spark)
     return countries.toDF("country_code").selectExpr("*", f"explode(sequence(1L, {n_pages}L, 1L)) AS page_no")
 

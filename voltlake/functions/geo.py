@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+POSITION = ("latitude", "longitude")
+
 EARTH_RADIUS_M = 6_371_000.0
 HALF_CIRCUMFERENCE_M = math.pi * EARTH_RADIUS_M
 

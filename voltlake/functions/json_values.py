@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,14 +31,19 @@ class Field:
 class Json:
     """A value inside a variant column. A path through anything but objects gives null."""
 
-    def __init__(self, variant: Column, root: str = "$", members: tuple[str, ...] = ()):
+    def __init__(self, variant: Column, root: str = "$", members: tuple[str, ...] = (), text: Column | None = None):
         self._variant = variant
         self._root = root
         self._members = members
+        self._text = text
 
     def at(self, *members: str) -> Json:
         return Json(self._variant, self._root, self._members + members)
 
+    def known_as(self, text: Column) -> Json:
+        """The same value with its :meth:`text` at hand. Tests and conversions use that several times."""
+        return Json(self._variant, self._root, self._members, text)
+
     def _get(self, data_type: str) -> Column:
         if all(_PLAIN_MEMBER.fullmatch(member) for member in self._members):
             return F.try_variant_get(self._variant, ".".join((self._root, *self._members)), data_type)
@@ -55,7 +60,7 @@ class Json:
 
     def text(self) -> Column:
         """A string's content, or the compact JSON of any other value but null."""
-        return self._get("string")
+        return self._get("string") if self._text is None else self._text
 
     def elements(self) -> Column:
         """An array's elements as variants; null for other values."""
@@ -92,21 +97,33 @@ class Json:
             return read_time(self.text())
         raise ValueError(f"cannot read a JSON value as {data_type}")
 
-    def fields(self, fields: Iterable[Field]) -> dict[str, Column]:
-        return {field.name: self.at(*field.path.split(".")).read(field.data_type) for field in fields}
+
+def with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    Spark copies an ordinary column's expression into every filter that tests it, but it cannot
+    move a filter through a generator.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))
 
 
 def with_parsed(frame: DataFrame, text: Column | str, name: str = "parsed") -> DataFrame:
     """Add a column for :func:`parsed` to read, null unless ``text`` is exactly one strict JSON value.
 
     Spark's parser stops after the first value and ignores what follows, so the text is parsed
-    inside an array that must continue with an end mark. The parse sits in a generator because
-    filters are not pushed through one: each text is parsed once, however often it is tested.
+    inside an array that must continue with an end mark.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return frame.select("*", F.explode(F.array(F.try_parse_json(enclosed))).alias(name)).withColumn(
-        name, F.when(complete, F.col(name))
+    enclosed = with_once(frame, name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+    complete = F.expr(f"IF(try_variant_get({name}, '$[1]', 'string') = '{_END_MARK}', {name}, NULL)")
+    return with_once(enclosed, name, complete)
+
+
+def with_fields(frame: DataFrame, owner: Json, fields: Sequence[Field]) -> DataFrame:
+    """Add a typed column for each field of the object ``owner``."""
+    members = {field: owner.at(*field.path.split(".")) for field in fields}
+    texts = frame.withColumns({field.name: member.text() for field, member in members.items()})
+    return texts.withColumns(
+        {field.name: member.known_as(F.col(field.name)).read(field.data_type) for field, member in members.items()}
     )
 
 

@@ -12,6 +12,7 @@ FLOAT_TYPES = ("float", "double")
 
 # An ASCII decimal with optional sign, fraction and exponent. Spark's casts accept more (NaN, 1d, 0x1p3).
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_DIGITS = r"\A[0-9]++\z"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -41,4 +42,5 @@ def read_number(text: Column, data_type: str) -> Column:
         return F.when(is_decimal & is_finite(number), number)
     # Values near zero skip the decimal cast, which would write out an exponent such as e-999999999.
     near_zero = F.abs(text.try_cast("double")) < 0.25
-    return F.when(is_decimal, F.when(near_zero, 0).otherwise(text.try_cast("decimal(20,0)"))).try_cast(data_type)
+    whole = F.when(near_zero, 0).otherwise(text.try_cast("decimal(20,0)")).try_cast(data_type)
+    return F.when(text.rlike(_DIGITS), text.try_cast(data_type)).when(is_decimal, whole)

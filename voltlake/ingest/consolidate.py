@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators import arrays
+from voltlake.operators.extract import element
 from voltlake.operators.ranking import Precedence
 from voltlake.schemas import Table, columns
 from voltlake.sources.landing import FILE_KEY, LandingZone
@@ -32,7 +33,7 @@ def open_files(zone: LandingZone, listing: DataFrame) -> DataFrame:
 
 def tagged_documents(files: DataFrame, *origin: str) -> DataFrame:
     """The objects in opened files, as members in ``doc``, with the file's ``tag`` replacing their own."""
-    objects = arrays.elements(files, *origin, "tag").where(arrays.element().is_object())
+    objects = arrays.elements(files, *origin, "tag").where(element().is_object())
     return objects.select(*origin, "pos", "tag", arrays.tagged(F.col("tag")).alias("doc"))
 
 

@@ -17,9 +17,9 @@ from voltlake.operators.conform import prepare_batch
 from voltlake.operators.integrity import require_constraints
 from voltlake.operators.ranking import Precedence, keep_first
 from voltlake.operators.upsert import COUNT_NAMES, Loads, as_changes, count_actions, outranks_stored, plan_upsert
-from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITE_VALUES, SITES, Table, columns
+from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, Table, columns
 from voltlake.storage.warehouse import Staged, Warehouse
-from voltlake.storage.workspace import cached, together
+from voltlake.storage.workspace import cached, materialize, together
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +68,8 @@ def site_batch(screened: DataFrame, precedence: Precedence, *load_columns: str)
 def connection_batch(screened: DataFrame, precedence: Precedence, *load_columns: str) -> DataFrame:
     """The winning copy of every connection in each load, drawn from all copies of its site."""
     keys, order = [*CONNECTIONS.key, *load_columns], precedence.then("child_pos")
-    copies = extract.connections_in(extract.storable(screened))
-    winners = keep_first(copies.select(*keys, *order.columns, *CONNECTION_VALUES, "element"), keys, order)
-    return extract.with_connection_payload(winners)
+    copies = extract.connection_keys(extract.storable(screened)).select(*keys, *order.columns, "element")
+    return extract.with_connection_payload(extract.with_connection_fields(keep_first(copies, keys, order)))
 
 
 def stage_rejects(warehouse: Warehouse, screened: DataFrame, origin: Iterable[str]) -> Staged:
@@ -82,6 +81,20 @@ def stage_rejects(warehouse: Warehouse, screened: DataFrame, origin: Iterable[st
     return staged
 
 
+def split_documents(
+    warehouse: Warehouse, documents: DataFrame, precedence: Precedence, *load_columns: str
+) -> tuple[Staged, DataFrame, DataFrame]:
+    """Parse documents once, into staged rejects and the written batches of sites and of connections."""
+    origin = [*load_columns, *precedence.columns]
+    with cached(extract.screen(documents.select(*origin, "doc"))) as screened:
+        return together(
+            warehouse.spark,
+            lambda: stage_rejects(warehouse, screened, origin),
+            lambda: materialize(site_batch(screened, precedence, *load_columns)),
+            lambda: materialize(connection_batch(screened, precedence, *load_columns)),
+        )
+
+
 def load_documents(
     warehouse: Warehouse,
     documents: DataFrame,
@@ -107,18 +120,13 @@ def load_documents(
             warehouse, name, batch, loaded_at=loaded_at, changed=changed, touch_updated_at=touch_updated_at
         )
 
-    with cached(extract.screen(documents.select(*precedence.columns, "doc"))) as screened:
-        sites, connections = site_batch(screened, precedence), connection_batch(screened, precedence)
-        rejected, _ = together(
-            warehouse.spark,
-            partial(stage_rejects, warehouse, screened, precedence.columns),
-            partial(require_constraints, sites, connections),
-        )
-        site_upsert, connection_upsert = together(
-            warehouse.spark,
-            partial(stage, SITES.name, sites, precedence),
-            partial(stage, CONNECTIONS.name, connections, precedence.then("child_pos")),
-        )
+    rejected, sites, connections = split_documents(warehouse, documents, precedence)
+    require_constraints(sites, connections)
+    site_upsert, connection_upsert = together(
+        warehouse.spark,
+        partial(stage, SITES.name, sites, precedence),
+        partial(stage, CONNECTIONS.name, connections, precedence.then("child_pos")),
+    )
     commit_upserts(warehouse, site_upsert, connection_upsert, changes=[rejected], appends=appends, progress=progress)
     return site_upsert, connection_upsert
 
@@ -154,14 +162,10 @@ def _load_pass(warehouse: Warehouse, documents: DataFrame, runs: list[int], load
             for run in runs
         }
 
-    origin = extract.NEWEST_COPY.columns
-    with cached(extract.screen(documents.select(*origin, "doc"))) as screened:
-        rejected, sites, connections = together(
-            warehouse.spark,
-            partial(stage_rejects, warehouse, screened, origin),
-            partial(stage, SITES.name, site_batch(screened, extract.FIRST_COPY, "run_no")),
-            partial(stage, CONNECTIONS.name, connection_batch(screened, extract.FIRST_COPY, "run_no")),
-        )
+    rejected, site_batches, connection_batches = split_documents(warehouse, documents, extract.FIRST_COPY, "run_no")
+    sites, connections = together(
+        warehouse.spark, partial(stage, SITES.name, site_batches), partial(stage, CONNECTIONS.name, connection_batches)
+    )
     warehouse.commit(changes=[rejected])
     for run in runs:
         commit_upserts(warehouse, sites[run], connections[run], progress={"run_no": run})

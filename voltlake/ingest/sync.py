@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from voltlake.ingest.loader import connection_batch
 from voltlake.operators import extract
+from voltlake.operators.joins import skew_join
 from voltlake.operators.ranking import Precedence, keep_first
 from voltlake.operators.upsert import plan_upsert
 from voltlake.operators.versions import newest_copies
@@ -41,11 +42,12 @@ def synchronize(warehouse: Warehouse, documents: DataFrame, deletes: DataFrame,
     with cached(current):
         from_source = materialize(current.select("poi_uuid"))
         other_sites = sites.join(from_source.union(last_deletes.select("poi_uuid")), "poi_uuid", "left_anti")
-        other_connections = connections.join(other_sites, "poi_uuid", "left_semi")
+        other_connections = skew_join(connections, other_sites, "poi_uuid", "left_semi")
+        listed = connection_batch(current, extract.NEWEST_COPY)
         staged = together(
             warehouse.spark,
             partial(stage, SITES.name, sites, extract.with_site_payload(current), other_sites),
-            partial(stage, CONNECTIONS.name, connections, connection_batch(current, extract.NEWEST_COPY), other_connections),
+            partial(stage, CONNECTIONS.name, connections, listed, other_connections),
         )
     warehouse.commit(replacements=staged)
     return from_source

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.json_values import Json, parsed, with_member, with_parsed
-from voltlake.operators.extract import TAG
+from voltlake.functions.json_values import parsed, with_member, with_parsed
+from voltlake.operators.extract import TAG, element
 
 OK = "ok"
 
@@ -55,11 +55,6 @@ def elements(classified: DataFrame, *origin: str, limit: int | None = None) -> D
     return classified.select(*origin, F.posexplode(array).alias("pos", "element"))
 
 
-def element() -> Json:
-    """The value in the ``element`` column."""
-    return Json(F.col("element"))
-
-
 def tagged(code: Column) -> Column:
     """The members of an object ``element`` with its tag set to ``code``; null for other elements."""
     return with_member(element().members(), TAG, code)

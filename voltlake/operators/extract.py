@@ -5,15 +5,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.digests import canonical_json, json_digest
-from voltlake.functions.json_values import Field, Json, parsed, with_parsed
+from voltlake.functions.json_values import Field, Json, parsed, with_fields, with_once, with_parsed
 from voltlake.operators.ranking import Precedence
-from voltlake.schemas import MAX_COUNTRY_LENGTH
+from voltlake.schemas import MAX_COUNTRY_LENGTH, SITE_VALUES
 
 # Where the source's documents keep the values that have columns of their own.
 SITE_FIELDS = (
@@ -39,41 +37,20 @@ NEWEST_COPY = Precedence(highest="run_no", lowest=("source_file", "pos"))
 
 def site_uuid(document: Json) -> Column:
     """The document's ``UUID`` as text; null if it is blank or the document is no object."""
-    member = document.at("UUID")
-    return F.when(~member.is_blank(), member.text())
+    return _unless_blank(document.at("UUID"), "string")
 
 
 def usable_id(owner: Json) -> Column:
     """The object's ``ID`` as a bigint; null if it is blank, zero included, or not a number."""
-    member = owner.at("ID")
-    return F.when(~member.is_blank(), member.read("bigint"))
+    return _unless_blank(owner.at("ID"), "bigint")
 
 
-@cache
-def _document_columns() -> dict[str, Column]:
-    document = parsed()
-    uuid = site_uuid(document)
-    fields = document.fields(SITE_FIELDS)
-    reason = (
-        F.when(F.isnull("parsed"), "invalid_json")
-        .when(~document.is_object(), "not_object")
-        .when(uuid.isNull(), "blank_uuid")
-        .when(F.length(fields["country_code"]) > MAX_COUNTRY_LENGTH, "country_too_long")
-    )
-    return {"poi_uuid": uuid, **fields, "elements": document.at("Connections").elements(), "reason": reason}
+def _unless_blank(key: Json, data_type: str) -> Column:
+    return F.when(~key.is_blank(), key.read(data_type))
 
 
-@cache
-def _element_columns() -> dict[str, Column]:
-    element = Json(F.col("element"))
-    connection_id = usable_id(element)
-    reason = (
-        F.when(connection_id.isNotNull(), None)
-        .when(~element.is_object(), "child_not_object")
-        .when(element.at("ID").is_blank(), "blank_child_id")
-        .otherwise("bad_child_id")
-    )
-    return {"connection_id": connection_id, **element.fields(CONNECTION_FIELDS), "reason": reason}
+def _with_key(frame: DataFrame, name: str, key: Json, data_type: str) -> DataFrame:
+    return with_once(frame.withColumn(name, key.text()), name, _unless_blank(key.known_as(F.col(name)), data_type))
 
 
 def screen(documents: DataFrame, **more: Column) -> DataFrame:
@@ -83,7 +60,16 @@ def screen(documents: DataFrame, **more: Column) -> DataFrame:
     the site fields, ``elements`` (the raw connection array) and ``reason`` (why the document cannot
     be stored; null if it can). ``more`` adds further columns built on :func:`parsed`.
     """
-    return with_parsed(documents, "doc").withColumns(_document_columns() | more).drop("parsed")
+    document = parsed()
+    keyed = _with_key(with_parsed(documents, "doc"), "poi_uuid", document.at("UUID"), "string")
+    reason = (
+        F.when(F.isnotnull("poi_uuid"), F.when(F.length("country_code") > MAX_COUNTRY_LENGTH, "country_too_long"))
+        .when(F.isnull("parsed"), "invalid_json")
+        .when(document.is_object(), "blank_uuid")
+        .otherwise("not_object")
+    )
+    added = {"elements": document.at("Connections").elements(), "reason": reason, **more}
+    return with_fields(keyed, document, SITE_FIELDS).withColumns(added).drop("parsed")
 
 
 def site_documents(documents: DataFrame, **more: Column) -> DataFrame:
@@ -95,21 +81,37 @@ def storable(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL")
 
 
-def _screen_elements(screened: DataFrame) -> DataFrame:
+def element() -> Json:
+    """The array element in a frame's ``element`` column."""
+    return Json(F.col("element"))
+
+
+def _with_connection_id(elements: DataFrame) -> DataFrame:
+    return _with_key(elements, "connection_id", element().at("ID"), "bigint")
+
+
+def connection_keys(screened: DataFrame) -> DataFrame:
+    """One row per array element with a usable ID: its ``child_pos``, ``element`` and ``connection_id``."""
     # The outer form keeps Spark from adding an emptiness filter that would build the array again.
-    elements = screened.select("*", F.posexplode_outer("elements").alias("child_pos", "element"))
-    return elements.where("child_pos IS NOT NULL").drop("elements", "doc").withColumns(_element_columns())
+    elements = screened.selectExpr("*", "posexplode_outer(elements) AS (child_pos, element)")
+    keyed = _with_connection_id(elements.drop("doc", "elements", "reason", *SITE_VALUES))
+    return keyed.where("connection_id IS NOT NULL")
+
+
+def with_connection_fields(connections: DataFrame) -> DataFrame:
+    return with_fields(connections, element(), CONNECTION_FIELDS)
 
 
 def connections_in(screened: DataFrame) -> DataFrame:
-    """One row per array element with a usable ID: ``child_pos``, ``element`` and the typed fields."""
-    site_only = [field.name for field in SITE_FIELDS]
-    return _screen_elements(screened).where("connection_id IS NOT NULL").drop("reason", *site_only)
+    """:func:`connection_keys` with the typed fields of each connection."""
+    return with_connection_fields(connection_keys(screened))
 
 
 def connection_ids() -> Column:
     """The usable connection ids of a screened document, in order and with repeats."""
-    return F.array_compact(F.transform("elements", lambda element: usable_id(Json(element))))
+    texts = F.transform("elements", lambda item: Json(item).at("ID").text())
+    ids = F.zip_with("elements", texts, lambda item, text: _unless_blank(Json(item).at("ID").known_as(text), "bigint"))
+    return F.array_compact(ids)
 
 
 def with_site_payload(sites: DataFrame) -> DataFrame:
@@ -125,10 +127,24 @@ def with_connection_payload(connections: DataFrame) -> DataFrame:
 
 def rejects(screened: DataFrame, *origin: str) -> DataFrame:
     """What a load leaves out, with its ``reason`` and ``text``; ``child_pos`` is -1 for a whole document."""
-    documents = screened.where("reason IS NOT NULL").selectExpr(
-        *origin, "-1 AS child_pos", "poi_uuid", "reason", "doc AS text"
+    records = screened.selectExpr(
+        *origin,
+        "poi_uuid",
+        "reason",
+        "IF(reason IS NULL, NULL, doc) AS text",
+        "posexplode_outer(IF(reason IS NULL, elements, NULL)) AS (child_pos, element)",
+    )
+    is_unusable = "reason IS NOT NULL OR (child_pos IS NOT NULL AND connection_id IS NULL)"
+    unusable = _with_connection_id(records).where(is_unusable)
+    element_reason = (
+        F.when(~element().is_object(), "child_not_object")
+        .when(element().at("ID").is_blank(), "blank_child_id")
+        .otherwise("bad_child_id")
     )
-    elements = _screen_elements(storable(screened)).where("reason IS NOT NULL")
-    return documents.unionByName(
-        elements.selectExpr(*origin, "child_pos", "poi_uuid", "reason", "to_json(element) AS text")
+    return unusable.withColumn("reason", F.coalesce("reason", element_reason)).selectExpr(
+        *origin,
+        "coalesce(child_pos, -1) AS child_pos",
+        "poi_uuid",
+        "reason",
+        "coalesce(text, to_json(element)) AS text",
     )

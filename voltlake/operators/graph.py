@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.operators.joins import skew_join
 from voltlake.storage.workspace import materialize
 
 CHUNK_EDGES = 1_000_000
@@ -79,7 +80,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        merged = earlier.join(labels.toDF("component", "_merged"), "component", "left")
+        merged = skew_join(earlier, labels.toDF("component", "_merged"), "component", "left")
         labels = merged.select("node", F.coalesce("_merged", "component").alias("component"))
     return materialize(labels) if passes else labels
 
@@ -117,8 +118,8 @@ def nearest_origin(edges: DataFrame, starts: DataFrame, chunk_edges: int = CHUNK
     solve = partial(_local_paths, chunk_edges)
     while not (fresh := labels.where("fresh").drop("fresh")).isEmpty():
         frontier = fresh.withColumnRenamed("node", "src")
-        live_regions = edges.join(frontier, "src", "left_semi").select("region").distinct()
-        live = edges.join(live_regions, "region", "left_semi").join(frontier, "src", "left")
+        live_regions = skew_join(edges, frontier, "src", "left_semi").select("region").distinct()
+        live = skew_join(skew_join(edges, live_regions, "region", "left_semi"), frontier, "src", "left")
         offers = live.hint("rebalance", "region").sortWithinPartitions("region").mapInPandas(solve, fresh.schema)
         # On a tie false sorts first, so only a real improvement counts as fresh.
         contest = labels.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))

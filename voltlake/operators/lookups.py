@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.names import locale_country
+from voltlake.operators.joins import skew_join
 from voltlake.schemas import CONNECTION_VALUES
 
 SITE_VIEW = ("poi_uuid", "title", "country_code AS country", "latitude", "longitude")
@@ -20,8 +21,7 @@ def with_connection_count(sites: DataFrame, connections: DataFrame) -> DataFrame
 
 def named_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose ``poi_uuid`` occurs in ``others``, however often."""
-    kept = rows.join(others.select("poi_uuid").distinct(), "poi_uuid", "left_semi")
-    return kept.select(*rows.columns)
+    return skew_join(rows, others.select("poi_uuid").distinct(), "poi_uuid", "left_semi")
 
 
 def details(sites: DataFrame, connections: DataFrame) -> DataFrame:
@@ -44,11 +44,10 @@ def opening_site(visits: DataFrame, sites: DataFrame) -> DataFrame:
     by_title = first_site_by(sites, "title").selectExpr("title AS picked_title", "poi_uuid AS by_title")
     by_country = first_site_by(sites, "country_code").selectExpr("country_code", "poi_uuid AS by_country")
     asked = visits.select("visit_id", "picked_title", locale_country("locale").alias("country_code")).distinct()
-    chosen_by = "CASE WHEN by_title IS NOT NULL THEN 'title' WHEN by_country IS NOT NULL THEN 'country' ELSE 'first' END"
-    chosen = F.coalesce("by_title", "by_country", sites.agg(F.min("poi_uuid")).scalar())
-    return (
-        asked.join(by_title, "picked_title", "left")
-        .join(by_country, "country_code", "left")
-        .select("visit_id", F.expr(chosen_by).alias("chosen_by"), chosen.alias("poi_uuid"))
-        .where("poi_uuid IS NOT NULL")
+    offered = skew_join(skew_join(asked, by_title, "picked_title", "left"), by_country, "country_code", "left")
+    chosen = offered.select(
+        "visit_id",
+        F.expr("nvl2(by_title, 'title', nvl2(by_country, 'country', 'first')) AS chosen_by"),
+        F.coalesce("by_title", "by_country", sites.agg(F.min("poi_uuid")).scalar()).alias("poi_uuid"),
     )
+    return chosen.where("poi_uuid IS NOT NULL")

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions import geo
+from voltlake.functions.geo import POSITION
 from voltlake.operators.graph import connected_components
-from voltlake.operators.proximity import POSITION, chain_points
+from voltlake.operators.joins import skew_join
+from voltlake.operators.proximity import chain_points
 from voltlake.operators.spatial import BoxIndex
 from voltlake.storage.workspace import materialize
 
@@ -83,9 +85,9 @@ def match_sites(sites: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     placed = sites.where(geo.is_located() & F.expr("latitude != 0 OR longitude != 0"))
     plain = placed.withColumns({name: plain_words(F.col(name)) for name in ("title", "address", "operator")})
     keys = f"array_compact(concat({', '.join(_keys(number, rule) for number, rule in enumerate(rules))}))"
-    keyed = plain.withColumn("similar_title", _similar_titles()).selectExpr("poi_uuid", *POSITION, f"explode({keys}) AS key")
-    keyed = materialize(keyed)
-    shared = keyed.join(keyed.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    described = plain.withColumn("similar_title", _similar_titles())
+    keyed = materialize(described.selectExpr("poi_uuid", *POSITION, f"explode({keys}) AS key"))
+    shared = skew_join(keyed, keyed.groupBy("key").count().where("count > 1"), "key", "left_semi")
 
     # Measuring each key's positions in units of its rule's distance lets one search serve all rules.
     rule_no = F.substring_index("key", "|", 1).cast("int")
@@ -95,7 +97,7 @@ def match_sites(sites: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     chained = chain_points(BoxIndex.build(spots, 4.0, layer="key"), 1.0)
 
     chains = chained.groupBy("component").agg(F.expr("min(spot) AS dst"), F.expr("sum(n_sites) AS size"))
-    linked = chained.join(chains.where("size > 1"), "component").join(keyed, ["key", *POSITION])
+    linked = skew_join(keyed, skew_join(chained, chains.where("size > 1"), "component"), ["key", *POSITION])
     links = materialize(linked.select(F.col("poi_uuid").alias("src"), "dst", rule_no.alias("rule_no")))
     strongest = links.groupBy("src").agg(F.lit([rule.name for rule in rules])[F.min("rule_no")].alias("matched_by"))
     places = connected_components(links).toDF("src", "place")

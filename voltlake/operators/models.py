@@ -1,7 +1,7 @@
-"""Models of connection ratings, learned by counting.
+"""Models that are learned by counting.
 
-Ratings cluster on a few standard values, so a table of what occurs with what predicts them better
-than a smooth curve, trains in one aggregation and can be read by a person.
+Ratings cluster on a few standard values and countries on patches of the map. A table of what
+occurs with what predicts such things well, trains in one aggregation and can be read by a person.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from voltlake.functions.digests import KEEP_NULLS
+from voltlake.operators.joins import skew_join
 from voltlake.storage.workspace import materialize
 
 # A number off by this factor is as wrong as one can be, and so is zero or one of the wrong sign.
@@ -25,6 +26,12 @@ def _context(names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*names), KEEP_NULLS) if names else F.lit("{}")
 
 
+def _attach(rows: DataFrame, inputs: Sequence[str], answers: DataFrame) -> DataFrame:
+    """Give each row the answer for its ``_input``. Written answers have a known size, and few are broadcast."""
+    keyed = rows.withColumn("_input", F.struct(*inputs))
+    return skew_join(keyed, materialize(answers), "_input", "left").drop("_input")
+
+
 def _inputs(levels: Sequence[Sequence[str]]) -> list[str]:
     return sorted({name for level in levels for name in level})
 
@@ -64,14 +71,13 @@ class BackoffModel:
         """Add ``prediction``, worked out once per distinct input; null only without any examples."""
         inputs = _inputs(self.levels)
         contexts = rows.select(*inputs).distinct().select(
-            _context(inputs).alias("_input"),
+            F.struct(*inputs).alias("_input"),
             F.posexplode(F.array(*map(_context, self.levels))).alias("level", "context"),
         )
         # If no level has enough examples, the most general one has the most.
         preference = f"IF(support >= {min_support}, level, {2 * len(self.levels)} - level)"
         best = F.expr(f"min_by(prediction, {preference}) AS prediction")
-        predictions = contexts.join(self.estimates, "context").groupBy("_input").agg(best)
-        return rows.withColumn("_input", _context(inputs)).join(predictions, "_input", "left").drop("_input")
+        return _attach(rows, inputs, skew_join(contexts, self.estimates, "context").groupBy("_input").agg(best))
 
 
 def with_surprise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -93,14 +99,13 @@ def with_surprise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         )
         for name in features
     ]
-    values = combinations.select(_context(features).alias("_input"), "n", F.inline(F.array(*views)))
+    values = combinations.select(F.struct(*features).alias("_input"), "n", F.inline(F.array(*views)))
     values = values.where("value IS NOT NULL")
     usual = values.groupBy("context").agg(
         F.expr("max(n) AS n_usual"), F.expr("min_by(value, struct(-n, value)) AS usual_value")
     )
     off_by = f"IF(is_number, least(abs(ln(try_divide(double(value), double(usual_value)))), ln({_WORST_FACTOR})), 1)"
     surprise = F.expr(f"ln((n_usual + 1) / (n + 1)) * {off_by}")
-    unusual = values.join(usual, "context").where("n < n_usual").withColumn("surprise", surprise)
+    unusual = skew_join(values, usual, "context").where("n < n_usual").withColumn("surprise", surprise)
     verdicts = unusual.groupBy("_input").agg(F.expr("max(struct(surprise, suspect, usual_value)) AS worst"))
-    judged = rows.withColumn("_input", _context(features)).join(verdicts.select("_input", "worst.*"), "_input", "left")
-    return judged.fillna({"surprise": 0.0}).drop("_input")
+    return _attach(rows, features, verdicts.select("_input", "worst.*")).fillna({"surprise": 0.0})

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions import geo
+from voltlake.functions.geo import POSITION
 from voltlake.operators.graph import connected_components, nearest_origin
+from voltlake.operators.joins import skew_join
 from voltlake.operators.spatial import LEAF_SIZE, SPACE, BoxIndex, ball
 from voltlake.storage.workspace import materialize
 
-POSITION = ["latitude", "longitude"]
-
 # A cube whose side is this share of a distance has a diagonal just under that distance.
 _CLIQUE_SIDE = 0.57
 _LEGS_PER_REGION = 64
@@ -44,13 +44,13 @@ def chain_points(index: BoxIndex, radius: float) -> DataFrame:
     step = ball(radius)
     to_other_clique = replace(
         step,
-        touches=f"{step.touches} AND last_node > node",
-        holds=f"first_node = last_node AND {step.holds}",
+        touches=f"{step.touches} AND box_last_node > node",
+        holds=f"box_first_node = box_last_node AND {step.holds}",
     )
     probes = points.select("node", *SPACE, *filter(None, [index.layer]))
     summaries = {"first_node": ("min", "node"), "last_node": ("max", "node")}
     edges = index.over(points).cover(probes, to_other_clique, summaries).selectExpr("node AS src", "last_node AS dst")
-    labelled = points.join(connected_components(edges.distinct()), "node", "left")
+    labelled = skew_join(points, connected_components(edges.distinct()), "node", "left")
     return labelled.select(*index.points.columns, F.coalesce("component", "node").alias("component"))
 
 
@@ -58,14 +58,15 @@ def _named_chains(index: BoxIndex, radius: float) -> DataFrame:
     """The index's spots with the smallest UUID and the number of sites of their chain."""
     spots = chain_points(index, radius)
     chains = spots.groupBy("component").agg(F.expr("min(spot) AS chain_uuid"), F.expr("sum(n_sites) AS chain_size"))
-    return spots.join(chains, "component")
+    return skew_join(spots, chains, "component")
 
 
 def distance_clusters(sites: DataFrame, link_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """``cluster_uuid`` and ``cluster_size`` of each located site, linking sites at most ``link_m`` apart."""
     radius = geo.chord_m(link_m)
     spots = _named_chains(BoxIndex.build(_spots(sites), 4 * radius, leaf_size=leaf_size), radius)
-    return sites.join(spots, POSITION).selectExpr("poi_uuid", "chain_uuid AS cluster_uuid", "chain_size AS cluster_size")
+    clusters = spots.selectExpr(*POSITION, "chain_uuid AS cluster_uuid", "chain_size AS cluster_size")
+    return skew_join(sites, clusters, POSITION).select("poi_uuid", "cluster_uuid", "cluster_size")
 
 
 def density_clusters(sites: DataFrame, radius_m: float, min_neighbours: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -90,7 +91,7 @@ def density_clusters(sites: DataFrame, radius_m: float, min_neighbours: int, lea
     roles = cores.selectExpr(*POSITION, "'core' AS role", "chain_uuid AS hub_uuid", "n_neighbours").unionByName(
         fringe.selectExpr(*POSITION, "IF(hub_uuid IS NULL, 'isolated', 'border') AS role", "hub_uuid", "n_neighbours")
     )
-    return sites.join(roles, POSITION).select("poi_uuid", "role", "hub_uuid", "n_neighbours")
+    return skew_join(sites, roles, POSITION).select("poi_uuid", "role", "hub_uuid", "n_neighbours")
 
 
 def legs_to_goal(stops: DataFrame, leg_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -102,7 +103,8 @@ def legs_to_goal(stops: DataFrame, leg_m: float, leaf_size: int = LEAF_SIZE) ->
     radius = geo.chord_m(leg_m)
     leg = ball(radius)
     spots = _spots(stops, F.expr("min(IF(is_goal, poi_uuid, NULL)) AS goal"))
-    index = BoxIndex.build(spots.withColumn("region", _cube(radius * _LEGS_PER_REGION)), 2 * radius, leaf_size=leaf_size)
+    region = _cube(radius * _LEGS_PER_REGION)
+    index = BoxIndex.build(spots.withColumn("region", region), 2 * radius, leaf_size=leaf_size)
     spots = index.points
 
     # Most stops in crowded areas are one leg from a goal. Settling them first keeps the graph small.
@@ -121,6 +123,6 @@ def legs_to_goal(stops: DataFrame, leg_m: float, leaf_size: int = LEAF_SIZE) ->
     )
     starts = first_leg.selectExpr("'spot:' || spot AS node", "1 AS distance", "origin")
     routes = spots.join(nearest_origin(legs.unionByName(entries), starts), F.expr("node = 'spot:' || spot"))
-    return stops.join(routes, POSITION, "left").selectExpr(
+    return skew_join(stops, routes, POSITION, "left").selectExpr(
         "poi_uuid", "IF(is_goal, 0, CAST(distance AS INT)) AS n_legs", "IF(is_goal, poi_uuid, origin) AS goal_uuid"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.names import quoted
+from voltlake.operators.joins import skew_join
 from voltlake.storage.workspace import materialize
 
 # monotonically_increasing_id holds the partition above this many bits and the row's place below.
@@ -72,7 +73,7 @@ def _place_all(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     numbered = number_rows(frame, [*keys, *order], "_row").withColumn("_key", F.struct(*keys))
     starts = numbered.groupBy("_key").agg(F.min("_row").alias("_start"))
     place = (F.col("_row") - F.col("_start") + 1).cast("int")
-    return numbered.join(starts, "_key").select(*frame.columns, place.alias("place"))
+    return skew_join(numbered, starts, "_key").select(*frame.columns, place.alias("place"))
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

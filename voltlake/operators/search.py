@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.storage.workspace import materialize
+from voltlake.operators.joins import skew_join
+from voltlake.storage.workspace import materialize, spread
 
 ANCHOR_LENGTH = 16
 
@@ -24,16 +25,18 @@ def occurrences(haystacks: DataFrame, needles: DataFrame, anchor_length: int = A
     )
     sizes = sorted(size for (size,) in anchors.select(F.length("_anchor")).distinct().collect())
 
-    sized = haystacks.withColumn("_size", F.explode(F.lit(sizes).cast("array<int>")))
-    hits = sized.withColumn("_anchor", F.explode(F.expr(_pieces("_size")))).join(anchors, "_anchor")
-    longer = f"filter({_pieces('_length')}, piece -> startswith(piece, _anchor))"
-    candidates = hits.withColumn("_length", F.explode("_lengths")).withColumn(
-        "needle", F.explode(F.expr(f"IF(_length = _size, array(_anchor), {longer})"))
+    pieces = (
+        spread(haystacks.where("haystack != ''"))
+        .withColumn("_start", F.expr("explode(sequence(1, length(haystack)))"))
+        .withColumn("_rest", F.expr(f"substring(haystack, _start, {anchor_length})"))
+        .withColumn("_size", F.expr(f"explode(CAST(array({', '.join(map(str, sizes))}) AS ARRAY<INT>))"))
+        .where("_size <= length(_rest)")
+        .withColumn("_anchor", F.expr("left(_rest, _size)"))
     )
-    return candidates.join(needles, "needle", "left_semi").select(*haystacks.columns, "needle")
-
-
-def _pieces(length: str) -> str:
-    """SQL for the distinct pieces of ``haystack`` that have the given length."""
-    starts = f"IF(length(haystack) < {length}, array(), sequence(1, length(haystack) - {length} + 1))"
-    return f"array_distinct(transform({starts}, start -> substring(haystack, start, {length})))"
+    candidates = (
+        skew_join(pieces, anchors, "_anchor")
+        .withColumn("_length", F.explode("_lengths"))
+        .withColumn("needle", F.expr("substring(haystack, _start, _length)"))
+        .where("length(needle) = _length AND instr(haystack, needle) = _start")
+    )
+    return skew_join(candidates, needles, "needle", "left_semi").select(*haystacks.columns, "needle")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions import geo
+from voltlake.operators.joins import skew_join
 from voltlake.operators.ranking import top_per_key
 from voltlake.storage.workspace import materialize, spread
 
@@ -29,7 +30,9 @@ _SLACK_M = 1e-4
 
 @dataclass(frozen=True)
 class Range:
-    """The region around a probe, as SQL over the probe's columns and a box's ``lo_*`` and ``hi_*``.
+    """The region around a probe, as SQL over the probe's columns and those of a box.
+
+    A box has ``lo_<axis>`` and ``hi_<axis>`` for each axis, and ``box_<name>`` for each summary.
 
     Attributes:
         centre: the probe's position on each axis.
@@ -93,7 +96,7 @@ class BoxIndex:
                 everything = reduce(DataFrame.unionByName, settled, unsettled)
                 return cls(everything, tuple(axes), cell_size, len(settled) + 1, layer)
             deeper = F.expr(f"IF(n_points IS NULL, path, array_append(path, {_sub_box_name(axes)}))")
-            cut = members.join(crowded, "box", "left").withColumn("path", deeper)
+            cut = skew_join(members, crowded, "box", "left").withColumn("path", deeper)
             cut = materialize(cut.select(*unsettled.columns, F.isnull("n_points").alias("_settled")))
             settled.append(cut.where("_settled").drop("_settled"))
             unsettled = cut.where("NOT _settled").drop("_settled")
@@ -110,48 +113,38 @@ class BoxIndex:
         Aggregating the result by probe gives the value for the whole region.
         """
         top, *lower = self._levels(summaries)
-        rows = self._enter(probes, region, top)
-        box_columns = [name for name in top.columns if name != "parent"]
+        outcome = {"_whole": region.holds, **{name: f"box_{name}" for name in summaries}}
+        rows = self._enter(probes, region, top, outcome)
         for level in lower:
-            children = level.toDF(*(f"_child_{name}" for name in level.columns))
-            opened = rows.withColumn("_open", F.expr(f"NOT ({region.holds})"))
-            rows = opened.join(children, F.expr("box = _child_parent AND _open"), "left").selectExpr(
-                *probes.columns,
-                *(f"IF(_child_parent IS NULL, {name}, _child_{name}) AS {name}" for name in box_columns),
-            )
-            rows = rows.where(region.touches)
-        return rows.select(*probes.columns, "box", *summaries)
-
-    def nearest_candidates(self, probes: DataFrame, key: str, k: int, radius: float) -> DataFrame:
+            rows = _descend(rows, "NOT _whole", level, region.touches, outcome)
+        return rows.drop("_whole")
+
+    def nearest_candidates(self, probes: DataFrame, key: Sequence[str], k: int, radius: float) -> DataFrame:
         """Each probe, told apart by ``key``, with points that include its ``k`` nearest within ``radius``.
 
         A box with ``k`` points proves that nothing beyond its far corner is needed, which narrows
         the search on every level. Point columns come back with the prefix ``point_``.
         """
         top, *lower, _ = self._levels({})
-        box_columns = [name for name in top.columns if name != "parent"]
-        proven = F.min(F.expr(f"IF(n_points >= {k}, {_TO_FARTHEST_CORNER} + {_SLACK_M}, NULL)"))
+        outcome = {"_near": _TO_NEAREST_CORNER, "_proven": f"IF(n_points >= {k}, {_TO_FARTHEST_CORNER}, NULL)"}
+        narrower = F.least("_radius", F.min("_proven").over(Window.partitionBy(*key)) + _SLACK_M)
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            bounded = rows.withColumn("_radius", F.least("_radius", proven.over(Window.partitionBy(key))))
-            return bounded.where(f"{_TO_NEAREST_CORNER} <= _radius")
+        def narrow(boxes: DataFrame) -> DataFrame:
+            return boxes.withColumn("_radius", narrower).where("_near <= _radius")
 
-        rows = narrow(self._enter(probes, ball(radius), top).withColumn("_radius", F.lit(radius)))
+        rows = narrow(self._enter(probes, ball(radius), top, outcome).withColumn("_radius", F.lit(radius)))
         for level in lower:
-            children = level.toDF(*(f"_child_{name}" for name in level.columns))
-            opened = rows.join(children, F.expr("box = _child_parent"), "left")
-            inner = [f"coalesce(_child_{name}, {name}) AS {name}" for name in box_columns]
-            rows = narrow(opened.selectExpr(*probes.columns, "_radius", *inner))
+            rows = narrow(_descend(rows, "true", level, f"{_TO_NEAREST_CORNER} <= _radius", outcome))
 
         carried = [f"point_{name}" for name in self.points.columns if name not in ("path", *SPACE)]
         points = self.points.toDF(*(f"point_{name}" for name in self.points.columns))
-        met = spread(rows).join(points, F.expr("box = element_at(point_path, -1)"))
+        met = skew_join(spread(rows), points.withColumn("box", F.element_at("point_path", -1)), "box")
         return met.where(f"{_distance('({axis} - point_{axis})')} <= _radius").select(*probes.columns, *carried)
 
     def _levels(self, summaries: Mapping[str, tuple[str, str]]) -> list[DataFrame]:
         """The boxes of each level and, last, the points as boxes without extent."""
         members = self.points.select("*", F.posexplode("path").alias("level", "box"))
-        aggregates = [f"{function}({source}) AS {name}" for name, (function, source) in summaries.items()]
+        aggregates = [f"{function}({source}) AS box_{name}" for name, (function, source) in summaries.items()]
         grouped = members.groupBy("level", F.expr("get(path, level - 1) AS parent"), "box")
         boxes = grouped.agg(*map(F.expr, _box_columns(self.axes) + aggregates))
         if self.depth > 1:
@@ -161,19 +154,33 @@ class BoxIndex:
             "CAST(NULL AS STRING) AS box",
             "1L AS n_points",
             *(f"{axis} AS {side}_{axis}" for axis in self.axes for side in ("lo", "hi")),
-            *(f"{source} AS {name}" for name, (_, source) in summaries.items()),
+            *(f"{source} AS box_{name}" for name, (_, source) in summaries.items()),
         )
         return [boxes.where(F.col("level") == level).drop("level") for level in range(self.depth)] + [singles]
 
-    def _enter(self, probes: DataFrame, region: Range, cells: DataFrame) -> DataFrame:
-        """Each probe with the grid cells that its region touches."""
-        rows = spread(probes)
+    def _enter(self, probes: DataFrame, region: Range, cells: DataFrame, outcome: Mapping[str, str]) -> DataFrame:
+        """Each probe with every grid cell that its region touches, as ``box``, and the ``outcome`` for it."""
+        rows = probes
         reach = region.reach * (1 + 1e-6)
         for axis, centre in zip(self.axes, region.centre):
             first, last = (f"floor(({centre} {sign} {reach!r}D) / {self.cell_size!r}D)" for sign in "-+")
             rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
-        name = _cell_name([f"_cell_{axis}" for axis in self.axes], self.layer)
-        return rows.selectExpr(*probes.columns, f"{name} AS box").join(cells.drop("parent"), "box").where(region.touches)
+        cell = _cell_name([f"_cell_{axis}" for axis in self.axes], self.layer)
+        located = rows.selectExpr(*probes.columns, f"{cell} AS box")
+        touched = skew_join(located, cells, "box").where(region.touches)
+        return touched.selectExpr(*located.columns, *(f"{value} AS {name}" for name, value in outcome.items()))
+
+
+def _descend(rows: DataFrame, opens: str, level: DataFrame, touches: str, outcome: Mapping[str, str]) -> DataFrame:
+    """Replace each box that ``opens`` and has children on this level by those of them that the probe ``touches``."""
+    # Broadcast joins would fuse all levels into one generated method, too large for the JVM to compile.
+    children = level.withColumnRenamed("box", "_child").hint("merge")
+    # Closed boxes get a key that matches nothing, and unlike null does not send them all to one task.
+    keyed = rows.selectExpr("*", f"IF({opens}, box, box || ' closed') AS parent")
+    met = skew_join(keyed, children, "parent", "left")
+    renewed = {name: f"IF(n_points IS NULL, {name}, {new})" for name, new in {"box": "_child", **outcome}.items()}
+    kept = met.where(f"n_points IS NULL OR ({touches})")
+    return kept.selectExpr(*(f"{renewed.get(name, name)} AS {name}" for name in rows.columns))
 
 
 def _cell_name(indexes: Sequence[str], layer: str | None) -> str:
@@ -182,8 +189,9 @@ def _cell_name(indexes: Sequence[str], layer: str | None) -> str:
 
 
 def _box_columns(axes: Sequence[str]) -> list[str]:
-    bounds = [f"{function}({axis}) AS {side}_{axis}" for axis in axes for function, side in (("min", "lo"), ("max", "hi"))]
-    return ["count(*) AS n_points", *bounds]
+    lows = [f"min({axis}) AS lo_{axis}" for axis in axes]
+    highs = [f"max({axis}) AS hi_{axis}" for axis in axes]
+    return ["count(*) AS n_points", *lows, *highs]
 
 
 def _sub_box_name(axes: Sequence[str]) -> str:
@@ -194,29 +202,28 @@ def _sub_box_name(axes: Sequence[str]) -> str:
 
 
 def nearest(
-    probes: DataFrame,
-    key: str,
+    positions: DataFrame,
     sites: DataFrame,
     k: int,
     within_m: float = geo.HALF_CIRCUMFERENCE_M,
     leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
-    """The ``k`` sites nearest to each probe, at most ``within_m`` away along the surface.
+    """The ``k`` sites nearest to each distinct position, at most ``within_m`` away along the surface.
 
-    Both frames hold located rows. The result has the probe's ``key``, ``place`` from 1,
-    ``distance_m`` and the site's columns but for its coordinates. Ties go to the smaller ``poi_uuid``.
+    Both frames hold located rows. The result has the position, ``place`` from 1, ``distance_m`` and
+    the site's columns but for its coordinates. Ties go to the smaller ``poi_uuid``.
     """
     radius = geo.chord_m(within_m) + _SLACK_M
     # Of the sites at one spot only the first k can be among anyone's k nearest.
-    contenders = top_per_key(sites, ["latitude", "longitude"], ["poi_uuid"], k).drop("place")
+    contenders = top_per_key(sites, geo.POSITION, ["poi_uuid"], k).drop("place")
     index = BoxIndex.build(contenders.withColumns(geo.cartesian()), 2 * radius, leaf_size=leaf_size)
-    placed = probes.select(key, "latitude", "longitude").withColumns(geo.cartesian())
-    candidates = index.nearest_candidates(placed, key, k, radius)
+    probes = positions.select(*geo.POSITION).distinct().withColumns(geo.cartesian())
+    candidates = index.nearest_candidates(probes, geo.POSITION, k, radius)
 
     distance = geo.great_circle_m(*map(F.col, ("latitude", "longitude", "point_latitude", "point_longitude")))
-    details = [F.col(f"point_{name}").alias(name) for name in sites.columns if name not in ("latitude", "longitude")]
-    measured = candidates.select(key, *details, distance.alias("distance_m")).where(F.col("distance_m") <= within_m)
-    return top_per_key(measured, [key], ["distance_m", "poi_uuid"], k)
+    details = [F.col(f"point_{name}").alias(name) for name in sites.columns if name not in geo.POSITION]
+    measured = candidates.select(*geo.POSITION, *details, distance.alias("distance_m"))
+    return top_per_key(measured, geo.POSITION, ["distance_m", "poi_uuid"], k).where(F.col("distance_m") <= within_m)
 
 
 def in_window(

@@ -63,11 +63,17 @@ def outranks_stored(precedence: Precedence) -> Column:
     return F.isnull(_STORED + precedence.columns[0]) | (precedence.rank() < precedence.rank(_STORED))
 
 
+def _matched(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows that a batch touches. A small batch's keys are broadcast, so the table is not shuffled."""
+    return stored.join(batch.select(*key).distinct(), key, "left_semi")
+
+
 def new_serials(stored: DataFrame, batch: DataFrame, table: Table, loads: Loads | None = None) -> DataFrame:
     """The batch's unknown keys, numbered without gaps after the largest stored id, by load and key."""
     key = list(table.key)
     first_load = F.min(loads.number) if loads else F.lit(0)
-    unknown = batch.groupBy(*key).agg(first_load.alias("_load")).join(stored.select(*key).distinct(), key, "left_anti")
+    known = _matched(stored, batch, key).select(*key).distinct()
+    unknown = batch.groupBy(*key).agg(first_load.alias("_load")).join(known, key, "left_anti")
     largest = stored.agg(F.coalesce(F.max(table.serial), F.lit(0))).scalar()
     numbered = number_rows(unknown, ["_load", *key], "_rank")
     return numbered.select(*key, (largest + F.col("_rank")).alias(table.serial))
@@ -89,10 +95,10 @@ def plan_upsert(
     :func:`content_differs`, and is skipped otherwise. Written rows take every column that the
     batch supplies, nulls included, and keep the others. Skipped rows carry only their key and id.
     ``created_at`` and ``updated_at`` are set on insert; with ``touch_updated_at`` an update
-    advances the latter.
+    advances the latter. The batch is read more than once, so a costly one should be written first.
     """
     key = list(table.key)
-    known = stored.withColumn("_found", F.lit(True))
+    known = _matched(stored, batch, key).withColumn("_found", F.lit(True))
     if table.serial:
         known = known.unionByName(new_serials(stored, batch, table, loads), allowMissingColumns=True)
     known = known.withColumnsRenamed({name: _STORED + name for name in stored.columns if name not in key})

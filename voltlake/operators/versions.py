@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltlake.operators.extract import NEWEST_COPY, storable
+from voltlake.functions.digests import json_digest
+from voltlake.operators.extract import FIRST_COPY, NEWEST_COPY, storable
 from voltlake.operators.ranking import keep_first
+from voltlake.schemas import SITE_VALUES
 
 
 def newest_copies(screened: DataFrame, *names: str) -> DataFrame:
@@ -19,14 +21,32 @@ def newest_copies(screened: DataFrame, *names: str) -> DataFrame:
     return keep_first(copies, ["poi_uuid"], NEWEST_COPY)
 
 
-def site_versions(sightings: DataFrame) -> DataFrame:
-    """Reduce one row per ``poi_uuid`` and ``run_no`` to the rows at which ``payload_hash`` changes.
+def sightings(sites: DataFrame, *groups: str) -> DataFrame:
+    """The first copy of each screened site in each run and group, with ``raw_json`` and ``payload_hash``.
+
+    Most documents repeat their previous run's text to the letter, and take its digest instead of
+    being hashed again.
+    """
+    keys = [*groups, "poi_uuid"]
+    copies = sites.selectExpr(*keys, "run_no", *FIRST_COPY.columns, *SITE_VALUES, "doc AS raw_json")
+    runs = Window.partitionBy(*keys).orderBy("run_no")
+    return (
+        keep_first(copies, [*keys, "run_no"], FIRST_COPY)
+        .withColumn("_repeated", F.lag("raw_json").over(runs).eqNullSafe(F.col("raw_json")))
+        .withColumn("payload_hash", F.when(~F.col("_repeated"), json_digest("raw_json")))
+        .withColumn("payload_hash", F.last("payload_hash", ignorenulls=True).over(runs))
+        .drop("_repeated")
+    )
+
+
+def site_versions(seen: DataFrame) -> DataFrame:
+    """Reduce :func:`sightings` to the rows at which ``payload_hash`` changes.
 
     Adds ``version`` from 1, ``from_run``, ``to_run`` (where the next version starts; null for the
     last) and ``n_runs``, the runs in which the version was seen.
     """
     runs = Window.partitionBy("poi_uuid").orderBy("run_no")
-    marked = sightings.withColumns(
+    marked = seen.withColumns(
         {
             "_starts": ~F.lag("payload_hash").over(runs).eqNullSafe(F.col("payload_hash")),
             "_sighting": F.row_number().over(runs),
@@ -35,7 +55,7 @@ def site_versions(sightings: DataFrame) -> DataFrame:
     )
     next_start = F.coalesce(F.lead("_sighting").over(runs), F.col("_n_sightings") + 1)
     return marked.where("_starts").select(
-        *sightings.columns,
+        *seen.columns,
         F.row_number().over(runs).alias("version"),
         F.col("run_no").alias("from_run"),
         F.lead("run_no").over(runs).alias("to_run"),

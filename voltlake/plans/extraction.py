@@ -9,7 +9,8 @@ from voltlake.functions.digests import json_digest
 from voltlake.functions.json_values import parsed, with_parsed
 from voltlake.functions.names import quoted
 from voltlake.functions.numbers import read_number
-from voltlake.operators import arrays, extract, shapes
+from voltlake.operators import extract, shapes
+from voltlake.operators.joins import skew_join
 from voltlake.schemas import CONNECTION_VALUES, SITE_VALUES
 from voltlake.sources.tables import waiting_documents
 from voltlake.storage.warehouse import Warehouse
@@ -40,7 +41,7 @@ def drop_missing_parent_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_missing_child_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the array elements that have a usable ID, and give the key that each is stored under."""
-    connections = extract.connections_in(extract.site_documents(waiting_documents(spark, data_dir)))
+    connections = extract.connection_keys(extract.site_documents(waiting_documents(spark, data_dir)))
     return connections.select(*LOCATION, "child_pos", "poi_uuid", "connection_id")
 
 
@@ -55,7 +56,7 @@ def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = extract.site_documents(waiting_documents(spark, data_dir))
     hashed = materialize(sites.select(*LOCATION, "poi_uuid", json_digest("doc").alias("payload_hash")).distinct())
     equals = hashed.groupBy("payload_hash").agg(F.expr("count(*) AS n_same"))
-    return hashed.join(equals, "payload_hash").select(*hashed.columns, "n_same")
+    return skew_join(hashed, equals, "payload_hash")
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def flatten_children(spark: SparkSession, data_dir: str, work_dir: str | None =
         F.posexplode(parsed().at("Connections").elements()).alias("_child_pos", "element"),
     )
     carried = ["_file", "_pos", "_child_pos", "_poi_id"]
-    flat = shapes.flatten(elements.where(arrays.element().is_object()), arrays.element(), leaves, carried)
+    flat = shapes.flatten(elements.where(extract.element().is_object()), extract.element(), leaves, carried)
     wide = Warehouse(spark, work_dir).write("flat_connections", flat)
     return wide.select(
         F.col("_file").alias("source_file"),

@@ -11,7 +11,7 @@ from voltlake.ingest.fetcher import FETCH_REPORT, check_codes, fetch_pending, re
 from voltlake.ingest.inherited import inherited_warehouse
 from voltlake.ingest.refresh import refresh
 from voltlake.operators import arrays
-from voltlake.operators.extract import site_uuid
+from voltlake.operators.extract import element, site_uuid
 from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.upsert import with_action
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES
@@ -68,8 +68,8 @@ def rest_source(
     return arrays.elements(answers, *PAGE_KEY, limit=max_results).select(
         *PAGE_KEY,
         "pos",
-        site_uuid(arrays.element()).alias("poi_uuid"),
-        F.when(arrays.element().is_object(), F.to_json("element")).alias("doc"),
+        site_uuid(element()).alias("poi_uuid"),
+        F.when(element().is_object(), F.to_json("element")).alias("doc"),
     )
 
 
@@ -94,7 +94,7 @@ def resume_fetch(spark: SparkSession, data_dir: str, work_dir: str | None = None
     landed = successes.groupBy(*PAGE_KEY).agg(F.max("attempt").alias("attempt"))
     files = open_files(zone, landed.withColumn("file_name", country_file_name("source_key")))
     documents = arrays.elements(files, *PAGE_KEY, "attempt")
-    return documents.select(*PAGE_KEY, "pos", "attempt", site_uuid(arrays.element()).alias("poi_uuid"))
+    return documents.select(*PAGE_KEY, "pos", "attempt", site_uuid(element()).alias("poi_uuid"))
 
 
 def full_refresh(

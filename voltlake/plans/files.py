@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from voltlake.functions.names import file_country
 from voltlake.ingest.consolidate import consolidate, open_files
 from voltlake.operators import arrays
-from voltlake.operators.extract import TAG, screen, site_uuid
+from voltlake.operators.extract import TAG, element, screen, site_uuid
+from voltlake.operators.joins import skew_join
 from voltlake.operators.ranking import top_per_key
 from voltlake.schemas import Table, columns
 from voltlake.sources.landing import FILE_KEY, restored_zone
@@ -38,7 +39,8 @@ def _country_files(spark: SparkSession, data_dir: str, work_dir: str | None) ->
 
 
 def _fetched_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrays.elements(arrays.classify_answers(read_for_parsing(spark, data_dir, "responses")), *PAGE_KEY, "attempt")
+    answers = arrays.classify_answers(read_for_parsing(spark, data_dir, "responses"))
+    return arrays.elements(answers, *PAGE_KEY, "attempt")
 
 
 def json_file_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -61,17 +63,17 @@ def json_array_scan(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def multi_file_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find all country files by their name, and say which file and position holds which site."""
     elements = arrays.elements(_country_files(spark, data_dir, work_dir), *FILE_KEY)
-    return elements.select(*FILE_KEY, "pos", site_uuid(arrays.element()).alias("poi_uuid"))
+    return elements.select(*FILE_KEY, "pos", site_uuid(element()).alias("poi_uuid"))
 
 
 def tag_from_filename(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tag every landed document with its file's country, showing any stale tag that this replaces."""
     elements = arrays.elements(_country_files(spark, data_dir, work_dir), *FILE_KEY, "tag")
-    return elements.where(arrays.element().is_object()).select(
+    return elements.where(element().is_object()).select(
         *FILE_KEY,
         "pos",
         "tag",
-        arrays.element().at(TAG).text().alias("replaced_tag"),
+        element().at(TAG).text().alias("replaced_tag"),
         F.to_json(arrays.tagged(F.col("tag"))).alias("doc"),
     )
 
@@ -95,7 +97,7 @@ def partitioned_json_sink(spark: SparkSession, data_dir: str, work_dir: str | No
 
     Unlike array files, these can be split among tasks. A country without documents gets no folder.
     """
-    objects = _fetched_elements(spark, data_dir).where(arrays.element().is_object())
+    objects = _fetched_elements(spark, data_dir).where(element().is_object())
     documents = objects.selectExpr(*PAGE_KEY, "attempt", "pos", "element AS doc", "source_key AS country")
     return Warehouse(spark, work_dir).write(FETCHED_DOCUMENTS, documents, partition_by=["country"])
 
@@ -111,15 +113,15 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     both = landed.withColumn("origin", F.lit("file")).unionByName(
         fetched.withColumn("origin", F.lit("call")), allowMissingColumns=True
     )
-    uuid = site_uuid(arrays.element()).alias("poi_uuid")
+    uuid = site_uuid(element()).alias("poi_uuid")
     return both.select("origin", *PAGE_KEY, "pos", uuid, "modified_at", "attempt")
 
 
 def limit_per_key(spark: SparkSession, data_dir: str, n: int | None = 20) -> DataFrame:
     """Keep the first ``n`` landed documents of each country in each run; ``None`` or 0 keeps all."""
     documents = read_table(spark, data_dir, "site_docs")
-    location = ["source_file", "pos"]
+    download, location = ["run_no", "source_key"], ["source_file", "pos"]
     # Only locations are ranked, so that the text of the losers is never sorted.
-    kept = top_per_key(documents.select("run_no", "source_key", *location).distinct(), ["run_no", "source_key"], location, n)
-    texts = kept.join(documents.select(*location, "doc"), location)
-    return texts.select("run_no", "source_key", "place", *location, "doc").distinct()
+    kept = top_per_key(documents.select(*download, *location).distinct(), download, location, n)
+    texts = skew_join(documents.select(*location, "doc"), kept, location)
+    return texts.select(*download, "place", *location, "doc").distinct()

@@ -7,22 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltlake.functions.digests import json_digest
 from voltlake.functions.json_values import parsed, with_parsed
 from voltlake.functions.times import clock_time
-from voltlake.ingest.loader import site_batch
 from voltlake.operators import extract, versions
+from voltlake.operators.joins import skew_join
 from voltlake.operators.lookups import with_connection_count
-from voltlake.operators.ranking import keep_first
 from voltlake.operators.shapes import leaf_differences
 from voltlake.schemas import SITE_VALUES
 from voltlake.sources.tables import read_for_parsing, read_table, stored_connections, stored_sites, waiting_documents
 from voltlake.storage.warehouse import Warehouse
+from voltlake.storage.workspace import materialize
 
 
 def site_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write every version of every site, with its document and the runs it was valid for."""
-    sightings = site_batch(extract.screen(waiting_documents(spark, data_dir)), extract.FIRST_COPY, "run_no")
+    sightings = versions.sightings(extract.storable(extract.screen(waiting_documents(spark, data_dir))))
     history = versions.site_versions(sightings).select(
         "poi_uuid", "version", "from_run", "to_run", "n_runs", *SITE_VALUES, "raw_json", "payload_hash"
     )
@@ -55,12 +54,11 @@ def run_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each country's download with its previous one: sites added, removed, changed and the same."""
     download = ["source_key", "run_no"]
     sites = extract.site_documents(waiting_documents(spark, data_dir))
-    copies = sites.select(*download, "poi_uuid", *extract.FIRST_COPY.columns, json_digest("doc").alias("digest"))
     site_runs = Window.partitionBy("source_key", "poi_uuid").orderBy("run_no")
-    sightings = keep_first(copies, [*download, "poi_uuid"], extract.FIRST_COPY).select(
+    sightings = versions.sightings(sites, "source_key").select(
         *download,
         F.lag("run_no").over(site_runs).alias("last_seen"),
-        (F.lag("digest").over(site_runs) == F.col("digest")).alias("same"),
+        (F.lag("payload_hash").over(site_runs) == F.col("payload_hash")).alias("same"),
     )
     tallies = sightings.groupBy(*sightings.columns).agg(F.expr("count(*) AS n"))
 
@@ -90,9 +88,10 @@ def run_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored sites of fetched countries that no country's latest download lists."""
     latest = read_table(spark, data_dir, "site_docs").groupBy("source_key").agg(F.max("run_no").alias("latest_run"))
+    latest = materialize(latest)
     sightings = extract.site_documents(waiting_documents(spark, data_dir)).select("poi_uuid", "source_key", "run_no")
     seen = (
-        sightings.join(latest, "source_key")
+        skew_join(sightings, latest, "source_key")
         .groupBy("poi_uuid")
         .agg(F.expr("max(run_no) AS last_seen_run"), F.expr("bool_or(run_no = latest_run) AS listed"))
     )

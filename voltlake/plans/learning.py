@@ -7,6 +7,7 @@ train rows only, and logs how well it does on the test rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from voltlake.functions.numbers import finite, positive
 from voltlake.operators.lookups import CONNECTION_VIEW
 from voltlake.operators.models import BackoffModel, with_surprise
 from voltlake.operators.ranking import number_rows
-from voltlake.operators.spatial import nearest
 from voltlake.schemas import CONNECTION_VALUES
 from voltlake.sources.tables import located_sites, read_table, stored_connections
 from voltlake.storage.workspace import materialize
@@ -40,6 +40,8 @@ _TYPE_LEVELS = (
     ("power_band",),
     (),
 )
+_FINEST_CELL_DEGREES = 0.125
+_N_GRIDS = 10
 
 
 def _role(is_missing: Column, is_test: Column) -> Column:
@@ -51,9 +53,12 @@ def _band(number: Column) -> Column:
     return F.round(F.ln(number) * 10).cast("int")
 
 
-def _report(predictions: DataFrame, measure: str, score: str) -> None:
-    n_rows, mean = predictions.where("role = 'test'").selectExpr("count(*)", f"avg({score})").first()
-    log.info("%s on %d test rows: %s", measure, n_rows, mean)
+def _reported(predicted: DataFrame, names: Sequence[str], measure: str, score: str) -> DataFrame:
+    """The named columns of the predictions, after logging the mean ``score`` of the test rows."""
+    scored = materialize(predicted.selectExpr(*names, f"IF(role = 'test', double({score}), NULL) AS score"))
+    n_rows, mean = scored.selectExpr("count(score)", "avg(score)").first()
+    log.info("%s: %s on %d test rows is %s", names[-1], measure, n_rows, mean)
+    return scored.drop("score")
 
 
 def impute_power(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +70,8 @@ def impute_power(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     model = BackoffModel.of_medians(rows.where("role = 'train'"), "power_kw", _POWER_LEVELS)
-    predicted = model.predict(rows, min_support=3).selectExpr(
-        "id", "role", f"coalesce(prediction, {_COMMON_KW}D) AS predicted_kw", "power_kw"
-    )
-    predicted = materialize(predicted)
-    _report(predicted, "mean absolute log error of power", "abs(ln(predicted_kw / power_kw))")
-    return predicted.drop("power_kw")
+    predicted = model.predict(rows, min_support=3).withColumn("predicted_kw", F.nvl("prediction", F.lit(_COMMON_KW)))
+    return _reported(predicted, ["id", "role", "predicted_kw"], "mean log error", "abs(ln(predicted_kw / power_kw))")
 
 
 def infer_connection_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,23 +85,27 @@ def infer_connection_type(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     model = BackoffModel.of_majorities(rows.where("role = 'train'"), "connection_type", _TYPE_LEVELS)
-    predicted = model.predict(rows, min_support=3).selectExpr("id", "role", "prediction AS predicted_type", "connection_type")
-    predicted = materialize(predicted)
-    _report(predicted, "accuracy of connection types", "int(predicted_type = connection_type)")
-    return predicted.drop("connection_type")
+    predicted = model.predict(rows, min_support=3).withColumnRenamed("prediction", "predicted_type")
+    return _reported(predicted, ["id", "role", "predicted_type"], "accuracy", "predicted_type = connection_type")
+
+
+def _grid_cell(level: int) -> Column:
+    """The site's cell in a grid that doubles with each level. Grids are offset so that they share no edge."""
+    side, offset = _FINEST_CELL_DEGREES * 2**level, (1 + level % 2) / 3
+    return F.expr(f"array(floor(latitude / {side}D + {offset}D), floor(longitude / {side}D + {offset}D))")
 
 
 def infer_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each located site's country as that of the nearest site whose country is known."""
+    """Predict each located site's country as the commonest in the smallest grid cell around it that has any."""
     countries = read_table(spark, data_dir, "countries")
+    cells = {f"cell_{level}": _grid_cell(level) for level in range(_N_GRIDS)}
+    role = _role(F.isnull("iso_code"), F.expr("right(poi_uuid, 1) IN ('0', '1', '2')"))
     sites = located_sites(spark, data_dir, "country_code").join(countries, F.expr("country_code = iso_code"), "left")
-    sites = sites.withColumn("role", _role(F.isnull("iso_code"), F.expr("right(poi_uuid, 1) IN ('0', '1', '2')")))
-    examples = sites.where("role = 'train'").selectExpr("poi_uuid", "latitude", "longitude", "iso_code AS predicted_country")
-    neighbours = nearest(sites.withColumnRenamed("poi_uuid", "site"), "site", examples, k=1)
-    predicted = sites.join(neighbours.selectExpr("site AS poi_uuid", "predicted_country"), "poi_uuid", "left")
-    predicted = materialize(predicted.select("poi_uuid", "role", "predicted_country", "country_code"))
-    _report(predicted, "accuracy of countries", "int(predicted_country = country_code)")
-    return predicted.drop("country_code")
+    rows = sites.withColumns({"role": role, **cells})
+    model = BackoffModel.of_majorities(rows.where("role = 'train'"), "country_code", [(name,) for name in cells] + [()])
+    predicted = model.predict(rows, min_support=1).withColumnRenamed("prediction", "predicted_country")
+    is_right = "predicted_country = country_code"
+    return _reported(predicted, ["poi_uuid", "role", "predicted_country"], "accuracy", is_right)
 
 
 def flag_implausible_connections(spark: SparkSession, data_dir: str, threshold: float = 8.0) -> DataFrame:

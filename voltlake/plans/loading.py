@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 from voltlake.ingest import loader
 from voltlake.ingest.file_loader import load_files
 from voltlake.ingest.inherited import inherited_warehouse
-from voltlake.operators import extract
-from voltlake.operators.upsert import COUNT_NAMES, INSERTED, SKIPPED, UPDATED, Loads, new_serials, plan_upsert, with_action
+from voltlake.operators import extract, versions
+from voltlake.operators.joins import skew_join
+from voltlake.operators.upsert import (
+    COUNT_NAMES,
+    INSERTED,
+    SKIPPED,
+    UPDATED,
+    Loads,
+    new_serials,
+    plan_upsert,
+    with_action,
+)
 from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITES
 from voltlake.sources.landing import FILE_KEY, restored_zone
 from voltlake.sources.tables import read_table, stored_connections, waiting_documents
 from voltlake.storage.warehouse import Warehouse, no_rows
-from voltlake.storage.workspace import cached, together
+from voltlake.storage.workspace import cached, materialize, together
 
 # The time that jobs stamp on new rows unless they are given one; fixed, so that results can be repeated.
 LOAD_TIME = datetime(2025, 5, 1)
@@ -39,15 +49,20 @@ def ingest_connections(
     warehouse = inherited_warehouse(spark, data_dir, work_dir)
     origin = extract.NEWEST_COPY.columns
     with cached(extract.screen(waiting_documents(spark, data_dir).select(*origin, "doc"))) as screened:
-        batch = loader.connection_batch(screened, extract.NEWEST_COPY)
-        rejected, upsert = together(
+        rejected, batch = together(
             spark,
             partial(loader.stage_rejects, warehouse, screened, origin),
-            partial(loader.stage_upsert, warehouse, CONNECTIONS.name, batch, loaded_at=loaded_at),
+            partial(materialize, loader.connection_batch(screened, extract.NEWEST_COPY)),
         )
+    upsert = loader.stage_upsert(warehouse, CONNECTIONS.name, batch, loaded_at=loaded_at)
     loader.commit_upserts(warehouse, upsert, changes=[rejected])
     return with_action(warehouse.read(CONNECTIONS.name), upsert.changes.rows, CONNECTIONS).selectExpr(
-        "id", f"IF(action = '{INSERTED}', NULL, id) AS stored_id", *CONNECTIONS.key, *CONNECTION_VALUES, "raw_json", "action"
+        "id",
+        f"IF(action = '{INSERTED}', NULL, id) AS stored_id",
+        *CONNECTIONS.key,
+        *CONNECTION_VALUES,
+        "raw_json",
+        "action",
     )
 
 
@@ -78,9 +93,10 @@ def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     A run is loaded when its last document has landed.
     """
     load_times = read_table(spark, data_dir, "site_docs").groupBy("run_no").agg(F.max("landed_at").alias("load_time"))
-    sites = loader.site_batch(extract.screen(waiting_documents(spark, data_dir)), extract.FIRST_COPY, "run_no")
+    sites = versions.sightings(extract.storable(extract.screen(waiting_documents(spark, data_dir))))
+    batches = skew_join(sites, materialize(load_times), "run_no")
     loads = Loads("run_no", time="load_time")
-    changes = plan_upsert(no_rows(spark, SITES), sites.join(load_times, "run_no"), SITES, loads=loads, touch_updated_at=True)
+    changes = plan_upsert(no_rows(spark, SITES), batches, SITES, loads=loads, touch_updated_at=True)
     return (
         changes.where(F.col("action") != SKIPPED)
         .groupBy("poi_uuid")
@@ -95,6 +111,6 @@ def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number new connections repeatably and without gaps after the largest stored id."""
     stored = stored_connections(spark, data_dir).select("id", *CONNECTIONS.key)
-    incoming = extract.connections_in(extract.storable(extract.screen(waiting_documents(spark, data_dir))))
-    added = new_serials(stored, incoming, CONNECTIONS)
+    incoming = extract.connection_keys(extract.storable(extract.screen(waiting_documents(spark, data_dir))))
+    added = new_serials(stored, materialize(incoming.select(*CONNECTIONS.key).distinct()), CONNECTIONS)
     return stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))

@@ -9,10 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.json_values import Field, parsed, with_parsed
+from voltlake.functions.json_values import Field, parsed, with_fields, with_parsed
 from voltlake.ingest import inherited, loader
 from voltlake.ingest.sync import synchronize
 from voltlake.operators import extract, integrity
+from voltlake.operators.joins import skew_join
 from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.upsert import with_action
 from voltlake.plans.loading import LOAD_TIME
@@ -80,8 +81,8 @@ def backfill_from_raw_json(
     """Widen the site table by typed columns taken from the kept documents, and return the new columns."""
     sites = read_for_parsing(spark, data_dir, "stored_pois")
     documents = with_parsed(inherited.with_decoded_json(sites, "document"), "document")
-    added = parsed().fields(fields)
-    widened = documents.withColumns(added).select(*sites.columns, *added)
+    added = [field.name for field in fields]
+    widened = with_fields(documents, parsed(), fields).select(*sites.columns, *added)
     table = inherited.INHERITED_SITES.adding(widened.select(*added).schema)
     return Warehouse(spark, work_dir).write(table, widened).select("poi_uuid", *added)
 
@@ -96,7 +97,7 @@ def adopt_old_tables(spark: SparkSession, data_dir: str, work_dir: str | None =
     sites = read_for_parsing(spark, data_dir, "stored_pois")
     connections = read_for_parsing(spark, data_dir, "stored_connections")
     first_ids = stored_connections(spark, data_dir).groupBy(*CONNECTIONS.key).agg(F.min("id").alias("first_id"))
-    keepers = first_ids.join(stored_sites(spark, data_dir), "poi_uuid", "left_semi")
+    keepers = skew_join(first_ids, stored_sites(spark, data_dir), "poi_uuid", "left_semi")
     outcome = F.expr(
         """CASE WHEN connection_id IS NULL THEN 'dropped_no_key'
                 WHEN first_id IS NULL THEN 'dropped_no_site'
@@ -104,7 +105,7 @@ def adopt_old_tables(spark: SparkSession, data_dir: str, work_dir: str | None =
                 WHEN repaired THEN 'repaired'
                 ELSE 'clean' END"""
     )
-    judged = inherited.repair(connections).join(keepers, list(CONNECTIONS.key), "left")
+    judged = skew_join(inherited.repair(connections), keepers, CONNECTIONS.key, "left")
     judged = materialize(judged.select(*CONNECTIONS.columns, outcome.alias("outcome")))
     dropped = F.col("outcome").startswith("dropped")
     Warehouse(spark, work_dir).write_all(
@@ -135,7 +136,7 @@ def prune_detached_children(spark: SparkSession, data_dir: str, work_dir: str |
     mentions = copies.select("poi_uuid", "run_no", F.explode_outer(extract.connection_ids()).alias("connection_id"))
     last_mentions = materialize(mentions.groupBy(*CONNECTIONS.key).agg(F.max("run_no").alias("run_no")))
     newest_runs = last_mentions.groupBy("poi_uuid").agg(F.max("run_no").alias("run_no"))
-    listed = last_mentions.join(newest_runs, ["poi_uuid", "run_no"], "left_semi").drop("run_no")
+    listed = skew_join(last_mentions, newest_runs, ["poi_uuid", "run_no"], "left_semi").drop("run_no")
 
     warehouse = inherited.inherited_warehouse(spark, data_dir, work_dir)
     judged = integrity.with_detached(warehouse.read(CONNECTIONS.name), listed)

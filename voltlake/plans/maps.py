@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions import geo
 from voltlake.operators import spatial
+from voltlake.operators.joins import skew_join
 from voltlake.operators.lookups import named_in, with_connection_count
 from voltlake.operators.ranking import top_per_key
 from voltlake.sources.tables import located_sites, read_table, stored_connections, stored_sites
@@ -38,7 +39,8 @@ def map_tiles(spark: SparkSession, data_dir: str, work_dir: str | None = None, m
     sums = [F.sum(name).alias(name) for name in ("n_sites", "n_connections", "latitude", "longitude")]
     finest = sites.withColumns({**geo.mercator_tile(max_zoom), "n_sites": F.lit(1)}).groupBy("x", "y").agg(*sums)
     levels = finest.withColumn("zoom", F.expr(f"explode(sequence(0, {max_zoom}))"))
-    tiles = levels.groupBy("zoom", *(F.expr(f"shiftright({axis}, {max_zoom} - zoom) AS {axis}") for axis in "xy")).agg(*sums)
+    coarser = {axis: F.expr(f"shiftright({axis}, {max_zoom} - zoom)") for axis in ("x", "y")}
+    tiles = levels.withColumns(coarser).groupBy("zoom", "x", "y").agg(*sums)
     centred = tiles.withColumns({name: F.col(name) / F.col("n_sites") for name in ("latitude", "longitude")})
     return Warehouse(spark, work_dir).write("map_tiles", centred, partition_by=["zoom"])
 
@@ -57,7 +59,9 @@ def thin_map_points(spark: SparkSession, data_dir: str, per_cell: int = 10) -> D
     return kept.join(weights, cell).select(*sites.columns, "weight")
 
 
-def sites_in_viewport(spark: SparkSession, data_dir: str, half_height: float = 0.25, half_width: float = 0.5) -> DataFrame:
+def sites_in_viewport(
+    spark: SparkSession, data_dir: str, half_height: float = 0.25, half_width: float = 0.5
+) -> DataFrame:
     """Count the sites and connections inside the map window, given in degrees, of every visit."""
     visits = _located_visits(spark, data_dir)
     sites = with_connection_count(located_sites(spark, data_dir), stored_connections(spark, data_dir))
@@ -67,13 +71,15 @@ def sites_in_viewport(spark: SparkSession, data_dir: str, half_height: float = 0
         "first_poi_uuid": ("min", "first_poi_uuid"),
     }
     totals = [F.expr(f"{function}({name}) AS {name}") for function, name in summaries.values()]
-    spots = sites.selectExpr("*", "1L AS n_sites", "poi_uuid AS first_poi_uuid").groupBy("latitude", "longitude").agg(*totals)
-    seen = spatial.in_window(visits, spots, half_height, half_width, summaries).groupBy("visit_id").agg(*totals)
-    return visits.select("visit_id").join(seen, "visit_id", "left").fillna(0)
+    spots = sites.selectExpr("*", "1L AS n_sites", "poi_uuid AS first_poi_uuid").groupBy(*geo.POSITION).agg(*totals)
+    centres = visits.select(*geo.POSITION).distinct()
+    seen = spatial.in_window(centres, spots, half_height, half_width, summaries).groupBy(*geo.POSITION).agg(*totals)
+    return skew_join(visits, seen, geo.POSITION, "left").drop(*geo.POSITION).fillna(0)
 
 
 def nearest_sites(spark: SparkSession, data_dir: str, k: int = 5, within_m: float = 50_000.0) -> DataFrame:
     """Find the ``k`` nearest sites with a connection for every map position that visitors looked at."""
     candidates = named_in(located_sites(spark, data_dir), stored_connections(spark, data_dir))
-    found = spatial.nearest(_located_visits(spark, data_dir), "visit_id", candidates, k, within_m)
+    visits = _located_visits(spark, data_dir)
+    found = skew_join(visits, spatial.nearest(visits, candidates, k, within_m), geo.POSITION)
     return found.select("visit_id", "place", "poi_uuid", "distance_m")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.json_values import Field, parsed, with_parsed
+from voltlake.functions.json_values import Field, parsed, with_fields, with_parsed
 from voltlake.functions.numbers import finite
 from voltlake.ingest.inherited import with_decoded_json
 from voltlake.operators import extract, proximity
 from voltlake.operators.graph import connected_components
+from voltlake.operators.joins import skew_join
 from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.matching import match_sites
 from voltlake.sources.tables import located_sites, read_for_parsing, stored_connections, waiting_documents
@@ -29,7 +30,9 @@ def charging_hubs(spark: SparkSession, data_dir: str, radius_m: float = 2_000.0,
     return proximity.density_clusters(located_sites(spark, data_dir), radius_m, min_neighbours)
 
 
-def legs_to_fast_charging(spark: SparkSession, data_dir: str, leg_m: float = 25_000.0, fast_kw: float = 150.0) -> DataFrame:
+def legs_to_fast_charging(
+    spark: SparkSession, data_dir: str, leg_m: float = 25_000.0, fast_kw: float = 150.0
+) -> DataFrame:
     """Find gaps in the network: the fewest short drives from each site with a connection to a fast one."""
     is_fast = F.coalesce(F.max(finite("power_kw")) >= fast_kw, F.lit(False)).alias("is_goal")
     equipped = stored_connections(spark, data_dir).groupBy("poi_uuid").agg(is_fast)
@@ -43,7 +46,7 @@ def site_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(sites.select("poi_uuid", "site_id").distinct())
     # Linking each UUID to the first one of its ID takes one edge per pair, however many share the ID.
     holders = pairs.where("site_id IS NOT NULL").groupBy("site_id").agg(F.min("poi_uuid").alias("holder"))
-    linked = pairs.join(holders, "site_id", "left")
+    linked = skew_join(pairs, holders, "site_id", "left")
     components = connected_components(linked.where("poi_uuid != holder").selectExpr("poi_uuid AS src", "holder AS dst"))
 
     uuids = linked.groupBy("poi_uuid").agg(F.expr("count_if(poi_uuid = holder) AS n_ids_held"))
@@ -53,7 +56,7 @@ def site_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(poi_uuid) AS group_uuid"), F.expr("count(*) AS n_uuids"), F.expr("sum(n_ids_held) AS n_ids")
     )
-    return members.join(groups, "component").select("poi_uuid", "group_uuid", "n_uuids", "n_ids")
+    return skew_join(members, groups, "component").select("poi_uuid", "group_uuid", "n_uuids", "n_ids")
 
 
 def match_duplicate_sites(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -66,7 +69,7 @@ def match_duplicate_sites(spark: SparkSession, data_dir: str, work_dir: str | No
     stored = with_parsed(with_decoded_json(read_for_parsing(spark, data_dir, "stored_pois"), "document"), "document")
     descriptive = ("title", "country_code", "address", "operator")
     connections = stored_connections(spark, data_dir)
-    described = stored.withColumns(parsed().fields(_MATCH_FIELDS))
+    described = with_fields(stored, parsed(), _MATCH_FIELDS)
     sites = materialize(described.select("poi_uuid", "created_at", "latitude", "longitude", *descriptive))
     members = sites.join(match_sites(sites), "poi_uuid", "left").withColumn("place", F.coalesce("place", "poi_uuid"))
     members = materialize(with_connection_count(members, connections))
@@ -82,10 +85,10 @@ def match_duplicate_sites(spark: SparkSession, data_dir: str, work_dir: str | No
             F.expr("sum(n_connections) AS n_connections"),
         )
     )
-    matches = members.select("poi_uuid", "matched_by", "place").join(places, "place").drop("place")
+    matches = skew_join(members.select("poi_uuid", "matched_by", "place"), places, "place").drop("place")
     _, _, written = Warehouse(spark, work_dir).write_all(
         ("places", places.drop("place")),
-        ("place_connections", connections.join(matches.select("poi_uuid", "place_uuid"), "poi_uuid", "left")),
+        ("place_connections", skew_join(connections, matches.select("poi_uuid", "place_uuid"), "poi_uuid", "left")),
         ("site_matches", matches),
     )
     return written

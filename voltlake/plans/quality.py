@@ -10,6 +10,7 @@ from voltlake.functions.digests import value_digest
 from voltlake.functions.json_values import Json, without_member
 from voltlake.functions.numbers import positive
 from voltlake.operators import extract
+from voltlake.operators.joins import skew_join
 from voltlake.operators.shapes import path_counts
 from voltlake.schemas import CONNECTIONS, SITE_VALUES
 from voltlake.sources.tables import read_for_parsing, read_table, stored_connections, stored_sites, waiting_documents
@@ -56,9 +57,9 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     site_run, location = ["run_no", "poi_uuid"], extract.FIRST_COPY.columns
     documents = waiting_documents(spark, data_dir)
     located = materialize(extract.site_documents(documents).select(*site_run, *location).distinct())
-    repeated = located.join(located.groupBy(*site_run).count().where("count > 1"), site_run, "left_semi")
+    repeated = skew_join(located, located.groupBy(*site_run).count().where("count > 1"), site_run, "left_semi")
     untagged = without_member(Json(F.try_parse_json("doc")).members(), extract.TAG)
-    copies = repeated.join(documents.drop("run_no"), location).select(
+    copies = skew_join(documents.drop("run_no"), repeated, location).select(
         *site_run, *location, "source_key", value_digest(untagged).alias("digest")
     )
     conflicts = copies.distinct().groupBy(*site_run).agg(

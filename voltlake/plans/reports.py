@@ -21,7 +21,11 @@ _QUANTILE_ACCURACY = 2_000
 
 def capacity_by_country_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report connections, sites and installed power by country and connection type, with all subtotals."""
-    totals = [F.expr("sum(n_connections) AS n_connections"), F.expr("sum(total_kw) AS total_kw"), F.expr("max(max_kw) AS max_kw")]
+    totals = [
+        F.expr("sum(n_connections) AS n_connections"),
+        F.expr("sum(total_kw) AS total_kw"),
+        F.expr("max(max_kw) AS max_kw"),
+    ]
     power = finite("power_kw")
     per_site_and_type = (
         stored_connections(spark, data_dir)
@@ -40,7 +44,7 @@ def capacity_by_country_and_type(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_operators(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Rank the ``n`` operators with the most sites in each country, by every site's newest document."""
-    screened = extract.screen(waiting_documents(spark, data_dir), **parsed().fields([extract.OPERATOR]))
+    screened = extract.screen(waiting_documents(spark, data_dir), operator=parsed().at("OperatorInfo", "Title").text())
     sites = newest_copies(screened, "country_code", "operator").where("country_code IS NOT NULL")
     counts = materialize(sites.groupBy("country_code", "operator").agg(F.expr("count(*) AS n_sites")))
     totals = counts.groupBy("country_code").agg(F.expr("sum(n_sites) AS n_all"))
@@ -54,7 +58,8 @@ def network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each country's stored network grew month by month, quiet months included."""
     sites = stored_sites(spark, data_dir)
     month = F.expr("trunc(CAST(created_at AS DATE), 'month') AS month")
-    connections = stored_connections(spark, data_dir).groupBy("poi_uuid", month).agg(F.expr("count(*) AS new_connections"))
+    n_new = F.expr("count(*) AS new_connections")
+    connections = stored_connections(spark, data_dir).groupBy("poi_uuid", month).agg(n_new)
     additions = sites.select("country_code", month, F.lit(1).alias("new_sites")).unionByName(
         connections.join(sites.select("poi_uuid", "country_code"), "poi_uuid"), allowMissingColumns=True
     )

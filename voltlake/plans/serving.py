@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from voltlake.functions.names import ascii_lower, locale_country
 from voltlake.functions.numbers import finite
 from voltlake.operators import lookups
+from voltlake.operators.joins import skew_join
 from voltlake.operators.search import occurrences
 from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITES, Table
 from voltlake.sources.tables import read_table, stored_connections, stored_sites
@@ -40,9 +41,9 @@ def pois_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connections_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every connection, without its JSON and audit columns, beside its site if it has one."""
-    sites = stored_sites(spark, data_dir).selectExpr("poi_uuid AS site_uuid", "title", "country_code AS country")
-    joined = stored_connections(spark, data_dir).join(sites, F.expr("poi_uuid = site_uuid"), "left")
-    return joined.selectExpr(*lookups.CONNECTION_VIEW, "site_uuid IS NOT NULL AS has_site", "title", "country")
+    sites = stored_sites(spark, data_dir).selectExpr("poi_uuid", "true AS has_site", "title", "country_code AS country")
+    connections = stored_connections(spark, data_dir).select(*lookups.CONNECTION_VIEW)
+    return skew_join(connections, sites, "poi_uuid", "left").fillna({"has_site": False})
 
 
 def site_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def map_page(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = stored_sites(spark, data_dir)
     panels = lookups.details(sites, stored_connections(spark, data_dir))
     opened = lookups.opening_site(_visits(spark, data_dir), sites)
-    return opened.join(panels, "poi_uuid").select("visit_id", "chosen_by", *panels.columns)
+    return skew_join(opened, panels, "poi_uuid")
 
 
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,4 +153,5 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("needle")
         .agg(F.expr("sum(n_sites) AS n_sites"), F.expr("min(struct(title, poi_uuid)) AS best"))
     )
-    return searches.join(answers, "needle", "left").selectExpr("search_text", "zeroifnull(n_sites) AS n_sites", "best.*")
+    answered = searches.join(answers, "needle", "left")
+    return answered.selectExpr("search_text", "zeroifnull(n_sites) AS n_sites", "best.*")

@@ -3,9 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from voltlake.functions.geo import is_located
+from voltlake.schemas import CONNECTIONS, SITES, columns
 from voltlake.storage.filesystem import SharedPath
+from voltlake.storage.workspace import spread
+
+# Staged batches and events may have any columns, and take their schema from their files.
+SCHEMAS = {
+    "stored_pois": SITES.schema,
+    "stored_connections": CONNECTIONS.schema,
+    "site_docs": columns(
+        source_key="string",
+        source_file="string",
+        pos="integer",
+        doc="string",
+        run_no="integer",
+        fetched_at="timestamp_ntz",
+        landed_at="timestamp_ntz",
+    ),
+    "countries": columns(iso_code="string"),
+    "fetch_requests": columns(request_id="long", country_code="string", page_no="long"),
+    "responses": columns(
+        response_id="long",
+        source_key="string",
+        page_no="long",
+        attempt="integer",
+        fetched_at="timestamp_ntz",
+        http_status="integer",
+        body="string",
+        error="string",
+    ),
+    "landing_files": columns(file_name="string", page_no="long", content="binary", modified_at="timestamp_ntz"),
+    "poi_deletes": columns(poi_uuid="string", requested_at="timestamp_ntz"),
+    "page_visits": columns(
+        visit_id="long",
+        visited_at="timestamp_ntz",
+        locale="string",
+        search_text="string",
+        picked_title="string",
+        poi_uuid="string",
+        latitude="double",
+        longitude="double",
+    ),
+}
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -15,7 +57,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def written_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """The columns that a table's files really have."""
+    return spark.read.parquet(table_path(data_dir, name)).schema
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +73,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     evenly; a larger one is read as it lies, without a shuffle.
     """
     rows = read_table(spark, data_dir, name)
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small(spark, data_dir, name) else rows
+    return spread(rows) if is_small(spark, data_dir, name) else rows
 
 
 def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -11,13 +11,13 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from voltlake.functions.numbers import finite
+from voltlake.functions.numbers import FLOAT_TYPES, INTEGER_TYPES, finite, is_finite
 from voltlake.functions.times import from_micros, to_micros
 from voltlake.schemas import Table, columns
 from voltlake.session import runs_locally
@@ -37,6 +37,11 @@ def _names(identifiers, prefix: str = "") -> str:
     return ", ".join(prefix + _name(identifier) for identifier in identifiers)
 
 
+def _of_type(schema: StructType, *kinds: str) -> list[str]:
+    """The names of the columns that have one of these types."""
+    return [field.name for field in schema if field.dataType.simpleString() in kinds]
+
+
 def _same_key(table: Table, left: str, right: str) -> str:
     return " AND ".join(f"{left}.{_name(name)} = {right}.{_name(name)}" for name in table.identity)
 
@@ -74,8 +79,8 @@ class Derby:
     """Column types and statements for Derby, and the encodings that keep values exact in it.
 
     Derby ignores trailing spaces when it compares text, so a text key is stored with its length.
-    It shifts timestamps by the JVM's time zone, so they are stored as microseconds. It has no NaN
-    or infinity; those become null.
+    It shifts timestamps by the JVM's time zone, so they are stored as microseconds. It has no NaN,
+    infinity or negative zero, so these go as text into a column beside the number's.
     """
 
     jdbc_class = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -85,18 +90,23 @@ class Derby:
 
     def stored_table(self, table: Table) -> Table:
         lengths = [f"{name}_length" for name in self._text_keys(table)]
-        widened = table.adding(columns(**dict.fromkeys(lengths, "integer")))
+        specials = [f"{name}_special" for name in _of_type(table.schema, *FLOAT_TYPES)]
+        widened = table.adding(columns(**dict.fromkeys(lengths, "integer"), **dict.fromkeys(specials, "string")))
         return replace(widened, key=(*table.identity, *lengths), serial=None)
 
     def encode(self, rows: DataFrame, table: Table) -> DataFrame:
         values = {f"{name}_length": F.length(name) for name in self._text_keys(table)}
-        values |= {name: finite(name) for name, kind in rows.dtypes if kind in ("float", "double")}
-        values |= {name: to_micros(F.col(name)) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        values |= {name: to_micros(F.col(name)) for name in _of_type(rows.schema, "timestamp_ntz")}
+        for name in _of_type(rows.schema, *FLOAT_TYPES):
+            text = F.col(name).cast("string")
+            values |= {name: finite(name), f"{name}_special": F.when(~is_finite(name) | (text == "-0.0"), text)}
         return rows.withColumns(values)
 
     def decode(self, rows: DataFrame, table: Table) -> DataFrame:
-        times = [field.name for field in table.schema if field.dataType.simpleString() == "timestamp_ntz"]
-        return rows.withColumns({name: from_micros(F.col(name)) for name in times}).select(*table.columns)
+        values = {name: from_micros(F.col(name)) for name in _of_type(table.schema, "timestamp_ntz")}
+        for name in _of_type(table.schema, *FLOAT_TYPES):
+            values[name] = F.coalesce(F.col(f"{name}_special").cast(table.schema[name].dataType), name)
+        return rows.withColumns(values).select(*table.columns)
 
     def merge(self, table: Table, staging: str, supplied: list[str]) -> str:
         updates = ", ".join(f"{_name(n)} = s.{_name(n)}" for n in supplied if n not in table.identity)
@@ -113,7 +123,7 @@ class Derby:
 
     @staticmethod
     def _text_keys(table: Table) -> list[str]:
-        return [name for name in table.identity if table.schema[name].dataType.simpleString() == "string"]
+        return [name for name in table.identity if name in _of_type(table.schema, "string")]
 
 
 _DIALECTS = {"postgresql": PostgreSql(), "derby": Derby()}
@@ -175,12 +185,11 @@ class Database:
         """The whole table, read in parallel in key ranges of equal size, however the keys are spread."""
         split = _name(table.identity[0])
         cuts = self._cut_points(table)
-        ranges = [
-            " AND ".join([f"{split} > {low}"] * (low is not None) + [f"{split} <= {high}"] * (high is not None))
-            for low, high in pairwise([None, *cuts, None])
-        ]
+        above = ["1 = 1", *(f"{split} > {cut}" for cut in cuts)]
+        up_to = [*(f"{split} <= {cut}" for cut in cuts), "1 = 1"]
+        ranges = [f"{low} AND {high}" for low, high in zip(above, up_to)]
         properties = self._spark_properties() | {"fetchsize": "1000", "preferTimestampNTZ": "true"}
-        rows = self.spark.read.jdbc(self.url, _name(table.name), predicates=ranges if cuts else None, properties=properties)
+        rows = self.spark.read.jdbc(self.url, _name(table.name), predicates=ranges, properties=properties)
         return self._dialect.decode(rows, table)
 
     def _cut_points(self, table: Table) -> list[str]:
@@ -190,7 +199,7 @@ class Database:
         ordered = f"SELECT {split} FROM {_name(table.name)} ORDER BY {split}"
         numbered = f"SELECT {split}, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
         cuts = self._texts(f"SELECT {split} FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0 ORDER BY {split}")
-        if table.schema[table.identity[0]].dataType.simpleString() in ("smallint", "int", "bigint"):
+        if table.identity[0] in _of_type(table.schema, *INTEGER_TYPES):
             return cuts
         return ["'" + cut.replace("'", "''") + "'" for cut in cuts]
 

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.session import runs_locally
+from voltlake.session import n_tasks, runs_locally
 from voltlake.storage.filesystem import SharedPath
 
 
@@ -39,13 +39,13 @@ def _temporary_folder(spark: SparkSession, root: str) -> str:
     return SharedPath(spark, root).new_temporary_child()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, as a table in the shared folder that lasts as long as the application.
 
     This cuts the lineage, fixes the outcome of steps that could not be repeated, and gives the
-    optimizer the true size of the result.
+    optimizer the true size of the result. It is read back in ``spark``, by default its own session.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     folder = f"{_temporary_folder(spark, shared_root(spark))}/{uuid.uuid4().hex}"
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
@@ -63,11 +63,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def spread(frame: DataFrame) -> DataFrame:
     """Deal out rows that are small but each make much work, which partitions sized by bytes would not do."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.repartition(n_tasks(frame.sparkSession))
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)

@@ -2,59 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltlake.operators import extract, lookups
+from voltlake.operators.joins import skew_join
 from voltlake.operators.ranking import keep_first
 from voltlake.operators.upsert import apply_changes, as_changes, replacement_changes
 from voltlake.operators.versions import power_changes
-from voltlake.schemas import CONNECTIONS, SITE_VALUES, Table, columns
+from voltlake.schemas import CONNECTIONS, SITES, Table, columns
 from voltlake.sources.tables import stored_connections, stored_sites
-from voltlake.storage.warehouse import Warehouse, no_rows
+from voltlake.storage.warehouse import Warehouse
+from voltlake.storage.workspace import materialize
 from voltlake.streaming.runner import catch_up, first_arrivals, table_stream
 
-_READING_KEY = columns(poi_uuid="string", connection_id="long", run_no="integer")
-POWER_READINGS = Table("power_readings", _READING_KEY, key=(*CONNECTIONS.key, "run_no")).adding(columns(power_kw="double"))
-POWER_CHANGES = Table("power_changes", _READING_KEY, key=POWER_READINGS.key).adding(
-    columns(previous_run="integer", old_kw="double", new_kw="double")
+SITE_VERSIONS = Table("site_versions", SITES.dropping("created_at", "updated_at").schema)
+VISIT_ANSWERS = Table(
+    "visit_answers",
+    columns(
+        visit_id="long",
+        visited_at="timestamp_ntz",
+        poi_uuid="string",
+        found="boolean",
+        title="string",
+        country="string",
+        n_connections="long",
+    ),
+)
+_READING = {"poi_uuid": "string", "connection_id": "long", "run_no": "integer"}
+POWER_READINGS = Table("power_readings", columns(**_READING, power_kw="double"), key=tuple(_READING))
+POWER_CHANGES = Table(
+    "power_changes", columns(**_READING, previous_run="integer", old_kw="double", new_kw="double"), key=tuple(_READING)
 )
-
-
-def _append_all(
-    warehouse: Warehouse, name: str, stream: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """Append what ``finish`` makes of each batch to a table, exactly once."""
-    table = Table(name, finish(no_rows(warehouse.spark, Table(name, stream.schema))).schema)
-    warehouse.create(table)
-
-    def append(batch: DataFrame, progress: Mapping[str, int]) -> None:
-        warehouse.commit(appends=[warehouse.stage(table, finish(batch))], progress=progress)
-
-    catch_up(stream, warehouse, name, append)
-    return warehouse.read(name)
 
 
 def stream_new_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pass on each distinct version of a site document once. The state holds one digest per version."""
+    warehouse = Warehouse(spark, work_dir)
+    warehouse.create(SITE_VERSIONS)
+
+    def append(unseen: DataFrame, progress: Mapping[str, int]) -> None:
+        warehouse.commit(appends=[warehouse.stage(SITE_VERSIONS, unseen)], progress=progress)
+
     sites = extract.site_documents(table_stream(spark, data_dir, "site_docs", for_parsing=True))
-    versions = extract.with_site_payload(sites.select("poi_uuid", *SITE_VALUES, "doc"))
-    unseen = first_arrivals(versions, ["payload_hash"])
-    return _append_all(Warehouse(spark, work_dir), "site_versions", unseen).drop("payload_hash")
+    versions = extract.with_site_payload(sites).select(*SITE_VERSIONS.columns)
+    catch_up(first_arrivals(versions, ["payload_hash"]), warehouse, SITE_VERSIONS.name, append)
+    return warehouse.read(SITE_VERSIONS.name).drop("payload_hash")
 
 
 def stream_visit_lookups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Answer each request for a site's details from the stored tables, once per visit."""
-    panels = lookups.details(stored_sites(spark, data_dir), stored_connections(spark, data_dir))
-
-    def answer(visits: DataFrame) -> DataFrame:
-        return visits.join(panels, "poi_uuid", "left").selectExpr(
-            "visit_id", "visited_at", "poi_uuid", "n_connections IS NOT NULL AS found", "title", "country", "n_connections"
-        )
-
-    requests = table_stream(spark, data_dir, "page_visits").where("poi_uuid IS NOT NULL")
-    return _append_all(Warehouse(spark, work_dir), "visit_answers", first_arrivals(requests, ["visit_id"]), answer)
+    warehouse = Warehouse(spark, work_dir)
+    warehouse.create(VISIT_ANSWERS)
+    sites, connections = stored_sites(spark, data_dir), stored_connections(spark, data_dir)
+
+    def answer(batch: DataFrame, progress: Mapping[str, int]) -> None:
+        # A stateful stream's own session has no adaptive execution to split the visits of a popular site.
+        visits = materialize(batch, spark)
+        panels = lookups.details(lookups.named_in(sites, visits), lookups.named_in(connections, visits))
+        answers = skew_join(visits, panels, "poi_uuid", "left").withColumn("found", F.isnotnull("n_connections"))
+        staged = warehouse.stage(VISIT_ANSWERS, answers.select(*VISIT_ANSWERS.columns))
+        warehouse.commit(appends=[staged], progress=progress)
+
+    visits = table_stream(spark, data_dir, "page_visits").select("visit_id", "visited_at", "poi_uuid")
+    catch_up(first_arrivals(visits.where("poi_uuid IS NOT NULL"), ["visit_id"]), warehouse, VISIT_ANSWERS.name, answer)
+    return warehouse.read(VISIT_ANSWERS.name)
 
 
 def stream_power_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

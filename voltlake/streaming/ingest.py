@@ -20,6 +20,7 @@ from voltlake.operators import arrays
 from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.ranking import Precedence
 from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITE_VALUES, SITES, columns
+from voltlake.session import session_defaults
 from voltlake.sources.landing import FILE_KEY, LandingZone, restored_zone
 from voltlake.sources.tables import read_table
 from voltlake.storage.warehouse import Warehouse
@@ -63,10 +64,22 @@ def watch_zone(warehouse: Warehouse, zone: LandingZone, catalogue: DataFrame | N
             report = warehouse.stage(FILE_REPORT, files.select(*FILE_KEY, "status", "n_docs"))
             documents = tagged_documents(files, *FILE_KEY, "modified_micros").withColumn("doc", F.to_json("doc"))
             load_documents(
-                warehouse, documents, NEWEST_FILE, loaded_at=utc_now(), out_of_order=True, appends=[report], progress=progress
+                warehouse,
+                documents,
+                NEWEST_FILE,
+                loaded_at=utc_now(),
+                out_of_order=True,
+                appends=[report],
+                progress=progress,
             )
 
-    catch_up(_file_stream(zone), warehouse, "file_ingest", load)
+    # By default Spark starts a task to look at each file, and one to read every 32, however small they are.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(zone.spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    with session_defaults(zone.spark, for_small_files):
+        catch_up(_file_stream(zone), warehouse, "file_ingest", load)
     warehouse.write("zero_byte_files", zone.country_files().where("n_bytes = 0").select(*FILE_KEY))
 
 
@@ -74,7 +87,8 @@ def _file_stream(zone: LandingZone) -> DataFrame:
     files = (
         zone.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=COUNTRY_FILE_GLOB, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch(zone.spark))
+        .options(pathGlobFilter=COUNTRY_FILE_GLOB, recursiveFileLookup=True)
+        .option("maxFilesPerTrigger", files_per_batch(zone.spark))
         .load(zone.root)
     )
     named = files.selectExpr(

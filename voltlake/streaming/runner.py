@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.sources.tables import is_small
+from voltlake.session import n_tasks, session_defaults
+from voltlake.sources.tables import SCHEMAS, is_small
 from voltlake.storage.warehouse import Warehouse
-
-STREAM_SCHEMAS = {
-    "site_docs": "source_key string, source_file string, pos int, doc string, run_no int, "
-    "fetched_at timestamp_ntz, landed_at timestamp_ntz",
-    "responses": "response_id bigint, fetched_at timestamp_ntz, http_status int, body string, error string",
-    "page_visits": "visit_id bigint, visited_at timestamp_ntz, poi_uuid string",
-}
+from voltlake.storage.workspace import spread
 
 FILES_PER_BATCH_SETTING = "spark.voltlake.stream.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = "100000"
@@ -45,11 +39,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, for_parsing: boo
 
     ``for_parsing`` deals a small table out to all cores, as ``read_for_parsing`` does.
     """
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch(spark))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch(spark))
     # As a glob, the path may name a single file as well as a folder.
     rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    deal_out = for_parsing and is_small(spark, data_dir, name)
-    return rows.repartition(spark.sparkContext.defaultParallelism) if deal_out else rows
+    return spread(rows) if for_parsing and is_small(spark, data_dir, name) else rows
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,19 +78,7 @@ def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, sink: BatchSink
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(availableNow=True)
-    with _defaults(warehouse.spark, _STATE_SETTINGS):
+    state_partitions = {"spark.sql.shuffle.partitions": str(n_tasks(warehouse.spark))}
+    with session_defaults(warehouse.spark, _STATE_SETTINGS | state_partitions):
         query = writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
     query.awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
