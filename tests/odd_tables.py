@@ -152,7 +152,7 @@ def write_odd_tables(folder):
             {"poi_uuid": "a", "title": "Ignored", "payload_hash": "1"},
             {"poi_uuid": "a", "payload_hash": "9"},
             {"poi_uuid": "a ", "title": "Null digest"},
-            {"poi_uuid": "a  ", "title": LONG_TEXT, "latitude": 5e-324},
+            {"poi_uuid": "a  ", "title": LONG_TEXT, "latitude": 5e-324, "longitude": math.inf},
             {"poi_uuid": "same", "payload_hash": "2 "},
             {"poi_uuid": "old", "title": "Both null"},
             {"poi_uuid": "new", "country_code": "DE "},

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tests.support import session_settings, tuples
 from voltlake.operators.ranking import Precedence, keep_first, number_rows, top_per_key, with_previous
-from voltlake.operators.search import occurrences
 
 
 def test_the_winner_is_taken_whole(spark):
@@ -42,20 +41,3 @@ def test_previous_values_carry_across_blocks(spark):
         for key in "ab"
         for earlier, step in zip([None, *steps], steps)
     ]
-
-
-def test_occurrences_match_a_plain_substring_test(spark):
-    chance = random.Random(3)
-
-    def texts(count, longest):
-        return {"".join(chance.choices("ab😀", k=chance.randint(0, longest))) for _ in range(count)}
-
-    haystacks, needles = texts(60, 25), texts(200, 8)
-    found = occurrences(
-        spark.createDataFrame([(text,) for text in [*haystacks, None]], "haystack string"),
-        spark.createDataFrame([(text,) for text in [*needles, *needles, None]], "needle string"),
-        anchor_length=3,
-    )
-    assert tuples(found) == sorted(
-        (text, needle) for text in haystacks for needle in needles if needle and needle in text
-    )

@@ -1,6 +1,8 @@
 """Streams must end up with the batch result for any arrival order, any batches and any restart."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -61,6 +63,8 @@ def test_shuffled_input_with_a_restart(spark, odd_rows, tmp_path, work_dir, monk
         job(spark, data_dir, work_dir)
 
     write_tables(tmp_path, **{table: late + early * may_repeat})
+    years_ago = time.time() - 1e8
+    os.utime(tmp_path / f"{table}.parquet" / "part-1.parquet", (years_ago, years_ago))
     assert_matches_sql(job(spark, data_dir, work_dir), job.__name__, data_dir)
 
 

@@ -35,13 +35,14 @@ def first_site_by(sites: DataFrame, name: str) -> DataFrame:
     return having.groupBy(name).agg(F.expr("min(poi_uuid) AS poi_uuid"), F.expr("count(*) AS n_sites"))
 
 
-def opening_site(visits: DataFrame, sites: DataFrame) -> DataFrame:
+def opening_site(visits: DataFrame, sites: DataFrame, follow_pick: bool = True) -> DataFrame:
     """The ``poi_uuid`` that each ``visit_id`` opens on, and what it was ``chosen_by``.
 
-    That is the first site with the ``picked_title``, else the first in the ``locale``'s country,
-    else the first of all. Without sites there are no rows.
+    That is the first site with the ``picked_title`` (unless ``follow_pick`` is off), else the first in
+    the ``locale``'s country, else the first of all. Without sites there are no rows.
     """
-    by_title = first_site_by(sites, "title").selectExpr("title AS picked_title", "poi_uuid AS by_title")
+    pickable = sites if follow_pick else sites.limit(0)
+    by_title = first_site_by(pickable, "title").selectExpr("title AS picked_title", "poi_uuid AS by_title")
     by_country = first_site_by(sites, "country_code").selectExpr("country_code", "poi_uuid AS by_country")
     asked = visits.select("visit_id", "picked_title", locale_country("locale").alias("country_code")).distinct()
     offered = skew_join(skew_join(asked, by_title, "picked_title", "left"), by_country, "country_code", "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from voltlake.functions import geo
 from voltlake.functions.geo import POSITION
 from voltlake.operators.graph import connected_components
 from voltlake.operators.joins import skew_join
-from voltlake.operators.proximity import chain_points
+from voltlake.operators.proximity import chain_points, not_alone
 from voltlake.operators.spatial import BoxIndex
 from voltlake.storage.workspace import materialize
 
@@ -55,24 +56,24 @@ def plain_words(text: Column) -> Column:
     return F.nullif(F.trim(words), F.lit(""))
 
 
-def _similar_titles() -> Column:
-    """Keys shared by titles that differ in word order or in one word, be it added, misspelt or replaced."""
-    hashes = F.array_distinct(F.transform(F.split("title", " "), lambda word: F.xxhash64(word)))
+def _title_variants() -> Column:
+    """Hashes shared by titles that differ in word order or in one word, be it added, misspelt or replaced."""
+    words = F.array_distinct(F.transform(F.split("title", " "), lambda word: F.xxhash64(word)))
 
     def variants(whole: Column) -> Column:
-        one_less = F.transform(hashes, lambda word: whole.bitwiseXOR(word))
+        one_less = F.transform(words, lambda word: whole.bitwiseXOR(word))
         return F.array_remove(F.array_append(one_less, whole), 0)
 
-    keys = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda whole, word: whole.bitwiseXOR(word), variants)
-    return keys.cast("array<string>")
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda whole, word: whole.bitwiseXOR(word), variants)
 
 
-def _keys(number: int, rule: Rule) -> str:
-    """SQL for a site's keys under a rule; there are none if it lacks some of the evidence."""
-    exact = " || '|' || ".join([f"'{number}'", *(name for name in rule.evidence if name != "similar_title")])
+def _keys(sites: DataFrame, rule_no: int, rule: Rule) -> DataFrame:
+    """Each site's keys under a rule; it has none if it lacks some of the evidence."""
     if "similar_title" in rule.evidence:
-        return f"coalesce(transform(similar_title, variant -> {exact} || '|' || variant), array())"
-    return f"array({exact})"
+        sites = sites.withColumn("similar_title", F.explode(_title_variants()))
+    complete = sites.dropna(subset=rule.evidence) if rule.evidence else sites
+    key = F.xxhash64(F.lit(rule_no), *rule.evidence)
+    return complete.select("poi_uuid", *POSITION, F.lit(rule_no).alias("rule_no"), key.alias("key"))
 
 
 def match_sites(sites: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -83,22 +84,27 @@ def match_sites(sites: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     that are not located, or sit at the placeholder position (0, 0), match nothing.
     """
     placed = sites.where(geo.is_located() & F.expr("latitude != 0 OR longitude != 0"))
-    plain = placed.withColumns({name: plain_words(F.col(name)) for name in ("title", "address", "operator")})
-    keys = f"array_compact(concat({', '.join(_keys(number, rule) for number, rule in enumerate(rules))}))"
-    described = plain.withColumn("similar_title", _similar_titles())
-    keyed = materialize(described.selectExpr("poi_uuid", *POSITION, f"explode({keys}) AS key"))
-    shared = skew_join(keyed, keyed.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    evidence = [plain_words(F.col(name)).alias(name) for name in ("title", "address", "operator")]
+    company = not_alone(placed, max(rule.within_m for rule in rules))
+    described = materialize(company.select("poi_uuid", *POSITION, *evidence))
+    keyed = reduce(DataFrame.unionByName, (_keys(described, number, rule) for number, rule in enumerate(rules)))
+    links = materialize(_links(materialize(keyed), rules))
 
+    strongest = F.lit([rule.name for rule in rules])[F.min("rule_no")].alias("matched_by")
+    places = connected_components(links).toDF("src", "place")
+    return places.join(links.groupBy("src").agg(strongest), "src").withColumnRenamed("src", "poi_uuid")
+
+
+def _links(keyed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Link each site ``src`` to the first site ``dst`` of every chain of two or more that its keys put it in."""
     # Measuring each key's positions in units of its rule's distance lets one search serve all rules.
-    rule_no = F.substring_index("key", "|", 1).cast("int")
-    unit = F.lit([geo.chord_m(rule.within_m) for rule in rules])[rule_no]
-    spots = shared.groupBy("key", *POSITION).agg(F.expr("min(poi_uuid) AS spot"), F.expr("count(*) AS n_sites"))
-    spots = spots.withColumns({axis: value / unit for axis, value in geo.cartesian().items()})
+    unit = F.lit([geo.chord_m(rule.within_m) for rule in rules])[F.col("rule_no")]
+    spots = (
+        keyed.groupBy("rule_no", "key", *POSITION)
+        .agg(F.expr("min(poi_uuid) AS spot"), F.expr("count(*) AS n_sites"))
+        .withColumns({axis: value / unit for axis, value in geo.cartesian().items()})
+    )
     chained = chain_points(BoxIndex.build(spots, 4.0, layer="key"), 1.0)
-
     chains = chained.groupBy("component").agg(F.expr("min(spot) AS dst"), F.expr("sum(n_sites) AS size"))
-    linked = skew_join(keyed, skew_join(chained, chains.where("size > 1"), "component"), ["key", *POSITION])
-    links = materialize(linked.select(F.col("poi_uuid").alias("src"), "dst", rule_no.alias("rule_no")))
-    strongest = links.groupBy("src").agg(F.lit([rule.name for rule in rules])[F.min("rule_no")].alias("matched_by"))
-    places = connected_components(links).toDF("src", "place")
-    return places.join(strongest, "src").withColumnRenamed("src", "poi_uuid")
+    linked = skew_join(chained, chains.where("size > 1"), "component").select("key", *POSITION, "dst")
+    return skew_join(keyed, linked, ["key", *POSITION]).selectExpr("poi_uuid AS src", "dst", "rule_no")

@@ -15,7 +15,7 @@ from voltlake.functions import geo
 from voltlake.functions.geo import POSITION
 from voltlake.operators.graph import connected_components, nearest_origin
 from voltlake.operators.joins import skew_join
-from voltlake.operators.spatial import LEAF_SIZE, SPACE, BoxIndex, ball
+from voltlake.operators.spatial import BOX_DIAGONAL, LEAF_SIZE, SPACE, BoxIndex, ball
 from voltlake.storage.workspace import materialize
 
 # A cube whose side is this share of a distance has a diagonal just under that distance.
@@ -33,24 +33,36 @@ def _cube(side: float) -> Column:
     return F.concat_ws(",", *(F.floor(F.col(axis) / side) for axis in SPACE))
 
 
+def not_alone(sites: DataFrame, within_m: float) -> DataFrame:
+    """The located sites but for most of those that have no other within ``within_m``.
+
+    Of four grids, each shifted by a quarter cube along every axis, at most one per axis can part two
+    points that are under a quarter cube apart. Any such pair therefore shares a cube in some grid.
+    """
+    side = 4.01 * geo.chord_m(within_m)
+    cube = ", ".join(f"floor({axis} / {side!r}D + grid / 4)" for axis in SPACE)
+    grids = sites.withColumns(geo.cartesian()).withColumn("grid", F.expr("explode(sequence(0, 3))"))
+    cubes = grids.selectExpr("poi_uuid", f"xxhash64(grid, {cube}) AS cube")
+    sharing = skew_join(cubes, cubes.groupBy("cube").count().where("count > 1"), "cube", "left_semi")
+    return sites.join(sharing, "poi_uuid", "left_semi")
+
+
 def chain_points(index: BoxIndex, radius: float) -> DataFrame:
     """The index's points with a ``component`` shared by those that steps of at most ``radius`` connect.
 
     All points of a small enough cube are within a step of each other. The graph is therefore built
     between such cubes, and has a bounded number of edges per cube however dense the points are.
     """
-    clique = F.concat_ws("@", *filter(None, [index.layer]), _cube(radius * _CLIQUE_SIDE))
-    points = index.points.withColumn("node", clique)
+    layer = [index.layer] if index.layer else []
+    points = index.points.withColumn("node", F.concat_ws("@", *layer, _cube(radius * _CLIQUE_SIDE)))
     step = ball(radius)
-    to_other_clique = replace(
-        step,
-        touches=f"{step.touches} AND box_last_node > node",
-        holds=f"box_first_node = box_last_node AND {step.holds}",
+    # Each edge is found from its smaller end. A box no wider than a step is connected within itself.
+    to_later_cube = replace(
+        step, touches=f"{step.touches} AND box_dst > node", holds=f"{step.holds} AND {BOX_DIAGONAL} <= {radius!r}D"
     )
-    probes = points.select("node", *SPACE, *filter(None, [index.layer]))
-    summaries = {"first_node": ("min", "node"), "last_node": ("max", "node")}
-    edges = index.over(points).cover(probes, to_other_clique, summaries).selectExpr("node AS src", "last_node AS dst")
-    labelled = skew_join(points, connected_components(edges.distinct()), "node", "left")
+    reached = index.over(points).cover(points.select("node", *SPACE, *layer), to_later_cube, {"dst": ("max", "node")})
+    components = connected_components(reached.selectExpr("node AS src", "dst").distinct())
+    labelled = skew_join(points, components, "node", "left")
     return labelled.select(*index.points.columns, F.coalesce("component", "node").alias("component"))
 
 

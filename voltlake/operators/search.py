@@ -1,42 +1,53 @@
-"""Finding many texts inside many titles with equi-joins, never by trying every pair."""
+"""Finding many texts inside many others with equi-joins, never by trying every pair.
+
+Texts are cut as UTF-8 bytes, which Spark does in constant time. That finds the same matches as
+cutting characters, because no character's bytes occur inside another's.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.joins import skew_join
 from voltlake.storage.workspace import materialize, spread
 
-ANCHOR_LENGTH = 16
+ANCHOR_BYTES = 16
 
 
-def occurrences(haystacks: DataFrame, needles: DataFrame, anchor_length: int = ANCHOR_LENGTH) -> DataFrame:
-    """Each row of ``haystacks`` once for every distinct, non-empty ``needle`` in its ``haystack``.
+def occurrences(haystacks: DataFrame, key: str, needles: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
+    """The unique ``key`` of each ``haystack`` with every distinct, non-empty ``needle`` that it contains.
 
-    A needle's *anchor* is its first ``anchor_length`` characters. Every piece of a haystack up to
-    that length is looked up among the anchors. A hit tells at which lengths longer needles start
-    that way, and only those pieces are looked up in full. The work therefore grows with the amount
-    of text, even if all needles share their beginning.
+    Pieces of a haystack up to ``anchor_bytes`` long are looked up among the needles. A longer needle
+    is known by its beginning, its anchor. Where an anchor occurs, the haystack is cut once for each
+    length that such needles have, and the piece is looked up by its digest. The work therefore
+    grows with the amount of text, even if all needles begin alike.
     """
     needles = materialize(needles.where("needle != ''").select("needle").distinct())
-    anchors = needles.groupBy(F.substring("needle", 1, anchor_length).alias("_anchor")).agg(
-        F.collect_set(F.length("needle")).alias("_lengths")
-    )
-    sizes = sorted(size for (size,) in anchors.select(F.length("_anchor")).distinct().collect())
-
-    pieces = (
-        spread(haystacks.where("haystack != ''"))
-        .withColumn("_start", F.expr("explode(sequence(1, length(haystack)))"))
-        .withColumn("_rest", F.expr(f"substring(haystack, _start, {anchor_length})"))
-        .withColumn("_size", F.expr(f"explode(CAST(array({', '.join(map(str, sizes))}) AS ARRAY<INT>))"))
-        .where("_size <= length(_rest)")
-        .withColumn("_anchor", F.expr("left(_rest, _size)"))
+    needles = needles.selectExpr("needle", "binary(needle) AS piece", "octet_length(needle) AS size")
+    texts = haystacks.where("haystack != ''").selectExpr(key, "binary(haystack) AS text")
+    sizes = sorted(size for (size,) in needles.select(F.least("size", F.lit(anchor_bytes))).distinct().collect())
+
+    short = skew_join(_pieces(texts, key, sizes), needles.where(F.col("size") <= anchor_bytes), "piece")
+
+    long_needles = needles.where(F.col("size") > anchor_bytes)
+    anchors = long_needles.select(F.substring("piece", 1, anchor_bytes).alias("piece"), "size").distinct()
+    anchored = skew_join(skew_join(_pieces(texts, key, [anchor_bytes]), anchors, "piece"), texts, key)
+    cut = anchored.where("start + size - 1 <= length(text)").selectExpr(
+        key, "sha2(substring(text, start, size), 256) AS digest"
     )
-    candidates = (
-        skew_join(pieces, anchors, "_anchor")
-        .withColumn("_length", F.explode("_lengths"))
-        .withColumn("needle", F.expr("substring(haystack, _start, _length)"))
-        .where("length(needle) = _length AND instr(haystack, needle) = _start")
+    long = skew_join(cut, long_needles.selectExpr("sha2(piece, 256) AS digest", "needle"), "digest")
+    return short.select(key, "needle").unionByName(long.select(key, "needle")).distinct()
+
+
+def _pieces(texts: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
+    """Every ``piece`` of the given sizes with its ``start``, but without the text, which may be long."""
+    return (
+        spread(texts)
+        .withColumn("start", F.expr("explode(sequence(1, length(text)))"))
+        .withColumn("size", F.explode(F.lit(list(sizes)).cast("array<int>")))
+        .where("start + size - 1 <= length(text)")
+        .selectExpr(key, "start", "substring(text, start, size) AS piece")
     )
-    return skew_join(candidates, needles, "needle", "left_semi").select(*haystacks.columns, "needle")

@@ -52,13 +52,14 @@ def _distance(gap: str) -> str:
     return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
 
-_TO_NEAREST_CORNER = _distance("greatest(lo_{axis} - {axis}, {axis} - hi_{axis}, 0D)")
+BOX_DIAGONAL = _distance("(hi_{axis} - lo_{axis})")
+_TO_BOX = _distance("greatest(lo_{axis} - {axis}, {axis} - hi_{axis}, 0D)")
 _TO_FARTHEST_CORNER = _distance("greatest({axis} - lo_{axis}, hi_{axis} - {axis})")
 
 
 def ball(radius: float) -> Range:
     """Everything at most ``radius`` from a probe's ``x``, ``y`` and ``z`` in a straight line."""
-    return Range(SPACE, radius, f"{_TO_NEAREST_CORNER} <= {radius!r}D", f"{_TO_FARTHEST_CORNER} <= {radius!r}D")
+    return Range(SPACE, radius, f"{_TO_BOX} <= {radius!r}D", f"{_TO_FARTHEST_CORNER} <= {radius!r}D")
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ class BoxIndex:
         the search on every level. Point columns come back with the prefix ``point_``.
         """
         top, *lower, _ = self._levels({})
-        outcome = {"_near": _TO_NEAREST_CORNER, "_proven": f"IF(n_points >= {k}, {_TO_FARTHEST_CORNER}, NULL)"}
+        outcome = {"_near": _TO_BOX, "_proven": f"IF(n_points >= {k}, {_TO_FARTHEST_CORNER}, NULL)"}
         narrower = F.least("_radius", F.min("_proven").over(Window.partitionBy(*key)) + _SLACK_M)
 
         def narrow(boxes: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ class BoxIndex:
 
         rows = narrow(self._enter(probes, ball(radius), top, outcome).withColumn("_radius", F.lit(radius)))
         for level in lower:
-            rows = narrow(_descend(rows, "true", level, f"{_TO_NEAREST_CORNER} <= _radius", outcome))
+            rows = narrow(_descend(rows, "true", level, f"{_TO_BOX} <= _radius", outcome))
 
         carried = [f"point_{name}" for name in self.points.columns if name not in ("path", *SPACE)]
         points = self.points.toDF(*(f"point_{name}" for name in self.points.columns))
@@ -240,9 +241,8 @@ def in_window(
     """
     if not 0 <= half_width < 180:
         raise ValueError("a window must be narrower than the whole map")
-    axes = ("latitude", "longitude")
     reach = max(half_height, half_width)
-    index = BoxIndex.build(points, reach or 1.0, axes, leaf_size=leaf_size)
+    index = BoxIndex.build(points, reach or 1.0, geo.POSITION, leaf_size=leaf_size)
     turns = f"IF(abs(longitude) + {half_width!r}D > 179.999, array(0D, IF(longitude > 0, 360D, -360D)), array(0D))"
 
     def inside(low: str, high: str) -> str:

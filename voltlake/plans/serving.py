@@ -16,6 +16,7 @@ from voltlake.operators.search import occurrences
 from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITES, Table
 from voltlake.sources.tables import read_table, stored_connections, stored_sites
 from voltlake.storage.warehouse import Warehouse
+from voltlake.storage.workspace import materialize
 
 _COUNTRY_BUCKETS = 32
 
@@ -128,8 +129,7 @@ def locale_to_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_poi_for_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the site that each visit sees before picking one: the first in its country, else the first of all."""
-    before_picking = _visits(spark, data_dir).withColumn("picked_title", F.lit(None).cast("string"))
-    return lookups.opening_site(before_picking, stored_sites(spark, data_dir))
+    return lookups.opening_site(_visits(spark, data_dir), stored_sites(spark, data_dir), follow_pick=False)
 
 
 def map_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +147,10 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     typed = _visits(spark, data_dir).select("search_text").where("search_text != ''").distinct()
     searches = typed.withColumn("needle", ascii_lower("search_text"))
-    titles = first_poi_by_title(spark, data_dir).withColumn("haystack", ascii_lower("title"))
+    titles = materialize(first_poi_by_title(spark, data_dir))
+    found = occurrences(titles.withColumn("haystack", ascii_lower("title")), "poi_uuid", searches)
     answers = (
-        occurrences(titles, searches)
+        skew_join(found, titles, "poi_uuid")
         .groupBy("needle")
         .agg(F.expr("sum(n_sites) AS n_sites"), F.expr("min(struct(title, poi_uuid)) AS best"))
     )

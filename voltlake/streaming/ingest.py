@@ -25,7 +25,7 @@ from voltlake.sources.landing import FILE_KEY, LandingZone, restored_zone
 from voltlake.sources.tables import read_table
 from voltlake.storage.warehouse import Warehouse
 from voltlake.storage.workspace import cached
-from voltlake.streaming.runner import catch_up, files_per_batch, table_stream
+from voltlake.streaming.runner import catch_up, file_source, table_stream
 
 NEWEST_FILE = Precedence(highest="modified_micros", lowest=(*FILE_KEY, "pos"))
 
@@ -85,10 +85,10 @@ def watch_zone(warehouse: Warehouse, zone: LandingZone, catalogue: DataFrame | N
 
 def _file_stream(zone: LandingZone) -> DataFrame:
     files = (
-        zone.spark.readStream.format("binaryFile")
+        file_source(zone.spark)
+        .format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(pathGlobFilter=COUNTRY_FILE_GLOB, recursiveFileLookup=True)
-        .option("maxFilesPerTrigger", files_per_batch(zone.spark))
         .load(zone.root)
     )
     named = files.selectExpr(

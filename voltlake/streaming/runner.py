@@ -8,6 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from voltlake.session import n_tasks, session_defaults
 from voltlake.sources.tables import SCHEMAS, is_small
@@ -29,9 +30,11 @@ _STATE_SETTINGS = {
 BatchSink = Callable[[DataFrame, Mapping[str, int]], None]
 
 
-def files_per_batch(spark: SparkSession) -> int:
-    """How many new files one batch takes; the others wait for the next batch of the same run."""
-    return int(spark.conf.get(FILES_PER_BATCH_SETTING, _DEFAULT_FILES_PER_BATCH))
+def file_source(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files that takes a bounded number per batch; the others wait for the next batch."""
+    per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, _DEFAULT_FILES_PER_BATCH)
+    # By default Spark ignores a new file that is a week older than the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, for_parsing: bool = False) -> DataFrame:
@@ -39,9 +42,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, for_parsing: boo
 
     ``for_parsing`` deals a small table out to all cores, as ``read_for_parsing`` does.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch(spark))
     # As a glob, the path may name a single file as well as a folder.
-    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = file_source(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
     return spread(rows) if for_parsing and is_small(spark, data_dir, name) else rows
 
 
