@@ -11,7 +11,8 @@ from voltlake.ingest.loader import load_documents
 from voltlake.ingest.publish import publish
 from voltlake.schemas import CONNECTIONS, SITES, Table, columns
 from voltlake.sources.tables import SCHEMAS
-from voltlake.storage.database import URL_SETTING, Database, PostgreSql, UpsertCounts, configured_database
+from voltlake.storage.database import URL_SETTING, Database, UpsertCounts, configured_database
+from voltlake.storage.dialects import PostgreSql
 from voltlake.storage.warehouse import Warehouse
 
 NOTES = Table("notes", columns(name="string", text="string", payload_hash="string"), key=("name",))

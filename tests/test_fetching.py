@@ -21,6 +21,7 @@ URL = "https://source.example/sites"
 
 
 def fake_source():
+    """A source whose answers, the broken ones included, are made up for the tests."""
     one_site = json.dumps([site("größe", connections=[1])], ensure_ascii=False).encode()
 
     def get(url, timeout_s):

@@ -69,16 +69,20 @@ def test_shuffled_input_with_a_restart(spark, odd_rows, tmp_path, work_dir, monk
 
 
 def test_a_late_run_never_overwrites_a_newer_one_and_finished_input_is_not_read_again(spark, tmp_path, work_dir):
-    for run_no, title in ((1, "Same"), (3, "Same"), (2, "Late")):
-        document = site("a", title, connections=[{"ID": 1, "Amps": len(title + title[0] * run_no)}, 10 + run_no])
+    same, late = site("a", "Same", connections=[1]), site("a", "Late", connections=[{"ID": 1, "Amps": 16}, 2])
+    for run_no, document in ((1, same), (3, same), (2, late)):
         data_dir = write_tables(tmp_path, site_docs=doc_rows(document, run_no=run_no))
+    for second, file in enumerate(sorted(Path(data_dir, "site_docs.parquet").iterdir()), start=1):
+        os.utime(file, (second, second))
     with session_settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
         sites = ingest.incremental_ingest(spark, data_dir, work_dir)
     warehouse = Warehouse(spark, work_dir)
-    assert tuples(sites, "title", "run_no", "n_connections") == [("Same", 3, 4)]
-    assert by_key(warehouse.read("connections"), "connection_id", "run_no") == {1: 3, 11: 1, 12: 2, 13: 3}
+    assert tuples(sites, "title", "run_no", "n_connections") == [("Same", 3, 2)]
+    assert by_key(warehouse.read("connections"), "connection_id", "amperage") == {1: None, 2: None}
+    assert tuples(warehouse.load_log().groupBy("table_name").sum("affected")) == [("connections", 2), ("pois", 1)]
 
     version = warehouse.version()
+    # The finished files are spoilt on purpose: reading one again would fail.
     for file in Path(data_dir, "site_docs.parquet").iterdir():
         file.write_text("no longer Parquet")
     ingest.incremental_ingest(spark, data_dir, work_dir)

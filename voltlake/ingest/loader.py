@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -16,7 +16,7 @@ from voltlake.operators import extract
 from voltlake.operators.conform import prepare_batch
 from voltlake.operators.integrity import require_constraints
 from voltlake.operators.ranking import Precedence, keep_first
-from voltlake.operators.upsert import COUNT_NAMES, Loads, as_changes, count_actions, outranks_stored, plan_upsert
+from voltlake.operators.upsert import COUNT_NAMES, Loads, as_changes, count_actions, plan_upsert
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, Table, columns
 from voltlake.storage.warehouse import Staged, Warehouse
 from voltlake.storage.workspace import cached, materialize, together
@@ -102,33 +102,18 @@ def load_documents(
     *,
     loaded_at: datetime,
     touch_updated_at: bool = False,
-    out_of_order: bool = False,
-    appends: Iterable[Staged] = (),
-    progress: Mapping[str, int] | None = None,
 ) -> tuple[Upsert, Upsert]:
     """Load documents into the site and connection tables in one commit, and return both upserts.
 
-    Documents are parsed once. Unusable records are quarantined, constraints are checked before any
-    table row is written, and rows whose content is unchanged are skipped, so a repeated load affects
-    nothing. With ``out_of_order`` a row is replaced only by a copy that outranks it; the tables must
-    then keep the precedence columns. ``appends`` and ``progress`` join the same commit.
+    Unusable records are quarantined, constraints are checked before any table row is written, and
+    rows whose content is unchanged are skipped, so a repeated load affects nothing.
     """
-
-    def stage(name: str, batch: DataFrame, order: Precedence) -> Upsert:
-        changed = outranks_stored(order) if out_of_order else None
-        return stage_upsert(
-            warehouse, name, batch, loaded_at=loaded_at, changed=changed, touch_updated_at=touch_updated_at
-        )
-
     rejected, sites, connections = split_documents(warehouse, documents, precedence)
     require_constraints(sites, connections)
-    site_upsert, connection_upsert = together(
-        warehouse.spark,
-        partial(stage, SITES.name, sites, precedence),
-        partial(stage, CONNECTIONS.name, connections, precedence.then("child_pos")),
-    )
-    commit_upserts(warehouse, site_upsert, connection_upsert, changes=[rejected], appends=appends, progress=progress)
-    return site_upsert, connection_upsert
+    stage = partial(stage_upsert, warehouse, loaded_at=loaded_at, touch_updated_at=touch_updated_at)
+    upserts = together(warehouse.spark, lambda: stage(SITES.name, sites), lambda: stage(CONNECTIONS.name, connections))
+    commit_upserts(warehouse, *upserts, changes=[rejected])
+    return upserts
 
 
 def load_runs(warehouse: Warehouse, documents: DataFrame, *, loaded_at: datetime, runs_per_pass: int = 12) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from voltlake.operators.upsert import plan_upsert
 from voltlake.operators.versions import newest_copies
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES
 from voltlake.storage.warehouse import Staged, Warehouse
-from voltlake.storage.workspace import cached, materialize, together
+from voltlake.storage.workspace import materialize, together
 
 
 def synchronize(warehouse: Warehouse, documents: DataFrame, deletes: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -28,26 +27,26 @@ def synchronize(warehouse: Warehouse, documents: DataFrame, deletes: DataFrame,
     connection is left without a site.
     """
     last_deletes = deletes.groupBy("poi_uuid").agg(F.max("requested_at").alias("deleted_at"))
-    copies = newest_copies(extract.screen(documents), *SITE_VALUES, "doc", "elements", "reason", "fetched_at")
-    current = copies.join(last_deletes, "poi_uuid", "left").where("deleted_at IS NULL OR fetched_at > deleted_at")
-    sites, connections = warehouse.read(SITES.name), warehouse.read(CONNECTIONS.name)
+    copies = newest_copies(extract.screen(documents), *SITE_VALUES, "doc", "fetched_at")
+    survives = "deleted_at IS NULL OR fetched_at > deleted_at"
+    current = materialize(copies.join(last_deletes, "poi_uuid", "left").where(survives))
+    from_source = current.select("poi_uuid")
 
-    def stage(name: str, stored: DataFrame, batch: DataFrame, untouched: DataFrame) -> Staged:
+    def stage(name: str, batch: DataFrame, untouched: DataFrame) -> Staged:
         table = warehouse.definition(name)
-        renewed = plan_upsert(stored, batch, table, loaded_at=loaded_at, changed=F.lit(True)).drop("action")
+        renewed = plan_upsert(warehouse.read(name), batch, table, loaded_at=loaded_at, changed=F.lit(True))
         if table.serial:
             renewed = keep_first(renewed, table.key, Precedence(lowest=(table.serial,)))
-        return warehouse.stage(table, untouched.unionByName(renewed))
-
-    with cached(current):
-        from_source = materialize(current.select("poi_uuid"))
-        other_sites = sites.join(from_source.union(last_deletes.select("poi_uuid")), "poi_uuid", "left_anti")
-        other_connections = skew_join(connections, other_sites, "poi_uuid", "left_semi")
-        listed = connection_batch(current, extract.NEWEST_COPY)
-        staged = together(
-            warehouse.spark,
-            partial(stage, SITES.name, sites, extract.with_site_payload(current), other_sites),
-            partial(stage, CONNECTIONS.name, connections, listed, other_connections),
-        )
+        return warehouse.stage(table, untouched.unionByName(renewed.drop("action")))
+
+    decided = from_source.union(last_deletes.select("poi_uuid"))
+    other_sites = warehouse.read(SITES.name).join(decided, "poi_uuid", "left_anti")
+    other_connections = skew_join(warehouse.read(CONNECTIONS.name), other_sites, "poi_uuid", "left_semi")
+    listed = connection_batch(extract.screen(current), extract.NEWEST_COPY)
+    staged = together(
+        warehouse.spark,
+        lambda: stage(SITES.name, extract.with_site_payload(current), other_sites),
+        lambda: stage(CONNECTIONS.name, materialize(listed), other_connections),
+    )
     warehouse.commit(replacements=staged)
     return from_source

@@ -20,7 +20,7 @@ from voltlake.plans.loading import LOAD_TIME
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, columns
 from voltlake.sources.tables import read_for_parsing, read_table, stored_connections, stored_sites, waiting_documents
 from voltlake.storage.warehouse import Warehouse
-from voltlake.storage.workspace import cached, materialize
+from voltlake.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -63,12 +63,12 @@ def add_column_evolution(
     warehouse.create(SITES.dropping("payload_hash"), stored_sites(spark, data_dir).drop("payload_hash"))
     warehouse.add_columns(SITES.name, columns(payload_hash="string"))
 
+    batch = materialize(loader.site_batch(extract.screen(waiting_documents(spark, data_dir)), extract.NEWEST_COPY))
     changes = {}
-    with cached(loader.site_batch(extract.screen(waiting_documents(spark, data_dir)), extract.NEWEST_COPY)) as batch:
-        for name in ("first_action", "second_action"):
-            upsert = loader.stage_upsert(warehouse, SITES.name, batch, loaded_at=loaded_at)
-            loader.commit_upserts(warehouse, upsert)
-            changes[name] = upsert.changes.rows
+    for name in ("first_action", "second_action"):
+        upsert = loader.stage_upsert(warehouse, SITES.name, batch, loaded_at=loaded_at)
+        loader.commit_upserts(warehouse, upsert)
+        changes[name] = upsert.changes.rows
     sites = warehouse.read(SITES.name)
     for name, rows in changes.items():
         sites = with_action(sites, rows, SITES, name)

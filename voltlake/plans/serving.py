@@ -106,13 +106,10 @@ def nest_children(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     site are removed before any list is built.
     """
     sites = stored_sites(spark, data_dir).select("poi_uuid", "title", "country_code")
-    connections = stored_connections(spark, data_dir).withColumn("power_kw", finite("power_kw"))
-    element = F.when(F.isnotnull("id"), F.struct("id", "connection_id", *CONNECTION_VALUES))
-    nested = (
-        connections.join(sites, "poi_uuid", "right")
-        .groupBy(*sites.columns)
-        .agg(F.sort_array(F.collect_list(element)).alias("connections"))
-    )
+    connections = lookups.named_in(stored_connections(spark, data_dir), sites)
+    in_order = F.sort_array(F.collect_list(F.struct("id", "connection_id", *CONNECTION_VALUES)))
+    lists = connections.withColumn("power_kw", finite("power_kw")).groupBy("poi_uuid").agg(in_order.alias("listed"))
+    nested = sites.join(lists, "poi_uuid", "left").selectExpr(*sites.columns, "nvl(listed, array()) AS connections")
     return Warehouse(spark, work_dir).write(Table("nested_sites", nested.schema, format="json"), nested)
 
 

@@ -10,17 +10,15 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from voltlake.functions.numbers import FLOAT_TYPES, INTEGER_TYPES, finite, is_finite
-from voltlake.functions.times import from_micros, to_micros
-from voltlake.schemas import Table, columns
+from voltlake.functions.numbers import INTEGER_TYPES
+from voltlake.schemas import Table
 from voltlake.session import runs_locally
+from voltlake.storage.dialects import DIALECTS, columns_of_type, same_key, sql_name, sql_names
 from voltlake.storage.filesystem import java_class
 
 log = logging.getLogger(__name__)
@@ -29,106 +27,6 @@ URL_SETTING = "spark.voltlake.jdbc.url"
 _LOGIN_SETTINGS = {"user": "spark.voltlake.jdbc.user", "password": "spark.voltlake.jdbc.password"}
 
 
-def _name(identifier: str) -> str:
-    return '"' + identifier.replace('"', '""') + '"'
-
-
-def _names(identifiers, prefix: str = "") -> str:
-    return ", ".join(prefix + _name(identifier) for identifier in identifiers)
-
-
-def _of_type(schema: StructType, *kinds: str) -> list[str]:
-    """The names of the columns that have one of these types."""
-    return [field.name for field in schema if field.dataType.simpleString() in kinds]
-
-
-def _same_key(table: Table, left: str, right: str) -> str:
-    return " AND ".join(f"{left}.{_name(name)} = {right}.{_name(name)}" for name in table.identity)
-
-
-class PostgreSql:
-    """Column types and statements for PostgreSQL, which stores every value as Spark has it."""
-
-    jdbc_class = "org.postgresql.Driver"
-    # Lets the server read text as the type of its column, such as JSONB.
-    options = {"stringtype": "unspecified"}
-    types = {"string": "TEXT", "double": "DOUBLE PRECISION", "float": "REAL", "timestamp_ntz": "TIMESTAMP"}
-    key_types = types
-
-    def stored_table(self, table: Table) -> Table:
-        return table
-
-    def encode(self, rows: DataFrame, table: Table) -> DataFrame:
-        return rows
-
-    def decode(self, rows: DataFrame, table: Table) -> DataFrame:
-        return rows.select(*table.columns)
-
-    def merge(self, table: Table, staging: str, supplied: list[str]) -> str:
-        updates = ", ".join(f"{_name(n)} = excluded.{_name(n)}" for n in supplied if n not in table.identity)
-        if "payload_hash" in supplied:
-            updates += ' WHERE t."payload_hash" IS DISTINCT FROM excluded."payload_hash"'
-        return (
-            f"INSERT INTO {_name(table.name)} AS t ({_names(supplied)}) "
-            f"SELECT {_names(supplied)} FROM {_name(staging)} "
-            f"ON CONFLICT ({_names(table.identity)}) DO {f'UPDATE SET {updates}' if updates else 'NOTHING'}"
-        )
-
-
-class Derby:
-    """Column types and statements for Derby, and the encodings that keep values exact in it.
-
-    Derby ignores trailing spaces when it compares text, so a text key is stored with its length.
-    It shifts timestamps by the JVM's time zone, so they are stored as microseconds. It has no NaN,
-    infinity or negative zero, so these go as text into a column beside the number's.
-    """
-
-    jdbc_class = "org.apache.derby.jdbc.EmbeddedDriver"
-    options: Mapping[str, str] = {}
-    types = {"string": "CLOB", "double": "DOUBLE", "float": "REAL", "timestamp_ntz": "BIGINT"}
-    key_types = types | {"string": "VARCHAR(32672)"}
-
-    def stored_table(self, table: Table) -> Table:
-        lengths = [f"{name}_length" for name in self._text_keys(table)]
-        specials = [f"{name}_special" for name in _of_type(table.schema, *FLOAT_TYPES)]
-        widened = table.adding(columns(**dict.fromkeys(lengths, "integer"), **dict.fromkeys(specials, "string")))
-        return replace(widened, key=(*table.identity, *lengths), serial=None)
-
-    def encode(self, rows: DataFrame, table: Table) -> DataFrame:
-        values = {f"{name}_length": F.length(name) for name in self._text_keys(table)}
-        values |= {name: to_micros(F.col(name)) for name in _of_type(rows.schema, "timestamp_ntz")}
-        for name in _of_type(rows.schema, *FLOAT_TYPES):
-            text = F.col(name).cast("string")
-            values |= {name: finite(name), f"{name}_special": F.when(~is_finite(name) | (text == "-0.0"), text)}
-        return rows.withColumns(values)
-
-    def decode(self, rows: DataFrame, table: Table) -> DataFrame:
-        values = {name: from_micros(F.col(name)) for name in _of_type(table.schema, "timestamp_ntz")}
-        for name in _of_type(table.schema, *FLOAT_TYPES):
-            values[name] = F.coalesce(F.col(f"{name}_special").cast(table.schema[name].dataType), name)
-        return rows.withColumns(values).select(*table.columns)
-
-    def merge(self, table: Table, staging: str, supplied: list[str]) -> str:
-        updates = ", ".join(f"{_name(n)} = s.{_name(n)}" for n in supplied if n not in table.identity)
-        differs = ""
-        if "payload_hash" in supplied:
-            # The prefix keeps an empty digest apart from a null one.
-            old, new = (f"COALESCE('=' || CAST({side}.\"payload_hash\" AS VARCHAR(2000)) || '.', '')" for side in "ts")
-            differs = f"AND {old} <> {new}"
-        return (
-            f"MERGE INTO {_name(table.name)} t USING {_name(staging)} s ON {_same_key(table, 't', 's')} "
-            + (f"WHEN MATCHED {differs} THEN UPDATE SET {updates} " if updates else "")
-            + f"WHEN NOT MATCHED THEN INSERT ({_names(supplied)}) VALUES ({_names(supplied, 's.')})"
-        )
-
-    @staticmethod
-    def _text_keys(table: Table) -> list[str]:
-        return [name for name in table.identity if name in _of_type(table.schema, "string")]
-
-
-_DIALECTS = {"postgresql": PostgreSql(), "derby": Derby()}
-
-
 @dataclass(frozen=True)
 class UpsertCounts:
     attempted: int
@@ -144,12 +42,12 @@ class Database:
 
     def __init__(self, spark: SparkSession, url: str, login: Mapping[str, str] | None = None, n_connections: int = 8):
         kind = url.removeprefix("jdbc:").partition(":")[0]
-        if kind not in _DIALECTS:
-            raise ValueError(f"unsupported database {kind!r}; supported are {', '.join(_DIALECTS)}")
+        if kind not in DIALECTS:
+            raise ValueError(f"unsupported database {kind!r}; supported are {', '.join(DIALECTS)}")
         self.spark = spark
         self.url = url
         self.n_connections = n_connections
-        self._dialect = _DIALECTS[kind]
+        self._dialect = DIALECTS[kind]
         self._properties = {**self._dialect.options, **(login or {})}
 
     def create(self, table: Table, rows: DataFrame | None = None) -> None:
@@ -160,10 +58,10 @@ class Database:
             for field in stored.schema:
                 types = self._dialect.key_types if field.name in stored.identity else self._dialect.types
                 kind = field.dataType.simpleString()
-                definitions.append(f"{_name(field.name)} {types.get(kind, kind.upper())}")
-            definitions.append(f"PRIMARY KEY ({_names(stored.identity)})")
-            self._execute(f"CREATE TABLE {_name(table.name)} ({', '.join(definitions)})")
-        if rows is not None and not self._integers(f"SELECT 1 FROM {_name(table.name)} FETCH FIRST 1 ROWS ONLY"):
+                definitions.append(f"{sql_name(field.name)} {types.get(kind, kind.upper())}")
+            definitions.append(f"PRIMARY KEY ({sql_names(stored.identity)})")
+            self._execute(f"CREATE TABLE {sql_name(table.name)} ({', '.join(definitions)})")
+        if rows is not None and not self._integers(f"SELECT 1 FROM {sql_name(table.name)} FETCH FIRST 1 ROWS ONLY"):
             self.upsert(table, rows)
 
     def upsert(self, table: Table, batch: DataFrame, batch_size: int = 1000) -> UpsertCounts:
@@ -175,7 +73,7 @@ class Database:
         rows = self._dialect.encode(batch, table)
         with self._staging_table(table, rows.columns) as staging:
             writer = rows.write.options(batchsize=batch_size, numPartitions=self.n_connections)
-            writer.jdbc(self.url, _name(staging), "append", self._spark_properties())
+            writer.jdbc(self.url, sql_name(staging), "append", self._spark_properties())
             attempted = self._drop_resent_rows(stored, staging)
             counts = UpsertCounts(attempted, self._execute(self._dialect.merge(stored, staging, rows.columns)))
         log.info("%s: attempted %d, affected %d, skipped %d", table.name, attempted, counts.affected, counts.skipped)
@@ -183,44 +81,45 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """The whole table, read in parallel in key ranges of equal size, however the keys are spread."""
-        split = _name(table.identity[0])
+        split = sql_name(table.identity[0])
         cuts = self._cut_points(table)
         above = ["1 = 1", *(f"{split} > {cut}" for cut in cuts)]
         up_to = [*(f"{split} <= {cut}" for cut in cuts), "1 = 1"]
         ranges = [f"{low} AND {high}" for low, high in zip(above, up_to)]
         properties = self._spark_properties() | {"fetchsize": "1000", "preferTimestampNTZ": "true"}
-        rows = self.spark.read.jdbc(self.url, _name(table.name), predicates=ranges, properties=properties)
+        rows = self.spark.read.jdbc(self.url, sql_name(table.name), predicates=ranges, properties=properties)
         return self._dialect.decode(rows, table)
 
     def _cut_points(self, table: Table) -> list[str]:
         """SQL literals of fewer than ``n_connections`` keys at even steps, in the database's own order."""
-        split = _name(table.identity[0])
-        step = self._integers(f"SELECT COUNT(*) FROM {_name(table.name)}")[0] // self.n_connections + 1
-        ordered = f"SELECT {split} FROM {_name(table.name)} ORDER BY {split}"
+        split = sql_name(table.identity[0])
+        step = self._integers(f"SELECT COUNT(*) FROM {sql_name(table.name)}")[0] // self.n_connections + 1
+        ordered = f"SELECT {split} FROM {sql_name(table.name)} ORDER BY {split}"
         numbered = f"SELECT {split}, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
         cuts = self._texts(f"SELECT {split} FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0 ORDER BY {split}")
-        if table.identity[0] in _of_type(table.schema, *INTEGER_TYPES):
+        if table.identity[0] in columns_of_type(table.schema, *INTEGER_TYPES):
             return cuts
         return ["'" + cut.replace("'", "''") + "'" for cut in cuts]
 
     @contextmanager
     def _staging_table(self, table: Table, names: list[str]) -> Iterator[str]:
         staging = f"staging_{uuid.uuid4().hex}"
-        self._execute(f"CREATE TABLE {_name(staging)} AS SELECT {_names(names)} FROM {_name(table.name)} WITH NO DATA")
+        like_target = f"SELECT {sql_names(names)} FROM {sql_name(table.name)}"
+        self._execute(f"CREATE TABLE {sql_name(staging)} AS {like_target} WITH NO DATA")
         try:
-            self._execute(f'ALTER TABLE {_name(staging)} ADD COLUMN "_sent" BIGINT GENERATED ALWAYS AS IDENTITY')
             yield staging
         finally:
-            self._execute(f"DROP TABLE {_name(staging)}")
+            self._execute(f"DROP TABLE {sql_name(staging)}")
 
     def _drop_resent_rows(self, table: Table, staging: str) -> int:
         """A task that is lost after its commit sends its rows again. Returns the number of rows left."""
-        name, key = _name(staging), _names(table.identity)
+        name, key = sql_name(staging), sql_names(table.identity)
         n_rows = self._integers(f"SELECT COUNT(*) FROM {name}")[0]
         n_keys = self._integers(f"SELECT COUNT(*) FROM (SELECT DISTINCT {key} FROM {name}) sent")[0]
         if n_rows > n_keys:
-            self._execute(f"CREATE INDEX {_name(staging + '_key')} ON {name} ({key})")
-            earlier = f'SELECT 1 FROM {name} e WHERE {_same_key(table, "e", name)} AND e."_sent" < {name}."_sent"'
+            self._execute(f'ALTER TABLE {name} ADD COLUMN "_sent" BIGINT GENERATED ALWAYS AS IDENTITY')
+            self._execute(f"CREATE INDEX {sql_name(staging + '_key')} ON {name} ({key})")
+            earlier = f'SELECT 1 FROM {name} e WHERE {same_key(table, "e", name)} AND e."_sent" < {name}."_sent"'
             self._execute(f"DELETE FROM {name} WHERE EXISTS ({earlier})")
         return n_keys
 

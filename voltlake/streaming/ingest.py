@@ -1,77 +1,102 @@
 """Streams that keep the site and connection tables current.
 
-Every row remembers which copy it came from, and only a copy that outranks that one replaces it.
-The tables therefore end up the same for any order of arrival and any cut into batches.
+A narrow table of origins remembers the best copy seen of every key, and only a copy that outranks
+it is loaded. The tables therefore end up the same for any order of arrival and any cut into
+batches, and a newer copy with unchanged content rewrites nothing but its origin.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.names import COUNTRY_FILE_GLOB, file_country
-from voltlake.functions.times import to_micros, utc_now
+from voltlake.functions.times import to_micros
 from voltlake.ingest.consolidate import FILE_REPORT, tagged_documents
 from voltlake.ingest.inherited import inherited_warehouse
-from voltlake.ingest.loader import load_documents
+from voltlake.ingest.loader import Upsert, commit_upserts, split_documents, stage_upsert
 from voltlake.operators import arrays
+from voltlake.operators.extract import NEWEST_COPY
+from voltlake.operators.joins import skew_join
 from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.ranking import Precedence
-from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITE_VALUES, SITES, columns
+from voltlake.operators.upsert import SKIPPED, content_differs, outranks_stored, plan_upsert
+from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITE_VALUES, SITES, Table, columns
 from voltlake.session import session_defaults
 from voltlake.sources.landing import FILE_KEY, LandingZone, restored_zone
 from voltlake.sources.tables import read_table
-from voltlake.storage.warehouse import Warehouse
-from voltlake.storage.workspace import cached
+from voltlake.storage.warehouse import Staged, Warehouse
+from voltlake.storage.workspace import cached, together
 from voltlake.streaming.runner import catch_up, file_source, table_stream
 
 NEWEST_FILE = Precedence(highest="modified_micros", lowest=(*FILE_KEY, "pos"))
 
 
-def _keep_origin(warehouse: Warehouse, **origin: str) -> None:
-    warehouse.add_columns(SITES.name, columns(**origin))
-    warehouse.add_columns(CONNECTIONS.name, columns(**origin, child_pos="integer"))
+class _UnorderedLoader:
+    """Loads batches of documents that may arrive in any order; ``origin`` types the precedence columns."""
+
+    def __init__(self, warehouse: Warehouse, precedence: Precedence, **origin: str):
+        self._warehouse = warehouse
+        self._precedence = {SITES.name: precedence, CONNECTIONS.name: precedence.then("child_pos")}
+        for table, own in ((SITES, {}), (CONNECTIONS, {"connection_id": "long", "child_pos": "integer"})):
+            warehouse.create(table)
+            warehouse.create(Table(_origins_of(table), columns(poi_uuid="string", **own, **origin), table.key))
+
+    def load(self, documents: DataFrame, progress: Mapping[str, int], reports: Sequence[Staged] = ()) -> None:
+        """Upsert both tables, and commit them with their origins, the quarantine and the stream's progress."""
+        rejected, sites, connections = split_documents(self._warehouse, documents, self._precedence[SITES.name])
+        origins, upserts = zip(
+            *together(
+                self._warehouse.spark, lambda: self._stage(SITES, sites), lambda: self._stage(CONNECTIONS, connections)
+            )
+        )
+        commit_upserts(self._warehouse, *upserts, changes=[*origins, rejected], appends=reports, progress=progress)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows with their origin, which is null for rows that the stream has not seen."""
+        origins = self._warehouse.read(_origins_of(table))
+        return skew_join(self._warehouse.read(table.name), origins, table.key, "left")
+
+    def _stage(self, table: Table, batch: DataFrame) -> tuple[Staged, Upsert]:
+        origins = self._warehouse.definition(_origins_of(table))
+        outranks = outranks_stored(self._precedence[table.name])
+        contests = plan_upsert(self._warehouse.read(origins.name), batch, origins, changed=outranks)
+        winners = self._warehouse.stage(origins, contests.where(F.col("action") != SKIPPED))
+        newer = batch.join(winners.rows, list(table.key), "left_semi")
+        # Comparing digests alone gives every seen row the source's values, also one that was edited by hand.
+        return winners, stage_upsert(self._warehouse, table.name, newer, changed=content_differs(table))
+
+
+def _origins_of(table: Table) -> str:
+    return f"{table.name}_origins"
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert the stream of landed documents into the stored tables; a late run never undoes a newer one."""
     warehouse = inherited_warehouse(spark, data_dir, work_dir)
-    _keep_origin(warehouse, run_no="integer", source_file="string", pos="integer")
-
-    def load(documents: DataFrame, progress: Mapping[str, int]) -> None:
-        load_documents(warehouse, documents, loaded_at=utc_now(), out_of_order=True, progress=progress)
-
-    catch_up(table_stream(spark, data_dir, "site_docs", for_parsing=True), warehouse, "document_ingest", load)
-    sites = warehouse.read(SITES.name).select("poi_uuid", *SITE_VALUES, "run_no")
+    loader = _UnorderedLoader(warehouse, NEWEST_COPY, run_no="integer", source_file="string", pos="integer")
+    catch_up(table_stream(spark, data_dir, "site_docs", for_parsing=True), warehouse, "document_ingest", loader.load)
+    sites = loader.read(SITES).select("poi_uuid", *SITE_VALUES, "run_no")
     return with_connection_count(sites, warehouse.read(CONNECTIONS.name))
 
 
-def watch_zone(warehouse: Warehouse, zone: LandingZone, catalogue: DataFrame | None = None) -> None:
-    """Load each country file that is new in the zone, once. The most recently modified copy of a row wins.
+def watch_zone(warehouse: Warehouse, zone: LandingZone, catalogue: DataFrame | None = None) -> DataFrame:
+    """Load each country file that is new in the zone, once, and return the connections with their files.
 
-    ``catalogue`` gives the true ``modified_at`` of files whose own time is that of a copy or restore.
-    ``file_report`` gets the status of each file read, and ``zero_byte_files`` lists those that
-    Spark's file source passes over.
+    The most recently modified copy of a row wins. ``catalogue`` gives the true ``modified_at`` of files
+    whose own time is that of a copy or restore. ``file_report`` gets the status of each file read,
+    and ``zero_byte_files`` lists those that Spark's file source passes over.
     """
-    warehouse.create(SITES)
-    warehouse.create(CONNECTIONS)
-    _keep_origin(warehouse, modified_micros="long", file_name="string", page_no="long", pos="integer")
+    origin = {"modified_micros": "long", "file_name": "string", "page_no": "long", "pos": "integer"}
+    loader = _UnorderedLoader(warehouse, NEWEST_FILE, **origin)
 
     def load(found: DataFrame, progress: Mapping[str, int]) -> None:
         with cached(arrays.classify_files(_with_true_times(found, catalogue)).drop("content")) as files:
             report = warehouse.stage(FILE_REPORT, files.select(*FILE_KEY, "status", "n_docs"))
             documents = tagged_documents(files, *FILE_KEY, "modified_micros").withColumn("doc", F.to_json("doc"))
-            load_documents(
-                warehouse,
-                documents,
-                NEWEST_FILE,
-                loaded_at=utc_now(),
-                out_of_order=True,
-                appends=[report],
-                progress=progress,
-            )
+            loader.load(documents, progress, [report])
 
     # By default Spark starts a task to look at each file, and one to read every 32, however small they are.
     for_small_files = {
@@ -81,6 +106,7 @@ def watch_zone(warehouse: Warehouse, zone: LandingZone, catalogue: DataFrame | N
     with session_defaults(zone.spark, for_small_files):
         catch_up(_file_stream(zone), warehouse, "file_ingest", load)
     warehouse.write("zero_byte_files", zone.country_files().where("n_bytes = 0").select(*FILE_KEY))
+    return loader.read(CONNECTIONS)
 
 
 def _file_stream(zone: LandingZone) -> DataFrame:
@@ -110,5 +136,6 @@ def _with_true_times(files: DataFrame, catalogue: DataFrame | None) -> DataFrame
 def stream_file_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Watch the landing zone, load each new country file once, and return the connection table."""
     warehouse = Warehouse(spark, work_dir)
-    watch_zone(warehouse, restored_zone(spark, data_dir, warehouse.root), read_table(spark, data_dir, "landing_files"))
-    return warehouse.read(CONNECTIONS.name).select(*CONNECTIONS.key, *CONNECTION_VALUES, *FILE_KEY)
+    zone = restored_zone(spark, data_dir, warehouse.root)
+    connections = watch_zone(warehouse, zone, read_table(spark, data_dir, "landing_files"))
+    return connections.select(*CONNECTIONS.key, *CONNECTION_VALUES, *FILE_KEY)
