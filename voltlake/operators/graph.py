@@ -7,6 +7,8 @@ do not depend on how edges fall into chunks; only the number of passes does.
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.joins import skew_join
+from voltlake.operators.ranking import number_rows
 from voltlake.storage.workspace import materialize
 
 CHUNK_EDGES = 1_000_000
 
-_UNREACHED = np.iinfo(np.int64).max // 2
-
 
 def _chunks(batches: Iterator[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
     held: list[pd.DataFrame] = []
@@ -35,19 +36,14 @@ def _chunks(batches: Iterator[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFra
         yield pd.concat(held, ignore_index=True)
 
 
-def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both ends of the edges as positions in an array of their nodes, and that array."""
-    positions, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
-    return positions[: len(edges)], positions[len(edges) :], nodes
-
-
 def _local_components(chunk_edges: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find on each chunk: hook the larger root of every edge onto the smaller, then flatten the trees."""
     for edges in _chunks(batches, chunk_edges):
-        src, dst, nodes = _numbered(edges)
+        ends, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
         # Roots are chosen in hash order, in which chains shrink by a constant factor per pass.
         order = np.argsort(pd.util.hash_array(nodes, categorize=False))
-        rank = np.argsort(order)
-        src, dst, nodes = rank[src], rank[dst], nodes[order]
+        nodes = nodes[order]
+        src, dst = np.split(np.argsort(order)[ends], 2)
         root = np.arange(len(nodes))
         while (apart := root[src] != root[dst]).any():
             src, dst = root[src[apart]], root[dst[apart]]
@@ -85,42 +81,38 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return materialize(labels) if passes else labels
 
 
-def _local_paths(chunk_edges: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for edges in _chunks(batches, chunk_edges):
-        starts = edges["origin"].notna().to_numpy()
-        if not starts.any():
-            continue
-        src, dst, nodes = _numbered(edges)
-        origins, origin_rank = np.unique(edges["origin"].to_numpy()[starts], return_inverse=True)
-        # One integer orders labels by distance first and by origin second.
-        step = edges["length"].to_numpy(np.int64) * len(origins)
-        label = np.full(len(nodes), _UNREACHED)
-        label[src[starts]] = edges["distance"].to_numpy()[starts].astype(np.int64) * len(origins) + origin_rank
-        given, active = label.copy(), starts
-        while active.any():
-            before = label.copy()
-            np.minimum.at(label, dst[active], label[src[active]] + step[active])
-            active = (label < before)[src]
-        improved = label < given
-        distance, origin = np.divmod(label[improved], len(origins))
-        yield pd.DataFrame({"node": nodes[improved], "distance": distance, "origin": origins[origin]})
+def _local_paths(edges: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's algorithm from those sources of a chunk that carry a ``distance`` and ``origin``."""
+    outgoing = defaultdict(list)
+    for src, dst, length in zip(edges["src"], edges["dst"], edges["length"]):
+        outgoing[src].append((dst, length))
+    starts = edges.dropna(subset="origin").drop_duplicates("src")
+    queue = sorted(zip(starts["distance"].astype("int64"), starts["origin"], starts["src"]))
+    settled = {}
+    while queue:
+        distance, origin, node = heapq.heappop(queue)
+        if node not in settled:
+            settled[node] = (node, distance, origin)
+            for neighbour, length in outgoing[node]:
+                heapq.heappush(queue, (distance + length, origin, neighbour))
+    return pd.DataFrame(settled.values(), columns=["node", "distance", "origin"])
 
 
 def nearest_origin(edges: DataFrame, starts: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """The least ``distance`` to every reachable ``node``, and the smallest ``origin`` at that distance.
 
-    ``edges`` has ``src``, ``dst``, a non-negative integer ``length`` and a ``region``. Edges of one
-    region go to one task as far as they fit, so a path costs a pass per region and not per edge.
+    ``edges`` has ``src``, ``dst``, a non-negative integer ``length`` and a ``region``. They are cut into
+    chunks in order of region, so a path costs a pass per chunk that it enters and not per edge.
     ``starts`` has one row per starting ``node``, with its ``distance`` and ``origin``.
     """
-    edges = materialize(edges.select("src", "dst", "length", "region"))
-    labels = materialize(starts.selectExpr("node", "CAST(distance AS BIGINT) AS distance", "origin", "true AS fresh"))
-    solve = partial(_local_paths, chunk_edges)
+    numbered = number_rows(edges, ["region", "dst", "src"], "_place")
+    edges = numbered.selectExpr("src", "dst", "length", f"(_place - 1) DIV {chunk_edges} AS chunk")
+    labels = starts.selectExpr("node", "CAST(distance AS BIGINT) AS distance", "origin", "true AS fresh")
     while not (fresh := labels.where("fresh").drop("fresh")).isEmpty():
         frontier = fresh.withColumnRenamed("node", "src")
-        live_regions = skew_join(edges, frontier, "src", "left_semi").select("region").distinct()
-        live = skew_join(skew_join(edges, live_regions, "region", "left_semi"), frontier, "src", "left")
-        offers = live.hint("rebalance", "region").sortWithinPartitions("region").mapInPandas(solve, fresh.schema)
+        live_chunks = skew_join(edges, frontier, "src", "left_semi").select("chunk").distinct()
+        live = skew_join(edges.join(live_chunks, "chunk", "left_semi"), frontier, "src", "left")
+        offers = live.groupBy("chunk").applyInPandas(_local_paths, fresh.schema)
         # On a tie false sorts first, so only a real improvement counts as fresh.
         contest = labels.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
         best = contest.groupBy("node").agg(F.min(F.struct("distance", "origin", "fresh")).alias("best"))

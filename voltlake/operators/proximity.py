@@ -15,12 +15,12 @@ from voltlake.functions import geo
 from voltlake.functions.geo import POSITION
 from voltlake.operators.graph import connected_components, nearest_origin
 from voltlake.operators.joins import skew_join
-from voltlake.operators.spatial import BOX_DIAGONAL, LEAF_SIZE, SPACE, BoxIndex, ball
+from voltlake.operators.spatial import BOX_DIAGONAL, LEAF_SIZE, SPACE, BoxIndex, Range, ball
 from voltlake.storage.workspace import materialize
 
 # A cube whose side is this share of a distance has a diagonal just under that distance.
 _CLIQUE_SIDE = 0.57
-_LEGS_PER_REGION = 64
+_LEGS_PER_REGION = 16
 
 
 def _spots(sites: DataFrame, *aggregates: Column) -> DataFrame:
@@ -125,16 +125,21 @@ def legs_to_goal(stops: DataFrame, leg_m: float, leaf_size: int = LEAF_SIZE) ->
     first_leg = materialize(near_goals.groupBy("spot").agg(F.expr("min(origin) AS origin")))
     farther = spots.join(first_leg, "spot", "left_anti").select("spot", "region", *SPACE)
 
-    # A box wholly within a leg is a node of its own, which its spots enter at no cost.
-    reachable = index.cover(farther, leg, {"single": ("min", "spot")})
+    starts = first_leg.selectExpr("'spot:' || spot AS node", "1 AS distance", "origin")
+    routes = spots.join(nearest_origin(_legs_into(farther, index, leg), starts), F.expr("node = 'spot:' || spot"))
+    return skew_join(stops, routes, POSITION, "left").selectExpr(
+        "poi_uuid", "IF(is_goal, 0, CAST(distance AS INT)) AS n_legs", "IF(is_goal, poi_uuid, origin) AS goal_uuid"
+    )
+
+
+def _legs_into(targets: DataFrame, index: BoxIndex, leg: Range) -> DataFrame:
+    """The edges that lead to the target spots. A box wholly within a leg is a node that its spots enter for free."""
+    reachable = materialize(index.cover(targets, leg, {"single": ("min", "spot")}).drop(*SPACE))
     legs = reachable.selectExpr(
         "coalesce('box:' || box, 'spot:' || single) AS src", "'spot:' || spot AS dst", "1 AS length", "region"
     )
-    entries = spots.select("spot", "region", F.explode("path").alias("box")).selectExpr(
+    members = index.points.select("spot", "region", F.explode("path").alias("box"))
+    entries = skew_join(members, reachable.select("box").distinct(), "box", "left_semi").selectExpr(
         "'spot:' || spot AS src", "'box:' || box AS dst", "0 AS length", "region"
     )
-    starts = first_leg.selectExpr("'spot:' || spot AS node", "1 AS distance", "origin")
-    routes = spots.join(nearest_origin(legs.unionByName(entries), starts), F.expr("node = 'spot:' || spot"))
-    return skew_join(stops, routes, POSITION, "left").selectExpr(
-        "poi_uuid", "IF(is_goal, 0, CAST(distance AS INT)) AS n_legs", "IF(is_goal, poi_uuid, origin) AS goal_uuid"
-    )
+    return legs.unionByName(entries)

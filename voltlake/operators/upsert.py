@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from voltlake.functions.digests import json_digest
 from voltlake.functions.names import quoted
 from voltlake.functions.times import clock_time, utc_now
+from voltlake.operators.joins import skew_join
 from voltlake.operators.ranking import Precedence, keep_first, number_rows, with_previous
 from voltlake.schemas import Table
 
@@ -63,16 +64,20 @@ def outranks_stored(precedence: Precedence) -> Column:
     return F.isnull(_STORED + precedence.columns[0]) | (precedence.rank() < precedence.rank(_STORED))
 
 
-def _matched(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+def _matched(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
     """The stored rows that a batch touches. A small batch's keys are broadcast, so the table is not shuffled."""
-    return stored.join(batch.select(*key).distinct(), key, "left_semi")
+    keys = batch.select(*table.key).distinct()
+    # Only in a table with a serial can many rows share a key.
+    if table.serial:
+        return skew_join(stored, keys, table.key, "left_semi")
+    return stored.join(keys, list(table.key), "left_semi")
 
 
 def new_serials(stored: DataFrame, batch: DataFrame, table: Table, loads: Loads | None = None) -> DataFrame:
     """The batch's unknown keys, numbered without gaps after the largest stored id, by load and key."""
     key = list(table.key)
     first_load = F.min(loads.number) if loads else F.lit(0)
-    known = _matched(stored, batch, key).select(*key).distinct()
+    known = _matched(stored, batch, table).select(*key).distinct()
     unknown = batch.groupBy(*key).agg(first_load.alias("_load")).join(known, key, "left_anti")
     largest = stored.agg(F.coalesce(F.max(table.serial), F.lit(0))).scalar()
     numbered = number_rows(unknown, ["_load", *key], "_rank")
@@ -98,7 +103,7 @@ def plan_upsert(
     advances the latter. The batch is read more than once, so a costly one should be written first.
     """
     key = list(table.key)
-    known = _matched(stored, batch, key).withColumn("_found", F.lit(True))
+    known = _matched(stored, batch, table).withColumn("_found", F.lit(True))
     if table.serial:
         known = known.unionByName(new_serials(stored, batch, table, loads), allowMissingColumns=True)
     known = known.withColumnsRenamed({name: _STORED + name for name in stored.columns if name not in key})
