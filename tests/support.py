@@ -11,8 +11,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from voltlake.portable_sql import statement
-
 T0 = datetime(2025, 3, 3, 12)
 
 _TEXT, _INT, _LONG, _DOUBLE, _TIME = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us")
@@ -179,13 +177,13 @@ def _close(left, right):
     )
 
 
-def assert_matches_sql(frame, job_name, data_dir):
-    """The frame has the columns, types and rows that the job's SQL gives in DuckDB."""
+def assert_matches_sql(frame, sql, data_dir):
+    """The frame has the columns, types and rows that the SQL gives in DuckDB."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        expected = database.sql(statement(job_name)).to_arrow_table()
+        expected = database.sql(sql).to_arrow_table()
     actual = frame.toArrow()
     assert actual.column_names == expected.column_names
     for found, wanted in zip(actual.schema, expected.schema):

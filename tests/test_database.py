@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import T0, doc_rows, session_settings, site, tuples
 from voltlake.ingest.loader import load_documents
-from voltlake.ingest.publish import publish
+from voltlake.ingest.publish import copy_from_database, publish
 from voltlake.schemas import CONNECTIONS, SITES, Table, columns
 from voltlake.sources.tables import SCHEMAS
 from voltlake.storage.database import URL_SETTING, Database, UpsertCounts, configured_database
@@ -90,7 +90,7 @@ def test_publishing_sends_only_what_the_database_lacks(spark, database, work_dir
     assert load_and_publish(site("a", connections=[1, 2]), site("b")) == [2, 2]
     assert load_and_publish(site("a", connections=[1, 2, 3]), site("b")) == [1, 1]
     for table in (SITES, CONNECTIONS):
-        assert tuples(database.read(table)) == tuples(warehouse.read(table.name))
+        assert tuples(copy_from_database(Warehouse(spark), database, table)) == tuples(warehouse.read(table.name))
 
 
 def test_the_address_comes_from_the_session(spark, database):

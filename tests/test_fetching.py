@@ -78,10 +78,11 @@ def test_calls_carry_country_page_cap_and_timeout(spark, cap, sent):
     assert (query["countrycode"], query["page"], query.get("maxresults"), query["timeout"]) == ("NL", "3", sent, 30)
 
 
-def test_a_refresh_asks_for_every_country_by_default(spark, work_dir):
+def test_a_refresh_asks_for_every_country_by_default(spark, work_dir, caplog):
     warehouse = Warehouse(spark, work_dir)
     refresh(warehouse, LandingZone(spark, f"{work_dir}/landing"), fake_source())
     assert warehouse.read("fetch_report").count() == iso_countries(spark).count() == 249
+    assert "pages not landed: 2 with status network_error" in caplog.text
     assert sorted(zone_files(work_dir)) == ["1/pois_DE.json", "1/pois_NL.json"]
     assert "größe".encode() in zone_files(work_dir)["1/pois_DE.json"]
     assert tuples(warehouse.read("connections"), "id", "poi_uuid", "connection_id") == [(1, "größe", 1)]

@@ -7,7 +7,7 @@ import pytest
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, write_tables
 from voltlake.jobs import all_jobs
-from voltlake.portable_sql import job_names
+from voltlake.portable_sql import job_names, statement
 
 JOBS = all_jobs()
 
@@ -23,7 +23,7 @@ def outcomes(request, spark, sample_dir, tmp_path_factory):
 
     def check(name, data):
         result = JOBS[name](spark, folders[data])
-        return assert_matches_sql(result, name, folders[data]) if name in job_names() else result.count()
+        return assert_matches_sql(result, statement(name), folders[data]) if name in job_names() else result.count()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)

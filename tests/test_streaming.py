@@ -20,6 +20,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from voltlake.portable_sql import statement
 from voltlake.storage.warehouse import Warehouse
 from voltlake.streaming import feeds, ingest, monitors
 from voltlake.streaming.runner import FILES_PER_BATCH_SETTING
@@ -65,7 +66,7 @@ def test_shuffled_input_with_a_restart(spark, odd_rows, tmp_path, work_dir, monk
     write_tables(tmp_path, **{table: late + early * may_repeat})
     years_ago = time.time() - 1e8
     os.utime(tmp_path / f"{table}.parquet" / "part-1.parquet", (years_ago, years_ago))
-    assert_matches_sql(job(spark, data_dir, work_dir), job.__name__, data_dir)
+    assert_matches_sql(job(spark, data_dir, work_dir), statement(job.__name__), data_dir)
 
 
 def test_a_late_run_never_overwrites_a_newer_one_and_finished_input_is_not_read_again(spark, tmp_path, work_dir):

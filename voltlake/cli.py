@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.functions.times import utc_now
 from voltlake.ingest.publish import publish
 from voltlake.ingest.refresh import refresh
 from voltlake.jobs import all_jobs
@@ -52,13 +53,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in sorted(all_jobs().items()):
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    lines = [f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(all_jobs().items())]
+    print("\n".join(lines).replace("``", ""))
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
-    options = {"work_dir": arguments.work_dir} if "work_dir" in inspect.signature(job).parameters else {}
+    offered = {"work_dir": arguments.work_dir, "loaded_at": utc_now()}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(build_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

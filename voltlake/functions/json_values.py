@@ -27,6 +27,10 @@ class Field:
     path: str
     data_type: str = "string"
 
+    @property
+    def members(self) -> list[str]:
+        return self.path.split(".")
+
 
 class Json:
     """A value inside a variant column. A path through anything but objects gives null."""
@@ -120,7 +124,7 @@ def with_parsed(frame: DataFrame, text: Column | str, name: str = "parsed") -> D
 
 def with_fields(frame: DataFrame, owner: Json, fields: Sequence[Field]) -> DataFrame:
     """Add a typed column for each field of the object ``owner``."""
-    members = {field: owner.at(*field.path.split(".")) for field in fields}
+    members = {field: owner.at(*field.members) for field in fields}
     texts = frame.withColumns({field.name: member.text() for field, member in members.items()})
     return texts.withColumns(
         {field.name: member.known_as(F.col(field.name)).read(field.data_type) for field, member in members.items()}

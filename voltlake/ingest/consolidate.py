@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.ingest.reporting import warn_about
 from voltlake.operators import arrays
 from voltlake.operators.extract import element
 from voltlake.operators.ranking import Precedence
 from voltlake.schemas import Table, columns
 from voltlake.sources.landing import FILE_KEY, LandingZone
-from voltlake.storage.warehouse import Warehouse
+from voltlake.storage.warehouse import Staged, Warehouse
 from voltlake.storage.workspace import cached, together
 
 FILE_REPORT = "file_report"
@@ -37,6 +38,13 @@ def tagged_documents(files: DataFrame, *origin: str) -> DataFrame:
     return objects.select(*origin, "pos", "tag", arrays.tagged(F.col("tag")).alias("doc"))
 
 
+def stage_file_report(warehouse: Warehouse, files: DataFrame) -> Staged:
+    """Write the status of every opened file, and warn about the bad ones."""
+    report = warehouse.stage(FILE_REPORT, files.select(*FILE_KEY, "status", "n_docs"))
+    warn_about(report.rows, "status", "files passed over", arrays.OK)
+    return report
+
+
 def consolidate(warehouse: Warehouse, zone: LandingZone) -> DataFrame:
     """Replace the consolidated data set with the zone's documents, and read it back.
 
@@ -46,7 +54,7 @@ def consolidate(warehouse: Warehouse, zone: LandingZone) -> DataFrame:
         staged = together(
             warehouse.spark,
             partial(warehouse.stage, CONSOLIDATED, tagged_documents(files, *FILE_KEY)),
-            partial(warehouse.stage, FILE_REPORT, files.select(*FILE_KEY, "status", "n_docs")),
+            partial(stage_file_report, warehouse, files),
         )
     warehouse.commit(replacements=staged)
     return warehouse.read(CONSOLIDATED.name)

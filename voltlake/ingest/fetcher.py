@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.names import country_file_name
+from voltlake.ingest.reporting import warn_about
 from voltlake.operators.arrays import OK, classify_answers
 from voltlake.schemas import MAX_COUNTRY_LENGTH
 from voltlake.sources.landing import LandingZone
@@ -68,4 +69,5 @@ def fetch_pending(
         country_file_name("source_key").alias("file_name"), "page_no", F.col("body").cast("binary").alias("content")
     )
     log.info("attempt %d landed %d pages", attempt, zone.write(files))
+    warn_about(report.rows, "status", "pages not landed", OK, "already_landed")
     return report.rows

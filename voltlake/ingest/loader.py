@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -12,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.ingest.reporting import warn_about
 from voltlake.operators import extract
 from voltlake.operators.conform import prepare_batch
 from voltlake.operators.integrity import require_constraints
@@ -21,8 +21,6 @@ from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, Table, columns
 from voltlake.storage.warehouse import Staged, Warehouse
 from voltlake.storage.workspace import cached, materialize, together
 
-log = logging.getLogger(__name__)
-
 # ``origin`` locates a document, as a JSON object of the columns that its load ordered documents by.
 QUARANTINE = Table(
     "quarantine",
@@ -76,8 +74,7 @@ def stage_rejects(warehouse: Warehouse, screened: DataFrame, origin: Iterable[st
     """Write the records that a load leaves out. ``origin`` names the columns that locate a document."""
     located = screened.withColumn("origin", F.to_json(F.struct(*origin)))
     staged = warehouse.stage(QUARANTINE, as_changes(extract.rejects(located, "origin").distinct()))
-    for reason, n_records in staged.rows.groupBy("reason").count().collect():
-        log.warning("quarantined %d records: %s", n_records, reason)
+    warn_about(staged.rows, "reason", "records quarantined")
     return staged
 
 

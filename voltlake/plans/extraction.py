@@ -17,6 +17,8 @@ from voltlake.storage.warehouse import Warehouse
 from voltlake.storage.workspace import materialize
 
 LOCATION = ("source_file", "pos")
+# In a wide table, the columns that locate a row start with an underscore so that no member's name can clash.
+_LOCATED_DOCUMENT = ("source_file AS _file", "pos AS _pos", "doc")
 
 
 def extract_pois(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write ``flat_documents``, with a column for every nested field of any document; return the main ones."""
-    documents = waiting_documents(spark, data_dir).selectExpr("source_file AS _file", "pos AS _pos", "doc")
+    documents = waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT)
     leaves = shapes.discover_leaves(documents)
     objects = with_parsed(documents, "doc").where(parsed().is_object())
     carried = ["_file", "_pos"]
@@ -100,7 +102,7 @@ def flatten_documents(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def flatten_children(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write ``flat_connections``, with a column for every field of any connection and the site's numeric ID."""
-    documents = waiting_documents(spark, data_dir).selectExpr("source_file AS _file", "pos AS _pos", "doc")
+    documents = waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT)
     leaves = shapes.discover_leaves(documents, below=("Connections", None))
     elements = with_parsed(documents, "doc").select(
         "_file",

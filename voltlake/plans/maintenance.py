@@ -52,18 +52,18 @@ def _column_profile(warehouse: Warehouse, table_name: str) -> DataFrame:
     return rows.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
 
 
-def add_column_evolution(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+def introduce_digests(
+    warehouse: Warehouse, old_sites: DataFrame, documents: DataFrame, loaded_at: datetime
 ) -> DataFrame:
-    """Add ``payload_hash`` to a site table written without it, and show how two loads then treat each site.
+    """Write sites that have no ``payload_hash``, add that column, and let loads of ``documents`` fill it in.
 
-    The first load rewrites every site it sees, since none has a digest; the second skips them all.
+    The first load rewrites every site it sees, since none has a digest. A second one proves the
+    migration by skipping them all. Returns each site with what both loads did to it.
     """
-    warehouse = Warehouse(spark, work_dir)
-    warehouse.create(SITES.dropping("payload_hash"), stored_sites(spark, data_dir).drop("payload_hash"))
+    warehouse.create(SITES.dropping("payload_hash"), old_sites)
     warehouse.add_columns(SITES.name, columns(payload_hash="string"))
 
-    batch = materialize(loader.site_batch(extract.screen(waiting_documents(spark, data_dir)), extract.NEWEST_COPY))
+    batch = materialize(loader.site_batch(extract.screen(documents), extract.NEWEST_COPY))
     changes = {}
     for name in ("first_action", "second_action"):
         upsert = loader.stage_upsert(warehouse, SITES.name, batch, loaded_at=loaded_at)

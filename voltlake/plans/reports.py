@@ -44,7 +44,8 @@ def capacity_by_country_and_type(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_operators(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Rank the ``n`` operators with the most sites in each country, by every site's newest document."""
-    screened = extract.screen(waiting_documents(spark, data_dir), operator=parsed().at("OperatorInfo", "Title").text())
+    operator = parsed().at(*extract.OPERATOR.members).text()
+    screened = extract.screen(waiting_documents(spark, data_dir), operator=operator)
     sites = newest_copies(screened, "country_code", "operator").where("country_code IS NOT NULL")
     counts = materialize(sites.groupBy("country_code", "operator").agg(F.expr("count(*) AS n_sites")))
     totals = counts.groupBy("country_code").agg(F.expr("sum(n_sites) AS n_all"))

@@ -37,8 +37,12 @@ def job_names() -> list[str]:
 
 def statement(job_name: str) -> str:
     """One self-contained query that gives the job's result."""
-    sources = _sources()
-    text, shared = (sources[name].read_text(encoding="utf-8") for name in (job_name, "_shared"))
+    return self_contained(_sources()[job_name].read_text(encoding="utf-8"))
+
+
+def self_contained(text: str) -> str:
+    """A query with the shared expressions that it needs, and with its macros written out."""
+    shared = _sources()["_shared"].read_text(encoding="utf-8")
     if set(_SHARED_NAME.findall(shared)) & set(re.findall(r"\w+", text)):
         text = f"{shared}SELECT * FROM (\n{text})"
     return _MACRO_CALL.sub(lambda call: _MACROS[call[1]].format(call[2]), text)

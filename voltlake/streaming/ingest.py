@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.names import COUNTRY_FILE_GLOB, file_country
 from voltlake.functions.times import to_micros
-from voltlake.ingest.consolidate import FILE_REPORT, tagged_documents
+from voltlake.ingest.consolidate import stage_file_report, tagged_documents
 from voltlake.ingest.inherited import inherited_warehouse
 from voltlake.ingest.loader import Upsert, commit_upserts, split_documents, stage_upsert
 from voltlake.operators import arrays
@@ -94,7 +94,7 @@ def watch_zone(warehouse: Warehouse, zone: LandingZone, catalogue: DataFrame | N
 
     def load(found: DataFrame, progress: Mapping[str, int]) -> None:
         with cached(arrays.classify_files(_with_true_times(found, catalogue)).drop("content")) as files:
-            report = warehouse.stage(FILE_REPORT, files.select(*FILE_KEY, "status", "n_docs"))
+            report = stage_file_report(warehouse, files)
             documents = tagged_documents(files, *FILE_KEY, "modified_micros").withColumn("doc", F.to_json("doc"))
             loader.load(documents, progress, [report])
 
