@@ -129,3 +129,15 @@ def test_adopted_tables_have_the_digests_that_a_load_computes(spark, odd_dir, wo
     assert tuples(warehouse.read("dropped_connections"), "id") == [(2,), (3,), (5,), (8,), (9,)]
     connections = loading.ingest_connections(spark, odd_dir, work_dir).where("poi_uuid = 'same'")
     assert by_key(connections, "connection_id", "action") == {1: "skipped", 2: "skipped", 3: "retained"}
+
+
+def test_migrations_keep_loaded_rows_and_can_be_repeated(spark, odd_dir, work_dir):
+    loaded = tuples(loading.ingest_documents(spark, odd_dir, work_dir), "poi_uuid")
+    for _ in range(2):
+        assert tuples(maintenance.backfill_from_raw_json(spark, odd_dir, work_dir), "poi_uuid") == loaded
+        outcomes = maintenance.adopt_old_tables(spark, odd_dir, work_dir)
+    assert {row.outcome for row in outcomes.collect()} == {"clean"}
+
+    warehouse = Warehouse(spark, work_dir)
+    assert by_key(warehouse.read("pois").dropna(subset="site_id"), "poi_uuid", "site_id") == {"old": 12, "7": 7}
+    assert tuples(warehouse.read("dropped_connections"), "id") == [(2,), (3,), (5,), (9,)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.upsert import with_action
 from voltlake.plans.loading import LOAD_TIME
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, columns
-from voltlake.sources.tables import read_for_parsing, read_table, stored_connections, stored_sites, waiting_documents
-from voltlake.storage.warehouse import Warehouse
-from voltlake.storage.workspace import materialize
+from voltlake.sources.tables import is_small, read_table, stored_connections, stored_sites, waiting_documents
+from voltlake.storage.warehouse import Staged, Warehouse
+from voltlake.storage.workspace import materialize, spread, together
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +38,8 @@ BACKFILL_FIELDS = (
 def create_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create and fill both tables unless they exist, then describe each column from a full scan."""
     warehouse = Warehouse(spark, work_dir)
-    warehouse.create(SITES, stored_sites(spark, data_dir))
-    warehouse.create(CONNECTIONS, stored_connections(spark, data_dir))
+    warehouse.create(inherited.INHERITED_SITES, stored_sites(spark, data_dir))
+    warehouse.create(inherited.INHERITED_CONNECTIONS, stored_connections(spark, data_dir))
     return _column_profile(warehouse, SITES.name).unionByName(_column_profile(warehouse, CONNECTIONS.name))
 
 
@@ -79,12 +80,17 @@ def backfill_from_raw_json(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, fields: Sequence[Field] = BACKFILL_FIELDS
 ) -> DataFrame:
     """Widen the site table by typed columns taken from the kept documents, and return the new columns."""
-    sites = read_for_parsing(spark, data_dir, "stored_pois")
-    documents = with_parsed(inherited.with_decoded_json(sites, "document"), "document")
+    warehouse = inherited.inherited_warehouse(spark, data_dir, work_dir)
+    sites = _sites_for_parsing(warehouse, data_dir)
+    widened = with_fields(with_parsed(inherited.with_decoded_json(sites, "document"), "document"), parsed(), fields)
     added = [field.name for field in fields]
-    widened = with_fields(documents, parsed(), fields).select(*sites.columns, *added)
-    table = inherited.INHERITED_SITES.adding(widened.select(*added).schema)
-    return Warehouse(spark, work_dir).write(table, widened).select("poi_uuid", *added)
+    table = warehouse.definition(SITES.name).dropping(*added).adding(widened.select(*added).schema)
+    return warehouse.write(table, widened.select(*table.columns)).select("poi_uuid", *added)
+
+
+def _sites_for_parsing(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    sites = warehouse.read(SITES.name)
+    return spread(sites) if is_small(warehouse.spark, data_dir, "stored_pois") else sites
 
 
 def adopt_old_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -94,10 +100,10 @@ def adopt_old_tables(spark: SparkSession, data_dir: str, work_dir: str | None =
     earlier row's key, move to ``dropped_connections``. Every row gets this library's digest, so later
     loads need not read ``raw_json`` to tell what changed.
     """
-    sites = read_for_parsing(spark, data_dir, "stored_pois")
-    connections = read_for_parsing(spark, data_dir, "stored_connections")
-    first_ids = stored_connections(spark, data_dir).groupBy(*CONNECTIONS.key).agg(F.min("id").alias("first_id"))
-    keepers = skew_join(first_ids, stored_sites(spark, data_dir), "poi_uuid", "left_semi")
+    warehouse = inherited.inherited_warehouse(spark, data_dir, work_dir)
+    connections = warehouse.read(CONNECTIONS.name)
+    first_ids = connections.groupBy(*CONNECTIONS.key).agg(F.min("id").alias("first_id"))
+    keepers = skew_join(first_ids, warehouse.read(SITES.name), "poi_uuid", "left_semi")
     outcome = F.expr(
         """CASE WHEN connection_id IS NULL THEN 'dropped_no_key'
                 WHEN first_id IS NULL THEN 'dropped_no_site'
@@ -106,13 +112,20 @@ def adopt_old_tables(spark: SparkSession, data_dir: str, work_dir: str | None =
                 ELSE 'clean' END"""
     )
     judged = skew_join(inherited.repair(connections), keepers, CONNECTIONS.key, "left")
-    judged = materialize(judged.select(*CONNECTIONS.columns, outcome.alias("outcome")))
-    dropped = F.col("outcome").startswith("dropped")
-    Warehouse(spark, work_dir).write_all(
-        (SITES, inherited.with_own_digest(inherited.repair(sites), SITES)),
-        (CONNECTIONS, inherited.with_own_digest(judged.where(~dropped), CONNECTIONS)),
-        ("dropped_connections", judged.where(dropped)),
+    judged = materialize(judged.select(*connections.columns, outcome.alias("outcome")))
+    is_dropped = F.col("outcome").startswith("dropped")
+
+    def adopt(name: str, rows: DataFrame) -> Staged:
+        table = replace(warehouse.definition(name), foreign_digests=False)
+        return warehouse.stage(table, inherited.with_own_digest(rows, table))
+
+    *adopted, dropped = together(
+        spark,
+        lambda: adopt(SITES.name, inherited.repair(_sites_for_parsing(warehouse, data_dir))),
+        lambda: adopt(CONNECTIONS.name, judged.where(~is_dropped)),
+        lambda: warehouse.stage("dropped_connections", judged.where(is_dropped)),
     )
+    warehouse.commit(replacements=adopted, appends=[dropped])
     return judged.select("id", "outcome", "power_kw", "raw_json")
 
 
