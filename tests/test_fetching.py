@@ -149,3 +149,15 @@ def test_landed_files_are_never_replaced_and_stay_inside_the_zone(spark, tmp_pat
     assert write(("pois_DE.json", 1, b"second")) == 0
     assert sorted(zone_files(tmp_path / "a zone").values()) == [b"first", b"x"]
     assert tuples(zone.country_files()) == [("pois_DE.json", 1, 5, "DE")]
+
+
+def test_fetched_documents_get_one_folder_per_country(spark, odd_dir):
+    written = files.partitioned_json_sink(spark, odd_dir).inputFiles()
+    assert {Path(file).parent.name for file in written} == {f"country={code}" for code in ("DE", "FR", "US", "XX")}
+
+
+def test_reading_straight_from_the_source_reports_failed_calls(spark, odd_dir, work_dir):
+    documents = fetching.rest_source(spark, odd_dir, work_dir, max_results=None)
+    assert tuples(documents.groupBy("source_key").count()) == [("DE", 1), ("FR", 14)]
+    failures = by_key(Warehouse(spark, work_dir).read("failed_calls"), "page_no", "status")
+    assert failures == {1: "http_error", 3: "not_array", 4: "invalid_json", 5: "network_error"}

@@ -66,3 +66,8 @@ def test_a_country_lookup_prunes_folders_and_pushes_its_filter_down(spark, sampl
     plan = physical_plan(serving.pois_by_country(spark, sample_dir, codes=["DE"]))
     assert re.search(r"PartitionFilters: \[[^]]*country_bucket#\d+ = \d+", plan)
     assert re.search(r"PushedFilters: \[[^]]*country_code,DE", plan)
+
+
+def test_one_zoom_level_of_the_tiles_can_be_read_alone(spark, sample_dir):
+    plan = physical_plan(maps.map_tiles(spark, sample_dir).where("zoom = 3"))
+    assert re.search(r"PartitionFilters: \[[^]]*zoom#\d+ = 3", plan)

@@ -20,6 +20,8 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from voltlake.functions.digests import json_digest
+from voltlake.plans.extraction import payload_hash
 from voltlake.portable_sql import statement
 from voltlake.storage.warehouse import Warehouse
 from voltlake.streaming import feeds, ingest, monitors
@@ -116,3 +118,8 @@ def test_each_version_is_passed_on_once_across_restarts(spark, tmp_path, work_di
     write_tables(tmp_path, site_docs=doc_rows(respelled, tagged, site("b", country="DEU"), run_no=2))
     versions = [json_value(row.raw_json) for row in feeds.stream_new_versions(spark, data_dir, work_dir).collect()]
     assert len(versions) == 4 and all(document in versions for document in (original, renamed, tagged))
+
+
+def test_the_sample_stream_passes_on_one_document_per_digest(spark, sample_dir):
+    passed_on = feeds.stream_new_versions(spark, sample_dir).select("poi_uuid", json_digest("raw_json"))
+    assert tuples(passed_on) == sorted(set(tuples(payload_hash(spark, sample_dir), "poi_uuid", "payload_hash")))
