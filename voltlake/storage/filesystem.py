@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,13 @@ class SharedPath:
         self._system.mkdirs(child)
         self._system.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def passing_child(self) -> Iterator[str]:
+        """Make a new folder inside this one, and remove that folder again when the block ends."""
+        child = self._path.suffix(f"/passing-{uuid.uuid4().hex}")
+        self._system.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)

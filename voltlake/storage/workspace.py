@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import lru_cache
+from contextvars import ContextVar, copy_context
+from functools import lru_cache, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.session import n_tasks, runs_locally
 from voltlake.storage.filesystem import SharedPath
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -39,16 +42,40 @@ def _temporary_folder(spark: SparkSession, root: str) -> str:
     return SharedPath(spark, root).new_temporary_child()
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scratch_folder.get() or _temporary_folder(spark, shared_root(spark))
+
+
+def _write_table(parent: str, spark: SparkSession, frame: DataFrame) -> DataFrame:
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute a frame once, as a table in the shared folder that lasts as long as the application.
+    """Compute a frame once, as a table in the shared folder.
 
     This cuts the lineage, fixes the outcome of steps that could not be repeated, and gives the
     optimizer the true size of the result. It is read back in ``spark``, by default its own session.
+    The table lasts until the innermost ``scratch`` block ends, or else the application.
     """
     spark = spark or frame.sparkSession
-    folder = f"{_temporary_folder(spark, shared_root(spark))}/{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _write_table(_current_folder(spark), spark, frame)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that a block materializes when it ends.
+
+    The block is given a function that materializes a result outside it, to be used afterwards.
+    """
+    outside = _current_folder(spark)
+    with SharedPath(spark, outside).passing_child() as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield partial(_write_table, outside, spark)
+        finally:
+            _scratch_folder.reset(token)
 
 
 @contextmanager
@@ -69,5 +96,5 @@ def spread(frame: DataFrame) -> DataFrame:
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(future.result() for future in futures)
