@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm import arrays
+from voltlake.llm.calibration import Calibration
 from voltlake.llm.frames import known_labels, map_texts, store
 from voltlake.storage.workspace import scratch
 
@@ -36,7 +37,6 @@ STATISTICS = (
     "repeated_triples",
 )
 _SHORT_WORD_BYTES = 3
-_CALIBRATION_BINS = 1000
 
 
 def _repeats(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
@@ -102,18 +102,17 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights``, and the rising curve through ``knots`` and ``chances`` that calibrates their score."""
+    """Ridge ``weights`` on Fourier features, and the calibration of their score."""
 
     features: FourierFeatures
     weights: np.ndarray
-    knots: np.ndarray
-    chances: np.ndarray
+    calibration: Calibration
 
     def score(self, statistics: Column | str) -> Column:
         """The chance, from 0 to 1, that a document with these statistics is labelled 1."""
 
         def calibrated_score(values: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self.features(values) @ self.weights, self.knots, self.chances))
+            return pa.array(self.calibration(self.features(values) @ self.weights))
 
         return F.arrow_udf(calibrated_score, "double")(statistics)
 
@@ -136,20 +135,7 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[n
     return sums[:, :-1] + np.triu(sums[:, :-1], 1).T, sums[:, -1]
 
 
-def isotonic_curve(bins: list[tuple[float, float, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators among ``(sum of scores, sum of labels, count)`` bins, given in order of score."""
-    pools: list[np.ndarray] = []
-    for pool in np.array(bins, float):
-        while pools and pools[-1][1] * pool[2] >= pool[1] * pools[-1][2]:
-            pool = pool + pools.pop()
-        pools.append(pool)
-    scores, labels, counts = np.transpose(pools)
-    return scores / counts, labels / counts
-
-
-def _calibration(
-    examples: DataFrame, features: FourierFeatures, inverse: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _calibrate(examples: DataFrame, features: FourierFeatures, inverse: np.ndarray, weights: np.ndarray) -> Calibration:
     """Calibrate on leave-one-out scores, which ridge regression gives in closed form, so no row is set aside."""
 
     def left_out_score(statistics: pa.Array, labels: pa.Array) -> pa.Array:
@@ -157,9 +143,8 @@ def _calibration(
         leverage = np.einsum("ij,ij->i", design @ inverse, design)
         return pa.array(np.clip((design @ weights - leverage * labels.to_numpy()) / (1 - leverage), -1, 2))
 
-    scored = examples.select(F.arrow_udf(left_out_score, "double")("statistics", "label").alias("raw"), "label")
-    by_bin = scored.groupBy(F.floor(F.col("raw") * _CALIBRATION_BINS))
-    return isotonic_curve([row[1:] for row in sorted(by_bin.agg(F.sum("raw"), F.sum("label"), F.count("*")).collect())])
+    raw = F.arrow_udf(left_out_score, "double")("statistics", "label")
+    return Calibration.fit(examples.select(raw.alias("raw"), "label"))
 
 
 def fit_quality_model(
@@ -184,12 +169,12 @@ def fit_quality_model(
         centre, spread = np.nan_to_num(np.array(moments, float)).reshape(2, n_statistics)
         features = FourierFeatures.draw(centre, bandwidth * np.maximum(spread, 0.05), n_features, seed)
         if moments[0] is None:
-            return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.full(1, 0.5))
+            return QualityModel(features, np.zeros(n_features + 1), Calibration(np.zeros(1), np.full(1, 0.5)))
         gram, target = _normal_equations(examples, features)
         # By eigenvalues: the threaded LU of some OpenBLAS builds deadlocks in a process that has forked the JVM.
         inverse = np.linalg.pinv(gram + penalty * np.eye(len(gram)), hermitian=True)
         weights = inverse @ target
-        return QualityModel(features, weights, *_calibration(examples, features, inverse, weights))
+        return QualityModel(features, weights, _calibrate(examples, features, inverse, weights))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A toxicity score for restored text: a noisy-OR over word stems learned from labels.
+"""A toxicity score for restored text: a calibrated noisy-OR over word stems learned from labels.
 
 Every use of a stem is an independent chance of making its document toxic, so one insult in a very
 long text is not diluted, and length alone is no evidence. A stem is the first four to eight bytes of
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm import arrays
+from voltlake.llm.calibration import Calibration
 from voltlake.llm.deobfuscation import CharacterModel, fit_character_model
 from voltlake.llm.frames import known_labels, map_texts, store
 from voltlake.storage.workspace import scratch
@@ -29,8 +30,7 @@ _MOST_USES = 3
 # The hazard of a document without any known stem. A hazard h means a chance of 1 - exp(-h).
 _BASE_HAZARD = 0.01
 _HAZARDS = np.array([0.125, 0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0])
-# The gain in log-likelihood, in nats, for which a stem joins the lexicon.
-_LEAST_GAIN = 10.0
+_N_SELECTIONS = 3
 
 
 def _stem_uses(restored: pa.Array, known: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,25 +48,33 @@ def _stem_uses(restored: pa.Array, known: pd.Index | None = None) -> tuple[np.nd
     return pairs >> 32, stems[pairs & 0xFFFFFFFF], np.minimum(uses, _MOST_USES)
 
 
+def _raw_scores(hazards: pd.Series, restored: pa.Array) -> pa.Array:
+    owner, stems, uses = _stem_uses(restored, hazards.index)
+    hazard = np.bincount(owner, uses * hazards.loc[stems].to_numpy(), len(restored))
+    return pa.array(-np.expm1(-_BASE_HAZARD - hazard))
+
+
+def _spelling(stem: int) -> bytes:
+    return np.int64(stem).tobytes().rstrip(b"\0")
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The model that restores a text, and the hazard of each stem, keyed by its bytes as an integer."""
 
     characters: CharacterModel
     hazards: pd.Series
+    calibration: Calibration
 
     def lexicon(self) -> dict[str, float]:
         """Each stem as text, with the chance that one use makes a document toxic."""
-        stems = (stem.decode(errors="replace") for stem in self.hazards.index.to_numpy().view("S8"))
-        return dict(zip(stems, -np.expm1(-self.hazards)))
+        return {_spelling(stem).decode(errors="replace"): -np.expm1(-hazard) for stem, hazard in self.hazards.items()}
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        owner, stems, uses = _stem_uses(self.characters.restore(texts), self.hazards.index)
-        hazard = np.bincount(owner, uses * self.hazards.loc[stems].to_numpy(), len(texts))
-        return pa.array(-np.expm1(-_BASE_HAZARD - hazard))
+        return pa.array(self.calibration(_raw_scores(self.hazards, self.characters.restore(texts)).to_numpy()))
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text is toxic. A null or empty text gets the lowest, about 0.01."""
+        """The chance, from 0 to 1, that a whole text is toxic. A null or empty text gets the lowest score."""
         return map_texts(text, lambda: self._scores, "double")
 
 
@@ -80,11 +88,22 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([stems, *counts], ["stem", "toxic_texts", "clean_uses"])
 
 
+def _min_hashes(restored: pa.Array) -> np.ndarray:
+    """The least hash of any three words in a row of each text, which its near copies are likely to share."""
+    data, offsets = arrays.utf8(restored)
+    starts, ends, word_offsets = arrays.runs(data != arrays.SPACE, offsets)
+    owner = arrays.owners(word_offsets)
+    last = np.minimum(np.arange(len(starts)) + 2, word_offsets[1:][owner] - 1)
+    least = np.full(len(restored), np.iinfo(np.int64).max)
+    np.minimum.at(least, owner, arrays.hash_spans(data, starts, ends[last]).view(np.int64))
+    return least
+
+
 def _toxic_uses(known: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in arrays.chunks(batch["restored"]):
+        for _, texts in arrays.chunks(batch["restored"]):
             owner, stems, uses = _stem_uses(texts, known)
-            yield pa.record_batch({"example": batch["example"][rows].take(owner), "stem": stems, "uses": uses})
+            yield pa.record_batch({"example": _min_hashes(texts)[owner], "stem": stems, "uses": uses})
 
 
 def _candidates(examples: DataFrame, max_stems: int) -> pd.Series:
@@ -96,8 +115,8 @@ def _candidates(examples: DataFrame, max_stems: int) -> pd.Series:
     return likely.toArrow().to_pandas().set_index("stem")["clean"]
 
 
-def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series) -> pd.Series:
-    """Add the stem that raises the likelihood most, again and again.
+def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series, least_gain: float) -> dict[int, float]:
+    """Add the stem that raises the log-likelihood most, for as long as one raises it by ``least_gain``.
 
     A stem gains nothing from texts that earlier ones explain, which keeps out the harmless words
     of toxic texts. Gains only fall, so a stem is weighed anew only when it reaches the top of the queue.
@@ -113,14 +132,30 @@ def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series) -> pd.Series:
         before = hazard[example[rows]]
         after = before + _HAZARDS[:, None] * counts[rows]
         gains = np.log(np.expm1(-after) / np.expm1(-before)).sum(axis=1) - _HAZARDS * (clean_uses[stem] + 1)
+        # Of stems that the labels cannot tell apart, the longest is the safest.
+        gains += 0.01 * len(_spelling(stem))
         best = gains.argmax()
-        if gains[best] < _LEAST_GAIN:
+        if gains[best] < least_gain:
             continue
         if queue and -gains[best] > queue[0][0]:
             heapq.heappush(queue, (-gains[best], stem))
         else:
             chosen[stem] = _HAZARDS[best]
             hazard[example[rows]] = after[best]
+    return chosen
+
+
+def _lexicon(uses: pd.DataFrame, clean_uses: pd.Series, n_examples: int) -> pd.Series:
+    """Select several times over, without the words found so far, to find insults that only come with others."""
+    # More examples offer more stems that fit by chance.
+    least_gain = 2 * np.log1p(n_examples)
+    chosen: dict[int, float] = {}
+    for _ in range(_N_SELECTIONS):
+        found = tuple(map(_spelling, chosen))
+        beginnings = {spelling[:size] for spelling in found for size in _STEM_BYTES}
+        spellings = clean_uses.index.map(_spelling)
+        is_other = np.array([not (text in beginnings or text.startswith(found)) for text in spellings], bool)
+        chosen |= _select_stems(uses[uses["stem"].isin(clean_uses.index[is_other])], clean_uses, least_gain)
     return pd.Series(list(chosen.values()), pd.Index(list(chosen), np.int64), float)
 
 
@@ -130,7 +165,7 @@ def fit_toxicity_model(
     """Fit the character model on all ``docs``, and the lexicon on those that ``labels`` (``doc_id``, ``label``) covers.
 
     The lexicon is learned from at most ``max_examples`` labelled ids, chosen by hash, and from the
-    ``max_stems`` most promising stems. Equal toxic texts count once. Without toxic examples it is empty.
+    ``max_stems`` most promising stems. Copies of a toxic text count once. Without toxic examples it is empty.
     """
     characters = fit_character_model(docs)
     sample = known_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -138,10 +173,12 @@ def fit_toxicity_model(
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         examples = store(labelled.select(characters.restored("text").alias("restored"), "label"))
         clean_uses = _candidates(examples, max_stems)
-        toxic = examples.where("label = 1").select(F.xxhash64("restored").alias("example"), "restored")
+        toxic = examples.where("label = 1").select("restored")
         uses = toxic.mapInArrow(partial(_toxic_uses, clean_uses.index), "example long, stem long, uses long")
-        uses = uses.toArrow().to_pandas().drop_duplicates().sort_values(["example", "stem"])
-    return ToxicityModel(characters, _select_stems(uses, clean_uses))
+        uses = uses.groupBy("example", "stem").agg(F.max("uses").alias("uses")).toArrow().to_pandas()
+        hazards = _lexicon(uses.sort_values(["example", "stem"]), clean_uses, examples.count())
+        raw = map_texts("restored", lambda: partial(_raw_scores, hazards), "double")
+        return ToxicityModel(characters, hazards, Calibration.fit(examples.select(raw.alias("raw"), "label")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
