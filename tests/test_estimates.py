@@ -143,3 +143,16 @@ def test_wrong_units_rank_above_harmless_rarities(spark, tmp_path):
         (4, 4, "power_kw", "22.0", False),
         *((n, n, None, None, False) for n in range(5, 207)),
     ]
+
+
+def test_several_faults_or_a_null_do_not_hide_a_fault(spark, tmp_path):
+    socket = {"poi_uuid": "a", "connection_type": "Socket", "power_kw": 22.0, "voltage": 400, "amperage": 32}
+    faulty = [
+        socket | {"power_kw": 22_000.0, "voltage": 4, "amperage": 99_999},
+        socket | {"power_kw": 22_000.0, "voltage": 4},
+        socket | {"power_kw": 22_000.0, "voltage": None},
+    ]
+    harmless = [socket | {"power_kw": 11.0, "amperage": 16}, socket | {"voltage": None}, *[socket] * 200]
+    data_dir = write_tables(tmp_path, stored_connections=numbered(faulty + harmless, "id"))
+    flagged = learning.flag_implausible_connections(spark, data_dir).where("is_implausible")
+    assert tuples(flagged, "place", "id") == [(1, 1), (2, 2), (3, 3)]

@@ -1,4 +1,5 @@
 import json
+import random
 from datetime import timedelta
 
 from tests.support import T0, by_key, numbered, tuples, write_tables
@@ -35,7 +36,11 @@ def test_more_evidence_bridges_more_distance(spark, tmp_path, work_dir):
         entry("d2", 4, 10),
         entry("d3", 4, 50, "Library"),
         entry("e1", 5, 0, "North", operator="Volt"),
-        entry("e2", 5, 40, "South", operator="VOLT"),
+        entry("e2", 5, 40, operator="VOLT"),
+        entry("h1", 6, 0, "Town Museum", "1 Mill Road", "Volt"),
+        entry("h2", 6, 70, "Town Clinic", "9 Quay Street", "Amp"),
+        entry("i1", 7, 0, "Harbour Hotel"),
+        entry("i2", 7, 20, "City Library"),
         entry("f1", 0, 0, "Unplaced"),
         entry("f2", 0, 0, "Unplaced"),
         {"poi_uuid": "g"},
@@ -61,3 +66,26 @@ def test_more_evidence_bridges_more_distance(spark, tmp_path, work_dir):
     merged = warehouse.read("places").where("place_uuid = 'a2'")
     assert tuples(merged, "address", "operator", "n_connections") == [("1 Mill Road", "Volt", 3)]
     assert by_key(warehouse.read("place_connections"), "id", "place_uuid") == {1: "a2", 2: "a2", 3: "a2", 4: None}
+
+
+def test_planted_duplicates_are_found_among_close_neighbours(spark, tmp_path):
+    chance = random.Random(1)
+
+    def name():
+        return "".join(chance.choices("bdfgklmnprstaeiou", k=8)).title()
+
+    sites, planted = [], set()
+    for n in range(300):
+        town, metres = n // 20 + 1, n % 20 * 22
+        title = "Charging Station" if n % 7 == 0 else f"{name()} Charging Station"
+        details = [title, f"{n} {name()} Road", chance.choice(["Volt", "Amp"])]
+        sites.append(entry(f"{n}", town, metres, *details, age=1))
+        if n % 3 == 0:
+            details[0] = chance.choice([title.upper(), f"{title} (2)", title[1:]])
+            details[chance.randrange(3)] = None
+            sites.append(entry(f"{n} again", town, metres + chance.uniform(0, 40), *details))
+            planted.add((f"{n} again", f"{n}"))
+    matches = match_duplicate_sites(spark, write_tables(tmp_path, stored_pois=sites))
+    merged = set(tuples(matches.where("poi_uuid != place_uuid"), "poi_uuid", "place_uuid"))
+    assert len(merged & planted) >= 0.95 * len(merged)
+    assert len(merged & planted) >= 0.9 * len(planted)

@@ -1,8 +1,9 @@
 """Deciding which sites under different UUIDs are one place.
 
 The more two sites agree in, the further apart they may be. Each rule turns a site into keys that
-similar sites share, and sites with a common key are chained by distance. No pairs are scored, so
-a placeholder title or a pile of sites at one spot costs no more than its number of rows.
+similar sites share, and sites with a common key are chained by distance. Every site of a chain is then
+weighed against the chain's best-described one: it must be within the rule's distance of it, and agree
+with it in more than it contradicts it. So a pile of sites at one spot costs no more than its number of rows.
 """
 
 from __future__ import annotations
@@ -48,6 +49,12 @@ RULES = (
 )
 
 _COPY_MARKS = r"(?:\s*+\([0-9]++\))++\s*+\z"
+# A word says nothing about a place if this share of all titles, and at least so many, have it.
+_COMMON_SHARE, _COMMON_TITLES = 0.02, 20
+_MOST_COMMON_WORDS = 1000
+# Texts that this many edits, and at most one per five characters, turn into each other are two spellings.
+_MOST_TYPOS = 2
+_END_LENGTH = 4
 
 
 def plain_words(text: Column) -> Column:
@@ -56,13 +63,21 @@ def plain_words(text: Column) -> Column:
     return F.nullif(F.trim(words), F.lit(""))
 
 
+def _common_words(titles: DataFrame) -> list[str]:
+    least = max(_COMMON_SHARE * titles.count(), _COMMON_TITLES)
+    counts = titles.select(F.explode(F.array_distinct(F.split("title", " "))).alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    return [row.word for row in common.take(_MOST_COMMON_WORDS)]
+
+
 def _title_variants() -> Column:
-    """Hashes shared by titles that differ in word order or in one word, be it added, misspelt or replaced."""
-    words = F.array_distinct(F.transform(F.split("title", " "), lambda word: F.xxhash64(word)))
+    """Hashes shared by titles whose telling ``words`` differ in order or in one word, or begin or end alike."""
+    words = F.transform("words", lambda word: F.xxhash64(word))
+    ends = [F.xxhash64(F.substring(F.array_join("words", " "), start, _END_LENGTH)) for start in (1, -_END_LENGTH)]
 
     def variants(whole: Column) -> Column:
         one_less = F.transform(words, lambda word: whole.bitwiseXOR(word))
-        return F.array_remove(F.array_append(one_less, whole), 0)
+        return F.array_remove(F.array_union(one_less, F.array(whole, *ends)), 0)
 
     return F.aggregate(words, F.lit(0).cast("bigint"), lambda whole, word: whole.bitwiseXOR(word), variants)
 
@@ -81,22 +96,52 @@ def match_sites(sites: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     ``sites`` has ``title``, ``address``, ``operator`` and coordinates. ``place`` is a label shared by
     the sites of one place, and ``matched_by`` names the strongest rule that linked the site. Sites
-    that are not located, or sit at the placeholder position (0, 0), match nothing.
+    that are not located, or sit at the placeholder position (0, 0), match nothing. A title of common
+    words only, such as a placeholder, counts as none.
     """
     placed = sites.where(geo.is_located() & F.expr("latitude != 0 OR longitude != 0"))
     evidence = [plain_words(F.col(name)).alias(name) for name in ("title", "address", "operator")]
     company = not_alone(placed, max(rule.within_m for rule in rules))
-    described = materialize(company.select("poi_uuid", *POSITION, *evidence))
+    words = F.array_except(F.split("title", " "), F.lit(_common_words(placed.select(evidence))).cast("array<string>"))
+    worded = company.select("poi_uuid", *POSITION, *evidence).withColumn("words", words)
+    described = materialize(worded.withColumn("title", F.expr("IF(size(words) > 0, title, NULL)")))
     keyed = reduce(DataFrame.unionByName, (_keys(described, number, rule) for number, rule in enumerate(rules)))
-    links = materialize(_links(materialize(keyed), rules))
+    links = materialize(_confirmed(materialize(_chains(materialize(keyed), rules)), described, rules))
 
     strongest = F.lit([rule.name for rule in rules])[F.min("rule_no")].alias("matched_by")
     places = connected_components(links).toDF("src", "place")
     return places.join(links.groupBy("src").agg(strongest), "src").withColumnRenamed("src", "poi_uuid")
 
 
-def _links(keyed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Link each site ``src`` to the first site ``dst`` of every chain of two or more that its keys put it in."""
+def _agreement(name: str) -> Column:
+    """1 if a site agrees with its ``anchor`` in a piece of evidence, -1 if it contradicts it, else 0."""
+    own, other = F.col(f"site.{name}"), F.col(f"anchor.{name}")
+    same_numbers = F.regexp_replace(own, r"\D", "") == F.regexp_replace(other, r"\D", "")
+    n_typos = F.levenshtein(own, other, _MOST_TYPOS)
+    verdict = F.when(own.isNull() | other.isNull(), 0).when(same_numbers & n_typos.between(0, F.length(own) / 5), 1)
+    if name == "title":
+        n_shared = F.size(F.array_intersect("site.words", "anchor.words"))
+        verdict = verdict.when(2 * n_shared >= F.size(F.array_union("site.words", "anchor.words")), 1)
+    return verdict.otherwise(-1)
+
+
+def _confirmed(chains: DataFrame, described: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Links ``src``-``dst``, in both directions, between each chain's anchor and the sites that bear comparison."""
+    sites = described.select("poi_uuid", F.struct(*described.columns).alias("site"))
+    members = chains.join(sites, "poi_uuid")
+    gaps = "struct(int(isnull(site.title)) + int(isnull(site.address)) + int(isnull(site.operator)), poi_uuid)"
+    pairs = skew_join(members, members.groupBy("chain").agg(F.expr(f"min_by(site, {gaps}) AS anchor")), "chain")
+
+    distance = geo.great_circle_m(*(F.col(f"{side}.{axis}") for side in ("site", "anchor") for axis in POSITION))
+    verdicts = [_agreement(name) for name in ("title", "address", "operator")]
+    is_near = distance <= F.lit([float(rule.within_m) for rule in rules])[F.col("rule_no")]
+    is_credible = (F.least(*verdicts) >= 0) | (sum(verdicts) > 0)
+    confirmed = pairs.where((F.col("poi_uuid") != F.col("anchor.poi_uuid")) & is_near & is_credible)
+    return confirmed.selectExpr("stack(2, poi_uuid, anchor.poi_uuid, anchor.poi_uuid, poi_uuid) AS (src, dst)", "rule_no")
+
+
+def _chains(keyed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every ``chain`` of two or more sites that a site's keys put it in."""
     # Measuring each key's positions in units of its rule's distance lets one search serve all rules.
     unit = F.lit([geo.chord_m(rule.within_m) for rule in rules])[F.col("rule_no")]
     spots = (
@@ -105,6 +150,6 @@ def _links(keyed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumns({axis: value / unit for axis, value in geo.cartesian().items()})
     )
     chained = chain_points(BoxIndex.build(spots, 4.0, layer="key"), 1.0)
-    chains = chained.groupBy("component").agg(F.expr("min(spot) AS dst"), F.expr("sum(n_sites) AS size"))
-    linked = skew_join(chained, chains.where("size > 1"), "component").select("key", *POSITION, "dst")
-    return skew_join(keyed, linked, ["key", *POSITION]).selectExpr("poi_uuid AS src", "dst", "rule_no")
+    sizes = chained.groupBy("component").agg(F.expr("sum(n_sites) AS size"))
+    linked = skew_join(chained, sizes.where("size > 1"), "component").select("key", *POSITION, "component")
+    return skew_join(keyed, linked, ["key", *POSITION]).selectExpr("poi_uuid", "component AS chain", "rule_no")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from voltlake.storage.workspace import materialize
 
 # A number off by this factor is as wrong as one can be, and so is zero or one of the wrong sign.
 _WORST_FACTOR = 1000
+# What is usual is judged among at least this many rows, if there are so many.
+_LEAST_PEERS = 10
 
 
 def _context(names: Sequence[str]) -> Column:
@@ -50,8 +53,12 @@ class BackoffModel:
 
     @classmethod
     def of_medians(cls, examples: DataFrame, label: str, levels: Sequence[Sequence[str]]) -> BackoffModel:
-        """Learn a number. A median is not moved by a few labels in the wrong unit."""
-        counted = cls._counted(examples, label, levels)
+        """Learn a number. A median is not moved by a few labels in the wrong unit.
+
+        Labels are rounded to four significant digits, which bounds the values that one context can gather.
+        """
+        rounded = F.format_string("%.3e", F.least(label, F.lit(1e308))).cast("double")
+        counted = cls._counted(examples.withColumn(label, rounded), label, levels)
         median = F.expr("percentile(label, 0.5, n) AS prediction")
         return cls(levels, counted.groupBy("context").agg(median, F.expr("sum(n) AS support")))
 
@@ -81,31 +88,48 @@ class BackoffModel:
 
 
 def with_surprise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add how unusual each row's most unusual feature is, given its other features.
+    """Add how unusual each row's features are, each given the others.
+
+    A value is judged among its peers: the rows that agree in all other features or, if these are too few,
+    in as many as leave enough. So a second fault, or a null, does not hide the first. Among peers the
+    commonest value is the usual one. A value's surprise is the logarithm of how much rarer it is than that.
+    For numbers this is multiplied by the logarithm of how far off the value is, so a slightly lower rating
+    counts for far less than one in the wrong unit. A value is excused by the kindest of equally close peers.
 
-    Among the rows that agree in the other features, the commonest value is the usual one. A value's
-    ``surprise`` is the logarithm of how much rarer it is than that, so thin evidence weighs little.
-    For numbers this is multiplied by the logarithm of how far off the value is, so a slightly lower
-    rating counts for far less than one in the wrong unit. ``suspect`` names the feature and
-    ``usual_value`` is text; both are null if nothing is unusual. A null value is never a suspect.
+    ``surprise`` adds up those of a row's values, ``suspect`` names the worst and ``usual_value`` is text;
+    both are null if nothing is unusual. A null value is never a suspect.
     """
-    combinations = materialize(rows.groupBy(*features).agg(F.expr("count(*) AS n")))
+    kinds = materialize(rows.groupBy(*features).agg(F.expr("count(*) AS n")))
     views = [
         F.struct(
             F.lit(name).alias("suspect"),
             F.lit(isinstance(rows.schema[name].dataType, NumericType)).alias("is_number"),
-            _context([other for other in features if other != name]).alias("context"),
+            F.lit(size).alias("n_shared"),
+            _context(shared).alias("context"),
             F.col(name).cast("string").alias("value"),
         )
         for name in features
+        for size in range(len(features))
+        for shared in combinations([other for other in features if other != name], size)
     ]
-    values = combinations.select(F.struct(*features).alias("_input"), "n", F.inline(F.array(*views)))
-    values = values.where("value IS NOT NULL")
-    usual = values.groupBy("context").agg(
-        F.expr("max(n) AS n_usual"), F.expr("min_by(value, struct(-n, value)) AS usual_value")
+    values = kinds.select(F.struct(*features).alias("_input"), "n", F.inline(F.array(*views))).where("value IS NOT NULL")
+    peers = ["suspect", "context"]
+    counts = materialize(values.groupBy(*peers, "value").agg(F.expr("sum(n) AS n")))
+    usual = counts.groupBy(*peers).agg(
+        F.expr("sum(n) AS n_peers"),
+        F.expr("max(n) AS n_usual"),
+        F.expr("min_by(value, struct(-n, value)) AS usual_value"),
     )
     off_by = f"IF(is_number, least(abs(ln(try_divide(double(value), double(usual_value)))), ln({_WORST_FACTOR})), 1)"
-    surprise = F.expr(f"ln((n_usual + 1) / (n + 1)) * {off_by}")
-    unusual = skew_join(values, usual, "context").where("n < n_usual").withColumn("surprise", surprise)
-    verdicts = unusual.groupBy("_input").agg(F.expr("max(struct(surprise, suspect, usual_value)) AS worst"))
-    return _attach(rows, features, verdicts.select("_input", "worst.*")).fillna({"surprise": 0.0})
+    # Rows with nothing in common differ widely for good reasons, so only what exceeds that counts.
+    leeway = f"IF(n_shared = 0, ln({_WORST_FACTOR}) / 2, 0)"
+    surprise = F.expr(f"ln((n_usual + 1) / (n + 1)) * greatest({off_by} - {leeway}, 0)")
+    judged = skew_join(skew_join(values.drop("n"), counts, [*peers, "value"]), usual, peers)
+    closest = f"struct(-least(n_peers, {_LEAST_PEERS}), -n_shared, surprise, usual_value)"
+    by_value = judged.withColumn("surprise", surprise).groupBy("_input", "suspect").agg(F.expr(f"min({closest}) AS view"))
+    verdicts = by_value.where("view.surprise > 0").groupBy("_input").agg(
+        F.expr("round(sum(view.surprise), 9) AS surprise"),
+        F.expr("max(struct(view.surprise, suspect, view.usual_value)) AS worst"),
+    )
+    answers = verdicts.select("_input", "surprise", "worst.suspect", "worst.usual_value")
+    return _attach(rows, features, answers).fillna({"surprise": 0.0})

@@ -112,7 +112,7 @@ def flag_implausible_connections(spark: SparkSession, data_dir: str, threshold:
     """Rank all connections by how unusual their type, power, voltage and amperage are together.
 
     Each row gets its ``place``, its ``surprise``, the ``suspect`` column and that column's
-    ``usual_value`` given the other three. It ``is_implausible`` from a surprise of ``threshold``,
+    ``usual_value`` among its peers. It ``is_implausible`` from a surprise of ``threshold``,
     which a value reaches that is ten times too large and about thirty times rarer than the usual one.
     """
     rows = stored_connections(spark, data_dir).select(*CONNECTION_VIEW).withColumn("power_kw", finite("power_kw"))
