@@ -10,7 +10,8 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,14 @@ from pyspark.sql import functions as F
 
 from voltlake.operators.joins import skew_join
 from voltlake.operators.ranking import number_rows
-from voltlake.storage.workspace import materialize
+from voltlake.storage.workspace import materialize, scratch
 
 CHUNK_EDGES = 1_000_000
+PATH_CHUNK_EDGES = 100_000
+
+# Routes that outlast this many passes are long, and from then on chunks span more and more regions.
+_PASSES_BY_REGION = 4
+_MOST_LAYERS = 8
 
 
 def _chunks(batches: Iterator[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
@@ -98,23 +104,32 @@ def _local_paths(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(settled.values(), columns=["node", "distance", "origin"])
 
 
-def nearest_origin(edges: DataFrame, starts: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+def _best(labels: list[DataFrame]) -> DataFrame:
+    best = reduce(DataFrame.unionByName, labels).groupBy("node").agg(F.min(F.struct("distance", "origin")).alias("best"))
+    return best.select("node", "best.*")
+
+
+def nearest_origin(edges: DataFrame, starts: DataFrame, chunk_edges: int = PATH_CHUNK_EDGES) -> DataFrame:
     """The least ``distance`` to every reachable ``node``, and the smallest ``origin`` at that distance.
 
-    ``edges`` has ``src``, ``dst``, a non-negative integer ``length`` and a ``region``. They are cut into
-    chunks in order of region, so a path costs a pass per chunk that it enters and not per edge.
+    ``edges`` has ``src``, ``dst``, a non-negative integer ``length`` and a ``region``. Each region is a chunk, or
+    several if it is large, so a path costs a pass per chunk that it enters and not per edge. A pass
+    visits only the chunks that the last one's improvements reach, and writes only its own improvements.
     ``starts`` has one row per starting ``node``, with its ``distance`` and ``origin``.
     """
-    numbered = number_rows(edges, ["region", "dst", "src"], "_place")
-    edges = numbered.selectExpr("src", "dst", "length", f"(_place - 1) DIV {chunk_edges} AS chunk")
-    labels = starts.selectExpr("node", "CAST(distance AS BIGINT) AS distance", "origin", "true AS fresh")
-    while not (fresh := labels.where("fresh").drop("fresh")).isEmpty():
-        frontier = fresh.withColumnRenamed("node", "src")
-        live_chunks = skew_join(edges, frontier, "src", "left_semi").select("chunk").distinct()
-        live = skew_join(edges.join(live_chunks, "chunk", "left_semi"), frontier, "src", "left")
-        offers = live.groupBy("chunk").applyInPandas(_local_paths, fresh.schema)
-        # On a tie false sorts first, so only a real improvement counts as fresh.
-        contest = labels.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
-        best = contest.groupBy("node").agg(F.min(F.struct("distance", "origin", "fresh")).alias("best"))
-        labels = materialize(best.select("node", "best.*"))
-    return labels.drop("fresh")
+    with scratch(edges.sparkSession) as keep:
+        numbered = number_rows(edges, ["region", "dst", "src"], "_place")
+        layers = [starts.selectExpr("node", "CAST(distance AS BIGINT) AS distance", "origin")]
+        for n_late in count(-_PASSES_BY_REGION):
+            if layers[-1].isEmpty():
+                return keep(_best(layers))
+            region, size = ("region", chunk_edges) if n_late < 0 else ("''", min(chunk_edges, 1000 * 4**n_late))
+            chunked = numbered.selectExpr("src", "dst", "length", f"concat({region}, '/', _place DIV {size}) AS chunk")
+            frontier = layers[-1].withColumnRenamed("node", "src")
+            live_chunks = skew_join(chunked, frontier, "src", "left_semi").select("chunk").distinct()
+            live = skew_join(chunked.join(live_chunks, "chunk", "left_semi"), frontier, "src", "left")
+            offers = _best([live.groupBy("chunk").applyInPandas(_local_paths, layers[-1].schema)])
+            if len(layers) >= _MOST_LAYERS:
+                layers = [materialize(_best(layers))]
+            known = reduce(DataFrame.unionByName, layers).selectExpr("node AS known", "(distance, origin) AS label")
+            layers.append(materialize(offers.join(known, F.expr("node = known AND label <= (distance, origin)"), "anti")))

@@ -6,8 +6,6 @@ cutting characters, because no character's bytes occur inside another's.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,8 @@ from voltlake.storage.workspace import materialize, spread
 
 ANCHOR_BYTES = 16
 
+_HEAD_BYTES = 4
+
 
 def occurrences(haystacks: DataFrame, key: str, needles: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """The unique ``key`` of each ``haystack`` with every distinct, non-empty ``needle`` that it contains.
@@ -28,13 +28,12 @@ def occurrences(haystacks: DataFrame, key: str, needles: DataFrame, anchor_bytes
     needles = materialize(needles.where("needle != ''").select("needle").distinct())
     needles = needles.selectExpr("needle", "binary(needle) AS piece", "octet_length(needle) AS size")
     texts = haystacks.where("haystack != ''").selectExpr(key, "binary(haystack) AS text")
-    sizes = sorted(size for (size,) in needles.select(F.least("size", F.lit(anchor_bytes))).distinct().collect())
-
-    short = skew_join(_pieces(texts, key, sizes), needles.where(F.col("size") <= anchor_bytes), "piece")
+    pieces = _pieces(texts, key, needles.where(F.col("size") <= anchor_bytes), anchor_bytes)
+    short = skew_join(pieces, needles, "piece")
 
     long_needles = needles.where(F.col("size") > anchor_bytes)
     anchors = long_needles.select(F.substring("piece", 1, anchor_bytes).alias("piece"), "size").distinct()
-    anchored = skew_join(skew_join(_pieces(texts, key, [anchor_bytes]), anchors, "piece"), texts, key)
+    anchored = skew_join(skew_join(_pieces(texts, key, anchors, anchor_bytes), anchors, "piece"), texts, key)
     cut = anchored.where("start + size - 1 <= length(text)").selectExpr(
         key, "sha2(substring(text, start, size), 256) AS digest"
     )
@@ -42,12 +41,22 @@ def occurrences(haystacks: DataFrame, key: str, needles: DataFrame, anchor_bytes
     return short.select(key, "needle").unionByName(long.select(key, "needle")).distinct()
 
 
-def _pieces(texts: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
-    """Every ``piece`` of the given sizes with its ``start``, but without the text, which may be long."""
-    return (
+def _pieces(texts: DataFrame, key: str, sought: DataFrame, most_bytes: int) -> DataFrame:
+    """Every ``piece`` that begins like a ``sought`` one and has its size, with its ``start`` but without its text."""
+    heads = sought.groupBy(F.substring("piece", 1, _HEAD_BYTES).alias("head"))
+    heads = materialize(heads.agg(F.collect_set(F.length("piece")).alias("sizes")))
+    head_sizes = sorted(size for (size,) in heads.select(F.length("head")).distinct().collect())
+    starts = (
         spread(texts)
         .withColumn("start", F.expr("explode(sequence(1, length(text)))"))
-        .withColumn("size", F.explode(F.lit(list(sizes)).cast("array<int>")))
+        .withColumn("size", F.explode(F.lit(head_sizes).cast("array<int>")))
         .where("start + size - 1 <= length(text)")
-        .selectExpr(key, "start", "substring(text, start, size) AS piece")
+        .selectExpr(
+            key,
+            "start",
+            "substring(text, start, size) AS head",
+            f"substring(text, start, IF(size = {_HEAD_BYTES}, {most_bytes}, size)) AS ahead",
+        )
     )
+    sized = skew_join(starts, heads, "head").withColumn("size", F.explode("sizes")).where("size <= length(ahead)")
+    return sized.selectExpr(key, "start", "substring(ahead, 1, size) AS piece")

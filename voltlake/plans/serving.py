@@ -19,6 +19,7 @@ from voltlake.storage.warehouse import Warehouse
 from voltlake.storage.workspace import materialize
 
 _COUNTRY_BUCKETS = 32
+_IDS_PER_PART = 65_536
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +103,15 @@ def _country_bucket(code: Column) -> Column:
 def nest_children(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export one JSON record per site that holds its connections in order of id, and read the records back.
 
-    A record is one row, so a site's connections must fit in a task's memory. Connections without a
-    site are removed before any list is built.
+    Connections are sorted in ranges of ids by many tasks, and a site's parts are then only joined in order.
+    A record is one row, so it must fit in a task's memory.
     """
     sites = stored_sites(spark, data_dir).select("poi_uuid", "title", "country_code")
-    connections = lookups.named_in(stored_connections(spark, data_dir), sites)
+    connections = lookups.named_in(stored_connections(spark, data_dir), sites).withColumn("power_kw", finite("power_kw"))
     in_order = F.sort_array(F.collect_list(F.struct("id", "connection_id", *CONNECTION_VALUES)))
-    lists = connections.withColumn("power_kw", finite("power_kw")).groupBy("poi_uuid").agg(in_order.alias("listed"))
+    parts = connections.groupBy("poi_uuid", F.expr(f"id DIV {_IDS_PER_PART} AS part_no")).agg(in_order.alias("part"))
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("part_no", "part"))).part)
+    lists = parts.groupBy("poi_uuid").agg(whole.alias("listed"))
     nested = sites.join(lists, "poi_uuid", "left").selectExpr(*sites.columns, "nvl(listed, array()) AS connections")
     return Warehouse(spark, work_dir).write(Table("nested_sites", nested.schema, format="json"), nested)
 
