@@ -177,8 +177,13 @@ def _close(left, right):
     )
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    """The frame has the columns, types and rows that the SQL gives in DuckDB."""
+def json_content(text):
+    """One text for all spellings of a JSON value."""
+    return text and json.dumps(json_value(text), sort_keys=True, default=lambda number: [str(number.normalize())])
+
+
+def assert_matches_sql(frame, sql, data_dir, as_json=()):
+    """The frame has the columns, types and rows that the SQL gives in DuckDB; some texts only ``as_json``."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
@@ -190,7 +195,8 @@ def assert_matches_sql(frame, sql, data_dir):
         assert found.type == wanted.type or pa.types.is_nested(found.type), found.name
 
     def rows(table):
-        return sorted((tuple(row.values()) for row in table.to_pylist()), key=lambda row: _order(map(_comparable, row)))
+        records = (row | {name: json_content(row[name]) for name in as_json} for row in table.to_pylist())
+        return sorted((tuple(row.values()) for row in records), key=lambda row: _order(map(_comparable, row)))
 
     found, wanted = rows(actual), rows(expected)
     assert next(((a, b) for a, b in zip(found, wanted) if not _close(a, b)), None) is None

@@ -1,5 +1,8 @@
+import json
+
 import pytest
 
+from tests.support import T0, site, tuples, write_tables
 from voltlake import cli
 
 
@@ -18,4 +21,22 @@ def test_a_job_writes_its_result(spark, sample_dir, tmp_path):
 def test_a_live_refresh_needs_an_api_key(monkeypatch, tmp_path):
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.API_KEY_VARIABLE):
-        cli.main(["refresh", "https://source.example", "--zone", str(tmp_path), "--warehouse", str(tmp_path)])
+        cli.main(["refresh", "https://source.example", "--pages=1", f"--zone={tmp_path}", f"--warehouse={tmp_path}"])
+
+
+def test_sites_loaded_from_a_file_and_a_flat_folder_are_served(spark, tmp_path, work_dir, caplog):
+    def run(job, *inputs):
+        cli.main(["run", job, *inputs, "--warehouse", work_dir, "--output", str(tmp_path / job)])
+        return spark.read.parquet(str(tmp_path / job))
+
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    (folder / "pois_all.json").write_text(json.dumps([site("a", "Old", connections=[1]), site("b", "Quay")]))
+    (folder / "pois_DE.json").write_text(json.dumps([site("a", "New", connections=[2])], indent=2))
+    (folder / "pois_FR.json").write_text("[")
+    cli.main(["load", str(folder / "pois_all.json"), str(folder / "absent"), str(folder), "--warehouse", work_dir])
+    assert "nothing to load at" in caplog.text and "1 with status invalid_json" in caplog.text
+
+    assert tuples(run("site_details"), "poi_uuid", "title", "n_connections") == [("a", "New", 2), ("b", "Quay", 0)]
+    visits = write_tables(tmp_path / "inputs", page_visits=[{"visit_id": 1, "visited_at": T0, "picked_title": "Quay"}])
+    assert tuples(run("map_page", visits), "chosen_by", "poi_uuid") == [("title", "b")]

@@ -4,11 +4,14 @@ import math
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import T0, doc_rows, session_settings, site, tuples
+from tests.support import T0, doc_rows, session_settings, site, tuples, write_tables
 from voltlake.ingest.loader import load_documents
 from voltlake.ingest.publish import copy_from_database, publish
+from voltlake.operators.integrity import delete_sites
+from voltlake.plans.database import jdbc_sync_tables
 from voltlake.schemas import CONNECTIONS, SITES, Table, columns
 from voltlake.sources.tables import SCHEMAS
 from voltlake.storage.database import URL_SETTING, Database, UpsertCounts, configured_database
@@ -93,6 +96,60 @@ def test_publishing_sends_only_what_the_database_lacks(spark, database, work_dir
         assert tuples(copy_from_database(Warehouse(spark), database, table)) == tuples(warehouse.read(table.name))
 
 
+def test_deletes_are_published_with_their_cascade_and_no_id_is_issued_twice(spark, database, work_dir):
+    def load(*documents):
+        load_documents(warehouse, spark.createDataFrame(doc_rows(*documents), SCHEMAS["site_docs"]), loaded_at=T0)
+
+    warehouse = Warehouse(spark, work_dir)
+    warehouse.create(SITES)
+    warehouse.create(CONNECTIONS)
+    load(site("a", connections=[1]), site("b", connections=[1]), site("k" * 40_000))
+    publish(warehouse, database)
+    assert tuples(warehouse.read("unpublished_pois"), "reason") == [("key_too_long",)]
+
+    doomed = spark.createDataFrame([("b",)], "poi_uuid string")
+    warehouse.write_all(*zip((SITES, CONNECTIONS), delete_sites(*map(warehouse.read, ("pois", "connections")), doomed)))
+    load(site("c", connections=[1]))
+    assert [counts.deleted for counts in publish(warehouse, database).values()] == [1, 1]
+    assert tuples(database.read(CONNECTIONS), "id", "poi_uuid") == [(1, "a"), (3, "c")]
+
+
+def test_the_database_enforces_the_keys_and_connections_merge_on_theirs(spark, database):
+    def connection(*row):
+        return spark.createDataFrame([row], "id bigint, poi_uuid string, connection_id bigint, voltage int")
+
+    database.create(SITES, spark.createDataFrame([("a",)], "poi_uuid string"))
+    database.create(CONNECTIONS, connection(1, "a", 5, 230), parent=SITES)
+    for broken in ((2, "a", 5, 0), (2, "a ", 6, 0)):
+        with pytest.raises(Py4JJavaError, match="SQLIntegrityConstraintViolation"):
+            database.upsert(CONNECTIONS, connection(*broken))
+    with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):
+        database.upsert(CONNECTIONS, connection(2, "a", 6, 0).drop("poi_uuid"))
+    database.upsert(CONNECTIONS, connection(9, "a", 5, 400), key=CONNECTIONS.key)
+    assert tuples(database.read(CONNECTIONS), "id", "voltage") == [(1, 400)]
+
+
+def test_a_synchronized_database_stays_the_same_and_never_reuses_an_id(spark, database, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        stored_pois=[{"poi_uuid": "a", "title": "Old"}],
+        stored_connections=[{"id": 4, "poi_uuid": "a", "connection_id": 1}, {"id": 7, "poi_uuid": "nowhere"}],
+        site_docs=doc_rows(site("a", "New", connections=[1, 2]), site("z", connections=[1])),
+        poi_deletes=[{"poi_uuid": "z", "requested_at": T0}],
+    )
+    with session_settings(spark, {URL_SETTING: database.url}):
+        first = tuples(jdbc_sync_tables(spark, data_dir), "poi_uuid", "title", "id", "stored_id")
+        write_tables(tmp_path, site_docs=doc_rows(site("b", connections=[1]), run_no=2))
+        second = tuples(jdbc_sync_tables(spark, data_dir), "poi_uuid", "title", "id", "stored_id")
+    assert first == [("a", "New", 4, 4), ("a", "New", 8, None)]
+    assert second == [*first, ("b", "Depot", 10, None)]
+
+
+def test_long_digests_are_compared_whole(spark, database):
+    database.create(NOTES, notes(spark, ("a", "old", "0" * 40_000 + "1")))
+    assert database.upsert(NOTES, notes(spark, ("a", "new", "0" * 40_000 + "2"))).affected == 1
+
+
 def test_the_address_comes_from_the_session(spark, database):
     database.create(NOTES, notes(spark, ("a", "x", "1")))
     with session_settings(spark, {URL_SETTING: database.url}), configured_database(spark) as named:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import doc_rows, json_value, read_rows, site, tuples, write_tables
+from tests.support import doc_rows, json_content, read_rows, site, tuples, write_tables
 from voltlake.functions.json_values import parsed, with_parsed
 from voltlake.operators import extract, shapes
 from voltlake.plans import extraction
@@ -16,8 +16,8 @@ def documents(spark, *values):
 
 
 def flattened(spark, *values):
-    texts = documents(spark, *values)
-    return shapes.flatten(with_parsed(texts, "doc"), parsed(), shapes.discover_leaves(texts), ["pos"])
+    rows = with_parsed(documents(spark, *values), "doc")
+    return shapes.flatten(rows, parsed(), shapes.discover_leaves(rows, parsed(), ["pos"]), ["pos"])
 
 
 def test_site_fields_come_from_the_address_and_never_from_the_tag(spark):
@@ -47,16 +47,13 @@ def test_connections_keep_their_position_among_dropped_elements(spark):
 
 
 def test_digests_are_equal_exactly_for_equal_documents(spark, sample_dir):
-    def content(text):
-        return json.dumps(json_value(text), sort_keys=True, default=lambda number: [str(number.normalize())])
-
     texts = {(row["source_file"], row["pos"]): row["doc"] for row in read_rows(sample_dir, "site_docs")}
     rows = extraction.payload_hash(spark, sample_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted(
         {row[:3] for row in extraction.extract_pois(spark, sample_dir).collect()}
     )
 
-    contents = [content(texts[row.source_file, row.pos]) for row in rows]
+    contents = [json_content(texts[row.source_file, row.pos]) for row in rows]
     digests = [row.payload_hash for row in rows]
     assert len(set(contents)) == len(set(digests)) == len(set(zip(contents, digests)))
     assert all(re.fullmatch("[0-9a-f]{64}", digest) for digest in digests)
@@ -65,9 +62,9 @@ def test_digests_are_equal_exactly_for_equal_documents(spark, sample_dir):
 
 
 def test_flattening_finds_rare_members_at_any_depth(spark):
-    deep = {"a": {"b": {"c": {"d": {"e": {"f": True}}}}}}
+    deep = {"a": {"b": {"c": {"d": {"e": {"f": {"g": {"h": True}}}}}}}}
     wide = flattened(spark, {"ID": 1, "AddressInfo": {"Title": "A", "Latitude": 50.1}, "Tags": []}, deep)
-    assert wide.columns == ["pos", "AddressInfo_Latitude", "AddressInfo_Title", "ID", "Tags", "a_b_c_d_e_f"]
+    assert wide.columns == ["pos", "AddressInfo_Latitude", "AddressInfo_Title", "ID", "Tags", "a_b_c_d_e_f_g_h"]
     assert tuples(wide) == [(0, 50.1, "A", 1, "[]", None), (1, None, None, None, None, True)]
 
 
@@ -88,6 +85,20 @@ def test_colliding_column_names_are_an_error_naming_both_paths(spark):
         flattened(spark, {"a": {"b": 1}}, {"a_b": 2})
 
 
+def test_names_that_differ_in_case_each_get_a_column(spark):
+    wide = flattened(spark, {"ID": 1, "id": 2, "Pos": 3})
+    assert dict(zip(wide.columns, wide.first())) == {"pos": 0, "ID": 1, "Pos__2": 3, "id__2": 2}
+
+
+def test_over_ten_thousand_paths_are_flattened_into_several_tables(spark, tmp_path, work_dir):
+    rows = doc_rows({"ID": 7, "uuid": "other", "Map": {f"k{n}": [] for n in range(10_001)}, "UUID": "a"}, {"ID": 8})
+    result = extraction.flatten_documents(spark, write_tables(tmp_path, site_docs=rows + rows[1:]), work_dir)
+    assert tuples(result, "ID", "UUID", "n_filled") == [(7, "a", 10_004), (8, None, 1), (8, None, 1)]
+    warehouse = Warehouse(spark, work_dir)
+    home = warehouse.read("flat_documents_columns").where("members = array('uuid')").first()
+    assert tuples(warehouse.read(home.table_name), home.column_name) == [(None,), (None,), ("other",)]
+
+
 def test_the_wide_connection_table_holds_every_discovered_column(spark, tmp_path, work_dir):
     rows = doc_rows({"ID": 100, "Connections": [{"ID": 1}, {"ID": 2, "Rare": {"Note": "x"}}]}, {"Connections": []}, {})
     result = extraction.flatten_children(spark, write_tables(tmp_path, site_docs=rows), work_dir)

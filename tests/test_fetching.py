@@ -78,9 +78,12 @@ def test_calls_carry_country_page_cap_and_timeout(spark, cap, sent):
     assert (query["countrycode"], query["page"], query.get("maxresults"), query["timeout"]) == ("NL", "3", sent, 30)
 
 
-def test_a_refresh_asks_for_every_country_by_default(spark, work_dir, caplog):
+def test_a_refresh_of_every_country_names_those_that_may_have_more_pages(spark, work_dir, caplog):
     warehouse = Warehouse(spark, work_dir)
-    refresh(warehouse, LandingZone(spark, f"{work_dir}/landing"), fake_source())
+    first_pages = iso_countries(spark).selectExpr("iso_code AS country_code", "1L AS page_no")
+    refresh(warehouse, LandingZone(spark, f"{work_dir}/landing"), fake_source(), first_pages)
+    assert tuples(warehouse.read("unfinished_countries")) == [("DE", 1), ("NL", 1)]
+    assert "more pages than were requested for DE NL" in caplog.text
     assert warehouse.read("fetch_report").count() == iso_countries(spark).count() == 249
     assert "pages not landed: 2 with status network_error" in caplog.text
     assert sorted(zone_files(work_dir)) == ["1/pois_DE.json", "1/pois_NL.json"]

@@ -6,7 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from voltlake.functions.digests import canonical_json, json_digest, row_digest
+from tests.support import json_value
+from voltlake.functions.digests import json_digest, row_digest
+from voltlake.functions.exact_json import canonical_json, parse_exactly
 from voltlake.functions.json_values import parsed, with_parsed
 from voltlake.functions.names import file_country, locale_country
 from voltlake.functions.numbers import read_number
@@ -60,6 +62,9 @@ def test_only_one_strict_json_value_parses(evaluate):
         "{'a':1}",
         "[NaN]",
         "[01]",
+        "[01e5]",
+        '{"a":1,1e400:2}',
+        '{},"voltlake: end of text"] junk',
         "\ufeff[]",
         '["\t"]',
         "[]\0",
@@ -138,8 +143,21 @@ JSON_VALUES = st.recursive(
 @given(values=st.lists(JSON_VALUES, min_size=30, max_size=30))
 def test_canonical_json_holds_the_same_value(spark, values):
     texts = spark.createDataFrame([(json.dumps(value),) for value in values], "text string")
-    for text, canonical in texts.select("text", canonical_json(F.parse_json("text"))).collect():
-        assert json.loads(canonical, parse_int=float) == json.loads(text, parse_int=float)
+    for text, canonical in texts.select("text", canonical_json(parse_exactly("text"))).collect():
+        assert json_value(canonical) == json_value(text)
+
+
+def test_every_spelling_of_a_number_gives_one_exact_text(evaluate):
+    texts = [
+        f"{sign}{digits}{fraction}{exponent}"
+        for sign in ("", "-")
+        for digits in ("0", "1", "10", "9" * 38, "1" + "0" * 38)
+        for fraction in ("", ".0", ".10", "." + "0" * 37 + "1", "." + "0" * 38 + "1")
+        for exponent in ("", "e0", "E+1", "e-1", "e37", "e38", "e-38", "e-39", "e-400")
+    ]
+    canonical = evaluate(canonical_json(parse_exactly("text")), texts)
+    assert all(json_value(canonical[text]) == json_value(text) for text in texts)
+    assert len(set(canonical.values())) == len(set(map(json_value, texts)))
 
 
 def test_row_digest_depends_on_values_but_not_on_column_order_or_json_spelling(spark):

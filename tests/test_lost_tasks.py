@@ -1,5 +1,7 @@
 """Tasks that die after doing their work, as they do with a lost executor, must not change a result."""
 
+from pathlib import Path
+
 from pyspark import TaskContext
 
 from tests.support import T0, doc_rows, site, tuples
@@ -34,4 +36,5 @@ def test_landing_with_lost_tasks_leaves_every_file_whole(spark, work_dir):
     files = [("pois_DE.json", page_no, b"[%d]" % page_no) for page_no in range(20)]
     zone = LandingZone(spark, work_dir)
     zone.write(failing_once(spark.createDataFrame(files, "file_name string, page_no bigint, content binary")))
-    assert tuples(zone.read(zone.listing()), "file_name", "page_no", "content") == files
+    landed = tuples(zone.listing(), "file_name", "page_no")
+    assert [(name, page_no, Path(work_dir, str(page_no), name).read_bytes()) for name, page_no in landed] == files

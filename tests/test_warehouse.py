@@ -1,5 +1,6 @@
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -74,10 +75,32 @@ def test_later_changes_win_before_and_after_compaction(warehouse, monkeypatch):
     before = warehouse.version()
     upsert(warehouse, [("a", "3")])
     assert tuples(warehouse.read("prices"), "sku", "cents") == [("a", 3), ("b", 1)]
-    assert len({Path(file).parent for file in warehouse.read("prices").inputFiles()}) == 1
+    assert len({Path(file).parent.parent for file in warehouse.read("prices").inputFiles()}) == 1
     assert tuples(warehouse.read("prices", before), "sku", "cents") == [("a", 2), ("b", 1)]
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_buckets(spark, warehouse):
+    warehouse.create(TRACKED)
+    upsert(warehouse, [(f"sku {n}", "1") for n in range(200)])
+    warehouse.compact("prices")
+    before = set(warehouse.read("prices").inputFiles())
+    near = warehouse.read_near("prices", spark.createDataFrame([("sku 7",)], "sku string"))
+    assert len(before) > 20 and len(near.inputFiles()) == 1
+
+    assert upsert(warehouse, [("sku 7", "2")]) == (0, 1, 0)
+    warehouse.compact("prices")
+    assert before - set(warehouse.read("prices").inputFiles()) == set(near.inputFiles())
+    assert tuples(warehouse.read("prices").groupBy("cents").count()) == [(1, 199), (2, 1)]
+
+
+def test_a_scratch_block_frees_its_tables_but_not_its_result(spark):
+    with workspace.scratch(spark) as keep:
+        (passing,) = workspace.together(spark, lambda: workspace.materialize(spark.range(3)))
+        result = keep(passing)
+    assert not any(Path(urlsplit(file).path).exists() for file in passing.inputFiles())
+    assert result.count() == 3
+
+
 def test_staged_rows_are_invisible_until_committed(spark, warehouse):
     warehouse.create(PLAIN)
     staged = warehouse.stage(PLAIN, spark.createDataFrame([("a", 1, None)], PLAIN.schema))

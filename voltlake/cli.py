@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse from the live source, or run any job on a folder of tables."""
+"""The command line: fill a warehouse from the live source or from files, or run any job on a folder of tables."""
 
 from __future__ import annotations
 
@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.functions.times import utc_now
+from voltlake.ingest.downloads import load_path
 from voltlake.ingest.publish import publish
 from voltlake.ingest.refresh import refresh
 from voltlake.jobs import all_jobs
 from voltlake.session import build_session
 from voltlake.sources.landing import LandingZone
+from voltlake.sources.tables import OverWarehouse
 from voltlake.sources.web import HttpTransport, iso_countries
 from voltlake.storage.database import URL_SETTING, configured_database
 from voltlake.storage.warehouse import Warehouse
@@ -32,17 +34,23 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job on a folder of input tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
-    run.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    run.add_argument("data_dir", nargs="?", help="the folder that holds <table>.parquet")
+    run.add_argument("--warehouse", help="read sites and connections from this warehouse instead of the folder")
     run.add_argument("--work-dir", help="where the job keeps its tables; name it again to resume")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     run.set_defaults(command=_run_job)
 
+    load = commands.add_parser("load", help="load JSON array files, or flat folders of pois_CC.json files, in turn")
+    load.add_argument("paths", nargs="+", metavar="PATH")
+    load.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    load.set_defaults(command=_load)
+
     live = commands.add_parser("refresh", help=f"fetch, land and load; the API key is read from {API_KEY_VARIABLE}")
     live.add_argument("url", help="the address of the source")
     live.add_argument("--zone", required=True, help="the landing zone's folder")
     live.add_argument("--warehouse", required=True, help="the warehouse's folder")
     live.add_argument("--countries", nargs="+", metavar="CODE", help="default: all")
-    live.add_argument("--pages", type=int, default=1, help="pages to ask for per country")
+    live.add_argument("--pages", type=int, required=True, help="pages to ask for per country")
     live.add_argument("--max-results", type=int, help="cap on documents per call")
     live.add_argument("--timeout", type=float, default=HttpTransport.timeout_s, help="seconds per call")
     live.add_argument("--pause", type=float, default=HttpTransport.pause_s, help="seconds after each call")
@@ -58,16 +66,25 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
+    if not (arguments.data_dir or arguments.warehouse):
+        raise SystemExit("name a folder of input tables, a warehouse or both")
+    inputs = OverWarehouse(arguments.warehouse, arguments.data_dir) if arguments.warehouse else arguments.data_dir
     job = all_jobs()[arguments.job]
     offered = {"work_dir": arguments.work_dir, "loaded_at": utc_now()}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(build_session(), arguments.data_dir, **options)
+    result = job(build_session(), inputs, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    for path in arguments.paths:
+        load_path(warehouse, path, utc_now())
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     api_key = os.environ.get(API_KEY_VARIABLE)
     if not api_key:

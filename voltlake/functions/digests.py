@@ -1,4 +1,4 @@
-"""Canonical JSON and the digests that tell whether content has changed."""
+"""The digests that tell whether content has changed."""
 
 from __future__ import annotations
 
@@ -7,31 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from voltlake.functions.exact_json import canonical_json, parse_exactly
 from voltlake.functions.names import quoted
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
-# Spark prints a number that was written with an exponent as a double (100.0, 1.0E7), all others plainly.
-_DOUBLE = r"-?[0-9]++\.(?:[0-9]++E-?[0-9]++|0)"
-_MAY_HOLD_DOUBLE = r"\.(?:[0-9]++E|0(?![0-9]))"
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'
-_PLAIN_NOTATION = "0." + "#" * 340
-
-
-def _plain_numbers(text: Column) -> Column:
-    def respell(token: Column) -> Column:
-        plain = F.call_function("format_number", token.cast("double") + 0.0, F.lit(_PLAIN_NOTATION))
-        return F.when(token.rlike(rf"\A{_DOUBLE}\z"), plain).otherwise(token)
-
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return F.when(text.rlike(_MAY_HOLD_DOUBLE), F.array_join(F.transform(tokens, respell), "")).otherwise(text)
-
-
-def canonical_json(value: Column) -> Column:
-    """The one spelling of a variant: members sorted, no white space, fewest escapes, plain numbers."""
-    # The lambda names the printed text, so that it is printed once.
-    return F.transform(F.array(F.to_json(value)), _plain_numbers)[0]
-
 
 def value_digest(value: Column) -> Column:
     """SHA-256 of a variant, the same for all spellings of one JSON value."""
@@ -40,13 +20,13 @@ def value_digest(value: Column) -> Column:
 
 def json_digest(text: Column | str) -> Column:
     """:func:`value_digest` of JSON text; null if the text is not JSON."""
-    return value_digest(F.try_parse_json(text))
+    return value_digest(parse_exactly(text))
 
 
 def row_digest(names: Iterable[str]) -> Column:
     """SHA-256 of the named columns, whatever their order; the spelling of ``raw_json`` does not count."""
     values = [
-        F.coalesce(canonical_json(F.try_parse_json(name)), name).alias(name) if name == "raw_json" else quoted(name)
+        F.coalesce(canonical_json(parse_exactly(name)), name).alias(name) if name == "raw_json" else quoted(name)
         for name in sorted(names)
     ]
     exact_times = {

@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions.exact_json import MARK, parse_enclosed, unmarked
 from voltlake.functions.names import quoted
 from voltlake.functions.numbers import FLOAT_TYPES, INTEGER_TYPES, read_number
 from voltlake.functions.times import read_time
 
-_END_MARK = "voltlake: end of text"
 _PLAIN_MEMBER = re.compile(r"\w+", re.ASCII)
 # How zero, false and the empty containers read as text.
-_BLANK_TEXTS = ("0", "0.0", "-0.0", "false", "[]", "{}")
+_BLANK_TEXTS = ("0", "false", "[]", "{}")
 
 
 @dataclass(frozen=True)
@@ -64,16 +64,12 @@ class Json:
 
     def text(self) -> Column:
         """A string's content, or the compact JSON of any other value but null."""
-        return self._get("string") if self._text is None else self._text
+        return unmarked(self._get("string")) if self._text is None else self._text
 
     def elements(self) -> Column:
         """An array's elements as variants; null for other values."""
         return self._get("array<variant>")
 
-    def n_elements(self) -> Column:
-        """An array's length, found without copying its elements; null for other values."""
-        return F.array_size(self._get("array<struct<>>"))
-
     def members(self) -> Column:
         """An object's members as a map of variants; null for other values."""
         return self._get("map<string,variant>")
@@ -112,13 +108,9 @@ def with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_parsed(frame: DataFrame, text: Column | str, name: str = "parsed") -> DataFrame:
-    """Add a column for :func:`parsed` to read, null unless ``text`` is exactly one strict JSON value.
-
-    Spark's parser stops after the first value and ignores what follows, so the text is parsed
-    inside an array that must continue with an end mark.
-    """
-    enclosed = with_once(frame, name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
-    complete = F.expr(f"IF(try_variant_get({name}, '$[1]', 'string') = '{_END_MARK}', {name}, NULL)")
+    """Add a column for :func:`parsed` to read, null unless ``text`` is exactly one strict JSON value."""
+    enclosed = with_once(frame, name, parse_enclosed(text))
+    complete = F.expr(f"IF(try_variant_get({name}, '$[1]', 'string') = '{MARK}', {name}, NULL)")
     return with_once(enclosed, name, complete)
 
 
@@ -138,8 +130,3 @@ def parsed(name: str = "parsed") -> Json:
 
 def without_member(members: Column, name: str) -> Column:
     return F.map_filter(members, lambda member, _: member != name)
-
-
-def with_member(members: Column, name: str, value: Column) -> Column:
-    """An object's members with ``name`` set to ``value``, replacing any member of that name."""
-    return F.map_concat(without_member(members, name), F.create_map(F.lit(name), value.cast("variant")))

@@ -7,54 +7,52 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions.array_text import OK
 from voltlake.ingest.reporting import warn_about
 from voltlake.operators import arrays
-from voltlake.operators.extract import element
+from voltlake.operators.extract import well_formed
 from voltlake.operators.ranking import Precedence
 from voltlake.schemas import Table, columns
 from voltlake.sources.landing import FILE_KEY, LandingZone
 from voltlake.storage.warehouse import Staged, Warehouse
-from voltlake.storage.workspace import cached, together
+from voltlake.storage.workspace import together
 
 FILE_REPORT = "file_report"
+FILE_STATUS = (*FILE_KEY, "status", "n_docs")
 
 # JSON Lines in which ``doc`` is a nested object; it is read back as text.
 CONSOLIDATED = Table(
     "consolidated",
     columns(file_name="string", page_no="long", pos="integer", tag="string", doc="string"),
-    format="json",
+    embedded="doc",
 )
 FILE_ORDER = Precedence(lowest=("tag", "page_no", "pos"))
 
 
-def open_files(zone: LandingZone, listing: DataFrame) -> DataFrame:
-    """The listed files, parsed, with their ``status`` and ``n_docs``."""
-    return arrays.classify_files(zone.read(listing)).drop("content")
+def tagged_documents(elements: DataFrame, *origin: str) -> DataFrame:
+    """The objects among the elements of files, with the file's ``tag`` replacing their own."""
+    objects = elements.where(arrays.is_object())
+    return well_formed(objects.select(*origin, "pos", "tag", arrays.tagged(F.col("tag")).alias("doc")))
 
 
-def tagged_documents(files: DataFrame, *origin: str) -> DataFrame:
-    """The objects in opened files, as members in ``doc``, with the file's ``tag`` replacing their own."""
-    objects = arrays.elements(files, *origin, "tag").where(element().is_object())
-    return objects.select(*origin, "pos", "tag", arrays.tagged(F.col("tag")).alias("doc"))
-
-
-def stage_file_report(warehouse: Warehouse, files: DataFrame) -> Staged:
+def stage_file_report(warehouse: Warehouse, files: DataFrame, name: str = FILE_REPORT) -> Staged:
     """Write the status of every opened file, and warn about the bad ones."""
-    report = warehouse.stage(FILE_REPORT, files.select(*FILE_KEY, "status", "n_docs"))
-    warn_about(report.rows, "status", "files passed over", arrays.OK)
+    report = warehouse.stage(name, files)
+    warn_about(report.rows, "status", "files passed over", OK)
     return report
 
 
 def consolidate(warehouse: Warehouse, zone: LandingZone) -> DataFrame:
-    """Replace the consolidated data set with the zone's documents, and read it back.
+    """Replace the consolidated data set with the zone's documents, and return the rows it was written from.
 
     Files that are not UTF-8 JSON arrays add nothing; ``file_report`` gives the status of each.
     """
-    with cached(open_files(zone, zone.country_files())) as files:
-        staged = together(
-            warehouse.spark,
-            partial(warehouse.stage, CONSOLIDATED, tagged_documents(files, *FILE_KEY)),
-            partial(stage_file_report, warehouse, files),
-        )
+    opened = zone.open(zone.country_files())
+    documents = tagged_documents(opened.elements, *FILE_KEY)
+    staged = together(
+        warehouse.spark,
+        partial(warehouse.stage, CONSOLIDATED, documents),
+        partial(stage_file_report, warehouse, opened.files.select(*FILE_STATUS)),
+    )
     warehouse.commit(replacements=staged)
-    return warehouse.read(CONSOLIDATED.name)
+    return documents

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions.array_text import OK
 from voltlake.functions.names import country_file_name
 from voltlake.ingest.reporting import warn_about
-from voltlake.operators.arrays import OK, classify_answers
+from voltlake.operators.arrays import classify_answers
 from voltlake.schemas import MAX_COUNTRY_LENGTH
 from voltlake.sources.landing import LandingZone
 from voltlake.sources.web import PAGE_KEY, Transport, call_source
@@ -57,7 +58,7 @@ def fetch_pending(
     even after a stop, a landed page's last ``ok`` row names the ``attempt`` that landed it.
     """
     status = F.expr(f"CASE WHEN status != '{OK}' THEN status WHEN landed THEN 'already_landed' END")
-    planned = zone.with_landed(pages).select(*PAGE_KEY, status.alias("status"))
+    planned = materialize(zone.with_landed(pages).select(*PAGE_KEY, status.alias("status")))
     answers = classify_answers(call_source(planned.where("status IS NULL"), transport, max_results))
     called = answers.selectExpr(*PAGE_KEY, "status", "n_docs", f"IF(status = '{OK}', body, NULL) AS body")
     not_called = planned.where("status IS NOT NULL").selectExpr("*", "0L AS n_docs", "NULL AS body")
@@ -71,3 +72,9 @@ def fetch_pending(
     log.info("attempt %d landed %d pages", attempt, zone.write(files))
     warn_about(report.rows, "status", "pages not landed", OK, "already_landed")
     return report.rows
+
+
+def unfinished_countries(report: DataFrame) -> DataFrame:
+    """The countries whose last requested page had documents, so that the source may have further pages."""
+    last_pages = report.groupBy("source_key").agg(F.expr("max(struct(page_no, status)) AS last"))
+    return last_pages.where(F.col("last.status").isin(OK, "already_landed")).select("source_key", "last.page_no")

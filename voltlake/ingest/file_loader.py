@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.ingest.consolidate import FILE_REPORT, open_files
+from voltlake.functions.array_text import OK
+from voltlake.ingest.consolidate import FILE_REPORT
 from voltlake.ingest.loader import connection_batch, site_batch, stage_rejects
-from voltlake.operators import arrays, extract
+from voltlake.operators import extract
 from voltlake.operators.ranking import Precedence, number_rows
 from voltlake.operators.upsert import Loads, count_actions, last_changes, plan_upsert
 from voltlake.schemas import CONNECTIONS, SITES
@@ -28,7 +29,7 @@ def load_files(warehouse: Warehouse, zone: LandingZone, listing: DataFrame, load
 
     The tables end up as if each file had been upserted alone, but all files are worked out in one
     pass and committed together. A file that holds a site document which cannot be stored is
-    ``refused`` as a whole. Bad files get the status of :func:`arrays.classify_files`.
+    ``refused`` as a whole. Bad files get the status of their ``OpenedArrays``.
     """
 
     def stage(name: str, batches: DataFrame) -> tuple[Staged, DataFrame]:
@@ -39,25 +40,24 @@ def load_files(warehouse: Warehouse, zone: LandingZone, listing: DataFrame, load
         )
         return warehouse.stage(table, last_changes(changes, table)), counts
 
-    numbered = number_rows(listing, ["modified_at", *FILE_KEY], "load_no")
-    with cached(open_files(zone, numbered)) as files:
-        elements = arrays.elements(files, *FILE_KEY, "load_no")
-        with cached(extract.screen(elements.withColumn("doc", F.to_json("element")).drop("element"))) as screened:
-            refused = screened.where("reason = 'country_too_long'").selectExpr("load_no", "true AS refused").distinct()
-            accepted = screened.join(refused, "load_no", "left_anti")
-            rejected, (sites, site_counts), (connections, connection_counts) = together(
-                warehouse.spark,
-                partial(stage_rejects, warehouse, screened, [*FILE_KEY, "pos"]),
-                partial(stage, SITES.name, site_batch(accepted, _IN_FILE, "load_no")),
-                partial(stage, CONNECTIONS.name, connection_batch(accepted, _IN_FILE, "load_no")),
-            )
-            report = warehouse.stage(FILE_REPORT, _report(files, refused, site_counts, connection_counts))
+    opened = zone.open(number_rows(listing, ["modified_at", *FILE_KEY], "load_no"))
+    documents = extract.well_formed(opened.elements.select(*FILE_KEY, "load_no", "pos", "doc"))
+    with cached(extract.screen(documents)) as screened:
+        refused = screened.where("reason = 'country_too_long'").selectExpr("load_no", "true AS refused").distinct()
+        accepted = screened.join(refused, "load_no", "left_anti")
+        rejected, (sites, site_counts), (connections, connection_counts) = together(
+            warehouse.spark,
+            partial(stage_rejects, warehouse, screened, [*FILE_KEY, "pos"]),
+            partial(stage, SITES.name, site_batch(accepted, _IN_FILE, "load_no")),
+            partial(stage, CONNECTIONS.name, connection_batch(accepted, _IN_FILE, "load_no")),
+        )
+        report = warehouse.stage(FILE_REPORT, _report(opened.files, refused, site_counts, connection_counts))
     warehouse.commit(changes=[sites, connections, rejected], replacements=[report])
     return report.rows
 
 
 def _report(files: DataFrame, refused: DataFrame, *counts: DataFrame) -> DataFrame:
-    status = F.expr(f"CASE WHEN status != '{arrays.OK}' THEN status WHEN refused THEN 'refused' ELSE 'loaded' END")
+    status = F.expr(f"CASE WHEN status != '{OK}' THEN status WHEN refused THEN 'refused' ELSE 'loaded' END")
     report = files.join(refused, "load_no", "left").select("load_no", *FILE_KEY, status.alias("status"), "n_docs")
     for table_counts in counts:
         report = report.join(table_counts, "load_no", "left")

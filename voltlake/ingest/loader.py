@@ -19,7 +19,7 @@ from voltlake.operators.ranking import Precedence, keep_first
 from voltlake.operators.upsert import COUNT_NAMES, Loads, as_changes, count_actions, plan_upsert
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, Table, columns
 from voltlake.storage.warehouse import Staged, Warehouse
-from voltlake.storage.workspace import cached, materialize, together
+from voltlake.storage.workspace import cached, materialize, scratch, together
 
 # ``origin`` locates a document, as a JSON object of the columns that its load ordered documents by.
 QUARANTINE = Table(
@@ -40,7 +40,7 @@ class Upsert:
 def stage_upsert(warehouse: Warehouse, name: str, batch: DataFrame, **options: Any) -> Upsert:
     """Write and count what a prepared batch changes; ``options`` are those of ``plan_upsert``."""
     table = warehouse.definition(name)
-    changes = warehouse.stage(table, plan_upsert(warehouse.read(name), batch, table, **options))
+    changes = warehouse.stage(table, plan_upsert(warehouse.read_near(name, batch), batch, table, **options))
     return Upsert(changes, {"table_name": name, **count_actions(changes.rows, table).first().asDict()})
 
 
@@ -83,7 +83,8 @@ def split_documents(
 ) -> tuple[Staged, DataFrame, DataFrame]:
     """Parse documents once, into staged rejects and the written batches of sites and of connections."""
     origin = [*load_columns, *precedence.columns]
-    with cached(extract.screen(documents.select(*origin, "doc"))) as screened:
+    needed = [name for name in documents.columns if name in (*origin, "doc", extract.WELL_FORMED)]
+    with cached(extract.screen(documents.select(*needed))) as screened:
         return together(
             warehouse.spark,
             lambda: stage_rejects(warehouse, screened, origin),
@@ -92,6 +93,15 @@ def split_documents(
         )
 
 
+def stage_upserts(
+    warehouse: Warehouse, sites: DataFrame, connections: DataFrame, **options: Any
+) -> tuple[Upsert, Upsert]:
+    """Check the constraints of a site batch and its connection batch, then stage the upsert of both."""
+    require_constraints(sites, connections)
+    stage = partial(stage_upsert, warehouse, **options)
+    return together(warehouse.spark, partial(stage, SITES.name, sites), partial(stage, CONNECTIONS.name, connections))
+
+
 def load_documents(
     warehouse: Warehouse,
     documents: DataFrame,
@@ -105,11 +115,10 @@ def load_documents(
     Unusable records are quarantined, constraints are checked before any table row is written, and
     rows whose content is unchanged are skipped, so a repeated load affects nothing.
     """
-    rejected, sites, connections = split_documents(warehouse, documents, precedence)
-    require_constraints(sites, connections)
-    stage = partial(stage_upsert, warehouse, loaded_at=loaded_at, touch_updated_at=touch_updated_at)
-    upserts = together(warehouse.spark, lambda: stage(SITES.name, sites), lambda: stage(CONNECTIONS.name, connections))
-    commit_upserts(warehouse, *upserts, changes=[rejected])
+    with scratch(warehouse.spark):
+        rejected, sites, connections = split_documents(warehouse, documents, precedence)
+        upserts = stage_upserts(warehouse, sites, connections, loaded_at=loaded_at, touch_updated_at=touch_updated_at)
+        commit_upserts(warehouse, *upserts, changes=[rejected])
     return upserts
 
 

@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from voltlake.functions.times import utc_now
 from voltlake.ingest.consolidate import FILE_ORDER, consolidate
-from voltlake.ingest.fetcher import fetch_pending, requested_pages
+from voltlake.ingest.fetcher import fetch_pending, requested_pages, unfinished_countries
 from voltlake.ingest.loader import Upsert, load_documents
 from voltlake.schemas import CONNECTIONS, SITES
 from voltlake.sources.landing import LandingZone
 from voltlake.sources.web import Transport, iso_countries
 from voltlake.storage.warehouse import Warehouse
+from voltlake.storage.workspace import scratch
+
+log = logging.getLogger(__name__)
+
+UNFINISHED_COUNTRIES = "unfinished_countries"
 
 
 def refresh(
     warehouse: Warehouse,
     zone: LandingZone,
     transport: Transport,
-    requests: DataFrame | None = None,
+    requests: DataFrame,
     countries: DataFrame | None = None,
     max_results: int | None = None,
 ) -> tuple[Upsert, Upsert]:
     """Bring the site and connection tables up to date with the source, and return both upserts.
 
-    ``requests`` has ``country_code`` and ``page_no``; by default it is the first page of every
-    country. Landed pages are not fetched again and unchanged rows are not written again, so a
-    refresh can be repeated, or restarted after a stop, at any time.
+    ``requests`` has ``country_code`` and ``page_no``. Countries whose last requested page was not empty
+    are warned about and listed in ``unfinished_countries``. Landed pages are not fetched again and unchanged
+    rows are not written again, so a refresh can be repeated, or restarted after a stop, at any time.
     """
     if countries is None:
         countries = iso_countries(warehouse.spark)
-    if requests is None:
-        requests = countries.selectExpr("iso_code AS country_code", "1L AS page_no")
     warehouse.create(SITES)
     warehouse.create(CONNECTIONS)
-    fetch_pending(warehouse, zone, requested_pages(requests, countries), transport, max_results=max_results)
-    return load_documents(warehouse, consolidate(warehouse, zone), FILE_ORDER, loaded_at=utc_now())
+    with scratch(warehouse.spark):
+        pages = requested_pages(requests, countries)
+        report = fetch_pending(warehouse, zone, pages, transport, max_results=max_results)
+        unfinished = warehouse.write(UNFINISHED_COUNTRIES, unfinished_countries(report))
+        if codes := sorted(row.source_key for row in unfinished.collect()):
+            log.warning("the source may have more pages than were requested for %s", " ".join(codes))
+        return load_documents(warehouse, consolidate(warehouse, zone), FILE_ORDER, loaded_at=utc_now())

@@ -1,27 +1,43 @@
-"""Response bodies and files that should each hold one JSON array of documents."""
+"""Response bodies and file contents that should each hold one JSON array of documents, and their elements."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from voltlake.functions.array_text import OK, ArraySplitter, Element
+from voltlake.functions.json_values import parsed, with_parsed
+from voltlake.operators.extract import TAG, site_uuid
+
+ELEMENT = pa.struct(zip(Element._fields, (pa.string(), pa.int32(), pa.int32())))
+_VERDICT = pa.struct({"status": pa.string(), "n_docs": pa.int64()})
+
 
-from voltlake.functions.json_values import parsed, with_member, with_parsed
-from voltlake.operators.extract import TAG, element
+def _split_all(contents: pa.Array) -> Iterator[tuple[str, list[Element]]]:
+    splitter = ArraySplitter(TAG)
+    return (splitter.split(content.as_py() or b"") for content in contents)
 
-OK = "ok"
 
+def _verdicts(contents: pa.Array) -> pa.Array:
+    return pa.array([(status, len(found)) for status, found in _split_all(contents)], _VERDICT)
 
-def _classify(frame: DataFrame, text: Column, earlier_failure: Column) -> DataFrame:
-    n_elements = parsed().n_elements()
-    verdict = (
-        F.when(F.isnull("parsed"), "invalid_json")
-        .when(n_elements.isNull(), "not_array")
-        .when(n_elements == 0, "empty")
-        .otherwise(OK)
-    )
-    return with_parsed(frame, F.when(earlier_failure.isNull(), text)).withColumns(
-        {"status": F.coalesce(earlier_failure, verdict), "n_docs": F.coalesce(n_elements, F.lit(0)).cast("bigint")}
-    )
+
+def _element_lists(contents: pa.Array) -> pa.Array:
+    return pa.array([found for _, found in _split_all(contents)], pa.list_(ELEMENT))
+
+
+def _call_failure() -> Column:
+    unanswered = F.expr("error IS NOT NULL OR http_status IS NULL")
+    return F.when(unanswered, "network_error").when(F.col("http_status") != 200, "http_error")
+
+
+def answered_body() -> Column:
+    """The bytes of the ``body`` of a successful call."""
+    return F.when(_call_failure().isNull(), F.col("body").cast("binary"))
 
 
 def classify_answers(answers: DataFrame) -> DataFrame:
@@ -30,31 +46,35 @@ def classify_answers(answers: DataFrame) -> DataFrame:
     The status is the first that applies of ``network_error``, ``http_error``, ``invalid_json``,
     ``not_array``, ``empty`` and ``ok``.
     """
-    unanswered = F.expr("error IS NOT NULL OR http_status IS NULL")
-    failure = F.when(unanswered, "network_error").when(F.col("http_status") != 200, "http_error")
-    return _classify(answers, F.col("body"), failure)
+    verdict = F.arrow_udf(_verdicts, from_arrow_type(_VERDICT)).asNondeterministic()(answered_body())
+    status = F.coalesce(_call_failure(), F.expr("replace(_verdict.status, 'unreadable', 'invalid_json')"))
+    judged = answers.withColumn("_verdict", verdict)
+    return judged.withColumns({"status": status, "n_docs": F.col("_verdict.n_docs")}).drop("_verdict")
 
 
-def classify_files(files: DataFrame) -> DataFrame:
-    """Add ``status`` and ``n_docs`` to rows with a binary ``content``.
+def succeeded() -> Column:
+    return F.col("status").isin(OK, "empty")
 
-    The status is the first that applies of ``missing``, ``unreadable`` (not UTF-8),
-    ``invalid_json``, ``not_array``, ``empty`` and ``ok``.
-    """
-    text = F.col("content").cast("string")
-    failure = F.when(text.isNull(), "missing").when(~F.is_valid_utf8(text), "unreadable")
-    return _classify(files, text, failure)
 
+def elements(rows: DataFrame, content: Column, *origin: str) -> DataFrame:
+    """One row per element of each binary ``content`` that is an array: ``origin``, ``pos`` and the text, ``doc``."""
+    found = F.arrow_udf(_element_lists, from_arrow_type(pa.list_(ELEMENT)))(content)
+    return rows.select(*origin, F.posexplode(found).alias("pos", "element")).select(*origin, "pos", "element.*")
 
-def elements(classified: DataFrame, *origin: str, limit: int | None = None) -> DataFrame:
-    """One row per array element, of any kind: the ``origin`` columns, ``pos`` and a variant ``element``.
 
-    ``limit`` keeps only the first elements of each array; ``None`` or 0 keeps all.
-    """
-    array = F.slice(parsed().elements(), 1, limit) if limit else parsed().elements()
-    return classified.select(*origin, F.posexplode(array).alias("pos", "element"))
+def is_object() -> Column:
+    return F.col("doc").startswith("{")
+
+
+def with_uuid(elements: DataFrame) -> DataFrame:
+    """Add each element's ``poi_uuid``; null unless it is a site document."""
+    return with_parsed(elements, "doc").withColumn("poi_uuid", site_uuid(parsed())).drop("parsed")
 
 
 def tagged(code: Column) -> Column:
-    """The members of an object ``element`` with its tag set to ``code``; null for other elements."""
-    return with_member(element().members(), TAG, code)
+    """The text of an object element with its tag set to a two-letter ``code``, and nothing else changed."""
+    value = F.concat(F.lit('"'), code, F.lit('"'))
+    comma = F.when(F.col("doc").rlike(r"\A\{\s*\}"), "").otherwise(",")
+    replaced = F.overlay("doc", value, F.col("member_start") + 1, "member_length")
+    added = F.overlay("doc", F.concat(F.lit(f'{{"{TAG}":'), value, comma), 1, 1)
+    return F.when(F.col("member_start") > 0, replaced).otherwise(added)

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.digests import canonical_json, json_digest
+from voltlake.functions.digests import json_digest
+from voltlake.functions.exact_json import canonical_json
 from voltlake.functions.json_values import Field, Json, parsed, with_fields, with_once, with_parsed
 from voltlake.operators.ranking import Precedence
 from voltlake.schemas import MAX_COUNTRY_LENGTH, SITE_VALUES
@@ -31,6 +32,8 @@ OPERATOR = Field("operator", "OperatorInfo.Title")
 # The top-level member that names the country a document was fetched for; not the address's country.
 TAG = "country_code"
 
+WELL_FORMED = "_well_formed"
+
 FIRST_COPY = Precedence(lowest=("source_file", "pos"))
 NEWEST_COPY = Precedence(highest="run_no", lowest=("source_file", "pos"))
 
@@ -53,6 +56,11 @@ def _with_key(frame: DataFrame, name: str, key: Json, data_type: str) -> DataFra
     return with_once(frame.withColumn(name, key.text()), name, _unless_blank(key.known_as(F.col(name)), data_type))
 
 
+def well_formed(documents: DataFrame) -> DataFrame:
+    """Mark documents as valid JSON. One that nests too deeply to be parsed then gets the reason ``beyond_limits``."""
+    return documents.withColumn(WELL_FORMED, F.lit(True))
+
+
 def screen(documents: DataFrame, **more: Column) -> DataFrame:
     """Read the JSON text in ``doc``, keeping every row.
 
@@ -64,7 +72,7 @@ def screen(documents: DataFrame, **more: Column) -> DataFrame:
     keyed = _with_key(with_parsed(documents, "doc"), "poi_uuid", document.at("UUID"), "string")
     reason = (
         F.when(F.isnotnull("poi_uuid"), F.when(F.length("country_code") > MAX_COUNTRY_LENGTH, "country_too_long"))
-        .when(F.isnull("parsed"), "invalid_json")
+        .when(F.isnull("parsed"), "beyond_limits" if WELL_FORMED in documents.columns else "invalid_json")
         .when(document.is_object(), "blank_uuid")
         .otherwise("not_object")
     )
@@ -141,10 +149,10 @@ def rejects(screened: DataFrame, *origin: str) -> DataFrame:
         .when(element().at("ID").is_blank(), "blank_child_id")
         .otherwise("bad_child_id")
     )
-    return unusable.withColumn("reason", F.coalesce("reason", element_reason)).selectExpr(
+    return unusable.select(
         *origin,
-        "coalesce(child_pos, -1) AS child_pos",
+        F.coalesce("child_pos", F.lit(-1)).alias("child_pos"),
         "poi_uuid",
-        "reason",
-        "coalesce(text, to_json(element)) AS text",
+        F.coalesce("reason", element_reason).alias("reason"),
+        F.coalesce("text", canonical_json(F.col("element"))).alias("text"),
     )

@@ -2,145 +2,153 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from voltlake.functions.digests import canonical_json
+from voltlake.functions.exact_json import MARK, canonical_json, parse_exactly
 from voltlake.functions.json_values import Json
 from voltlake.functions.names import quoted
 from voltlake.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_COLUMNS = 10_000
-
-# The members that lead to a value; None stands for the elements of an array.
-Path = tuple[str | None, ...]
-Leaves = Mapping[tuple[str, ...], set[str]]
-
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "integer",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_COLUMN_TYPES = {"boolean": "boolean", "integer": "decimal(38,0)", "number": "double"}
-_PATH_COUNTS = pa.schema(
-    {
-        "group": pa.int64(),
-        "members": pa.list_(pa.string()),
-        "json_type": pa.string(),
-        "n_values": pa.int64(),
-        "n_docs": pa.int64(),
-    }
-)
+# A path has ".name" for each member and "[]" for each array. Dots and brackets in names are escaped.
+_ESCAPED = r"(?s)\\(.)"
+_MEMBER = re.compile(r"\.((?:[^.\\]|\\.)*)", re.DOTALL)
+_FIRST_LEVELS, _MOST_LEVELS = 6, 48
+_COLUMN_TYPES = {"boolean": "boolean", "integer": "bigint", "number": "double"}
 
 
 class ColumnCollision(ValueError):
     """Two paths would be flattened to the same column name."""
 
 
-def path_counts(documents: DataFrame, group: str | None = None, tell_integers: bool = False) -> DataFrame:
-    """Partial counts of the values below the top level of every ``doc`` that is a JSON object.
+@dataclass(frozen=True)
+class Leaf:
+    """A path through objects to values of the JSON types ``kinds``, and the ``column`` that it is stored in."""
+
+    members: tuple[str, ...]
+    kinds: frozenset[str]
+    column: str
+
+    @property
+    def name(self) -> str:
+        return "_".join(self.members)
 
-    Rows have ``group`` (the named integer column), ``members`` (the path; null for an array's
-    elements), ``json_type``, ``n_values`` and ``n_docs``, and are to be summed. With
-    ``tell_integers``, ``integer`` is a type apart from ``number``. Built-in functions cannot descend
-    to an unknown depth, so tasks walk the documents and emit only counts.
-    """
-    texts = documents.select("doc", group or F.lit(0)).toDF("text", "group")
-    return texts.mapInArrow(partial(_count_paths, tell_integers), from_arrow_schema(_PATH_COUNTS))
-
-
-def _count_paths(tell_integers: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # int() refuses the non-standard constants NaN and Infinity, as strict JSON does.
-    decode = json.JSONDecoder(parse_constant=int, parse_int=int if tell_integers else float).decode
-    for batch in batches:
-        n_values, n_docs = defaultdict(Counter), defaultdict(Counter)
-        for text, group in zip(batch["text"].to_pylist(), batch["group"].to_pylist()):
-            try:
-                document = decode(text or "")
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
-                found = _typed_paths(document)
-                n_values[group].update(found)
-                n_docs[group].update(set(found))
-        rows = [
-            (group, [_encodable(member) for member in path], _JSON_TYPES[kind], n, n_docs[group][path, kind])
-            for group, counts in n_values.items()
-            for (path, kind), n in counts.items()
-        ]
-        yield pa.RecordBatch.from_pylist([dict(zip(_PATH_COUNTS.names, row)) for row in rows], _PATH_COUNTS)
-
-
-def _typed_paths(document: dict) -> list[tuple[Path, type]]:
-    found, containers = [], [((), document)]
-    for path, container in containers:
-        children = container.items() if type(container) is dict else ((None, child) for child in container)
-        for member, child in children:
-            entry = ((*path, member), type(child))
-            found.append(entry)
-            if entry[1] is dict or entry[1] is list:
-                containers.append((entry[0], child))
-    return found
-
-
-def _encodable(member: str | None) -> str | None:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return member and member.encode(errors="replace").decode()
-
-
-def discover_leaves(documents: DataFrame, below: Path = ()) -> Leaves:
-    """The JSON types of every path under ``below`` that leads through objects only and is somewhere a leaf.
-
-    Arrays are leaves. The result becomes a table's schema, and is refused beyond ``MAX_COLUMNS`` paths.
-    """
-    members = F.col("members")
-    rest = F.slice(members, len(below) + 1, F.size(members))
-    is_below = F.slice(members, 1, len(below)) == F.lit(list(below)).cast("array<string>")
-    counts = path_counts(documents, tell_integers=True).where(is_below & (F.size(rest) > 0) & ~F.exists(rest, F.isnull))
-    found = counts.groupBy(rest).agg(F.collect_set("json_type")).take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the documents have more than {MAX_COLUMNS} distinct paths, too many for a table")
-    types = {tuple(path): set(kinds) - {"null"} for path, kinds in sorted(found)}
-    return {path: kinds for path, kinds in types.items() if kinds != {"object"}}
 
+def _node(path: Column, value: Column) -> Column:
+    parts = {"path": path, "value": value, "members": Json(value).members(), "items": Json(value).elements()}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-def flatten(rows: DataFrame, value: Json, leaves: Leaves, carried: Sequence[str]) -> DataFrame:
-    """The ``carried`` columns and one column per leaf of ``value``, named by its path with underscores.
 
-    A leaf whose JSON type varies is kept as text, which loses no value.
+def _children(node: Column, into_arrays: bool) -> Column:
+    def member(entry: Column) -> Column:
+        name = reduce(lambda text, mark: F.replace(text, F.lit(mark), F.lit(f"\\{mark}")), "\\.[", entry.key)
+        return _node(F.concat(node.path, F.lit("."), name), entry.value)
+
+    def item(value: Column) -> Column:
+        return _node(F.concat(node.path, F.lit("[]")), value)
+
+    items = [F.transform(node["items"], item)] if into_arrays else []
+    return F.coalesce(F.transform(F.map_entries(node.members), member), *items, F.array())
+
+
+def _typed_path(node: Column, integer_type: str) -> Column:
+    """The JSON type and the path in one text."""
+    scalars = {"VOID": "null", "BOOLEAN": "boolean", "BIGINT": integer_type, "STRING": "string"}
+    names = F.create_map(*(F.lit(text) for pair in scalars.items() for text in pair))
+    kind = (
+        F.when(node.members.isNotNull(), "object")
+        .when(node["items"].isNotNull(), "array")
+        .when(F.try_variant_get(node.value, "$", "string").startswith(MARK), "number")
+        .otherwise(F.coalesce(F.try_element_at(names, F.schema_of_variant(node.value)), F.lit("number")))
+    )
+    return F.concat(kind, node.path)
+
+
+def path_counts(
+    rows: DataFrame, value: Json, groups: Sequence[str] = (), into_arrays: bool = True, integer_type: str = "number"
+) -> DataFrame:
+    """How often each ``path`` occurs with each ``json_type`` in the objects ``value``: ``n_values`` and ``n_docs``.
+
+    Numbers that fit a bigint count as ``integer_type``. One pass descends several levels within each row,
+    and only rows that go deeper still take part in the next.
+    """
+    pending = rows.where(value.is_object()).select(*groups, F.array(_node(F.lit(""), value.variant())))
+    passes, n_levels = [], _FIRST_LEVELS
+    while True:
+        levels = pending.toDF(*groups, "level_0")
+        for n in range(n_levels):
+            children = F.flatten(F.transform(f"level_{n}", lambda node: _children(node, into_arrays)))
+            levels = levels.withColumn(f"level_{n + 1}", children)
+        nodes = F.concat(*(f"level_{n + 1}" for n in range(n_levels)))
+        found = F.transform(nodes, lambda node: _typed_path(node, integer_type))
+        # A null entry tells that the last level was not empty.
+        found = F.concat(found, F.expr(f"array_repeat(string(NULL), least(size(level_{n_levels}), 1))"))
+        tallies = levels.select(*groups, found.alias("found")).selectExpr(
+            *groups, "stack(2, false, found, true, array_distinct(found)) AS (is_once, found)"
+        )
+        entries = tallies.select(*groups, "is_once", F.explode("found").alias("entry")).groupBy(*groups, "entry")
+        passes.append(
+            materialize(entries.agg(F.expr("count_if(NOT is_once) AS n_values"), F.expr("count_if(is_once) AS n_docs")))
+        )
+        if passes[-1].where("entry IS NULL").isEmpty():
+            break
+        pending = materialize(levels.select(*groups, f"level_{n_levels}")).where(F.size(f"level_{n_levels}") > 0)
+        n_levels = min(2 * n_levels, _MOST_LEVELS)
+    counts = reduce(DataFrame.unionByName, passes).where("entry IS NOT NULL")
+    path, json_type = "substring(entry, instr(entry, '.')) AS path", "substring_index(entry, '.', 1) AS json_type"
+    return counts.selectExpr(*groups, path, json_type, "n_values", "n_docs")
+
+
+def plain_path(path: Column | str) -> Column:
+    """A path of :func:`path_counts` as people write it, such as ``Connections[].ID``."""
+    return F.regexp_replace(F.substr(path, F.lit(2)), _ESCAPED, "$1")
+
+
+def discover_leaves(rows: DataFrame, value: Json, carried: Sequence[str]) -> list[Leaf]:
+    """Every path in the objects ``value`` that leads through objects only and is somewhere a leaf. Arrays are leaves.
+
+    A column is named by its path with underscores. Spark and Parquet readers ignore case, so a name that
+    differs only in case from an earlier or a ``carried`` one is stored with a number, as in ``id__2``.
 
     Raises:
-        ColumnCollision: two columns would have one name, as the session compares names.
+        ColumnCollision: two paths give exactly the same name.
     """
+    counts = path_counts(rows, value, into_arrays=False, integer_type="integer")
+    found = counts.groupBy("path").agg(F.collect_set("json_type")).collect()
+    paths = {tuple(re.sub(_ESCAPED, r"\1", name) for name in _MEMBER.findall(path)): kinds for path, kinds in found}
+    leaves: dict[str, Leaf] = {}
+    taken = {name.upper().lower() for name in carried}
+    for members, kinds in sorted(paths.items()):
+        name, kinds = "_".join(members), frozenset(kinds) - {"null"}
+        if kinds == {"object"}:
+            continue
+        if name in leaves:
+            first, second = ".".join(leaves[name].members), ".".join(members)
+            raise ColumnCollision(f"the paths {first} and {second} both give the name {name}")
+        spellings = (f"{name}__{n}" if n > 1 or not name else name for n in count(1))
+        leaves[name] = Leaf(members, kinds, next(column for column in spellings if column.upper().lower() not in taken))
+        taken.add(leaves[name].column.upper().lower())
     if not leaves:
         log.warning("the documents have no values to flatten")
-    fold = str if rows.sparkSession.conf.get("spark.sql.caseSensitive") == "true" else str.lower
-    origins = {fold(name): f"the column {name}" for name in carried}
-    cells = []
-    for path, kinds in leaves.items():
-        name, origin = "_".join(path), f"the path {'.'.join(path)}"
-        if fold(name) in origins:
-            raise ColumnCollision(f"{origins[fold(name)]} and {origin} both give the name {name}")
-        origins[fold(name)] = origin
-        cells.append(_leaf_value(value.at(*path), kinds).alias(name))
+    return list(leaves.values())
+
+
+def flatten(rows: DataFrame, value: Json, leaves: Sequence[Leaf], carried: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns and one column per leaf. One whose JSON type varies is text, which loses no value."""
+    cells = (_leaf_value(value.at(*leaf.members), leaf.kinds).alias(leaf.column) for leaf in leaves)
     return rows.select(*map(quoted, carried), *cells)
 
 
-def _leaf_value(leaf: Json, kinds: set[str]) -> Column:
+def _leaf_value(leaf: Json, kinds: frozenset[str]) -> Column:
     if "object" in kinds:
         return F.when(~leaf.is_object(), leaf.text())
     data_type = _COLUMN_TYPES.get(min(kinds)) if len(kinds) == 1 else None
@@ -176,7 +184,7 @@ def leaf_differences(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _differing_members(objects: DataFrame, keys: Sequence[str]) -> DataFrame:
     def spelled(side: str) -> Column:
-        texts = F.transform_values(Json(F.parse_json(side)).members(), lambda _, value: canonical_json(value))
+        texts = F.transform_values(Json(parse_exactly(side)).members(), lambda _, value: canonical_json(value))
         return F.coalesce(texts, F.create_map().cast("map<string,string>"))
 
     both = F.map_zip_with(spelled("old"), spelled("new"), lambda _, old, new: F.array(old, new))

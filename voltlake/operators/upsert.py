@@ -74,12 +74,12 @@ def _matched(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
 
 
 def new_serials(stored: DataFrame, batch: DataFrame, table: Table, loads: Loads | None = None) -> DataFrame:
-    """The batch's unknown keys, numbered without gaps after the largest stored id, by load and key."""
+    """The batch's unknown keys, numbered without gaps after the largest id ever issued, by load and key."""
     key = list(table.key)
     first_load = F.min(loads.number) if loads else F.lit(0)
     known = _matched(stored, batch, table).select(*key).distinct()
     unknown = batch.groupBy(*key).agg(first_load.alias("_load")).join(known, key, "left_anti")
-    largest = stored.agg(F.coalesce(F.max(table.serial), F.lit(0))).scalar()
+    largest = stored.agg(F.zeroifnull(F.greatest(F.max(table.serial), F.lit(table.last_serial)))).scalar()
     numbered = number_rows(unknown, ["_load", *key], "_rank")
     return numbered.select(*key, (largest + F.col("_rank")).alias(table.serial))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.digests import json_digest
-from voltlake.functions.json_values import parsed, with_parsed
+from voltlake.functions.digests import value_digest
+from voltlake.functions.exact_json import canonical_json
+from voltlake.functions.json_values import Json, parsed, with_parsed
 from voltlake.functions.names import quoted
 from voltlake.functions.numbers import read_number
 from voltlake.operators import extract, shapes
@@ -17,8 +20,9 @@ from voltlake.storage.warehouse import Warehouse
 from voltlake.storage.workspace import materialize
 
 LOCATION = ("source_file", "pos")
-# In a wide table, the columns that locate a row start with an underscore so that no member's name can clash.
+# In a wide table, the columns that locate a row start with an underscore so that members keep their names.
 _LOCATED_DOCUMENT = ("source_file AS _file", "pos AS _pos", "doc")
+COLUMNS_PER_TABLE = 1000
 
 
 def extract_pois(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +34,8 @@ def extract_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every connection of every site document into a typed row that keeps the array element."""
     connections = extract.connections_in(extract.site_documents(waiting_documents(spark, data_dir)))
-    return connections.selectExpr(
-        *LOCATION, "child_pos", "poi_uuid", "connection_id", *CONNECTION_VALUES, "to_json(element) AS raw_json"
-    )
+    raw_json = canonical_json(F.col("element")).alias("raw_json")
+    return connections.select(*LOCATION, "child_pos", "poi_uuid", "connection_id", *CONNECTION_VALUES, raw_json)
 
 
 def drop_missing_parent_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +58,8 @@ def rejected_records(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every site document a digest that changes exactly when its content does, and count its equals."""
-    sites = extract.site_documents(waiting_documents(spark, data_dir))
-    hashed = materialize(sites.select(*LOCATION, "poi_uuid", json_digest("doc").alias("payload_hash")).distinct())
+    sites = extract.site_documents(waiting_documents(spark, data_dir), payload_hash=value_digest(parsed().variant()))
+    hashed = materialize(sites.select(*LOCATION, "poi_uuid", "payload_hash").distinct())
     equals = hashed.groupBy("payload_hash").agg(F.expr("count(*) AS n_same"))
     return skew_join(hashed, equals, "payload_hash")
 
@@ -81,53 +84,70 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write ``flat_documents``, with a column for every nested field of any document; return the main ones."""
-    documents = waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT)
-    leaves = shapes.discover_leaves(documents)
-    objects = with_parsed(documents, "doc").where(parsed().is_object())
-    carried = ["_file", "_pos"]
-    wide = Warehouse(spark, work_dir).write("flat_documents", shapes.flatten(objects, parsed(), leaves, carried))
-    return wide.select(
-        F.col("_file").alias("source_file"),
-        F.col("_pos").alias("pos"),
-        _cell(wide, "ID", "bigint"),
-        _cell(wide, "UUID"),
-        _cell(wide, "AddressInfo_Title"),
-        _cell(wide, "AddressInfo_Latitude", "double"),
-        _cell(wide, "AddressInfo_Country_ISOCode"),
-        _cell(wide, "OperatorInfo_Title"),
-        _cell(wide, "Access_Hours_Note"),
-        shapes.n_filled(wide.columns[len(carried) :]).alias("n_filled"),
-    )
+    documents = with_parsed(waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT), "doc")
+    main = {
+        "ID": "bigint",
+        "UUID": "string",
+        "AddressInfo_Title": "string",
+        "AddressInfo_Latitude": "double",
+        "AddressInfo_Country_ISOCode": "string",
+        "OperatorInfo_Title": "string",
+        "Access_Hours_Note": "string",
+    }
+    cells = _write_flat(Warehouse(spark, work_dir), "flat_documents", documents, parsed(), ["_file", "_pos"], main)
+    return cells.toDF(*LOCATION, *main, "n_filled")
 
 
 def flatten_children(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write ``flat_connections``, with a column for every field of any connection and the site's numeric ID."""
-    documents = waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT)
-    leaves = shapes.discover_leaves(documents, below=("Connections", None))
-    elements = with_parsed(documents, "doc").select(
+    elements = with_parsed(waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT), "doc").select(
         "_file",
         "_pos",
         parsed().at("ID").read("bigint").alias("_poi_id"),
         F.posexplode(parsed().at("Connections").elements()).alias("_child_pos", "element"),
     )
+    main = {
+        "ID": "string",
+        "ConnectionType_Title": "string",
+        "CurrentType_Title": "string",
+        "PowerKW": "double",
+        "CableLengthM": "double",
+    }
     carried = ["_file", "_pos", "_child_pos", "_poi_id"]
-    flat = shapes.flatten(elements.where(extract.element().is_object()), extract.element(), leaves, carried)
-    wide = Warehouse(spark, work_dir).write("flat_connections", flat)
-    return wide.select(
-        F.col("_file").alias("source_file"),
-        F.col("_pos").alias("pos"),
-        F.col("_child_pos").alias("child_pos"),
-        F.col("_poi_id").alias("POI_ID"),
-        _cell(wide, "ID"),
-        _cell(wide, "ConnectionType_Title"),
-        _cell(wide, "CurrentType_Title"),
-        _cell(wide, "PowerKW", "double"),
-        _cell(wide, "CableLengthM", "double"),
-        shapes.n_filled(wide.columns[len(carried) :]).alias("n_filled"),
-    )
-
-
-def _cell(wide: DataFrame, name: str, data_type: str = "string") -> Column:
+    cells = _write_flat(Warehouse(spark, work_dir), "flat_connections", elements, extract.element(), carried, main)
+    return cells.toDF(*LOCATION, "child_pos", "POI_ID", *main, "n_filled")
+
+
+def _write_flat(
+    warehouse: Warehouse, name: str, rows: DataFrame, value: Json, carried: list[str], main: dict[str, str]
+) -> DataFrame:
+    """Flatten objects, and read back their ``carried`` and ``main`` columns with the number of cells filled.
+
+    Columns beyond ``COLUMNS_PER_TABLE`` go on in ``<name>_2`` and further tables, which repeat the carried
+    ones. ``<name>_columns`` says where each path is stored.
+    """
+    leaves = shapes.discover_leaves(rows, value, carried)
+    groups = {
+        f"{name}_{n}" if n > 1 else name: leaves[start : start + COLUMNS_PER_TABLE]
+        for n, start in enumerate(range(0, len(leaves) or 1, COLUMNS_PER_TABLE), start=1)
+    }
+    homes = [(leaf.members, table, leaf.column) for table, group in groups.items() for leaf in group]
+    index = warehouse.spark.createDataFrame(homes, "members array<string>, table_name string, column_name string")
+    objects = rows.where(value.is_object())
+    staged = [warehouse.stage(table, shapes.flatten(objects, value, group, carried)) for table, group in groups.items()]
+    warehouse.commit(replacements=[*staged, warehouse.stage(f"{name}_columns", index.coalesce(1))])
+
+    def summary(table: str) -> DataFrame:
+        cells = [F.col(quoted(leaf.column)).alias(leaf.name) for leaf in groups[table] if leaf.name in main]
+        n_filled = shapes.n_filled([leaf.column for leaf in groups[table]]).alias(f"_in_{table}")
+        return warehouse.read(table).select(F.struct(*carried).alias("_row"), *cells, n_filled)
+
+    joined = reduce(lambda left, right: skew_join(left, right.distinct(), "_row"), map(summary, groups))
+    cells = (_cell(joined, column, data_type) for column, data_type in main.items())
+    return joined.select("_row.*", *cells, sum(F.col(f"_in_{table}") for table in groups))
+
+
+def _cell(wide: DataFrame, name: str, data_type: str) -> Column:
     """A flattened column in a fixed type, whichever type it was found with; null if no document has it."""
-    text = (F.col(quoted(name)) if name in wide.columns else F.lit(None)).cast("string")
-    return (text if data_type == "string" else read_number(text, data_type)).alias(name)
+    text = (F.col(name) if name in wide.columns else F.lit(None)).cast("string")
+    return text if data_type == "string" else read_number(text, data_type)

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.functions.array_text import OK
 from voltlake.functions.names import country_file_name, file_country
-from voltlake.ingest.consolidate import open_files
 from voltlake.ingest.fetcher import FETCH_REPORT, check_codes, fetch_pending, requested_pages
 from voltlake.ingest.inherited import inherited_warehouse
 from voltlake.ingest.refresh import refresh
 from voltlake.operators import arrays
-from voltlake.operators.extract import element, site_uuid
 from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.upsert import with_action
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES
 from voltlake.sources.landing import restored_zone
-from voltlake.sources.tables import read_for_parsing, read_table
+from voltlake.sources.tables import read_table
 from voltlake.sources.web import PAGE_KEY, RecordedTransport, Transport, call_source
 from voltlake.storage.warehouse import Warehouse
 from voltlake.storage.workspace import materialize
@@ -36,13 +35,13 @@ def pending_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the next fetch: the valid requested pages that have no country file yet."""
     files = read_table(spark, data_dir, "landing_files").where("content IS NOT NULL")
     landed = files.select(file_country("file_name").alias("source_key"), "page_no")
-    valid = _requested_pages(spark, data_dir).where(F.col("status") == arrays.OK)
+    valid = _requested_pages(spark, data_dir).where(F.col("status") == OK)
     return valid.join(landed, list(PAGE_KEY), "left_anti").select(*PAGE_KEY, "n_requests")
 
 
 def fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every recorded call as a success, an empty result or a kind of failure."""
-    answers = arrays.classify_answers(read_for_parsing(spark, data_dir, "responses"))
+    answers = arrays.classify_answers(read_table(spark, data_dir, "responses"))
     return answers.select("response_id", *PAGE_KEY, "attempt", "status", "n_docs")
 
 
@@ -61,16 +60,12 @@ def rest_source(
     countries = read_table(spark, data_dir, "countries").selectExpr("iso_code AS source_key")
     pages = responses.where("attempt = 1").join(countries, "source_key", "left_semi").select(*PAGE_KEY).distinct()
     answers = materialize(call_source(pages, transport or RecordedTransport(responses), max_results))
-    answers = arrays.classify_answers(answers)
-
-    failed = answers.where(~F.col("status").isin(arrays.OK, "empty"))
+    failed = arrays.classify_answers(answers).where(~arrays.succeeded())
     Warehouse(spark, work_dir).write("failed_calls", failed.select(*PAGE_KEY, "status", "http_status", "error"))
-    return arrays.elements(answers, *PAGE_KEY, limit=max_results).select(
-        *PAGE_KEY,
-        "pos",
-        site_uuid(element()).alias("poi_uuid"),
-        F.when(element().is_object(), F.to_json("element")).alias("doc"),
-    )
+    elements = arrays.elements(answers, arrays.answered_body(), *PAGE_KEY)
+    kept = elements.where(F.col("pos") < max_results) if max_results else elements
+    doc = F.when(arrays.is_object(), F.col("doc")).alias("doc")
+    return arrays.with_uuid(kept).select(*PAGE_KEY, "pos", "poi_uuid", doc)
 
 
 def fetch_and_land(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -90,11 +85,10 @@ def resume_fetch(spark: SparkSession, data_dir: str, work_dir: str | None = None
     for attempt in range(1, n_attempts + 1):
         fetch_pending(warehouse, zone, pages, RecordedTransport(responses, attempt), attempt=attempt)
 
-    successes = warehouse.read(FETCH_REPORT).where(F.col("status") == arrays.OK)
+    successes = warehouse.read(FETCH_REPORT).where(F.col("status") == OK)
     landed = successes.groupBy(*PAGE_KEY).agg(F.max("attempt").alias("attempt"))
-    files = open_files(zone, landed.withColumn("file_name", country_file_name("source_key")))
-    documents = arrays.elements(files, *PAGE_KEY, "attempt")
-    return documents.select(*PAGE_KEY, "pos", "attempt", site_uuid(element()).alias("poi_uuid"))
+    documents = zone.open(landed.withColumn("file_name", country_file_name("source_key"))).elements
+    return arrays.with_uuid(documents).select(*PAGE_KEY, "pos", "attempt", "poi_uuid")
 
 
 def full_refresh(

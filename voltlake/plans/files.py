@@ -8,15 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.functions.json_values import parsed, with_parsed
 from voltlake.functions.names import file_country
-from voltlake.ingest.consolidate import consolidate, open_files
+from voltlake.ingest.consolidate import CONSOLIDATED, consolidate
 from voltlake.operators import arrays
-from voltlake.operators.extract import TAG, element, screen, site_uuid
+from voltlake.operators.extract import TAG
 from voltlake.operators.joins import skew_join
 from voltlake.operators.ranking import top_per_key
 from voltlake.schemas import Table, columns
+from voltlake.sources.array_files import OpenedArrays
 from voltlake.sources.landing import FILE_KEY, restored_zone
-from voltlake.sources.tables import read_for_parsing, read_table
+from voltlake.sources.tables import read_table
 from voltlake.sources.web import PAGE_KEY
 from voltlake.storage.warehouse import Warehouse
 from voltlake.storage.workspace import work_folder
@@ -24,71 +26,62 @@ from voltlake.storage.workspace import work_folder
 FETCHED_DOCUMENTS = Table(
     "fetched_documents",
     columns(source_key="string", page_no="long", attempt="integer", pos="integer", doc="string"),
-    format="json",
+    embedded="doc",
 )
 
 
-def _listed_files(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+def _listed_files(spark: SparkSession, data_dir: str, work_dir: str | None) -> OpenedArrays:
     zone = restored_zone(spark, data_dir, work_folder(spark, work_dir))
-    return arrays.classify_files(zone.read(read_table(spark, data_dir, "landing_files").select(*FILE_KEY)))
+    return zone.open(read_table(spark, data_dir, "landing_files").select(*FILE_KEY))
 
 
-def _country_files(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+def _landed_elements(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
     zone = restored_zone(spark, data_dir, work_folder(spark, work_dir))
-    return open_files(zone, zone.country_files())
+    return zone.open(zone.country_files()).elements
 
 
 def _fetched_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    answers = arrays.classify_answers(read_for_parsing(spark, data_dir, "responses"))
-    return arrays.elements(answers, *PAGE_KEY, "attempt")
+    return arrays.elements(read_table(spark, data_dir, "responses"), arrays.answered_body(), *PAGE_KEY, "attempt")
+
+
+def _consolidated(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+    warehouse = Warehouse(spark, work_dir)
+    consolidate(warehouse, restored_zone(spark, data_dir, warehouse.root))
+    return warehouse.read(CONSOLIDATED.name)
 
 
 def json_file_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Say of every listed file whether it can be read and what it holds, without loading it."""
-    return _listed_files(spark, data_dir, work_dir).select(
-        *FILE_KEY,
-        file_country("file_name").alias("tag"),
-        "status",
-        "n_docs",
-        F.length("content").cast("bigint").alias("n_bytes"),
-    )
+    files = _listed_files(spark, data_dir, work_dir).files
+    return files.select(*FILE_KEY, file_country("file_name").alias("tag"), "status", "n_docs", "n_bytes")
 
 
 def json_array_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read every listed file that holds a JSON array: one row per element, with its position and JSON text."""
-    elements = arrays.elements(_listed_files(spark, data_dir, work_dir), *FILE_KEY)
-    return elements.select(*FILE_KEY, "pos", F.to_json("element").alias("doc"))
+    return _listed_files(spark, data_dir, work_dir).elements.select(*FILE_KEY, "pos", "doc")
 
 
 def multi_file_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find all country files by their name, and say which file and position holds which site."""
-    elements = arrays.elements(_country_files(spark, data_dir, work_dir), *FILE_KEY)
-    return elements.select(*FILE_KEY, "pos", site_uuid(element()).alias("poi_uuid"))
+    return arrays.with_uuid(_landed_elements(spark, data_dir, work_dir)).select(*FILE_KEY, "pos", "poi_uuid")
 
 
 def tag_from_filename(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tag every landed document with its file's country, showing any stale tag that this replaces."""
-    elements = arrays.elements(_country_files(spark, data_dir, work_dir), *FILE_KEY, "tag")
-    return elements.where(element().is_object()).select(
-        *FILE_KEY,
-        "pos",
-        "tag",
-        element().at(TAG).text().alias("replaced_tag"),
-        F.to_json(arrays.tagged(F.col("tag"))).alias("doc"),
+    objects = _landed_elements(spark, data_dir, work_dir).where(arrays.is_object())
+    return with_parsed(objects, F.expr("nullif(substring(doc, member_start + 1, member_length), '')")).select(
+        *FILE_KEY, "pos", "tag", parsed().text().alias("replaced_tag"), arrays.tagged(F.col("tag")).alias("doc")
     )
 
 
 def merge_country_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Consolidate all country files into one JSON data set of tagged documents, and read it back."""
-    warehouse = Warehouse(spark, work_dir)
-    documents = consolidate(warehouse, restored_zone(spark, data_dir, warehouse.root))
-    return screen(documents).select(*FILE_KEY, "pos", "tag", "poi_uuid", "doc")
+    return arrays.with_uuid(_consolidated(spark, data_dir, work_dir)).select(*FILE_KEY, "pos", "tag", "poi_uuid", "doc")
 
 
 def merged_json_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the consolidated JSON data set, and count the files and documents it holds of each country."""
-    warehouse = Warehouse(spark, work_dir)
-    documents = consolidate(warehouse, restored_zone(spark, data_dir, warehouse.root))
+    documents = _consolidated(spark, data_dir, work_dir)
     return documents.groupBy("tag").agg(F.expr("count(DISTINCT page_no) AS n_files"), F.expr("count(*) AS n_docs"))
 
 
@@ -97,8 +90,8 @@ def partitioned_json_sink(spark: SparkSession, data_dir: str, work_dir: str | No
 
     Unlike array files, these can be split among tasks. A country without documents gets no folder.
     """
-    objects = _fetched_elements(spark, data_dir).where(element().is_object())
-    documents = objects.selectExpr(*PAGE_KEY, "attempt", "pos", "element AS doc", "source_key AS country")
+    objects = _fetched_elements(spark, data_dir).where(arrays.is_object())
+    documents = objects.selectExpr(*PAGE_KEY, "attempt", "pos", "doc", "source_key AS country")
     return Warehouse(spark, work_dir).write(FETCHED_DOCUMENTS, documents, partition_by=["country"])
 
 
@@ -107,14 +100,13 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each origin keeps its own columns, which are null in the rows of the other.
     """
-    files = read_for_parsing(spark, data_dir, "landing_files").withColumn("source_key", file_country("file_name"))
-    landed = arrays.elements(arrays.classify_files(files.where("source_key IS NOT NULL")), *PAGE_KEY, "modified_at")
+    files = read_table(spark, data_dir, "landing_files").withColumn("source_key", file_country("file_name"))
+    landed = arrays.elements(files.where("source_key IS NOT NULL"), F.col("content"), *PAGE_KEY, "modified_at")
     fetched = _fetched_elements(spark, data_dir)
     both = landed.withColumn("origin", F.lit("file")).unionByName(
         fetched.withColumn("origin", F.lit("call")), allowMissingColumns=True
     )
-    uuid = site_uuid(element()).alias("poi_uuid")
-    return both.select("origin", *PAGE_KEY, "pos", uuid, "modified_at", "attempt")
+    return arrays.with_uuid(both).select("origin", *PAGE_KEY, "pos", "poi_uuid", "modified_at", "attempt")
 
 
 def limit_per_key(spark: SparkSession, data_dir: str, n: int | None = 20) -> DataFrame:

@@ -14,7 +14,7 @@ from voltlake.operators.joins import skew_join
 from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.shapes import leaf_differences
 from voltlake.schemas import SITE_VALUES
-from voltlake.sources.tables import read_for_parsing, read_table, stored_connections, stored_sites, waiting_documents
+from voltlake.sources.tables import read_table, stored_connections, stored_sites, waiting_documents
 from voltlake.storage.warehouse import Warehouse
 from voltlake.storage.workspace import materialize
 
@@ -105,6 +105,6 @@ def vanished_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, field by field and without loading them, how the waiting documents differ from the stored ones."""
     incoming = versions.newest_copies(extract.screen(waiting_documents(spark, data_dir)), "doc")
-    pairs = read_for_parsing(spark, data_dir, "stored_pois").select("poi_uuid", "raw_json").join(incoming, "poi_uuid")
+    pairs = stored_sites(spark, data_dir).select("poi_uuid", "raw_json").join(incoming, "poi_uuid")
     objects = with_parsed(pairs.where("raw_json != doc"), "raw_json").where(parsed().is_object())
     return leaf_differences(objects.selectExpr("poi_uuid", "raw_json AS old", "doc AS new"), ["poi_uuid"])

@@ -23,9 +23,10 @@ from voltlake.operators.upsert import (
     plan_upsert,
     with_action,
 )
+from voltlake.plans.serving import map_page
 from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITES
 from voltlake.sources.landing import FILE_KEY, restored_zone
-from voltlake.sources.tables import read_table, stored_connections, waiting_documents
+from voltlake.sources.tables import OverWarehouse, read_table, stored_connections, waiting_documents
 from voltlake.storage.warehouse import Warehouse, no_rows
 from voltlake.storage.workspace import cached, materialize, together
 
@@ -42,6 +43,15 @@ def ingest_documents(
     return with_action(warehouse.read(SITES.name), site_upsert.changes.rows, SITES).drop("payload_hash")
 
 
+def load_and_serve(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load the waiting documents, then answer every map page request from the tables that the load wrote."""
+    warehouse = inherited_warehouse(spark, data_dir, work_dir)
+    loader.load_documents(warehouse, waiting_documents(spark, data_dir), loaded_at=loaded_at)
+    return map_page(spark, OverWarehouse(warehouse.root, data_dir))
+
+
 def ingest_connections(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, loaded_at: datetime = LOAD_TIME
 ) -> DataFrame:

@@ -19,9 +19,9 @@ from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.upsert import with_action
 from voltlake.plans.loading import LOAD_TIME
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, columns
-from voltlake.sources.tables import is_small, read_table, stored_connections, stored_sites, waiting_documents
+from voltlake.sources.tables import read_table, stored_connections, stored_sites, waiting_documents
 from voltlake.storage.warehouse import Staged, Warehouse
-from voltlake.storage.workspace import materialize, spread, together
+from voltlake.storage.workspace import materialize, together
 
 log = logging.getLogger(__name__)
 
@@ -81,18 +81,13 @@ def backfill_from_raw_json(
 ) -> DataFrame:
     """Widen the site table by typed columns taken from the kept documents, and return the new columns."""
     warehouse = inherited.inherited_warehouse(spark, data_dir, work_dir)
-    sites = _sites_for_parsing(warehouse, data_dir)
+    sites = warehouse.read(SITES.name)
     widened = with_fields(with_parsed(inherited.with_decoded_json(sites, "document"), "document"), parsed(), fields)
     added = [field.name for field in fields]
     table = warehouse.definition(SITES.name).dropping(*added).adding(widened.select(*added).schema)
     return warehouse.write(table, widened.select(*table.columns)).select("poi_uuid", *added)
 
 
-def _sites_for_parsing(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    sites = warehouse.read(SITES.name)
-    return spread(sites) if is_small(warehouse.spark, data_dir, "stored_pois") else sites
-
-
 def adopt_old_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take over the earlier loader's tables, and say what became of each connection.
 
@@ -121,7 +116,7 @@ def adopt_old_tables(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     *adopted, dropped = together(
         spark,
-        lambda: adopt(SITES.name, inherited.repair(_sites_for_parsing(warehouse, data_dir))),
+        lambda: adopt(SITES.name, inherited.repair(warehouse.read(SITES.name))),
         lambda: adopt(CONNECTIONS.name, judged.where(~is_dropped)),
         lambda: warehouse.stage("dropped_connections", judged.where(is_dropped)),
     )

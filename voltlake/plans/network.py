@@ -13,7 +13,7 @@ from voltlake.operators.graph import connected_components
 from voltlake.operators.joins import skew_join
 from voltlake.operators.lookups import with_connection_count
 from voltlake.operators.matching import match_sites
-from voltlake.sources.tables import located_sites, read_for_parsing, stored_connections, waiting_documents
+from voltlake.sources.tables import located_sites, stored_connections, stored_sites, waiting_documents
 from voltlake.storage.warehouse import Warehouse
 from voltlake.storage.workspace import materialize
 
@@ -66,7 +66,7 @@ def match_duplicate_sites(spark: SparkSession, data_dir: str, work_dir: str | No
     ones fill its gaps, and ``place_connections``, which hangs every connection on its place. Returns
     each site with its ``place_uuid``, the rule it was ``matched_by`` and the merged record.
     """
-    stored = with_parsed(with_decoded_json(read_for_parsing(spark, data_dir, "stored_pois"), "document"), "document")
+    stored = with_parsed(with_decoded_json(stored_sites(spark, data_dir), "document"), "document")
     descriptive = ("title", "country_code", "address", "operator")
     connections = stored_connections(spark, data_dir)
     described = with_fields(stored, parsed(), _MATCH_FIELDS)

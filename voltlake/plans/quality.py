@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from voltlake.functions import geo
 from voltlake.functions.digests import value_digest
-from voltlake.functions.json_values import Json, without_member
+from voltlake.functions.exact_json import parse_exactly
+from voltlake.functions.json_values import Json, parsed, with_parsed, without_member
 from voltlake.functions.numbers import positive
 from voltlake.operators import extract
 from voltlake.operators.joins import skew_join
-from voltlake.operators.shapes import path_counts
+from voltlake.operators.shapes import path_counts, plain_path
 from voltlake.schemas import CONNECTIONS, SITE_VALUES
-from voltlake.sources.tables import read_for_parsing, read_table, stored_connections, stored_sites, waiting_documents
+from voltlake.sources.tables import read_table, stored_connections, stored_sites, waiting_documents
 from voltlake.storage.workspace import materialize
 
 _SKETCH_GROUPS = 64
@@ -22,7 +23,7 @@ _SKETCH_GROUPS = 64
 def raw_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sites whose columns or connection rows disagree with the document kept in ``raw_json``."""
     compared = ("poi_uuid", *SITE_VALUES)
-    sites = read_for_parsing(spark, data_dir, "stored_pois")
+    sites = stored_sites(spark, data_dir)
     screened = extract.screen(sites.select(F.struct(*compared).alias("stored"), F.col("raw_json").alias("doc")))
     differing = ", ".join(f"IF(stored.{name} <=> {name}, NULL, '{name}')" for name in compared)
     documents = materialize(
@@ -58,7 +59,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = waiting_documents(spark, data_dir)
     located = materialize(extract.site_documents(documents).select(*site_run, *location).distinct())
     repeated = skew_join(located, located.groupBy(*site_run).count().where("count > 1"), site_run, "left_semi")
-    untagged = without_member(Json(F.try_parse_json("doc")).members(), extract.TAG)
+    untagged = without_member(Json(parse_exactly("doc")).members(), extract.TAG)
     copies = skew_join(documents.drop("run_no"), repeated, location).select(
         *site_run, *location, "source_key", value_digest(untagged).alias("digest")
     )
@@ -92,15 +93,14 @@ def country_tag_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the undeclared schema: which paths occur with which JSON types, how often and in which runs."""
     documents = read_table(spark, data_dir, "site_docs").select("source_file", "pos", "run_no", "doc").distinct()
-    steps = "transform(members, member -> coalesce('.' || member, '[]'))"
     return (
-        path_counts(documents, "run_no")
-        .groupBy(F.expr(f"substring(array_join({steps}, ''), 2) AS path"), "json_type")
+        path_counts(with_parsed(documents, "doc"), parsed(), ["run_no"])
+        .groupBy(plain_path("path").alias("path"), "json_type")
         .agg(
             F.sum("n_values").alias("n_values"),
             F.sum("n_docs").alias("n_docs"),
-            F.min("group").cast("int").alias("first_run"),
-            F.max("group").cast("int").alias("last_run"),
+            F.min("run_no").alias("first_run"),
+            F.max("run_no").alias("last_run"),
         )
     )
 

@@ -25,6 +25,8 @@ class Table:
         foreign_digests: some ``payload_hash`` values were computed by another loader, so a
             different digest does not prove different content.
         format: the Spark file format of the table's data.
+        embedded: makes the files JSON Lines in which this last column, a JSON text, stands as it is.
+        last_serial: an id at least as high as every one that was ever issued, where that is known.
     """
 
     name: str
@@ -33,6 +35,8 @@ class Table:
     serial: str | None = None
     foreign_digests: bool = False
     format: str = "parquet"
+    embedded: str | None = None
+    last_serial: int | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a file under 4 MB goes to one task, however costly its rows are to parse.
+    "spark.sql.files.openCostInBytes": "512k",
     # A load runs more distinct stages than the default 100, and a stream runs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time it takes to build a plan.

@@ -1,12 +1,7 @@
-"""The landing zone: one JSON array file per fetched page, at ``<page_no>/pois_<CC>.json``.
-
-Spark's own file sources skip zero-byte files, fail on missing ones and cannot choose the names
-of the files they write. The zone therefore takes DataFrames of file names, and tasks do the I/O.
-"""
+"""The landing zone: one JSON array file per fetched page, at ``<page_no>/pois_<CC>.json``."""
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -15,18 +10,17 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from voltlake.functions.names import country_file_name, file_country
-from voltlake.sources.tables import read_for_parsing
+from voltlake.sources.array_files import OpenedArrays, open_arrays
+from voltlake.sources.tables import read_table
+from voltlake.sources.task_files import connect, entries, file_size, reachable_uri
 from voltlake.storage.filesystem import SharedPath
 from voltlake.storage.workspace import spread
 
 FILE_KEY = ("file_name", "page_no")
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,199}\z"
-_PAGE_FOLDER = re.compile(r"0|-?[1-9][0-9]*")
-_BATCH_BYTES = 16 * 1024 * 1024
 
 
 class LandingZone:
@@ -34,48 +28,42 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        folder = SharedPath(spark, root)
-        folder.make_folder()
-        self.root = folder.uri()
+        self.root = reachable_uri(spark, root)
+        SharedPath(spark, root).make_folder()
 
     def listing(self) -> DataFrame:
         """``file_name``, ``page_no`` and ``n_bytes`` of every file. Page folders are listed in parallel."""
-        pages = self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_pages, self.root), "page_no bigint")
-        return spread(pages).mapInArrow(
-            partial(_list_files, self.root), "file_name string, page_no bigint, n_bytes bigint"
-        )
+        pages = entries(self.spark, self.root).where("n_bytes IS NULL AND name = string(try_cast(name AS BIGINT))")
+        files = entries(self.spark, self.root, pages.select("name")).where("n_bytes IS NOT NULL")
+        return files.selectExpr("name AS file_name", "bigint(folder) AS page_no", "n_bytes")
 
     def country_files(self) -> DataFrame:
         """The listing of the files named exactly ``pois_CC.json``, with ``CC`` as their ``tag``."""
         return self.listing().withColumn("tag", file_country("file_name")).where("tag IS NOT NULL")
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """Add the ``content`` of each named file; null if the file does not exist."""
-        return self._visit(spread(files), _read_files, "content", "binary")
+    def open(self, files: DataFrame) -> OpenedArrays:
+        """Read the files named by ``file_name`` and ``page_no`` as JSON arrays."""
+        return open_arrays(self.root, files, _relative_path())
 
     def with_landed(self, pages: DataFrame) -> DataFrame:
         """Add ``landed``: whether the page (``source_key``, ``page_no``) has a file, however broken."""
-        files = pages.withColumn("file_name", country_file_name("source_key"))
-        return self._visit(files, _probe_files, "landed", "boolean").drop("file_name")
+        files = spread(pages).withColumn("file_name", country_file_name("source_key"))
+        return files.withColumn("landed", file_size(self.root, _relative_path()).isNotNull()).drop("file_name")
 
     def write(self, files: DataFrame) -> int:
         """Save each row's ``content`` as a file, and return how many files that added.
 
         A file appears whole or not at all, and one that exists is left alone, so tasks can be retried.
         """
-        named = files.where("content IS NOT NULL").select(_relative_path().alias("path"), "content")
+        named = spread(files.where("content IS NOT NULL")).select(_relative_path().alias("path"), "content")
         counts = named.mapInArrow(partial(_write_files, self.root), "n_files bigint")
         return counts.agg(F.sum("n_files")).first()[0] or 0
 
-    def _visit(self, files: DataFrame, task, name: str, data_type: str) -> DataFrame:
-        schema = StructType(list(files.schema)).add(name, data_type)
-        return files.withColumn("_path", _relative_path()).mapInArrow(partial(task, self.root), schema)
-
 
 def restored_zone(spark: SparkSession, data_dir: str, work_dir: str) -> LandingZone:
     """A job's landing zone, with the files archived in the ``landing_files`` table put back in place."""
     zone = LandingZone(spark, f"{work_dir}/landing")
-    zone.write(read_for_parsing(spark, data_dir, "landing_files"))
+    zone.write(read_table(spark, data_dir, "landing_files"))
     return zone
 
 
@@ -86,62 +74,8 @@ def _relative_path() -> Column:
     return F.concat_ws("/", "page_no", stored_name)
 
 
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), root.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
-
-
-def _list_pages(root: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _connect(root)
-    folders = [item.base_name for item in system.get_file_info(fs.FileSelector(base)) if not item.is_file]
-    pages = [int(name) for name in folders if _PAGE_FOLDER.fullmatch(name)]
-    yield pa.record_batch({"page_no": pa.array(pages, pa.int64())})
-
-
-def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _connect(root)
-    schema = pa.schema({"file_name": pa.string(), "page_no": pa.int64(), "n_bytes": pa.int64()})
-    for batch in batches:
-        files = [
-            {"file_name": item.base_name, "page_no": page_no, "n_bytes": item.size}
-            for page_no in batch["page_no"].to_pylist()
-            for item in system.get_file_info(fs.FileSelector(f"{base}/{page_no}"))
-            if item.is_file and not item.base_name.startswith(".")
-        ]
-        yield pa.RecordBatch.from_pylist(files, schema)
-
-
-def _probe_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _connect(root)
-    for batch in batches:
-        items = system.get_file_info([f"{base}/{path}" for path in batch["_path"].to_pylist()])
-        landed = pa.array([item.is_file for item in items], pa.bool_())
-        yield batch.drop_columns("_path").append_column("landed", landed)
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _connect(root)
-    for batch in batches:
-        rows, contents, n_bytes = batch.drop_columns("_path"), [], 0
-        for end, path in enumerate(batch["_path"].to_pylist(), start=1):
-            contents.append(_read_file(system, f"{base}/{path}"))
-            n_bytes += len(contents[-1] or b"")
-            if n_bytes >= _BATCH_BYTES or end == len(batch):
-                yield rows[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
-                contents, n_bytes = [], 0
-
-
-def _read_file(system: fs.FileSystem, path: str) -> bytes | None:
-    try:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-    except FileNotFoundError:
-        return None
-
-
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _connect(root)
+    system, base = connect(root)
     n_files = sum(
         _write_file(system, f"{base}/{path.as_py()}", content.as_buffer())
         for batch in batches

@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 
 from voltlake.functions.geo import is_located
 from voltlake.schemas import CONNECTIONS, SITES, columns
-from voltlake.storage.filesystem import SharedPath
-from voltlake.storage.workspace import spread
+from voltlake.storage.warehouse import Warehouse
 
 # Staged batches and events may have any columns, and take their schema from their files.
 SCHEMAS = {
@@ -49,7 +48,21 @@ SCHEMAS = {
     ),
 }
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LOADED_TABLES = {"stored_pois": SITES.name, "stored_connections": CONNECTIONS.name}
+
+
+class OverWarehouse(str):
+    """A folder of input tables in which a warehouse's current tables take the place of the stored ones.
+
+    Pass it as the ``data_dir`` of any job that reads sites or connections. Without a folder, there are no others.
+    """
+
+    root: str
+
+    def __new__(cls, root: str, data_dir: str | None = None) -> OverWarehouse:
+        inputs = super().__new__(cls, data_dir or root)
+        inputs.root = root
+        return inputs
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,6 +70,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if isinstance(data_dir, OverWarehouse) and name in _LOADED_TABLES:
+        return Warehouse(spark, data_dir.root).read(_LOADED_TABLES[name]).select(*SCHEMAS[name].names)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 
@@ -66,25 +81,9 @@ def written_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     return spark.read.parquet(table_path(data_dir, name)).schema
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, so that all cores get some.
-
-    A scan cannot split a row group. A table too small to hold one for each core is dealt out
-    evenly; a larger one is read as it lies, without a shuffle.
-    """
-    rows = read_table(spark, data_dir, name)
-    return spread(rows) if is_small(spark, data_dir, name) else rows
-
-
-def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a scan of the table may leave cores without work."""
-    n_bytes = SharedPath(spark, table_path(data_dir, name)).n_bytes()
-    return n_bytes < spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
-
-
 def waiting_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed documents that wait to be loaded, with their file, position and run."""
-    return read_for_parsing(spark, data_dir, "site_docs")
+    return read_table(spark, data_dir, "site_docs")
 
 
 def stored_sites(spark: SparkSession, data_dir: str) -> DataFrame:

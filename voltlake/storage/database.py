@@ -8,23 +8,27 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltlake.functions.numbers import INTEGER_TYPES
-from voltlake.schemas import Table
+from voltlake.schemas import Table, columns
 from voltlake.session import runs_locally
-from voltlake.storage.dialects import DIALECTS, columns_of_type, same_key, sql_name, sql_names
+from voltlake.storage.dialects import DIALECTS, columns_of_type, same_key, sql_name, sql_names, text_keys
 from voltlake.storage.filesystem import java_class
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.voltlake.jdbc.url"
 _LOGIN_SETTINGS = {"user": "spark.voltlake.jdbc.user", "password": "spark.voltlake.jdbc.password"}
+BATCH_SIZE = 1000
+
+_SERIALS = Table("issued_serials", columns(table_name="string", last_serial="long"), key=("table_name",))
 
 
 @dataclass(frozen=True)
@@ -50,34 +54,72 @@ class Database:
         self._dialect = DIALECTS[kind]
         self._properties = {**self._dialect.options, **(login or {})}
 
-    def create(self, table: Table, rows: DataFrame | None = None) -> None:
-        """Create the keyed table if it is absent, and fill it with ``rows`` if it is empty."""
-        stored = self._dialect.stored_table(table)
+    def create(self, table: Table, rows: DataFrame | None = None, parent: Table | None = None) -> None:
+        """Create the keyed table if it is absent, and fill it with ``rows`` if it is empty.
+
+        With a ``parent``, the table's key is unique, and every row needs a parent row and is deleted with it.
+        """
         if not self._exists(table.name):
-            definitions = []
-            for field in stored.schema:
-                types = self._dialect.key_types if field.name in stored.identity else self._dialect.types
-                kind = field.dataType.simpleString()
-                definitions.append(f"{sql_name(field.name)} {types.get(kind, kind.upper())}")
-            definitions.append(f"PRIMARY KEY ({sql_names(stored.identity)})")
-            self._execute(f"CREATE TABLE {sql_name(table.name)} ({', '.join(definitions)})")
+            self._execute(f"CREATE TABLE {sql_name(table.name)} ({', '.join(self._definitions(table, parent))})")
         if rows is not None and not self._integers(f"SELECT 1 FROM {sql_name(table.name)} FETCH FIRST 1 ROWS ONLY"):
             self.upsert(table, rows)
 
-    def upsert(self, table: Table, batch: DataFrame, batch_size: int = 1000) -> UpsertCounts:
+    def _definitions(self, table: Table, parent: Table | None) -> Iterator[str]:
+        stored = self._dialect.stored_table(table)
+        reference = self._dialect.stored_table(parent).key if parent else ()
+        for field in stored.schema:
+            types = self._dialect.key_types if field.name in table.key else self._dialect.types
+            kind = field.dataType.simpleString()
+            yield f"{sql_name(field.name)} {types.get(kind, kind.upper())}{' NOT NULL' * (field.name in reference)}"
+        yield f"PRIMARY KEY ({sql_names(stored.key)})"
+        if parent:
+            yield f"UNIQUE ({sql_names(self._dialect.stored_table(table, table.key).key)})"
+            yield f"FOREIGN KEY ({sql_names(reference)}) REFERENCES {sql_name(parent.name)} ON DELETE CASCADE"
+
+    def fits(self, table: Table) -> Column:
+        """Whether a row's key is short enough for the database to index."""
+        return sum(map(F.octet_length, text_keys(table)), F.lit(0)) <= self._dialect.max_key_bytes
+
+    def count(self, table: Table) -> int:
+        return self._integers(f"SELECT COUNT(*) FROM {sql_name(table.name)}")[0]
+
+    def upsert(
+        self, table: Table, batch: DataFrame, batch_size: int = BATCH_SIZE, key: Sequence[str] | None = None
+    ) -> UpsertCounts:
         """Insert new keys and overwrite known ones, unless a supplied ``payload_hash`` is unchanged.
 
-        The batch must hold each key once. Columns that it does not supply keep their values.
+        Rows are matched on ``key``, by default the table's identity, and the batch must hold each once.
+        A matched row keeps its serial and the columns that the batch does not supply.
         """
-        stored = self._dialect.stored_table(table)
+        stored = self._dialect.stored_table(table, key)
         rows = self._dialect.encode(batch, table)
-        with self._staging_table(table, rows.columns) as staging:
-            writer = rows.write.options(batchsize=batch_size, numPartitions=self.n_connections)
-            writer.jdbc(self.url, sql_name(staging), "append", self._spark_properties())
+        with self._staged(table, rows, batch_size) as staging:
             attempted = self._drop_resent_rows(stored, staging)
-            counts = UpsertCounts(attempted, self._execute(self._dialect.merge(stored, staging, rows.columns)))
-        log.info("%s: attempted %d, affected %d, skipped %d", table.name, attempted, counts.affected, counts.skipped)
-        return counts
+            affected = self._execute(self._dialect.merge(stored, staging, rows.columns, table.serial))
+        log.info("%s: attempted %d, affected %d, skipped %d", table.name, attempted, affected, attempted - affected)
+        return UpsertCounts(attempted, affected)
+
+    def delete(self, table: Table, doomed: DataFrame, batch_size: int = BATCH_SIZE) -> int:
+        """Delete, in one statement, the rows whose identity occurs in ``doomed``, and return their number."""
+        possible = doomed if table.serial else doomed.where(self.fits(table))
+        keys = self._dialect.encode(possible.select(*table.identity).distinct(), table)
+        with self._staged(table, keys, batch_size) as staging:
+            self._index(staging, keys.columns)
+            is_named = same_key(self._dialect.stored_table(table), "s", sql_name(table.name))
+            named = f"SELECT 1 FROM {sql_name(staging)} s WHERE {is_named}"
+            return self._execute(f"DELETE FROM {sql_name(table.name)} WHERE EXISTS ({named})")
+
+    def last_serial(self, table: Table) -> int | None:
+        """The highest id that :meth:`reserve_serials` has put on record for a table."""
+        self.create(_SERIALS)
+        name = _literal(table.name)
+        found = self._integers(f'SELECT "last_serial" FROM {sql_name(_SERIALS.name)} WHERE "table_name" = {name}')
+        return max(found, default=None)
+
+    def reserve_serials(self, table: Table, rows: DataFrame) -> None:
+        """Put on record that the ids of these rows are used, which outlasts the rows."""
+        highest = F.zeroifnull(F.greatest(F.max(table.serial), F.lit(self.last_serial(table))))
+        self.upsert(_SERIALS, rows.agg(F.lit(table.name).alias("table_name"), highest.alias("last_serial")))
 
     def read(self, table: Table) -> DataFrame:
         """The whole table, read in parallel in key ranges of equal size, however the keys are spread."""
@@ -93,24 +135,29 @@ class Database:
     def _cut_points(self, table: Table) -> list[str]:
         """SQL literals of fewer than ``n_connections`` keys at even steps, in the database's own order."""
         split = sql_name(table.identity[0])
-        step = self._integers(f"SELECT COUNT(*) FROM {sql_name(table.name)}")[0] // self.n_connections + 1
+        step = self.count(table) // self.n_connections + 1
         ordered = f"SELECT {split} FROM {sql_name(table.name)} ORDER BY {split}"
         numbered = f"SELECT {split}, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
         cuts = self._texts(f"SELECT {split} FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0 ORDER BY {split}")
         if table.identity[0] in columns_of_type(table.schema, *INTEGER_TYPES):
             return cuts
-        return ["'" + cut.replace("'", "''") + "'" for cut in cuts]
+        return list(map(_literal, cuts))
 
     @contextmanager
-    def _staging_table(self, table: Table, names: list[str]) -> Iterator[str]:
+    def _staged(self, table: Table, rows: DataFrame, batch_size: int) -> Iterator[str]:
         staging = f"staging_{uuid.uuid4().hex}"
-        like_target = f"SELECT {sql_names(names)} FROM {sql_name(table.name)}"
+        like_target = f"SELECT {sql_names(rows.columns)} FROM {sql_name(table.name)}"
         self._execute(f"CREATE TABLE {sql_name(staging)} AS {like_target} WITH NO DATA")
         try:
+            writer = rows.write.options(batchsize=batch_size, numPartitions=self.n_connections)
+            writer.jdbc(self.url, sql_name(staging), "append", self._spark_properties())
             yield staging
         finally:
             self._execute(f"DROP TABLE {sql_name(staging)}")
 
+    def _index(self, staging: str, names: Sequence[str]) -> None:
+        self._execute(f"CREATE INDEX {sql_name(staging + '_key')} ON {sql_name(staging)} ({sql_names(names)})")
+
     def _drop_resent_rows(self, table: Table, staging: str) -> int:
         """A task that is lost after its commit sends its rows again. Returns the number of rows left."""
         name, key = sql_name(staging), sql_names(table.identity)
@@ -118,7 +165,7 @@ class Database:
         n_keys = self._integers(f"SELECT COUNT(*) FROM (SELECT DISTINCT {key} FROM {name}) sent")[0]
         if n_rows > n_keys:
             self._execute(f'ALTER TABLE {name} ADD COLUMN "_sent" BIGINT GENERATED ALWAYS AS IDENTITY')
-            self._execute(f"CREATE INDEX {sql_name(staging + '_key')} ON {name} ({key})")
+            self._index(staging, table.identity)
             earlier = f'SELECT 1 FROM {name} e WHERE {same_key(table, "e", name)} AND e."_sent" < {name}."_sent"'
             self._execute(f"DELETE FROM {name} WHERE EXISTS ({earlier})")
         return n_keys
@@ -157,6 +204,10 @@ class Database:
         return [int(text) for text in self._texts(query)]
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[Database]:
     """The database named by ``spark.voltlake.jdbc.url``, with ``.user`` and ``.password`` beside it.

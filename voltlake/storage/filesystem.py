@@ -28,12 +28,8 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def n_bytes(self) -> int:
-        return self._system.getContentSummary(self._path).getLength()
-
-    def n_matches(self) -> int:
-        """The number of files that this path matches as a glob."""
-        return len(self._system.globStatus(self._path) or ())
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

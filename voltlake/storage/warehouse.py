@@ -2,8 +2,9 @@
 
 Data is always written to a new folder. A small commit file then lists the folders that make up
 each table, so a job that stops early leaves the earlier tables as they were. An upsert adds only
-its changed rows, which readers lay over the rest until the table is next compacted. Nothing is
-overwritten or removed, and one job at a time may write.
+its changed rows, which readers lay over the rest until the table is next compacted. Compaction lays
+a table out in buckets by a hash of its key; after that, loads read and compactions rewrite only the
+buckets that they touch. Nothing is overwritten or removed, and one job at a time may write.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voltlake.functions.digests import KEEP_NULLS
 from voltlake.functions.names import quoted
 from voltlake.operators.ranking import Precedence, keep_first
 from voltlake.operators.upsert import COUNT_NAMES, SKIPPED, apply_changes
@@ -30,6 +32,9 @@ from voltlake.storage.workspace import together, work_folder
 log = logging.getLogger(__name__)
 
 MAX_CHANGE_FOLDERS = 12
+BUCKETS_SETTING = "spark.voltlake.warehouse.buckets"
+
+_DEFAULT_BUCKETS = "32"
 
 
 @dataclass(frozen=True)
@@ -47,10 +52,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = work_folder(spark, root)
+        self._version = 0
 
     def version(self) -> int:
-        """The number of commits so far."""
-        return SharedPath(self.spark, f"{self.root}/commits/*.json").n_matches()
+        """The number of commits so far, found in a few probes from the last one seen."""
+        version, step = self._version, 1
+        while step:
+            if self._commit_file(version + step).exists():
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._version = version
+        return version
 
     def __contains__(self, name: str) -> bool:
         return name in self._state()["tables"]
@@ -64,20 +77,33 @@ class Warehouse:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after an earlier commit."""
-        entry = self._state(version)["tables"][name]
+        return self._rows(self._state(version)["tables"][name])
+
+    def read_near(self, name: str, batch: DataFrame) -> DataFrame:
+        """Part of a table that holds all rows with the batch's keys: the buckets that these fall into."""
+        entry = self._state()["tables"][name]
+        return self._rows(entry, _buckets_of(entry, batch) if "n_buckets" in entry else None)
+
+    def _rows(self, entry: Mapping[str, Any], buckets: set[int] | None = None) -> DataFrame:
         table = _definition(entry)
-        rows = self._scan(table, entry["folders"])
+        wanted = [path for n, path in entry.get("buckets", {}).items() if buckets is None or int(n) in buckets]
+        rows = self._scan(table, entry["folders"] + wanted)
         if not entry["changes"]:
             return rows
-        with_action = table.adding(columns(action="string"))
+        changes = self._changes(entry)
+        if buckets is not None:
+            changes = changes.where(_bucket(entry).isin(buckets))
+        if len(entry["changes"]) > 1:
+            changes = keep_first(changes, table.identity, Precedence(highest="_layer"))
+        return apply_changes(rows, changes, table)
+
+    def _changes(self, entry: Mapping[str, Any]) -> DataFrame:
+        with_action = _definition(entry).adding(columns(action="string"))
         layers = [
             self._scan(with_action, [folder]).withColumn("_layer", F.lit(number))
             for number, folder in enumerate(entry["changes"])
         ]
-        changes = reduce(DataFrame.unionByName, layers).where(F.col("action") != SKIPPED)
-        if len(layers) > 1:
-            changes = keep_first(changes, table.identity, Precedence(highest="_layer"))
-        return apply_changes(rows, changes, table)
+        return reduce(DataFrame.unionByName, layers).where(F.col("action") != SKIPPED)
 
     def load_log(self) -> DataFrame:
         """The counts of every committed load: one row per table and load."""
@@ -139,6 +165,9 @@ class Warehouse:
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
         folder = SharedPath(self.spark, f"{self.root}/{table.name}/{uuid.uuid4().hex}").uri()
+        if table.embedded:
+            rows.select(_json_line(table), *partition_by).write.partitionBy(*partition_by).text(folder)
+            return Staged(table, folder, self._scan(table, [folder]))
         rows.write.format(table.format).partitionBy(*partition_by).option("ignoreNullFields", False).save(folder)
         return Staged(table, folder, self._scan(replace(table, schema=rows.schema), [folder]))
 
@@ -158,10 +187,13 @@ class Warehouse:
         state = self._state()
         tables = state["tables"]
         for staged in replacements:
-            tables[staged.table.name] = _entry(staged.table, [staged.folder])
+            table = replace(staged.table, last_serial=self._last_serial(tables.get(staged.table.name)))
+            tables[table.name] = _entry(table, [staged.folder])
         for kind, additions in (("folders", appends), ("changes", changes)):
             for staged in additions:
                 tables.setdefault(staged.table.name, _entry(staged.table, []))[kind].append(staged.folder)
+                if "n_buckets" in (entry := tables[staged.table.name]):
+                    entry["definition"]["last_serial"] = self._last_serial(entry)
         state["progress"].update(progress or {})
         self._publish(state, counts)
         for load in counts:
@@ -171,12 +203,34 @@ class Warehouse:
                 self.compact(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one folder, so that reading it needs no join."""
-        self.write(self.definition(name), self.read(name))
+        """Merge a keyed table's changes into its buckets, so that reading it needs no join."""
+        state = self._state()
+        entry = state["tables"][name]
+        entry.setdefault("n_buckets", int(self.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS)))
+        is_laid_out = entry["changes"] and not entry["folders"]
+        touched = _buckets_of(entry, self._changes(entry)) if is_laid_out else set(range(entry["n_buckets"]))
+        rows = self._rows(entry, touched).withColumn("bucket_no", _bucket(entry))
+        folder = self.stage(_definition(entry), rows, partition_by=["bucket_no"]).folder
+        written = {str(n): f"{folder}/bucket_no={n}" for n in touched}
+        buckets = {n: path for n, path in entry.get("buckets", {}).items() if n not in written}
+        buckets |= {n: path for n, path in written.items() if SharedPath(self.spark, path).exists()}
+        entry["definition"]["last_serial"] = self._last_serial(entry)
+        entry.update(buckets=buckets, folders=[], changes=[])
+        self._publish(state)
+
+    def _last_serial(self, entry: Mapping[str, Any] | None) -> int | None:
+        """The highest id that a table has ever held. That of its buckets is on record, so they are not read."""
+        table = entry and _definition(entry)
+        if not table or not table.serial:
+            return None
+        rows = self._scan(table, entry["folders"] + entry["changes"])
+        return rows.agg(F.greatest(F.max(table.serial), F.lit(table.last_serial))).first()[0]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table)
+        if table.embedded:
+            return _from_json_lines(self.spark.read.text(folders), table)
         rows = self.spark.read.schema(table.schema).format(table.format).load(folders)
         return rows.selectExpr(*map(quoted, table.columns))
 
@@ -200,6 +254,28 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def _bucket(entry: Mapping[str, Any]) -> Column:
+    """A row's bucket follows from at most two key columns, so a longer key can be looked up by its beginning."""
+    return F.pmod(F.xxhash64(*entry["definition"]["key"][:2]), F.lit(entry["n_buckets"]))
+
+
+def _buckets_of(entry: Mapping[str, Any], rows: DataFrame) -> set[int]:
+    return {bucket for (bucket,) in rows.select(_bucket(entry)).distinct().collect()}
+
+
+def _json_line(table: Table) -> Column:
+    head = F.to_json(F.struct(*table.dropping(table.embedded).columns), KEEP_NULLS)
+    return F.concat(F.regexp_replace(head, r"\}\z", ""), F.lit(f',"{table.embedded}":'), table.embedded, F.lit("}"))
+
+
+def _from_json_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Only the other columns are parsed, so the embedded text comes back whatever its size, depth or digits."""
+    sides = F.split("value", f',"{table.embedded}":', 2)
+    head = F.from_json(F.concat(sides[0], F.lit("}")), table.dropping(table.embedded).schema)
+    parts = lines.select(head.alias("head"), sides[1].alias("rest"))
+    return parts.selectExpr("head.*", f"left(rest, length(rest) - 1) AS {table.embedded}")
+
+
 def _entry(table: Table, folders: list[str]) -> dict[str, Any]:
     return {"definition": {**vars(table), "schema": table.schema.jsonValue()}, "folders": folders, "changes": []}
 

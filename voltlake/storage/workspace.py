@@ -21,13 +21,13 @@ _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=N
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets a folder for its lifetime."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not runs_locally(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="voltlake-"))
+        context.setCheckpointDir(SharedPath(spark, f"file:{tempfile.gettempdir()}").new_temporary_child())
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/voltlake"
 

@@ -46,7 +46,7 @@ def stream_new_versions(spark: SparkSession, data_dir: str, work_dir: str | None
     def append(unseen: DataFrame, progress: Mapping[str, int]) -> None:
         warehouse.commit(appends=[warehouse.stage(SITE_VERSIONS, unseen)], progress=progress)
 
-    sites = extract.site_documents(table_stream(spark, data_dir, "site_docs", for_parsing=True))
+    sites = extract.site_documents(table_stream(spark, data_dir, "site_docs"))
     versions = extract.with_site_payload(sites).select(*SITE_VERSIONS.columns)
     catch_up(first_arrivals(versions, ["payload_hash"]), warehouse, SITE_VERSIONS.name, append)
     return warehouse.read(SITE_VERSIONS.name).drop("payload_hash")
@@ -85,13 +85,13 @@ def stream_power_changes(spark: SparkSession, data_dir: str, work_dir: str | Non
     def update(batch: DataFrame, progress: Mapping[str, int]) -> None:
         readings = warehouse.stage(POWER_READINGS, as_changes(batch))
         touched = readings.rows.select(*connection).distinct()
-        earlier = warehouse.read(POWER_READINGS.name).join(touched, connection, "left_semi")
+        earlier = warehouse.read_near(POWER_READINGS.name, touched).join(touched, connection, "left_semi")
         current = power_changes(apply_changes(earlier, readings.rows, POWER_READINGS))
-        reported = warehouse.read(POWER_CHANGES.name).join(touched, connection, "left_semi")
+        reported = warehouse.read_near(POWER_CHANGES.name, touched).join(touched, connection, "left_semi")
         corrections = warehouse.stage(POWER_CHANGES, replacement_changes(reported, current, POWER_CHANGES))
         warehouse.commit(changes=[readings, corrections], progress=progress)
 
-    screened = extract.screen(table_stream(spark, data_dir, "site_docs", for_parsing=True))
+    screened = extract.screen(table_stream(spark, data_dir, "site_docs"))
     order = extract.FIRST_COPY.then("child_pos")
     copies = extract.connections_in(extract.storable(screened)).select(*POWER_READINGS.columns, *order.columns)
     firsts = keep_first(copies, POWER_READINGS.key, order).select(*POWER_READINGS.columns)

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.names import COUNTRY_FILE_GLOB, file_country
 from voltlake.functions.times import to_micros
-from voltlake.ingest.consolidate import stage_file_report, tagged_documents
+from voltlake.ingest.consolidate import FILE_STATUS, stage_file_report, tagged_documents
 from voltlake.ingest.inherited import inherited_warehouse
 from voltlake.ingest.loader import Upsert, commit_upserts, split_documents, stage_upsert
-from voltlake.operators import arrays
 from voltlake.operators.extract import NEWEST_COPY
 from voltlake.operators.joins import skew_join
 from voltlake.operators.lookups import with_connection_count
@@ -28,7 +27,7 @@ from voltlake.session import session_defaults
 from voltlake.sources.landing import FILE_KEY, LandingZone, restored_zone
 from voltlake.sources.tables import read_table
 from voltlake.storage.warehouse import Staged, Warehouse
-from voltlake.storage.workspace import cached, together
+from voltlake.storage.workspace import together
 from voltlake.streaming.runner import catch_up, file_source, table_stream
 
 NEWEST_FILE = Precedence(highest="modified_micros", lowest=(*FILE_KEY, "pos"))
@@ -62,7 +61,7 @@ class _UnorderedLoader:
     def _stage(self, table: Table, batch: DataFrame) -> tuple[Staged, Upsert]:
         origins = self._warehouse.definition(_origins_of(table))
         outranks = outranks_stored(self._precedence[table.name])
-        contests = plan_upsert(self._warehouse.read(origins.name), batch, origins, changed=outranks)
+        contests = plan_upsert(self._warehouse.read_near(origins.name, batch), batch, origins, changed=outranks)
         winners = self._warehouse.stage(origins, contests.where(F.col("action") != SKIPPED))
         newer = batch.join(winners.rows, list(table.key), "left_semi")
         # Comparing digests alone gives every seen row the source's values, also one that was edited by hand.
@@ -77,7 +76,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     """Upsert the stream of landed documents into the stored tables; a late run never undoes a newer one."""
     warehouse = inherited_warehouse(spark, data_dir, work_dir)
     loader = _UnorderedLoader(warehouse, NEWEST_COPY, run_no="integer", source_file="string", pos="integer")
-    catch_up(table_stream(spark, data_dir, "site_docs", for_parsing=True), warehouse, "document_ingest", loader.load)
+    catch_up(table_stream(spark, data_dir, "site_docs"), warehouse, "document_ingest", loader.load)
     sites = loader.read(SITES).select("poi_uuid", *SITE_VALUES, "run_no")
     return with_connection_count(sites, warehouse.read(CONNECTIONS.name))
 
@@ -93,10 +92,9 @@ def watch_zone(warehouse: Warehouse, zone: LandingZone, catalogue: DataFrame | N
     loader = _UnorderedLoader(warehouse, NEWEST_FILE, **origin)
 
     def load(found: DataFrame, progress: Mapping[str, int]) -> None:
-        with cached(arrays.classify_files(_with_true_times(found, catalogue)).drop("content")) as files:
-            report = stage_file_report(warehouse, files)
-            documents = tagged_documents(files, *FILE_KEY, "modified_micros").withColumn("doc", F.to_json("doc"))
-            loader.load(documents, progress, [report])
+        opened = zone.open(_with_true_times(found, catalogue))
+        report = stage_file_report(warehouse, opened.files.select(*FILE_STATUS))
+        loader.load(tagged_documents(opened.elements, *FILE_KEY, "modified_micros"), progress, [report])
 
     # By default Spark starts a task to look at each file, and one to read every 32, however small they are.
     for_small_files = {
@@ -121,7 +119,7 @@ def _file_stream(zone: LandingZone) -> DataFrame:
         "substring_index(path, '/', -1) AS file_name",
         "try_cast(split_part(path, '/', -2) AS BIGINT) AS page_no",
         "unix_micros(modificationTime) AS modified_micros",
-        "content",
+        "length AS n_bytes",
     )
     return named.where("page_no IS NOT NULL").withColumn("tag", file_country("file_name"))
 

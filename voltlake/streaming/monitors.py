@@ -28,7 +28,7 @@ def _keep_current(warehouse: Warehouse, name: str, aggregates: DataFrame, *key:
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep daily counts of arriving, rejected and late documents per country; a resent row counts once."""
-    screened = extract.screen(table_stream(spark, data_dir, "site_docs", for_parsing=True))
+    screened = extract.screen(table_stream(spark, data_dir, "site_docs"))
     arrivals = screened.select(
         "source_file",
         "pos",
@@ -53,8 +53,8 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monitor the source's failures and throttling in one-hour windows that start every quarter hour."""
-    calls = arrays.classify_answers(table_stream(spark, data_dir, "responses", for_parsing=True))
-    outcomes = calls.selectExpr("fetched_at", "http_status", f"status NOT IN ('{arrays.OK}', 'empty') AS failed")
+    calls = arrays.classify_answers(table_stream(spark, data_dir, "responses"))
+    outcomes = calls.select("fetched_at", "http_status", (~arrays.succeeded()).alias("failed"))
     windows = outcomes.groupBy(F.window("fetched_at", "1 hour", "15 minutes")).agg(
         F.expr("count(*) AS n_calls"),
         F.expr("count_if(failed) AS n_failed"),

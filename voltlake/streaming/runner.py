@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from voltlake.session import n_tasks, session_defaults
-from voltlake.sources.tables import SCHEMAS, is_small
+from voltlake.sources.tables import SCHEMAS
 from voltlake.storage.warehouse import Warehouse
-from voltlake.storage.workspace import spread
+from voltlake.storage.workspace import scratch
 
 FILES_PER_BATCH_SETTING = "spark.voltlake.stream.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = "100000"
@@ -37,14 +37,10 @@ def file_source(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, for_parsing: bool = False) -> DataFrame:
-    """An input table as a stream: every file that is, or later appears, at its path.
-
-    ``for_parsing`` deals a small table out to all cores, as ``read_for_parsing`` does.
-    """
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream: every file that is, or later appears, at its path."""
     # As a glob, the path may name a single file as well as a folder.
-    rows = file_source(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return spread(rows) if for_parsing and is_small(spark, data_dir, name) else rows
+    return file_source(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,13 +64,14 @@ def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, sink: BatchSink
     """Feed ``sink`` all input that the stream called ``name`` has not seen yet, then stop.
 
     The batch number is committed together with the batch's rows. A batch that Spark replays after a
-    stop is recognised by that number and changes nothing.
+    stop is recognised by that number and changes nothing. Each batch frees its intermediate tables.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         applied = warehouse.progress(name)
         if applied is None or batch_no > applied:
-            sink(batch, {name: batch_no})
+            with scratch(warehouse.spark):
+                sink(batch, {name: batch_no})
         else:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
