@@ -51,7 +51,8 @@ def test_only_insults_are_learned_and_length_neither_hides_nor_feigns_them(spark
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_accuracy"), [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.9)]
+    ("query", "label", "least_accuracy"),
+    [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.95)],
 )
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, label, least_accuracy):
     truth = {row["doc_id"]: row[label] for row in read_rows(sample_dir, "labels")}
@@ -64,7 +65,7 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, label, least_
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1), (2, None), (None, 0), (4, 0), (4, 1)], 1.0)])
 def test_scores_without_usable_labels_of_both_classes(spark, labels, expected):
     docs = corpus(spark, ODD_ROWS, "label", "statistics")
-    assert [row.score for row in score_quality(docs, label_table(spark, labels)).collect()] == [expected] * len(ODD_ROWS)
+    assert tuples(score_quality(docs, label_table(spark, labels)), "score") == [(expected,)] * len(ODD_ROWS)
     assert fit_toxicity_model(docs, label_table(spark, labels)).lexicon() == {}
 
 

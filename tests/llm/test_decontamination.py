@@ -20,7 +20,7 @@ def test_bit_parallel_distances_equal_the_table(pattern, text, anchored):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.text("ab", max_size=3), st.text("ab", max_size=3), st.text("abcd", max_size=30)), max_size=5))
+@given(st.lists(st.tuples(*[st.text("ab", max_size=3)] * 2, st.text("abcd", max_size=30)), max_size=5))
 def test_bounds_never_change_the_verdict_on_a_budget(parts):
     left, right = ("".join(part[side] + part[2] for part in parts) for side in (0, 1))
     distance = last_row_of_distances(left, right, anchored=True)[-1]
@@ -46,7 +46,8 @@ def test_matches_equal_a_search_of_every_item_in_every_document(spark):
     docs, tests = corpus(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
     assert 60 < len(expected) < 120
     for block_bytes in (1 << 20, 1000):
-        assert tuples(find_contamination(docs, tests, block_bytes=block_bytes), "doc_id", "item_id", "n_edits") == expected
+        found = find_contamination(docs, tests, block_bytes=block_bytes)
+        assert tuples(found, "doc_id", "item_id", "n_edits") == expected
         clean = drop_contaminated(docs, tests, block_bytes=block_bytes)
         assert {row.doc_id for row in clean.collect()} == set(range(120)) - {row[0] for row in expected}
 
@@ -54,7 +55,8 @@ def test_matches_equal_a_search_of_every_item_in_every_document(spark):
 def test_spans_odd_rows_and_odd_items(spark):
     long, leak = long_text(), "WHAT is\nthe capital,  of Perú"
     docs = corpus(spark, [*ODD_ROWS, (7, f"😀 {leak}? x"), (8, f"{long} {leak}")], "matches", "item_id")
-    items = benchmark(spark, [(1, "What is the capital of Perú?")] * 2 + [(2, None), (3, "one"), (None, "same row twice")])
+    question = (1, "What is the capital of Perú?")
+    items = benchmark(spark, [question, question, (2, None), (3, "one"), (None, "same row twice")])
     found = find_contamination(docs, items)
     assert tuples(found, "doc_id", "item_id", "start", "end") == [
         (5, None, 4, 18),

@@ -63,7 +63,8 @@ def test_documents_come_back_from_the_sequences(spark, name):
     assert {len(ids) for ids in sequences.values()} == {256}
     restored = defaultdict(list)
     for piece in packed.orderBy("start").collect():
-        restored[piece.doc_id] += np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :][: piece.length].tolist()
+        sequence = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        restored[piece.doc_id] += sequence[piece.offset :][: piece.length].tolist()
     expected = defaultdict(list)
     for doc_id, text in rows:
         expected[doc_id] += [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]

@@ -34,7 +34,7 @@ def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark, sample_dir):
     moved = [row.grown_shard for row in rows if row.grown_shard != row.shard]
     assert set(moved) == {8} and len(moved) == pytest.approx(len(rows) / 9, rel=0.25)
     sizes = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in range(8) for slot in range(sizes[shard])}
+    assert {(row.shard, row.slot) for row in rows} == {(n, slot) for n in range(8) for slot in range(sizes[n])}
 
 
 def test_slots_of_a_hot_key_do_not_depend_on_partitioning(spark):

@@ -15,6 +15,8 @@ CHUNK_BYTES = 1 << 18
 SPACE = ord(" ")
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+# What a row counts for beside its text, so that a chunk of empty texts is bounded too.
+_ROW_BYTES = 16
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -37,8 +39,8 @@ _FOLDED = _fold_table()
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Cut a batch into runs of rows with about ``chunk_bytes`` of text. No text is split, and nulls become empty."""
     texts = texts.fill_null("")
-    offsets = utf8(texts)[1]
-    firsts = np.flatnonzero(np.diff(offsets[:-1] // chunk_bytes, prepend=-1)).tolist()
+    starts = utf8(texts)[1][:-1] + _ROW_BYTES * np.arange(len(texts))
+    firsts = np.flatnonzero(np.diff(starts // chunk_bytes, prepend=-1)).tolist()
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield slice(first, end), texts[first:end]
 

@@ -35,7 +35,7 @@ class Calibration:
 
     @classmethod
     def fit(cls, scored: DataFrame) -> Calibration:
-        """Fit to rows of ``label`` and a ``raw`` score of bounded range. Only the totals of narrow bins are collected."""
+        """Fit to rows of ``label`` and a ``raw`` score of bounded range. Only totals of narrow bins are collected."""
         by_bin = scored.groupBy(F.floor(F.col("raw") * _BINS_PER_UNIT))
         return cls.from_bins([row[1:] for row in by_bin.agg(F.avg("raw"), F.sum("label"), F.count("*")).collect()])
 

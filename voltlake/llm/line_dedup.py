@@ -127,10 +127,11 @@ def _linked_forms(lines: DataFrame, occurrences: DataFrame, min_similarity: floa
     """The ``component`` of every form, its ``node``, that links with another. Only candidates are read again."""
     postings = occurrences.select("node", F.explode("blocks").alias("token")).where("token != 0")
     members = neighbourhoods(postings)
-    candidates = occurrences.join(broadcast_if_few(members.select("node")), "node", "left_semi")
-    wanted = store(candidates.groupBy("node").agg(F.min(_line_key()).alias("key"), (-F.count("*")).alias("oddness")))
+    forms = occurrences.groupBy("node").agg(F.min(_line_key()).alias("key"), (-F.count("*")).alias("oddness"))
+    wanted = store(forms.join(members, "node", "left_semi"))
     spelled = map_texts("line", lambda: _spelled_forms, "struct<form: string, blocks: array<long>>")
-    found = lines.join(broadcast_if_few(wanted), _line_key() == F.col("key")).withColumn("spelled", spelled)
+    found = lines.join(broadcast_if_few(wanted), _line_key() == F.col("key")).select("node", "oddness", "line")
+    found = found.distinct().withColumn("spelled", spelled)
     items = store(found.select("node", F.length("spelled.form").alias("size"), "oddness", "spelled.*"))
     return similar_groups(members, items, partial(EditJudge, min_similarity), block_items)
 

@@ -36,8 +36,8 @@ words AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM words WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
