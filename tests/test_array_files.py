@@ -35,7 +35,9 @@ def test_the_splitter_accepts_exactly_what_a_strict_parser_does(tokens):
     assert [json.loads(element.doc) for element in elements] == (expected or [])
 
 
-@pytest.mark.parametrize(("core", "status"), [('{"a": [], "b": {}}, 1', "ok"), ("1,", "invalid_json"), ("{1:2}", "invalid_json")])
+@pytest.mark.parametrize(
+    ("core", "status"), [('{"a": [], "b": {}}, 1', "ok"), ("1,", "invalid_json"), ("{1:2}", "invalid_json")]
+)
 def test_depth_is_no_limit(core, status):
     deep = '[{"k":' * 30_000 + f"[{core}]" + "}]" * 30_000
     assert ArraySplitter().split(deep.encode())[0] == status
@@ -82,14 +84,15 @@ def test_an_element_beyond_the_parser_loses_no_neighbour(spark, tmp_path, work_d
 
 
 def test_numbers_keep_every_digit(spark, tmp_path):
-    spellings = ["1e400", "10E+399", "2e400", '"Infinity"', "1" * 43, "1" * 42 + "2", "9007199254740993", "9007199254740993e0"]
+    spellings = ["1e400", "10E+399", "2e400", '"Infinity"', "1" * 43, "1" * 42 + "2", f"{2**53 + 1}", f"{2**53 + 1}e0"]
     elements = [f'{{"ID":9007199254740993e0,"x":{number}}}' for number in spellings]
     documents = [f'{{"UUID":"a","country_code":1,"Connections":[{element}]}}' for element in elements]
     landed = file_row("pois_DE.json", f"[{','.join(documents)}]".encode())
     data_dir = write_tables(tmp_path, site_docs=doc_rows(*documents), landing_files=[landed])
 
     connections = tuples(extraction.extract_connections(spark, data_dir), "pos", "connection_id", "raw_json")
-    assert [(key, json_value(text)) for _, key, text in connections] == [(2**53 + 1, json_value(text)) for text in elements]
+    assert {key for _, key, _ in connections} == {2**53 + 1}
+    assert [json_value(text) for _, _, text in connections] == list(map(json_value, elements))
     assert [n for _, n in tuples(extraction.payload_hash(spark, data_dir), "pos", "n_same")] == [2, 2, 1, 1, 1, 1, 2, 2]
     merged = [json_value(text) for _, text in tuples(files.merge_country_files(spark, data_dir), "pos", "doc")]
     assert merged == [json_value(text) | {"country_code": "DE"} for text in documents]

@@ -11,7 +11,7 @@ from voltlake.portable_sql import job_names, statement
 
 JOBS = all_jobs()
 # These keep the source's spelling of an element, which DuckDB cannot reproduce.
-RETURN_ELEMENTS = ("json_array_scan", "tag_from_filename", "merge_country_files", "partitioned_json_sink", "rest_source")
+KEEP_SPELLING = ("json_array_scan", "tag_from_filename", "merge_country_files", "partitioned_json_sink", "rest_source")
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def outcomes(request, spark, sample_dir, tmp_path_factory):
         result = JOBS[name](spark, folders[data])
         if name not in job_names():
             return result.count()
-        return assert_matches_sql(result, statement(name), folders[data], ["doc"] if name in RETURN_ELEMENTS else [])
+        return assert_matches_sql(result, statement(name), folders[data], ["doc"] if name in KEEP_SPELLING else [])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)

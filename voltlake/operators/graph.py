@@ -105,8 +105,8 @@ def _local_paths(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _best(labels: list[DataFrame]) -> DataFrame:
-    best = reduce(DataFrame.unionByName, labels).groupBy("node").agg(F.min(F.struct("distance", "origin")).alias("best"))
-    return best.select("node", "best.*")
+    best = F.min(F.struct("distance", "origin")).alias("best")
+    return reduce(DataFrame.unionByName, labels).groupBy("node").agg(best).select("node", "best.*")
 
 
 def nearest_origin(edges: DataFrame, starts: DataFrame, chunk_edges: int = PATH_CHUNK_EDGES) -> DataFrame:
@@ -132,4 +132,5 @@ def nearest_origin(edges: DataFrame, starts: DataFrame, chunk_edges: int = PATH_
             if len(layers) >= _MOST_LAYERS:
                 layers = [materialize(_best(layers))]
             known = reduce(DataFrame.unionByName, layers).selectExpr("node AS known", "(distance, origin) AS label")
-            layers.append(materialize(offers.join(known, F.expr("node = known AND label <= (distance, origin)"), "anti")))
+            is_no_better = F.expr("node = known AND label <= (distance, origin)")
+            layers.append(materialize(offers.join(known, is_no_better, "left_anti")))

@@ -137,7 +137,8 @@ def _confirmed(chains: DataFrame, described: DataFrame, rules: Sequence[Rule]) -
     is_near = distance <= F.lit([float(rule.within_m) for rule in rules])[F.col("rule_no")]
     is_credible = (F.least(*verdicts) >= 0) | (sum(verdicts) > 0)
     confirmed = pairs.where((F.col("poi_uuid") != F.col("anchor.poi_uuid")) & is_near & is_credible)
-    return confirmed.selectExpr("stack(2, poi_uuid, anchor.poi_uuid, anchor.poi_uuid, poi_uuid) AS (src, dst)", "rule_no")
+    both_ways = "stack(2, poi_uuid, anchor.poi_uuid, anchor.poi_uuid, poi_uuid) AS (src, dst)"
+    return confirmed.selectExpr(both_ways, "rule_no")
 
 
 def _chains(keyed: DataFrame, rules: Sequence[Rule]) -> DataFrame:

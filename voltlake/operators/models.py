@@ -112,7 +112,8 @@ def with_surprise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         for size in range(len(features))
         for shared in combinations([other for other in features if other != name], size)
     ]
-    values = kinds.select(F.struct(*features).alias("_input"), "n", F.inline(F.array(*views))).where("value IS NOT NULL")
+    values = kinds.select(F.struct(*features).alias("_input"), "n", F.inline(F.array(*views)))
+    values = values.where("value IS NOT NULL")
     peers = ["suspect", "context"]
     counts = materialize(values.groupBy(*peers, "value").agg(F.expr("sum(n) AS n")))
     usual = counts.groupBy(*peers).agg(
@@ -124,9 +125,10 @@ def with_surprise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     # Rows with nothing in common differ widely for good reasons, so only what exceeds that counts.
     leeway = f"IF(n_shared = 0, ln({_WORST_FACTOR}) / 2, 0)"
     surprise = F.expr(f"ln((n_usual + 1) / (n + 1)) * greatest({off_by} - {leeway}, 0)")
-    judged = skew_join(skew_join(values.drop("n"), counts, [*peers, "value"]), usual, peers)
+    counted = skew_join(values.drop("n"), counts, [*peers, "value"])
+    judged = skew_join(counted, usual, peers).withColumn("surprise", surprise)
     closest = f"struct(-least(n_peers, {_LEAST_PEERS}), -n_shared, surprise, usual_value)"
-    by_value = judged.withColumn("surprise", surprise).groupBy("_input", "suspect").agg(F.expr(f"min({closest}) AS view"))
+    by_value = judged.groupBy("_input", "suspect").agg(F.expr(f"min({closest}) AS view"))
     verdicts = by_value.where("view.surprise > 0").groupBy("_input").agg(
         F.expr("round(sum(view.surprise), 9) AS surprise"),
         F.expr("max(struct(view.surprise, suspect, view.usual_value)) AS worst"),

@@ -107,7 +107,8 @@ def nest_children(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     A record is one row, so it must fit in a task's memory.
     """
     sites = stored_sites(spark, data_dir).select("poi_uuid", "title", "country_code")
-    connections = lookups.named_in(stored_connections(spark, data_dir), sites).withColumn("power_kw", finite("power_kw"))
+    connections = lookups.named_in(stored_connections(spark, data_dir), sites)
+    connections = connections.withColumn("power_kw", finite("power_kw"))
     in_order = F.sort_array(F.collect_list(F.struct("id", "connection_id", *CONNECTION_VALUES)))
     parts = connections.groupBy("poi_uuid", F.expr(f"id DIV {_IDS_PER_PART} AS part_no")).agg(in_order.alias("part"))
     whole = F.flatten(F.sort_array(F.collect_list(F.struct("part_no", "part"))).part)

@@ -160,5 +160,6 @@ def _read_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             n_chars += sum(len(element.doc) for element in found)
             if n_chars >= RANGE_BYTES // 2 or n == len(batch) - 1:
                 added = pa.RecordBatch.from_struct_array(pa.array(rows, _ROW))
-                yield pa.record_batch(batch.take(parts).columns + added.columns, batch.schema.names + added.schema.names)
+                names = batch.schema.names + added.schema.names
+                yield pa.record_batch(batch.take(parts).columns + added.columns, names)
                 rows, parts, n_chars = [], [], 0
