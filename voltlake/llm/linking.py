@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.frames import broadcast_if_few, store
 from voltlake.operators.graph import connected_components
-from voltlake.operators.joins import skew_join
 from voltlake.session import n_tasks
 
 BLOCK_ITEMS = 512
