@@ -12,7 +12,6 @@ from voltlake.functions.json_values import parsed, with_parsed
 from voltlake.functions.names import file_country
 from voltlake.ingest.consolidate import CONSOLIDATED, consolidate
 from voltlake.operators import arrays
-from voltlake.operators.extract import TAG
 from voltlake.operators.joins import skew_join
 from voltlake.operators.ranking import top_per_key
 from voltlake.schemas import Table, columns
