@@ -55,6 +55,8 @@ _HINTS = {
     "comments": r"comments?|commentlist|repl(?:y|ies)|respon(?:d|ses?)|discuss\w*|disqus|thread|feedback",
 }
 _HINT = re.compile("|".join(f"({words})" for words in _HINTS.values()))
+# A name such as has-sidebar or tag-social says what an element has or is about, and not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HINT_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _HIDDEN = len(_HINTS)
@@ -63,7 +65,8 @@ _HIDDEN = len(_HINTS)
 def _hints(attributes: dict[str, str | None]) -> int:
     """One bit for each kind of hint that an element's attributes give, and a last one if it is hidden."""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop", "aria-label"))
-    bits = {hint.lastindex - 1 for word in _HINT_WORD.findall(names) if (hint := _HINT.fullmatch(word.lower()))}
+    words = _HINT_WORD.findall(_MODIFIER.sub("", names))
+    bits = {hint.lastindex - 1 for word in words if (hint := _HINT.fullmatch(word.lower()))}
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
         bits.add(_HIDDEN)
     return sum(1 << bit for bit in bits)
@@ -202,32 +205,42 @@ def node_features(forest: Forest) -> np.ndarray:
     n_chars, n_plain, n_blocks = below(length), below(length - forest.n_linked), below(is_kind["text"])
     link_share = 1 - n_plain / n_chars
 
-    is_suspect = is_kind["furniture"] | (forest.hints & ~(1 | 1 << list(_HINTS).index("header")) > 0)
-    trust = 0.01 ** np.minimum(above(is_suspect), 8) * (1 + 4 * (above(is_kind["article"] | hinted["story"]) > 0))
-    headline = best_of_page(is_kind["headline"] * trust * (1 + n_plain))
-    has_headline = is_kind["headline"][headline]
+    in_story = above(is_kind["article"] | is_kind["main"] | hinted["story"]) > 0
+    is_masthead = (is_kind["header"] | hinted["header"]) & ~in_story
+    warnings = [hinted[name] for name in ("furniture", "promotion", "notice", "comments", "hidden")]
+    is_suspect = np.any([is_kind["furniture"], is_masthead, *warnings], axis=0)
+    trust = 0.002 ** np.minimum(above(is_suspect), 8) * (1 + 4 * in_story)
+    headline = best_of_page(is_kind["headline"] * trust * (1 + n_plain) * (1 + n_plain[parent]))
+    has_headline = (is_kind["headline"] & (above(is_masthead) == 0))[headline]
     before_headline = has_headline & (node + below(node >= 0) <= headline)
     holds_headline = has_headline & (below(node == headline) > 0)
 
-    # The core is the element with most unlinked text in single-block children, near the headline if in doubt.
-    own_text = np.bincount(parent, n_plain * (n_blocks == 1) * (parent != node) * trust, len(node)) * (n_blocks > 1)
-    core = best_of_page(own_text * 0.3 ** np.minimum(above(has_headline & ~holds_headline), 8))
+    # The core is the element with most unlinked text in single-block children. That right after the headline
+    # counts most, and that before it least.
+    blocks_so_far = np.cumsum(is_kind["text"])
+    nearness = np.where(before_headline, 0.05, 1 / (1 + has_headline * np.abs(blocks_so_far - blocks_so_far[headline])))
+    weight = np.minimum(n_plain, 200) * (n_blocks == 1) * (parent != node) * (node != headline) * trust * nearness
+    core = best_of_page(np.bincount(parent, weight, len(node)) * (n_blocks > 1))
     holds_core, in_core = below(node == core) > 0, above(node == core) > 0
     holds_both = holds_core & (holds_headline | ~has_headline)
     is_joint = holds_both & (below(holds_both) == 1)
     twins = Counter(zip(parent.tolist(), forest.look))
     has_twin = np.array([twins[key] > 1 for key in zip(parent.tolist(), forest.look)], bool)
+    is_only_child = n_blocks == n_blocks[parent]
     n_headings = below(is_kind["heading"])
 
     flags = [
         *is_kind.values(),
         *hinted.values(),
-        is_suspect & ~holds_core,
-        is_kind["form"] & ~holds_core,
+        above(is_suspect & ~holds_core) > 0,
+        above(is_masthead & ~holds_core) > 0,
+        above(is_kind["form"] & ~holds_core) > 0,
         (below(forest.has_control) > 0) & ~holds_core,
-        (link_share > 0.5) & (n_blocks > 1),
+        above((link_share > 0.5) & (n_blocks > 1) & ~holds_core) > 0,
         (link_share > 0.5) & is_kind["box"],
-        is_kind["box"] & (n_blocks == 1) & ~has_twin,
+        is_kind["box"] & (n_blocks == 1) & ~has_twin & ~is_only_child,
+        is_only_child,
+        in_story,
         has_twin & (n_blocks > 1) & (n_headings == 0) & ~is_kind["table"],
         has_twin & (n_blocks == 1),
         n_headings > 0,
