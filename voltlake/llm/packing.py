@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -22,7 +23,9 @@ from voltlake.llm.packing_plan import Pattern, plan_packing
 WINDOW = 2048
 
 _ID = np.dtype("<u4")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_500_000
+_WORDS_PER_CALL = 64
+_CHUNK_BYTES = 1 << 23
 # A tokenizer that encodes this as it encodes its words one by one is taken to ignore white space.
 _PROBE = " It's 42,\tnot  more:\nword by\r\nword. "
 
@@ -35,7 +38,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = self._ids(_PROBE).tobytes() == b"".join(self._ids(word).tobytes() for word in _PROBE.split())
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
         if self.by_word:
             # No word holds a line break, so as a token of its own it parts many words in one call.
             self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
@@ -43,22 +46,34 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
 
-    def _learn(self, words: list[bytes]) -> None:
-        ids = self._ids(b"\n".join([*words, b""]).decode(errors="replace"))
-        ends = (np.flatnonzero(ids == self.tokenizer.token_to_id("\n")) * _ID.itemsize).tolist()
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self.known[word] = data[start:end]
-            start = end + _ID.itemsize
+    def _forget(self) -> None:
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def _learn(self, words: pa.Array) -> None:
+        spelled = arrays.strings(words)
+        calls = (spelled[start : start + _WORDS_PER_CALL] for start in range(0, len(spelled) + 1, _WORDS_PER_CALL))
+        ids = np.concatenate([self._ids("\n".join([*some, ""])) for some in calls])
+        is_break = ids == self.tokenizer.token_to_id("\n")
+        offsets = np.append(0, np.flatnonzero(is_break) - np.arange(len(words)))
+        self.words = pa.concat_arrays([self.words, words])
+        self.word_ids = pa.concat_arrays([self.word_ids, arrays.binary_array(ids[~is_break], offsets)])
+
+    def _looked_up(self, distinct: pa.Array) -> pa.Array:
+        if len(self.words) > _CACHED_WORDS:
+            self._forget()
+        places = pc.index_in(distinct, self.words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return self.word_ids.take(places)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
             return [self._ids(text).tobytes() for text in arrays.strings(texts)]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        texts = [text.split() for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
-        self._learn(list(set().union(*texts).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        data, offsets = arrays.utf8(self._looked_up(coded.dictionary).take(coded.indices))
+        return arrays.binary_array(data, offsets[words.offsets.to_numpy()]).to_pylist()
 
 
 def _cutter(definition: str, end_id: int, window: int) -> TextFunction:
@@ -80,7 +95,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
     gives one piece with the end mark alone. The tokenizer file is read where the job is submitted.
     """
     start = partial(_cutter, Path(tokenizer_path).read_text(encoding="utf-8"), end_id, window)
-    cut = docs.select("doc_id", map_texts("text", start, "struct<doc_tokens: long, pieces: array<binary>>").alias("cut"))
+    fields = "struct<doc_tokens: long, pieces: array<binary>>"
+    cut = docs.select("doc_id", map_texts("text", start, fields, _CHUNK_BYTES).alias("cut"))
     return cut.select("doc_id", "cut.doc_tokens", F.posexplode("cut.pieces").alias("nth", "ids")).select(
         "doc_id",
         (F.col("nth").cast("long") * window).alias("start"),
@@ -127,6 +143,5 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.rpad(joined, window * _ID.itemsize, F.lit(np.array(pad_id, _ID).tobytes()))
     sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select(
-        "sequence_id", padded.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
-    )
+    contents = F.expr("parts.doc_id AS doc_ids"), F.expr("parts.length AS lengths")
+    return sequences.select("sequence_id", padded.alias("ids"), *contents)
