@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 T0 = datetime(2025, 3, 3, 12)
 
@@ -157,6 +158,17 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+def failing_once(frame):
+    """The same rows, from tasks that die after their work at the first attempt."""
+
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost for the test")
+
+    return frame.mapInArrow(pass_on_then_fail, frame.schema)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

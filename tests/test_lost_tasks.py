@@ -2,9 +2,7 @@
 
 from pathlib import Path
 
-from pyspark import TaskContext
-
-from tests.support import T0, doc_rows, site, tuples
+from tests.support import T0, doc_rows, failing_once, site, tuples
 from voltlake.ingest.loader import load_documents
 from voltlake.schemas import CONNECTIONS, SITES
 from voltlake.sources.landing import LandingZone
@@ -12,15 +10,6 @@ from voltlake.sources.tables import SCHEMAS
 from voltlake.storage.warehouse import Warehouse
 
 
-def failing_once(frame):
-    def pass_on_then_fail(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("lost for the test")
-
-    return frame.mapInArrow(pass_on_then_fail, frame.schema)
-
-
 def test_a_load_with_lost_tasks_has_every_row_once_and_ids_without_gaps(spark, work_dir):
     uuids = [f"site {number:02}" for number in range(40)]
     documents = spark.createDataFrame(doc_rows(*(site(uuid, connections=[1]) for uuid in uuids)), SCHEMAS["site_docs"])

@@ -16,7 +16,7 @@ from voltlake.operators import extract
 from voltlake.operators.conform import prepare_batch
 from voltlake.operators.integrity import require_constraints
 from voltlake.operators.ranking import Precedence, keep_first
-from voltlake.operators.upsert import COUNT_NAMES, Loads, as_changes, count_actions, plan_upsert
+from voltlake.operators.upsert import COUNT_NAMES, Loads, after_load, as_changes, count_actions, plan_upsert
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, Table, columns
 from voltlake.storage.warehouse import Staged, Warehouse
 from voltlake.storage.workspace import cached, materialize, scratch, together
@@ -31,17 +31,24 @@ QUARANTINE = Table(
 
 @dataclass(frozen=True)
 class Upsert:
-    """The staged changes of an upsert, with their counts."""
+    """The staged changes of an upsert, with their counts and the warehouse version that they apply to."""
 
     changes: Staged
     counts: dict[str, Any]
+    version: int | None = None
+
+    def outcome(self, warehouse: Warehouse) -> DataFrame:
+        """The table as this upsert left it, read back with each row's ``action``."""
+        table = self.changes.table
+        return after_load(warehouse.read(table.name, self.version), self.changes.rows, table)
 
 
 def stage_upsert(warehouse: Warehouse, name: str, batch: DataFrame, **options: Any) -> Upsert:
     """Write and count what a prepared batch changes; ``options`` are those of ``plan_upsert``."""
     table = warehouse.definition(name)
     changes = warehouse.stage(table, plan_upsert(warehouse.read_near(name, batch), batch, table, **options))
-    return Upsert(changes, {"table_name": name, **count_actions(changes.rows, table).first().asDict()})
+    counts = count_actions(changes.rows, table).first().asDict()
+    return Upsert(changes, {"table_name": name, **counts}, warehouse.version())
 
 
 def commit_upserts(warehouse: Warehouse, *upserts: Upsert, changes: Iterable[Staged] = (), **more: Any) -> None:

@@ -6,8 +6,12 @@ than one. Distances are great-circle distances in metres.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from voltlake.functions import geo
 from voltlake.functions.geo import POSITION
 from voltlake.operators.graph import connected_components, nearest_origin
 from voltlake.operators.joins import skew_join
-from voltlake.operators.spatial import BOX_DIAGONAL, LEAF_SIZE, SPACE, BoxIndex, Range, ball
+from voltlake.operators.spatial import BOX_DIAGONAL, LEAF_SIZE, SPACE, BoxIndex, Range, around_leaf, ball
 from voltlake.storage.workspace import materialize
 
 # A cube whose side is this share of a distance has a diagonal just under that distance.
@@ -47,6 +51,38 @@ def not_alone(sites: DataFrame, within_m: float) -> DataFrame:
     return sites.join(sharing, "poi_uuid", "left_semi")
 
 
+def _in_range(pairs: pa.RecordBatch, radius: float) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """For each pair of leaves: where its ``points`` and ``others`` lie in the flattened lists, and which are near."""
+    sides = []
+    for lists in pairs.columns:
+        ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+        places = np.array([lists.flatten().field(axis).to_numpy() for axis in SPACE])
+        sides.append((places, list(map(slice, [0, *ends], ends))))
+    (points, own_rows), (others, other_rows) = sides
+    for own, other in zip(own_rows, other_rows):
+        yield own, other, np.sqrt(np.square(points[:, own, None] - others[:, None, other]).sum(axis=0)) <= radius
+
+
+def _sites_in_range(radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in batches:
+        spots, n_sites = pairs["points"].flatten().field("spot"), pairs["others"].flatten().field("n_sites").to_numpy()
+        n_near = np.zeros(len(spots), np.int64)
+        for own, other, is_near in _in_range(pairs, radius):
+            n_near[own] = is_near @ n_sites[other]
+        yield pa.record_batch({"spot": spots, "n_near": n_near}).filter(n_near > 0)
+
+
+def _steps_between_cubes(radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in batches:
+        src, dst = (lists.flatten().field("node").dictionary_encode() for lists in pairs.columns)
+        src_codes, dst_codes = src.indices.to_numpy().astype(np.int64) << 32, dst.indices.to_numpy()
+        steps = set()
+        for own, other, is_near in _in_range(pairs, radius):
+            steps.update(np.unique((src_codes[own, None] | dst_codes[other])[is_near]).tolist())
+        codes = np.array(list(steps), np.int64)
+        yield pa.record_batch({"src": src.dictionary.take(codes >> 32), "dst": dst.dictionary.take(codes % 2**32)})
+
+
 def chain_points(index: BoxIndex, radius: float) -> DataFrame:
     """The index's points with a ``component`` shared by those that steps of at most ``radius`` connect.
 
@@ -55,13 +91,13 @@ def chain_points(index: BoxIndex, radius: float) -> DataFrame:
     """
     layer = [index.layer] if index.layer else []
     points = index.points.withColumn("node", F.concat_ws("@", *layer, _cube(radius * _CLIQUE_SIDE)))
-    step = ball(radius)
-    # Each edge is found from its smaller end. A box no wider than a step is connected within itself.
-    to_later_cube = replace(
-        step, touches=f"{step.touches} AND box_dst > node", holds=f"{step.holds} AND {BOX_DIAGONAL} <= {radius!r}D"
-    )
-    reached = index.over(points).cover(points.select("node", *SPACE, *layer), to_later_cube, {"dst": ("max", "node")})
-    components = connected_components(reached.selectExpr("node AS src", "dst").distinct())
+    # A box no wider than a step is connected within itself, so one edge to it is enough.
+    step = around_leaf(radius)
+    step = replace(step, holds=f"{step.holds} AND {BOX_DIAGONAL} <= {radius!r}D")
+    leaves, whole, touched = index.over(points).meet_leaves(step, {"dst": ("max", "node")}, ["node"])
+    via_boxes = whole.join(leaves, "leaf").selectExpr("explode(array_distinct(points.node)) AS src", "dst")
+    direct = touched.mapInArrow(partial(_steps_between_cubes, radius), "src string, dst string")
+    components = connected_components(direct.union(via_boxes).where("src != dst").distinct())
     labelled = skew_join(points, components, "node", "left")
     return labelled.select(*index.points.columns, F.coalesce("component", "node").alias("component"))
 
@@ -90,7 +126,11 @@ def density_clusters(sites: DataFrame, radius_m: float, min_neighbours: int, lea
     """
     radius = geo.chord_m(radius_m)
     index = BoxIndex.build(_spots(sites), 2 * radius, leaf_size=leaf_size)
-    around = index.cover(index.points.select("spot", *SPACE), ball(radius), {"n_near": ("sum", "n_sites")})
+    leaves, whole, touched = index.meet_leaves(around_leaf(radius), {"n": ("sum", "n_sites")}, ["spot", "n_sites"])
+    in_boxes = whole.groupBy("leaf").agg(F.expr("sum(n) AS n_near")).join(leaves, "leaf")
+    around = touched.mapInArrow(partial(_sites_in_range, radius), "spot string, n_near long").union(
+        in_boxes.selectExpr("explode(points.spot)", "n_near")
+    )
     counts = around.groupBy("spot").agg(F.expr("sum(n_near) - 1 AS n_neighbours"))
     spots = materialize(index.points.join(counts, "spot"))
 

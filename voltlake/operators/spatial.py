@@ -39,12 +39,14 @@ class Range:
         reach: how far the region extends from there on any axis.
         touches: the box may hold a point of the region; exact for a box that is a single point.
         holds: every point of the box is in the region.
+        half_sides: for a probe that is a box itself, how far it extends from its centre on each axis.
     """
 
     centre: tuple[str, ...]
     reach: float
     touches: str
     holds: str
+    half_sides: tuple[str, ...] = ("0D", "0D", "0D")
 
 
 def _distance(gap: str) -> str:
@@ -62,6 +64,14 @@ def ball(radius: float) -> Range:
     return Range(SPACE, radius, f"{_TO_BOX} <= {radius!r}D", f"{_TO_FARTHEST_CORNER} <= {radius!r}D")
 
 
+def around_leaf(radius: float) -> Range:
+    """The region of a leaf: it touches what is within ``radius`` of some point, and holds what is so of all."""
+    gap = _distance("greatest(lo_{axis} - own.hi_{axis}, own.lo_{axis} - hi_{axis}, 0D)")
+    span = _distance("greatest(own.hi_{axis} - lo_{axis}, hi_{axis} - own.lo_{axis})")
+    centre, half_sides = (tuple(f"(own.hi_{axis} {sign} own.lo_{axis}) / 2" for axis in SPACE) for sign in "+-")
+    return Range(centre, radius, f"{gap} <= {radius!r}D", f"{span} <= {radius!r}D", half_sides)
+
+
 @dataclass(frozen=True)
 class BoxIndex:
     """Points with the ``path`` of boxes that leads to each, from its grid cell down.
@@ -120,6 +130,29 @@ class BoxIndex:
             rows = _descend(rows, "NOT _whole", level, region.touches, outcome)
         return rows.drop("_whole")
 
+    def meet_leaves(
+        self, region: Range, summaries: Mapping[str, tuple[str, str]], carried: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Search around all points of the index, one leaf box of them at a time, so that they share the descent.
+
+        Returns each ``leaf`` with its ``points``; the ``summaries`` of the boxes that its region holds; and its
+        points beside the ``others`` of every leaf that its region only touches.
+        """
+        layer = [self.layer] if self.layer else []
+        by_leaf = self.points.groupBy(F.element_at("path", -1).alias("leaf"), *layer)
+        own = F.expr(f"struct({', '.join(_box_columns(self.axes))}) AS own")
+        leaves = materialize(by_leaf.agg(own, F.collect_list(F.struct(*self.axes, *carried)).alias("points")))
+
+        top, *lower, _ = self._levels(summaries)
+        outcome = {"_whole": region.holds, **{name: f"box_{name}" for name in summaries}}
+        met = self._enter(leaves.drop("points"), region, top, outcome)
+        for level in lower:
+            met = _descend(met, "NOT _whole", level, region.touches, outcome)
+        met = materialize(met.select("leaf", "box", *outcome))
+        touched = skew_join(met.where("NOT _whole").select("leaf", "box"), leaves.select("leaf", "points"), "leaf")
+        touched = skew_join(touched, leaves.selectExpr("leaf AS box", "points AS others"), "box")
+        return leaves, met.where("_whole").select("leaf", *summaries), spread(touched.select("points", "others"))
+
     def nearest_candidates(self, probes: DataFrame, key: Sequence[str], k: int, radius: float) -> DataFrame:
         """Each probe, told apart by ``key``, with points that include its ``k`` nearest within ``radius``.
 
@@ -163,8 +196,8 @@ class BoxIndex:
         """Each probe with every grid cell that its region touches, as ``box``, and the ``outcome`` for it."""
         rows = probes
         reach = region.reach * (1 + 1e-6)
-        for axis, centre in zip(self.axes, region.centre):
-            first, last = (f"floor(({centre} {sign} {reach!r}D) / {self.cell_size!r}D)" for sign in "-+")
+        for axis, centre, half in zip(self.axes, region.centre, region.half_sides):
+            first, last = (f"floor(({centre} {sign} ({half} + {reach!r}D)) / {self.cell_size!r}D)" for sign in "-+")
             rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
         cell = _cell_name([f"_cell_{axis}" for axis in self.axes], self.layer)
         located = rows.selectExpr(*probes.columns, f"{cell} AS box")

@@ -182,6 +182,13 @@ def with_action(rows: DataFrame, changes: DataFrame, table: Table, name: str = "
     return rows.join(actions, table.identity, "left").fillna({name: RETAINED})
 
 
+def after_load(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """The table after one load's changes, with each row's ``action``. The stored rows are joined only once."""
+    unwritten = with_action(stored, changes, table).where(F.col("action").isin(SKIPPED, RETAINED))
+    written = changes.where(F.col("action").isin(INSERTED, UPDATED))
+    return written.unionByName(unwritten).select(*map(quoted, table.columns), "action")
+
+
 def count_actions(changes: DataFrame, table: Table, *groups: str) -> DataFrame:
     """``COUNT_NAMES``, which count keys, and ``rows_written``.
 

@@ -12,8 +12,7 @@ from voltlake.ingest.inherited import inherited_warehouse
 from voltlake.ingest.refresh import refresh
 from voltlake.operators import arrays
 from voltlake.operators.lookups import with_connection_count
-from voltlake.operators.upsert import with_action
-from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES
+from voltlake.schemas import CONNECTIONS, SITE_VALUES
 from voltlake.sources.landing import restored_zone
 from voltlake.sources.tables import read_table
 from voltlake.sources.web import PAGE_KEY, RecordedTransport, Transport, call_source
@@ -103,6 +102,5 @@ def full_refresh(
         read_table(spark, data_dir, "fetch_requests"),
         read_table(spark, data_dir, "countries"),
     )
-    sites = with_action(warehouse.read(SITES.name), site_upsert.changes.rows, SITES)
-    counted = with_connection_count(sites, warehouse.read(CONNECTIONS.name))
+    counted = with_connection_count(site_upsert.outcome(warehouse), warehouse.read(CONNECTIONS.name))
     return counted.select("poi_uuid", *SITE_VALUES, "n_connections", "action")

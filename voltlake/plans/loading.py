@@ -13,16 +13,7 @@ from voltlake.ingest.file_loader import load_files
 from voltlake.ingest.inherited import inherited_warehouse
 from voltlake.operators import extract, versions
 from voltlake.operators.joins import skew_join
-from voltlake.operators.upsert import (
-    COUNT_NAMES,
-    INSERTED,
-    SKIPPED,
-    UPDATED,
-    Loads,
-    new_serials,
-    plan_upsert,
-    with_action,
-)
+from voltlake.operators.upsert import COUNT_NAMES, INSERTED, SKIPPED, UPDATED, Loads, new_serials, plan_upsert
 from voltlake.plans.serving import map_page
 from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITES
 from voltlake.sources.landing import FILE_KEY, restored_zone
@@ -40,7 +31,7 @@ def ingest_documents(
     """Load the waiting documents into both stored tables, writing only what changed; return the sites."""
     warehouse = inherited_warehouse(spark, data_dir, work_dir)
     site_upsert, _ = loader.load_documents(warehouse, waiting_documents(spark, data_dir), loaded_at=loaded_at)
-    return with_action(warehouse.read(SITES.name), site_upsert.changes.rows, SITES).drop("payload_hash")
+    return site_upsert.outcome(warehouse).drop("payload_hash")
 
 
 def load_and_serve(
@@ -66,7 +57,7 @@ def ingest_connections(
         )
     upsert = loader.stage_upsert(warehouse, CONNECTIONS.name, batch, loaded_at=loaded_at)
     loader.commit_upserts(warehouse, upsert, changes=[rejected])
-    return with_action(warehouse.read(CONNECTIONS.name), upsert.changes.rows, CONNECTIONS).selectExpr(
+    return upsert.outcome(warehouse).selectExpr(
         "id",
         f"IF(action = '{INSERTED}', NULL, id) AS stored_id",
         *CONNECTIONS.key,
