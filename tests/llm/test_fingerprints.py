@@ -25,6 +25,7 @@ def test_a_digest_depends_on_its_whole_text_and_on_nothing_else(spark):
     texts = [*(text for _, text in ODD_ROWS), long, long + " z" * 50_000]
     found = digests(spark, texts)
     assert found == digests(spark, texts[::-1])[::-1]
+    assert digests(spark, []) == []
     assert {len(digest) for digest in found} == {134}
     assert len(set(found)) == len({text or "" for text in texts})
 

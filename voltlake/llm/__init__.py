@@ -1,4 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. A null text is an empty one throughout.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
+
+- A null text is an empty one, and every text is processed whole, however long.
+- A null id is carried along, and a row that is repeated gets its result as often as it occurs.
+- An empty table gives an empty result of the usual columns.
+- Other columns may have any names and nulls. One named like an output column is replaced.
 """

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm import arrays
 from voltlake.llm.edit_distance import best_match
-from voltlake.llm.frames import map_texts
+from voltlake.llm.frames import map_texts, store
 
 ERROR_RATE = 0.2
 BLOCK_BYTES = 16 << 20
@@ -144,15 +144,18 @@ def find_contamination(
     points of the nearest run, the first on a tie. Items of fewer than three words match nothing, and
     repeated items count once. The corpus is scanned once for every ``block_bytes`` of benchmark text.
     """
-    blocks = _matches_by_block(benchmark, error_rate, block_bytes)
-    found = (docs.select("doc_id", matches.alias("matches")) for matches in blocks)
-    return reduce(lambda left, right: left.union(right), found).select("doc_id", F.inline("matches"))
+    found: list[DataFrame] = []
+    for matches in _matches_by_block(benchmark, error_rate, block_bytes):
+        # Finishing one block before the next begins keeps only their two indexes in memory.
+        found[-1:] = map(store, found[-1:])
+        found.append(docs.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches")))
+    return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    for matches in _matches_by_block(benchmark, error_rate, block_bytes):
-        docs = docs.where(F.size(matches) == 0)
+    for block, matches in enumerate(_matches_by_block(benchmark, error_rate, block_bytes)):
+        docs = (store(docs) if block else docs).where(F.size(matches) == 0)
     return docs
