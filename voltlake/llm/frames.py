@@ -43,6 +43,11 @@ def broadcast_if_few(lookup: DataFrame, n_entries: int | None = None) -> DataFra
     return F.broadcast(lookup) if n_entries <= BROADCAST_ROWS else lookup
 
 
+def row_key() -> Column:
+    """A hash by which to find a document again, even where many ids are null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that no column of the frame has."""
     taken = {column.lower() for column in frame.columns}

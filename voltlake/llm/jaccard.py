@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm import arrays
-from voltlake.llm.frames import broadcast_if_few, map_texts, store
+from voltlake.llm.frames import broadcast_if_few, map_texts, row_key, store
 from voltlake.llm.linking import BLOCK_ITEMS, neighbourhoods, similar_groups
 from voltlake.operators.joins import skew_join
 from voltlake.storage.workspace import scratch
@@ -92,11 +92,11 @@ def _hash_prefixes(rule: Similarity, texts: pa.Array) -> pa.Array:
 
 
 def _linkable(described: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes of equal sets whose prefix shares enough tokens with other prefixes."""
+    """One ``row_key`` for each class of equal sets whose prefix shares enough tokens with other prefixes."""
     tokens = described.select("node", F.explode("prefix").alias("token"))
     holders = tokens.groupBy("token").agg(F.min("node").alias("node"), F.max("node").alias("other"))
     own = holders.where("node = other").groupBy("node").count()
-    return classes.join(own, "node", "left").where("coalesce(count, 0) <= most_own").select("node", "doc_id")
+    return classes.join(own, "node", "left").where("coalesce(count, 0) <= most_own").select("row_key")
 
 
 def choose_matches(rule: Similarity, size: int, frequencies: np.ndarray) -> int:
@@ -169,10 +169,9 @@ class PrefixJudge:
 
 def _linked_sets(texts: DataFrame, linkable: DataFrame, rule: Similarity, block_items: int) -> DataFrame:
     """The ``component`` of every distinct set, its ``node``, that links with another."""
-    wanted = broadcast_if_few(linkable.toDF("wanted_node", "wanted_id"))
     whole_set = map_texts("text", lambda: partial(_whole_sets, rule), "struct<node: long, tokens: array<long>>")
-    chosen = texts.join(wanted, F.expr("doc_id <=> wanted_id")).select("wanted_node", whole_set.alias("set"))
-    sets = store(chosen.where("set.node = wanted_node").select("set.*").dropDuplicates(["node"]))
+    chosen = texts.join(broadcast_if_few(linkable), "row_key", "left_semi")
+    sets = store(chosen.select(whole_set.alias("set")).select("set.*").dropDuplicates(["node"]))
     items = store(_frequency_ordered(sets, rule))
 
     # Of two linked sets the smaller has their first shared token in an even shorter prefix, its anchors.
@@ -190,13 +189,13 @@ def jaccard_components(docs: DataFrame, rule: Similarity = Similarity(), block_i
     one shingle of them all; one without words has none and links with nothing. A row is judged by its own
     text even if its id is repeated or null. A null id passes links on, but never names a component.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", row_key().alias("row_key"), "text")
     fields = "struct<node: long, n_shingles: long, most_own: long, prefix: array<long>>"
     with scratch(docs.sparkSession) as keep:
         prefixes = map_texts("text", lambda: partial(_hash_prefixes, rule), fields)
-        described = store(texts.select("doc_id", prefixes.alias("set")).select("doc_id", "set.*"))
+        described = store(texts.withColumn("set", prefixes).select("doc_id", "row_key", "set.*"))
         by_set = described.where("n_shingles > 0").groupBy("node")
-        classes = store(by_set.agg(F.min("doc_id").alias("doc_id"), F.max("most_own").alias("most_own")))
+        classes = store(by_set.agg(*(F.min(name).alias(name) for name in ("doc_id", "row_key", "most_own"))))
         linked = _linked_sets(texts, store(_linkable(described, classes)), rule, block_items)
 
         labelled = classes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))

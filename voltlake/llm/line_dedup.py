@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm import arrays
 from voltlake.llm.edit_distance import within_edits
-from voltlake.llm.frames import broadcast_if_few, map_texts, spare_name, store
+from voltlake.llm.frames import broadcast_if_few, map_texts, row_key, spare_name, store
 from voltlake.llm.linking import BLOCK_ITEMS, neighbourhoods, similar_groups
 from voltlake.storage.workspace import scratch
 
@@ -109,13 +109,8 @@ class EditJudge:
                 yield other
 
 
-def _row_key() -> Column:
-    """Tells rows apart even where ids are null or repeated."""
-    return F.xxhash64("doc_id", "text")
-
-
 def _lines(docs: DataFrame) -> DataFrame:
-    keyed = docs.select("doc_id", _row_key().alias("row_key"), "text")
+    keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
     return keyed.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
@@ -169,7 +164,7 @@ def _without_repeats(docs: DataFrame, count_name: str, min_similarity: float) ->
     repeats = repeated_lines(docs, min_similarity)
     key, gone = spare_name(docs, "row_key"), spare_name(docs, "gone")
     by_row = repeats.groupBy(F.col("row_key").alias(key)).agg(F.sort_array(F.collect_set("line_no")).alias(gone))
-    marked = docs.join(broadcast_if_few(by_row, repeats.count()), _row_key() == F.col(key), "left")
+    marked = docs.join(broadcast_if_few(by_row, repeats.count()), row_key() == F.col(key), "left")
     # One flag per line up to the last that goes, built from the gaps so that the cost stays linear.
     gap = f"n - coalesce(get({gone}, i - 1), -1) - 1"
     goes = f"flatten(transform({gone}, (n, i) -> concat(array_repeat(false, {gap}), array(true))))"
