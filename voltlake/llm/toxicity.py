@@ -115,14 +115,14 @@ def _candidates(examples: DataFrame, max_stems: int) -> pd.Series:
     return likely.toArrow().to_pandas().set_index("stem")["clean"]
 
 
-def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series, least_gain: float) -> dict[int, float]:
+def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series, base: float, least_gain: float) -> dict[int, float]:
     """Add the stem that raises the log-likelihood most, for as long as one raises it by ``least_gain``.
 
     A stem gains nothing from texts that earlier ones explain, which keeps out the harmless words
     of toxic texts. Gains only fall, so a stem is weighed anew only when it reaches the top of the queue.
     """
     example, names = pd.factorize(uses["example"])
-    hazard, counts = np.full(len(names), _BASE_HAZARD), uses["uses"].to_numpy()
+    hazard, counts = np.full(len(names), base), uses["uses"].to_numpy()
     rows_of = uses.groupby("stem").indices
     queue = [(-np.inf, stem) for stem in sorted(rows_of)]
     chosen = {}
@@ -146,16 +146,20 @@ def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series, least_gain: float)
 
 
 def _lexicon(uses: pd.DataFrame, clean_uses: pd.Series, n_examples: int) -> pd.Series:
-    """Select several times over, without the words found so far, to find insults that only come with others."""
+    """Select several times over, without the words found so far, to find insults that only come with others.
+
+    After the first time, a stem has to beat the overall share of toxic texts.
+    """
     # More examples offer more stems that fit by chance.
     least_gain = 2 * np.log1p(n_examples)
     chosen: dict[int, float] = {}
-    for _ in range(_N_SELECTIONS):
+    toxic_share = max(uses["example"].nunique() / max(n_examples, 1), _BASE_HAZARD)
+    for base in [_BASE_HAZARD] + [toxic_share] * (_N_SELECTIONS - 1):
         found = tuple(map(_spelling, chosen))
         beginnings = {spelling[:size] for spelling in found for size in _STEM_BYTES}
         spellings = clean_uses.index.map(_spelling)
         is_other = np.array([not (text in beginnings or text.startswith(found)) for text in spellings], bool)
-        chosen |= _select_stems(uses[uses["stem"].isin(clean_uses.index[is_other])], clean_uses, least_gain)
+        chosen |= _select_stems(uses[uses["stem"].isin(clean_uses.index[is_other])], clean_uses, base, least_gain)
     return pd.Series(list(chosen.values()), pd.Index(list(chosen), np.int64), float)
 
 
