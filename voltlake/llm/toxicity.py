@@ -151,10 +151,10 @@ def _lexicon(uses: pd.DataFrame, clean_uses: pd.Series, n_examples: int) -> pd.S
     After the first time, a stem has to beat the overall share of toxic texts.
     """
     # More examples offer more stems that fit by chance.
-    least_gain = 2 * np.log1p(n_examples)
+    chance_gain = np.log1p(n_examples)
     chosen: dict[int, float] = {}
     toxic_share = max(uses["example"].nunique() / max(n_examples, 1), _BASE_HAZARD)
-    for base in [_BASE_HAZARD] + [toxic_share] * (_N_SELECTIONS - 1):
+    for base, least_gain in [(_BASE_HAZARD, 1.5 * chance_gain)] + [(toxic_share, chance_gain)] * (_N_SELECTIONS - 1):
         found = tuple(map(_spelling, chosen))
         beginnings = {spelling[:size] for spelling in found for size in _STEM_BYTES}
         spellings = clean_uses.index.map(_spelling)
