@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_settings, tuples
-from voltlake.operators.ranking import Precedence, keep_first, number_rows, top_per_key, with_previous
+from voltlake.operators.ranking import Precedence, hash_sample, keep_first, number_rows, top_per_key, with_previous
 
 
 def test_the_winner_is_taken_whole(spark):
@@ -41,3 +41,9 @@ def test_previous_values_carry_across_blocks(spark):
         for key in "ab"
         for earlier, step in zip([None, *steps], steps)
     ]
+
+
+def test_a_hash_sample_has_the_lowest_hashes_or_all_rows(spark):
+    rows = spark.range(5000)
+    assert tuples(hash_sample(rows, ["id"], 40)) == tuples(rows.orderBy(F.xxhash64("id")).limit(40))
+    assert hash_sample(rows, ["id"], 6000).count() == 5000

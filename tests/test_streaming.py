@@ -23,6 +23,7 @@ from tests.support import (
 from voltlake.functions.digests import json_digest
 from voltlake.plans.extraction import payload_hash
 from voltlake.portable_sql import statement
+from voltlake.storage import warehouse as warehouse_module
 from voltlake.storage.warehouse import Warehouse
 from voltlake.streaming import feeds, ingest, monitors
 from voltlake.streaming.runner import FILES_PER_BATCH_SETTING
@@ -123,3 +124,13 @@ def test_each_version_is_passed_on_once_across_restarts(spark, tmp_path, work_di
 def test_the_sample_stream_passes_on_one_document_per_digest(spark, sample_dir):
     passed_on = feeds.stream_new_versions(spark, sample_dir).select("poi_uuid", json_digest("raw_json"))
     assert tuples(passed_on) == sorted(set(tuples(payload_hash(spark, sample_dir), "poi_uuid", "payload_hash")))
+
+
+def test_batches_after_a_compaction_update_rows_and_issue_fresh_ids(spark, tmp_path, work_dir, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 0)
+    data_dir = write_tables(tmp_path, site_docs=doc_rows(*(site(uuid, connections=[1]) for uuid in "abcd")))
+    ingest.incremental_ingest(spark, data_dir, work_dir)
+    write_tables(tmp_path, site_docs=doc_rows(site("a", "New", connections=[1, 2]), run_no=2))
+    sites = ingest.incremental_ingest(spark, data_dir, work_dir)
+    assert by_key(sites, "poi_uuid", "title") == {"a": "New", "b": "Depot", "c": "Depot", "d": "Depot"}
+    assert tuples(Warehouse(spark, work_dir).read("connections"), "id", "poi_uuid") == list(enumerate("abcda", 1))

@@ -69,6 +69,12 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return cut(frame, *keys)
 
 
+def hash_sample(frame: DataFrame, names: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` rows whose named columns hash lowest. Only about twice as many reach the task that picks them."""
+    draw, share = F.xxhash64(*names), (2 * n + 100) / max(frame.count(), 1)
+    return frame.where(draw <= int(min((share - 0.5) * 2**64, 2**63 - 1))).orderBy(draw).limit(n)
+
+
 def _place_all(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     numbered = number_rows(frame, [*keys, *order], "_row").withColumn("_key", F.struct(*keys))
     starts = numbered.groupBy("_key").agg(F.min("_row").alias("_start"))
