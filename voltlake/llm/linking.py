@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.frames import broadcast_if_few, store
 from voltlake.operators.graph import connected_components
+from voltlake.operators.joins import skew_join
 from voltlake.session import n_tasks
 
 BLOCK_ITEMS = 512
@@ -92,8 +93,8 @@ def _tile_edges(judge: Callable[..., Judge], batches: Iterator[pa.RecordBatch])
 def _compare(placed: DataFrame, items: DataFrame, judge: Callable[..., Judge]) -> DataFrame:
     """Send each ``node`` to its ``tiles`` of its ``hood``, and gather the edges between their ``label``s."""
     payload = [name for name in items.columns if name not in ("node", "size", "oddness")]
-    loaded = placed.select("node", "hood", "label", "tiles").join(items, "node").withColumn("tile", F.explode("tiles"))
-    dealt = loaded.drop("tiles").repartition(n_tasks(items.sparkSession), "hood", "tile")
+    seats = placed.select("node", "hood", "label", F.explode("tiles").alias("tile"))
+    dealt = skew_join(seats, items, "node").repartition(n_tasks(items.sparkSession), "hood", "tile")
     tiles = dealt.sortWithinPartitions("hood", "tile", "oddness", "node").select("hood", "tile", "label", *payload)
     return store(tiles.mapInArrow(partial(_tile_edges, judge), "src long, dst long"))
 

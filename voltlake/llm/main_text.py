@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from voltlake.llm import arrays
 from voltlake.llm.dom import TEXT, Forest, levels, node_features
 from voltlake.llm.frames import map_texts
+from voltlake.operators.ranking import hash_sample
 from voltlake.storage.workspace import spread
 
 BOILERPLATE, CONTENT, FRAME = range(3)
@@ -132,7 +133,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000, penalty: float = 0
     At most ``max_pages``, chosen by hash, are parsed by tasks and their nodes gathered for the fit.
     Without any page the extractor keeps every block.
     """
-    sample = labelled.select("html", "main_text").orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    sample = hash_sample(labelled.select("html", "main_text"), ["html", "main_text"], max_pages)
     nodes = spread(sample).mapInArrow(_labelled_nodes, _NODES).toArrow()
     to_parent, depth, is_text, state = (nodes[n].to_numpy().astype(int) for n in range(4))
     n_features = node_features(Forest.parse([])).shape[1]

@@ -22,6 +22,7 @@ from voltlake.llm import arrays
 from voltlake.llm.calibration import Calibration
 from voltlake.llm.deobfuscation import CharacterModel, fit_character_model
 from voltlake.llm.frames import known_labels, map_texts, store
+from voltlake.operators.ranking import hash_sample
 from voltlake.storage.workspace import scratch
 
 _STEM_BYTES = range(4, 9)
@@ -172,7 +173,7 @@ def fit_toxicity_model(
     ``max_stems`` most promising stems. Copies of a toxic text count once. Without toxic examples it is empty.
     """
     characters = fit_character_model(docs)
-    sample = known_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = hash_sample(known_labels(labels), ["doc_id"], max_examples)
     with scratch(docs.sparkSession):
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         examples = store(labelled.select(characters.restored("text").alias("restored"), "label"))
