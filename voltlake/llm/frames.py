@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.names import quoted
@@ -14,10 +14,22 @@ from voltlake.session import n_tasks, session_defaults
 from voltlake.storage.workspace import materialize
 
 BROADCAST_ROWS = 1_000_000
+BATCH_BYTES = 1 << 22
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[[pa.Array], pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python smaller batches than Spark's 64 MB.
+
+    A batch is held several times over outside the heap, and the memory it took is not given back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(text: Column | str, start: Callable[[], TextFunction], returns: str, size: int = CHUNK_BYTES) -> Column:
     """One value per text. Each task calls ``start`` once, and the function it gets on chunks of ``size`` bytes."""
 
@@ -26,7 +38,11 @@ def map_texts(text: Column | str, start: Callable[[], TextFunction], returns: st
         for batch in batches:
             for _, texts in chunks(batch, size):
                 yield compute(texts)
+        # Workers outlive their tasks, and would keep the most that any of them needed.
+        del compute
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters, which would compute it twice.
     return F.arrow_udf(over_texts, returns).asNondeterministic()(text)
 

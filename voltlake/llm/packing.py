@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from voltlake.llm import arrays
-from voltlake.llm.frames import TextFunction, map_texts, number_within, spare_name, store
+from voltlake.llm.frames import BATCH_BYTES, TextFunction, map_texts, number_within, spare_name, store
 from voltlake.llm.packing_plan import Pattern, plan_packing
 
 WINDOW = 2048
@@ -25,7 +25,6 @@ WINDOW = 2048
 _ID = np.dtype("<u4")
 _CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 64
-_CHUNK_BYTES = 1 << 23
 # A tokenizer that encodes this as it encodes its words one by one is taken to ignore white space.
 _PROBE = " It's 42,\tnot  more:\nword by\r\nword. "
 
@@ -96,7 +95,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
     """
     start = partial(_cutter, Path(tokenizer_path).read_text(encoding="utf-8"), end_id, window)
     fields = "struct<doc_tokens: long, pieces: array<binary>>"
-    cut = docs.select("doc_id", map_texts("text", start, fields, _CHUNK_BYTES).alias("cut"))
+    cut = docs.select("doc_id", map_texts("text", start, fields, BATCH_BYTES).alias("cut"))
     return cut.select("doc_id", "cut.doc_tokens", F.posexplode("cut.pieces").alias("nth", "ids")).select(
         "doc_id",
         (F.col("nth").cast("long") * window).alias("start"),
