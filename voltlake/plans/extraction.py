@@ -17,7 +17,7 @@ from voltlake.operators.joins import skew_join
 from voltlake.schemas import CONNECTION_VALUES, SITE_VALUES
 from voltlake.sources.tables import waiting_documents
 from voltlake.storage.warehouse import Warehouse
-from voltlake.storage.workspace import materialize
+from voltlake.storage.workspace import materialize, spread
 
 LOCATION = ("source_file", "pos")
 # In a wide table, the columns that locate a row start with an underscore so that members keep their names.
@@ -82,9 +82,14 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _for_flattening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed documents, dealt out evenly: walking one costs far more than moving it."""
+    return with_parsed(spread(waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT)), "doc")
+
+
 def flatten_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write ``flat_documents``, with a column for every nested field of any document; return the main ones."""
-    documents = with_parsed(waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT), "doc")
+    documents = _for_flattening(spark, data_dir)
     main = {
         "ID": "bigint",
         "UUID": "string",
@@ -100,7 +105,7 @@ def flatten_documents(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def flatten_children(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write ``flat_connections``, with a column for every field of any connection and the site's numeric ID."""
-    elements = with_parsed(waiting_documents(spark, data_dir).selectExpr(*_LOCATED_DOCUMENT), "doc").select(
+    elements = _for_flattening(spark, data_dir).select(
         "_file",
         "_pos",
         parsed().at("ID").read("bigint").alias("_poi_id"),
