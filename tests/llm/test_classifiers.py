@@ -50,6 +50,20 @@ def test_only_insults_are_learned_and_length_neither_hides_nor_feigns_them(spark
     assert tuples(drop_toxic(docs, toxicity)) == tuples(corpus(spark, clean, "score", "restored"))
 
 
+def test_a_word_with_a_harmless_sense_counts_only_where_it_is_dense(spark):
+    rng = random.Random(2)
+
+    def with_trash(n_uses, n_words):
+        return " ".join(f"{prose(rng, n_words // n_uses)} trash" for _ in range(n_uses))
+
+    toxic = [with_trash(3, rng.randint(30, 90)) for _ in range(80)]
+    clean = [with_trash(rng.randint(1, 2), 600) for _ in range(30)] + [prose(rng, 60) for _ in range(300)]
+    labels = label_table(spark, ((n, int(n < len(toxic))) for n in range(len(toxic + clean))))
+    model = fit_toxicity_model(corpus(spark, enumerate(toxic + clean)), labels)
+    docs = corpus(spark, enumerate([with_trash(3, 45), with_trash(20, 20_000), with_trash(600, 20_000)]))
+    assert tuples(drop_toxic(docs, model), "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize(
     ("query", "label", "least_accuracy"),
     [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.95)],

@@ -1,8 +1,9 @@
-"""A toxicity score for restored text: a calibrated noisy-OR over word stems learned from labels.
+"""A toxicity score for restored text: how far its uses of toxic word stems exceed those of a clean text.
 
-Every use of a stem is an independent chance of making its document toxic, so one insult in a very
-long text is not diluted, and length alone is no evidence. A stem is the first four to eight bytes of
-a word with its closing space, so it can stand for a whole short word or for all inflections of a longer one.
+The stems are learned from labels, as those that best explain toxic texts under a noisy-OR. A stem that also
+begins harmless words is expected more often in a longer text. One that clean texts never use is not, so
+an insult is not diluted by length. A stem is the first four to eight bytes of a word with its closing
+space, so it can stand for a whole short word or for all inflections of a longer one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,22 @@ from voltlake.operators.ranking import hash_sample
 from voltlake.storage.workspace import scratch
 
 _STEM_BYTES = range(4, 9)
-# Uses of one stem in one document count up to this many.
+# In training, uses of one stem in one document count up to this many.
 _MOST_USES = 3
 # The hazard of a document without any known stem. A hazard h means a chance of 1 - exp(-h).
 _BASE_HAZARD = 0.01
 _HAZARDS = np.array([0.125, 0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0])
 _N_SELECTIONS = 3
+# The uses of any stem that even the shortest clean text is expected to have.
+_LEAST_EXPECTED = 0.01
+# A stem's rate is measured as if it had also been absent from this many words, so that one stray use counts little.
+_PRIOR_WORDS = 5000
+# The surprise, in nats, that gives a raw score of 1 - 1/e.
+_SURPRISE_SCALE = 8
 
 
 def _stem_uses(restored: pa.Array, known: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, stem and capped number of uses, for all stems or only the ``known`` ones."""
+    """Text number, stem and number of uses, for all stems or only the ``known`` ones."""
     data, offsets = arrays.utf8(restored)
     starts, ends, word_offsets = arrays.runs(data != arrays.SPACE, offsets)
     n_bytes, owner = ends - starts, arrays.owners(word_offsets)
@@ -46,13 +54,20 @@ def _stem_uses(restored: pa.Array, known: pd.Index | None = None) -> tuple[np.nd
     stems, owner = stems.view(np.int64), np.concatenate([owner[has] for has in long_enough])
     codes, stems = pd.factorize(stems) if known is None else (known.get_indexer(stems), known.to_numpy())
     pairs, uses = np.unique((owner << 32 | codes)[codes >= 0], return_counts=True)
-    return pairs >> 32, stems[pairs & 0xFFFFFFFF], np.minimum(uses, _MOST_USES)
+    return pairs >> 32, stems[pairs & 0xFFFFFFFF], uses
 
 
-def _raw_scores(hazards: pd.Series, restored: pa.Array) -> pa.Array:
-    owner, stems, uses = _stem_uses(restored, hazards.index)
-    hazard = np.bincount(owner, uses * hazards.loc[stems].to_numpy(), len(restored))
-    return pa.array(-np.expm1(-_BASE_HAZARD - hazard))
+def _n_words(restored: pa.Array) -> np.ndarray:
+    return pc.count_substring(restored, " ").to_numpy().astype(np.int64) + 1
+
+
+def _raw_scores(clean_rates: pd.Series, restored: pa.Array) -> pa.Array:
+    """From 0 to 1, the summed Poisson deviance of the stems that a text uses more often than expected."""
+    owner, stems, uses = _stem_uses(restored, clean_rates.index)
+    expected = _LEAST_EXPECTED + _n_words(restored)[owner] * clean_rates.loc[stems].to_numpy()
+    uses = np.maximum(uses, expected)
+    surprise = np.bincount(owner, uses * np.log(uses / expected) - uses + expected, len(restored))
+    return pa.array(-np.expm1(-surprise / _SURPRISE_SCALE))
 
 
 def _spelling(stem: int) -> bytes:
@@ -61,18 +76,18 @@ def _spelling(stem: int) -> bytes:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The model that restores a text, and the hazard of each stem, keyed by its bytes as an integer."""
+    """The model that restores a text, and each stem's uses per clean word, keyed by its bytes as an integer."""
 
     characters: CharacterModel
-    hazards: pd.Series
+    clean_rates: pd.Series
     calibration: Calibration
 
     def lexicon(self) -> dict[str, float]:
-        """Each stem as text, with the chance that one use makes a document toxic."""
-        return {_spelling(stem).decode(errors="replace"): -np.expm1(-hazard) for stem, hazard in self.hazards.items()}
+        """Each stem as text, with its uses per word in the clean texts that have it."""
+        return {_spelling(stem).decode(errors="replace"): rate for stem, rate in self.clean_rates.items()}
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self.calibration(_raw_scores(self.hazards, self.characters.restore(texts)).to_numpy()))
+        return pa.array(self.calibration(_raw_scores(self.clean_rates, self.characters.restore(texts)).to_numpy()))
 
     def score(self, text: Column | str) -> Column:
         """The chance, from 0 to 1, that a whole text is toxic. A null or empty text gets the lowest score."""
@@ -85,7 +100,8 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner, stems, uses = _stem_uses(texts)
             toxic = batch["label"][rows].to_numpy()[owner]
             codes, stems = pd.factorize(stems)
-            counts = [np.bincount(codes, weights).astype(np.int64) for weights in (toxic, uses * (1 - toxic))]
+            clean_uses = np.minimum(uses, _MOST_USES) * (1 - toxic)
+            counts = [np.bincount(codes, weights).astype(np.int64) for weights in (toxic, clean_uses)]
             yield pa.record_batch([stems, *counts], ["stem", "toxic_texts", "clean_uses"])
 
 
@@ -104,9 +120,26 @@ def _toxic_uses(known: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for _, texts in arrays.chunks(batch["restored"]):
             owner, stems, uses = _stem_uses(texts, known)
+            uses = np.minimum(uses, _MOST_USES)
             yield pa.record_batch({"example": _min_hashes(texts)[owner], "stem": stems, "uses": uses})
 
 
+def _clean_uses(known: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in arrays.chunks(batch["restored"]):
+            owner, stems, uses = _stem_uses(texts, known)
+            uses = np.minimum(uses, _MOST_USES)
+            yield pa.record_batch({"stem": stems, "uses": uses, "n_words": _n_words(texts)[owner]})
+
+
+def _clean_rates(examples: DataFrame, stems: pd.Index) -> pd.Series:
+    """Each stem's uses per word in the clean texts that have it. Texts in other languages would understate that."""
+    clean = examples.where("label = 0").select("restored")
+    uses = clean.mapInArrow(partial(_clean_uses, stems), "stem long, uses long, n_words long")
+    rates = uses.groupBy("stem").agg((F.sum("uses") / (F.sum("n_words") + _PRIOR_WORDS)).alias("rate"))
+    return rates.toArrow().to_pandas().set_index("stem")["rate"].reindex(stems, fill_value=0.0)
+
+
 def _candidates(examples: DataFrame, max_stems: int) -> pd.Series:
     """The uses in clean texts of the stems that promise the highest gain when taken alone."""
     counts = examples.mapInArrow(_stem_counts, "stem long, toxic_texts long, clean_uses long")
@@ -116,7 +149,7 @@ def _candidates(examples: DataFrame, max_stems: int) -> pd.Series:
     return likely.toArrow().to_pandas().set_index("stem")["clean"]
 
 
-def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series, base: float, least_gain: float) -> dict[int, float]:
+def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series, base: float, least_gain: float) -> list[int]:
     """Add the stem that raises the log-likelihood most, for as long as one raises it by ``least_gain``.
 
     A stem gains nothing from texts that earlier ones explain, which keeps out the harmless words
@@ -126,7 +159,7 @@ def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series, base: float, least_
     hazard, counts = np.full(len(names), base), uses["uses"].to_numpy()
     rows_of = uses.groupby("stem").indices
     queue = [(-np.inf, stem) for stem in sorted(rows_of)]
-    chosen = {}
+    chosen = []
     while queue:
         stem = heapq.heappop(queue)[1]
         rows = rows_of[stem]
@@ -141,27 +174,27 @@ def _select_stems(uses: pd.DataFrame, clean_uses: pd.Series, base: float, least_
         if queue and -gains[best] > queue[0][0]:
             heapq.heappush(queue, (-gains[best], stem))
         else:
-            chosen[stem] = _HAZARDS[best]
+            chosen.append(stem)
             hazard[example[rows]] = after[best]
     return chosen
 
 
-def _lexicon(uses: pd.DataFrame, clean_uses: pd.Series, n_examples: int) -> pd.Series:
+def _lexicon(uses: pd.DataFrame, clean_uses: pd.Series, n_examples: int) -> pd.Index:
     """Select several times over, without the words found so far, to find insults that only come with others.
 
     After the first time, a stem has to beat the overall share of toxic texts.
     """
     # More examples offer more stems that fit by chance.
     chance_gain = np.log1p(n_examples)
-    chosen: dict[int, float] = {}
+    chosen: list[int] = []
     toxic_share = max(uses["example"].nunique() / max(n_examples, 1), _BASE_HAZARD)
     for base, least_gain in [(_BASE_HAZARD, 1.5 * chance_gain)] + [(toxic_share, chance_gain)] * (_N_SELECTIONS - 1):
         found = tuple(map(_spelling, chosen))
         beginnings = {spelling[:size] for spelling in found for size in _STEM_BYTES}
         spellings = clean_uses.index.map(_spelling)
         is_other = np.array([not (text in beginnings or text.startswith(found)) for text in spellings], bool)
-        chosen |= _select_stems(uses[uses["stem"].isin(clean_uses.index[is_other])], clean_uses, base, least_gain)
-    return pd.Series(list(chosen.values()), pd.Index(list(chosen), np.int64), float)
+        chosen += _select_stems(uses[uses["stem"].isin(clean_uses.index[is_other])], clean_uses, base, least_gain)
+    return pd.Index(chosen, np.int64)
 
 
 def fit_toxicity_model(
@@ -181,9 +214,9 @@ def fit_toxicity_model(
         toxic = examples.where("label = 1").select("restored")
         uses = toxic.mapInArrow(partial(_toxic_uses, clean_uses.index), "example long, stem long, uses long")
         uses = uses.groupBy("example", "stem").agg(F.max("uses").alias("uses")).toArrow().to_pandas()
-        hazards = _lexicon(uses.sort_values(["example", "stem"]), clean_uses, examples.count())
-        raw = map_texts("restored", lambda: partial(_raw_scores, hazards), "double")
-        return ToxicityModel(characters, hazards, Calibration.fit(examples.select(raw.alias("raw"), "label")))
+        rates = _clean_rates(examples, _lexicon(uses.sort_values(["example", "stem"]), clean_uses, examples.count()))
+        raw = map_texts("restored", lambda: partial(_raw_scores, rates), "double")
+        return ToxicityModel(characters, rates, Calibration.fit(examples.select(raw.alias("raw"), "label")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
