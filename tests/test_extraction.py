@@ -68,6 +68,19 @@ def test_flattening_finds_rare_members_at_any_depth(spark):
     assert tuples(wide) == [(0, 50.1, "A", 1, "[]", None), (1, None, None, None, None, True)]
 
 
+def test_discovery_types_the_leaves_on_both_sides_of_a_pass(spark):
+    def nested(depth, leaf):
+        return leaf if depth == 0 else {f"d{depth}": nested(depth - 1, leaf)}
+
+    wide = flattened(spark, nested(5, [{"x": 1}]), nested(6, {}), nested(6, 1), nested(7, 1.5), nested(13, "t"), [1])
+    assert [(name.count("d"), kind) for name, kind in wide.dtypes[1:]] == [
+        (13, "string"),
+        (5, "string"),
+        (6, "string"),
+        (7, "double"),
+    ]
+
+
 def test_a_member_may_be_a_leaf_in_one_document_and_an_object_in_another(spark):
     wide = flattened(spark, {"a": 5, "x.y": 1}, {"a": {"b": "text"}, "x.y": "1 kW"}, {"a": None})
     assert wide.columns == ["pos", "a", "a_b", "x.y"]

@@ -77,6 +77,9 @@ class Json:
     def is_object(self) -> Column:
         return self._get("struct<>").isNotNull()
 
+    def is_array(self) -> Column:
+        return self._get("array<struct<>>").isNotNull()
+
     def is_string(self) -> Column:
         return F.schema_of_variant(self.variant()) == "STRING"
 

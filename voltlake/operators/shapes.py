@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -19,9 +19,6 @@ from voltlake.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A path has ".name" for each member and "[]" for each array. Dots and brackets in names are escaped.
-_ESCAPED = r"(?s)\\(.)"
-_MEMBER = re.compile(r"\.((?:[^.\\]|\\.)*)", re.DOTALL)
 _FIRST_LEVELS, _MOST_LEVELS = 6, 48
 _COLUMN_TYPES = {"boolean": "boolean", "integer": "bigint", "number": "double"}
 
@@ -48,37 +45,32 @@ def _node(path: Column, value: Column) -> Column:
     return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
-def _children(node: Column, into_arrays: bool) -> Column:
+def _children(node: Column) -> Column:
     def member(entry: Column) -> Column:
-        name = reduce(lambda text, mark: F.replace(text, F.lit(mark), F.lit(f"\\{mark}")), "\\.[", entry.key)
-        return _node(F.concat(node.path, F.lit("."), name), entry.value)
+        return _node(F.concat(node.path, F.lit("."), entry.key), entry.value)
 
     def item(value: Column) -> Column:
         return _node(F.concat(node.path, F.lit("[]")), value)
 
-    items = [F.transform(node["items"], item)] if into_arrays else []
-    return F.coalesce(F.transform(F.map_entries(node.members), member), *items, F.array())
+    return F.coalesce(F.transform(F.map_entries(node.members), member), F.transform(node["items"], item), F.array())
 
 
-def _typed_path(node: Column, integer_type: str) -> Column:
-    """The JSON type and the path in one text."""
+def _json_type(variant: Column, integer_type: str = "number") -> Column:
+    """The name of a value's JSON type. Numbers that fit a bigint are called ``integer_type``."""
     scalars = {"VOID": "null", "BOOLEAN": "boolean", "BIGINT": integer_type, "STRING": "string"}
     names = F.create_map(*(F.lit(text) for pair in scalars.items() for text in pair))
-    kind = (
-        F.when(node.members.isNotNull(), "object")
-        .when(node["items"].isNotNull(), "array")
-        .when(F.try_variant_get(node.value, "$", "string").startswith(MARK), "number")
-        .otherwise(F.coalesce(F.try_element_at(names, F.schema_of_variant(node.value)), F.lit("number")))
+    return (
+        F.when(Json(variant).is_object(), "object")
+        .when(Json(variant).is_array(), "array")
+        .when(F.try_variant_get(variant, "$", "string").startswith(MARK), "number")
+        .otherwise(F.coalesce(F.try_element_at(names, F.schema_of_variant(variant)), F.lit("number")))
     )
-    return F.concat(kind, node.path)
 
 
-def path_counts(
-    rows: DataFrame, value: Json, groups: Sequence[str] = (), into_arrays: bool = True, integer_type: str = "number"
-) -> DataFrame:
+def path_counts(rows: DataFrame, value: Json, groups: Sequence[str] = ()) -> DataFrame:
     """How often each ``path`` occurs with each ``json_type`` in the objects ``value``: ``n_values`` and ``n_docs``.
 
-    Numbers that fit a bigint count as ``integer_type``. One pass descends several levels within each row,
+    A path reads like ``Connections[].ID``. One pass descends several levels within each row,
     and only rows that go deeper still take part in the next.
     """
     pending = rows.where(value.is_object()).select(*groups, F.array(_node(F.lit(""), value.variant())))
@@ -86,10 +78,9 @@ def path_counts(
     while True:
         levels = pending.toDF(*groups, "level_0")
         for n in range(n_levels):
-            children = F.flatten(F.transform(f"level_{n}", lambda node: _children(node, into_arrays)))
-            levels = levels.withColumn(f"level_{n + 1}", children)
+            levels = levels.withColumn(f"level_{n + 1}", F.flatten(F.transform(f"level_{n}", _children)))
         nodes = F.concat(*(f"level_{n + 1}" for n in range(n_levels)))
-        found = F.transform(nodes, lambda node: _typed_path(node, integer_type))
+        found = F.transform(nodes, lambda node: F.concat(_json_type(node.value), node.path))
         # A null entry tells that the last level was not empty.
         found = F.concat(found, F.expr(f"array_repeat(string(NULL), least(size(level_{n_levels}), 1))"))
         tallies = levels.select(*groups, found.alias("found")).selectExpr(
@@ -104,13 +95,30 @@ def path_counts(
         pending = materialize(levels.select(*groups, f"level_{n_levels}")).where(F.size(f"level_{n_levels}") > 0)
         n_levels = min(2 * n_levels, _MOST_LEVELS)
     counts = reduce(DataFrame.unionByName, passes).where("entry IS NOT NULL")
-    path, json_type = "substring(entry, instr(entry, '.')) AS path", "substring_index(entry, '.', 1) AS json_type"
+    path, json_type = "substring(entry, instr(entry, '.') + 1) AS path", "substring_index(entry, '.', 1) AS json_type"
     return counts.selectExpr(*groups, path, json_type, "n_values", "n_docs")
 
 
-def plain_path(path: Column | str) -> Column:
-    """A path of :func:`path_counts` as people write it, such as ``Connections[].ID``."""
-    return F.regexp_replace(F.substr(path, F.lit(2)), _ESCAPED, "$1")
+def _leaf_types(rows: DataFrame, value: Json) -> Iterator[tuple[tuple[str, ...], str]]:
+    """Each distinct chain of member names in the objects ``value``, with the JSON type of what it ends in.
+
+    A pass follows every chain for several levels without a shuffle. Objects below those go on to the next.
+    """
+    pending = rows.select(F.array().cast("array<string>").alias("members"), value.variant().alias("inner"))
+    names = [f"name_{n}" for n in range(_FIRST_LEVELS)]
+    members = F.concat("members", F.array_compact(F.array(*names))).alias("members")
+    while True:
+        chains = pending.withColumn("leaf", F.lit(None).cast("variant"))
+        for n, name in enumerate(names):
+            below = F.explode_outer(Json(F.col("inner")).members()).alias(name, "inner")
+            chains = chains.select("members", *names[:n], "leaf", below).withColumn("leaf", F.coalesce("inner", "leaf"))
+        goes_on = Json(F.col("inner")).is_object()
+        ends = chains.withColumns({"kind": _json_type(F.col("leaf"), "integer"), "goes_on": goes_on})
+        found = ends.drop("leaf", "inner").distinct().select(members, "kind", "goes_on").collect()
+        yield from ((tuple(row.members), row.kind) for row in found if row.members)
+        if not any(row.goes_on for row in found):
+            return
+        pending = materialize(chains.where(F.size(Json(F.col("inner")).members()) > 0).select(members, "inner"))
 
 
 def discover_leaves(rows: DataFrame, value: Json, carried: Sequence[str]) -> list[Leaf]:
@@ -122,9 +130,11 @@ def discover_leaves(rows: DataFrame, value: Json, carried: Sequence[str]) -> lis
     Raises:
         ColumnCollision: two paths give exactly the same name.
     """
-    counts = path_counts(rows, value, into_arrays=False, integer_type="integer")
-    found = counts.groupBy("path").agg(F.collect_set("json_type")).collect()
-    paths = {tuple(re.sub(_ESCAPED, r"\1", name) for name in _MEMBER.findall(path)): kinds for path, kinds in found}
+    paths: dict[tuple[str, ...], set[str]] = defaultdict(set)
+    for members, kind in _leaf_types(rows, value):
+        paths[members].add(kind)
+        for depth in range(1, len(members)):
+            paths[members[:depth]].add("object")
     leaves: dict[str, Leaf] = {}
     taken = {name.upper().lower() for name in carried}
     for members, kinds in sorted(paths.items()):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from voltlake.storage.workspace import materialize, spread
 LOCATION = ("source_file", "pos")
 # In a wide table, the columns that locate a row start with an underscore so that members keep their names.
 _LOCATED_DOCUMENT = ("source_file AS _file", "pos AS _pos", "doc")
+_HOME = pa.struct({"members": pa.list_(pa.string()), "table_name": pa.string(), "column_name": pa.string()})
 COLUMNS_PER_TABLE = 1000
 
 
@@ -137,10 +139,10 @@ def _write_flat(
         for n, start in enumerate(range(0, len(leaves) or 1, COLUMNS_PER_TABLE), start=1)
     }
     homes = [(leaf.members, table, leaf.column) for table, group in groups.items() for leaf in group]
-    index = warehouse.spark.createDataFrame(homes, "members array<string>, table_name string, column_name string")
+    index = warehouse.spark.createDataFrame(pa.Table.from_struct_array(pa.array(homes, _HOME)))
     objects = rows.where(value.is_object())
-    staged = [warehouse.stage(table, shapes.flatten(objects, value, group, carried)) for table, group in groups.items()]
-    warehouse.commit(replacements=[*staged, warehouse.stage(f"{name}_columns", index.coalesce(1))])
+    wide = ((table, shapes.flatten(objects, value, group, carried)) for table, group in groups.items())
+    warehouse.write_all(*wide, (f"{name}_columns", index.coalesce(1)))
 
     def summary(table: str) -> DataFrame:
         cells = [F.col(quoted(leaf.column)).alias(leaf.name) for leaf in groups[table] if leaf.name in main]

@@ -12,7 +12,7 @@ from voltlake.functions.json_values import Json, parsed, with_parsed, without_me
 from voltlake.functions.numbers import positive
 from voltlake.operators import extract
 from voltlake.operators.joins import skew_join
-from voltlake.operators.shapes import path_counts, plain_path
+from voltlake.operators.shapes import path_counts
 from voltlake.schemas import CONNECTIONS, SITE_VALUES
 from voltlake.sources.tables import read_table, stored_connections, stored_sites, waiting_documents
 from voltlake.storage.workspace import materialize
@@ -95,7 +95,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "site_docs").select("source_file", "pos", "run_no", "doc").distinct()
     return (
         path_counts(with_parsed(documents, "doc"), parsed(), ["run_no"])
-        .groupBy(plain_path("path").alias("path"), "json_type")
+        .groupBy("path", "json_type")
         .agg(
             F.sum("n_values").alias("n_values"),
             F.sum("n_docs").alias("n_docs"),
