@@ -52,12 +52,32 @@ def test_marginals_equal_a_sum_over_all_labellings():
         ("<div>a<ul><li>b<li>c</ul>d<hr>e</div><button>go</button>", ["a", "b", "c", "d", "e"]),
         ("<![odd]>1 < 2 &amp", ["1 < 2 &"]),
         ('<p>cut <a href="of', ["cut"]),
+        ("<nav><button>menu</nav><div><button><div>go</div>on</button>text</div>", ["text"]),
+        ("<x-card>a</x-card><x-card><p>at <x-time>noon</x-time> today</p></x-card>", ["a", "at noon today"]),
     ],
 )
 def test_text_blocks(html, expected):
     assert blocks_of(html) == expected
 
 
+def test_an_unclosed_link_ends_with_the_element_around_it():
+    forest = Forest.parse(['<nav><a href="/">home</nav><p>story</p><a href="/"><p>teaser</p></a>'])
+    assert {text: n for text, n in zip(forest.text, forest.n_linked) if text} == {"home": 4, "story": 0, "teaser": 6}
+
+
+@pytest.mark.parametrize(
+    ("name", "inner"),
+    [
+        ("comments", "<h3>12 Comments</h3><p>first"),
+        ("advert", "<p>- Anzeige -<p>shoes"),
+        ("notice", "<p>This site uses cookies."),
+    ],
+)
+def test_wording_tells_as_much_as_a_name(name, inner):
+    named, unnamed = (Forest.parse([f"<p>story</p><div{label}>{inner}</div>"]) for label in (f' id="{name}"', ""))
+    assert (node_features(named) == node_features(unnamed)).all()
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <input> <svg> </svg> <a <![ <!-- &# x > </html>".split())))
 def test_any_tag_soup_has_finite_features(parts):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -34,6 +34,8 @@ _KIND_OF = {tag: kind for kind, tags in enumerate(_TAGS_BY_KIND.values()) for ta
 # Elements whose content is code, data or the face of a control, and never running text.
 _UNREAD = {"script", "style", "title", "noscript", "template", "svg", "iframe", "select", "textarea", "button"}
 _CONTROLS = {"input", "select", "textarea", "button"}
+# Within these a custom element runs on, as it does in a browser. Elsewhere it is taken for a box.
+_RUNNING_TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "figcaption"}
 # The open elements that a start tag ends although they have no end tag. Any block ends a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -55,6 +57,17 @@ _HINTS = {
     "comments": r"comments?|commentlist|repl(?:y|ies)|respon(?:d|ses?)|discuss\w*|disqus|thread|feedback",
 }
 _HINT = re.compile("|".join(f"({words})" for words in _HINTS.values()))
+# The captions with which sites open such parts, in English, German, French and Spanish.
+_CAPTIONS = {
+    "promotion": r"advert(?:isement|ising)?|sponsored(?: \w+)?|related(?: \w+)?|read (?:more|next)|share(?: this)?|"
+    r"you (?:may|might) also like|anzeige|werbung|publicité|publicidad",
+    "comments": r"(?:reader |user )?comments?|responses|replies|leave a (?:comment|reply)|"
+    r"kommentare|commentaires|comentarios",
+}
+_CAPTION = re.compile(rf"[\W\d]*+(?:{'|'.join(f'(?P<{name}>{words})' for name, words in _CAPTIONS.items())})[\W\d]*+")
+_LONGEST_CAPTION = 40
+# The stock phrases of legal and consent notices.
+_NOTICE = re.compile(r"©|all rights reserved|uses? (?:of )?cookies|privacy policy|terms of (?:use|service)")
 # A name such as has-sidebar or tag-social says what an element has or is about, and not what it is.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HINT_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
@@ -83,8 +96,11 @@ class _TreeBuilder(HTMLParser):
         self.entered: list[int] = []
         self.parts: list[str] = []
         self.n_linked = 0
-        self.in_link = self.saw_control = False
+        self.saw_control = False
+        # How many elements were open when the current link began; 0 outside links.
+        self.link_depth = 0
         self.unread: list[str] = []
+        self.n_open_unread: Counter[str] = Counter()
 
     def _add(self, kind: int, hints: int = 0, look: str = "", text: str = "", n_linked: int = 0) -> int:
         parent = self.entered[-1] if self.entered else len(self.nodes)
@@ -94,7 +110,7 @@ class _TreeBuilder(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             for tag, attributes in self.open[len(self.entered) :]:
-                look = f"{tag} {attributes.get('class')}"
+                look = f"{tag} {attributes.get('class') or ''}".rstrip()
                 self.entered.append(self._add(_KIND_OF.get(tag, 0), _hints(attributes) if attributes else 0, look))
             self._add(TEXT, text=text, n_linked=min(self.n_linked, len(text)))
         if self.saw_control and len(self.entered) == len(self.open):
@@ -105,15 +121,19 @@ class _TreeBuilder(HTMLParser):
         tag = self.open.pop()[0]
         self.n_open[tag] -= 1
         del self.entered[len(self.open) :]
+        if len(self.open) < self.link_depth:
+            self.link_depth = 0
         return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.saw_control |= tag in _CONTROLS
         if tag in _UNREAD:
+            if not self.unread:
+                self.n_open_unread.clear()
             self.unread.append(tag)
         elif self.unread:
-            return
-        elif tag in _KIND_OF or "-" in tag:
+            self.n_open_unread[tag] += 1
+        elif tag in _KIND_OF or ("-" in tag and self.open[-1][0] not in _RUNNING_TEXT):
             self.end_block()
             while self.open[-1][0] == "p" or self.open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
                 self._close_innermost()
@@ -121,16 +141,20 @@ class _TreeBuilder(HTMLParser):
                 self.open.append((tag, dict(attrs)))
                 self.n_open[tag] += 1
         elif tag == "a":
-            self.in_link = any(name == "href" for name, _ in attrs)
+            self.link_depth = len(self.open) if any(name == "href" for name, _ in attrs) else 0
         elif tag == "br":
             self.parts.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.unread:
             del self.unread[len(self.unread) - 1 - self.unread[::-1].index(tag) :]
+        elif self.unread and (self.n_open_unread[tag] or tag == "p"):
+            self.n_open_unread[tag] -= 1
         elif tag == "a":
-            self.in_link = False
-        elif self.n_open[tag] and not self.unread:
+            self.link_depth = 0
+        elif self.n_open[tag]:
+            # A control that was never closed ends with the element around it.
+            self.unread.clear()
             self.end_block()
             while self._close_innermost() != tag:
                 pass
@@ -138,7 +162,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.unread:
             self.parts.append(data)
-            self.n_linked += self.in_link * len(data)
+            self.n_linked += len(data) if self.link_depth else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class raises on the kinds that it does not know."""
@@ -179,10 +203,23 @@ def levels(depth: np.ndarray) -> list[np.ndarray]:
     return np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth)))[1:-1]
 
 
+def _hints_of_wording(forest: Forest, n_blocks: np.ndarray, has_twin: np.ndarray) -> Iterator[tuple[str, int]]:
+    """The boxes that open with a telling caption, or hold nothing but a notice, each with its kind of hint."""
+    blocks, boxes = np.flatnonzero(forest.kind == TEXT), np.flatnonzero(forest.kind == KINDS.index("box"))
+    for box, first in zip(boxes.tolist(), blocks[np.searchsorted(blocks, boxes)].tolist()):
+        opening = forest.text[first]
+        # Of nested boxes that open alike, a caption belongs to the innermost.
+        if len(opening) <= _LONGEST_CAPTION and n_blocks[box + 1] == 1 and forest.kind[box + 1] != forest.kind[box]:
+            if forest.kind[box + 1] != KINDS.index("headline") and (caption := _CAPTION.fullmatch(opening.lower())):
+                yield caption.lastgroup, box
+        if n_blocks[box] == 1 < n_blocks[forest.parent[box]] and not has_twin[box] and _NOTICE.search(opening.lower()):
+            yield "notice", box
+
+
 def node_features(forest: Forest) -> np.ndarray:
     """What each node is, what its attributes say, what it holds, and where it lies from headline and densest text."""
     parent, page, by_depth = forest.parent, forest.page, levels(forest.depth)
-    node = np.arange(len(parent))
+    node, root = np.arange(len(parent)), np.searchsorted(page, page)
 
     def below(values: np.ndarray) -> np.ndarray:
         totals = values.astype(float)
@@ -197,15 +234,22 @@ def node_features(forest: Forest) -> np.ndarray:
         return totals
 
     def best_of_page(scores: np.ndarray) -> np.ndarray:
-        return np.lexsort((-scores, page))[np.searchsorted(page, page)]
+        return np.lexsort((-scores, page))[root]
 
     is_kind = {name: forest.kind == kind for kind, name in enumerate(KINDS)}
     hinted = {name: forest.hints >> bit & 1 == 1 for bit, name in enumerate([*_HINTS, "hidden"])}
     length = np.array([len(text) for text in forest.text])
     n_chars, n_plain, n_blocks = below(length), below(length - forest.n_linked), below(is_kind["text"])
     link_share = 1 - n_plain / n_chars
+    # Twins are children of one element that are equal in tag and class.
+    firsts: dict[tuple[int, str], int] = {}
+    first_twin = np.array([firsts.setdefault(key, n) for n, key in enumerate(zip(parent.tolist(), forest.look))], int)
+    has_twin = np.bincount(first_twin)[first_twin] > 1
+    for name, box in _hints_of_wording(forest, n_blocks, has_twin):
+        hinted[name][box] = True
 
-    in_story = above(is_kind["article"] | is_kind["main"] | hinted["story"]) > 0
+    is_story = is_kind["article"] | is_kind["main"] | hinted["story"]
+    in_story = above(is_story) > 0
     is_masthead = (is_kind["header"] | hinted["header"]) & ~in_story
     warnings = [hinted[name] for name in ("furniture", "promotion", "notice", "comments", "hidden")]
     is_suspect = np.any([is_kind["furniture"], is_masthead, *warnings], axis=0)
@@ -216,16 +260,17 @@ def node_features(forest: Forest) -> np.ndarray:
     holds_headline = has_headline & (below(node == headline) > 0)
 
     # The core is the element with most unlinked text in single-block children. That right after the headline
-    # counts most, and that before it least.
+    # counts most, and that before it least. Its twins belong to it if they have a class.
     blocks_so_far = np.cumsum(is_kind["text"])
     nearness = np.where(before_headline, 0.05, 1 / (1 + has_headline * np.abs(blocks_so_far - blocks_so_far[headline])))
     weight = np.minimum(n_plain, 200) * (n_blocks == 1) * (parent != node) * (node != headline) * trust * nearness
     core = best_of_page(np.bincount(parent, weight, len(node)) * (n_blocks > 1))
-    holds_core, in_core = below(node == core) > 0, above(node == core) > 0
-    holds_both = holds_core & (holds_headline | ~has_headline)
+    has_class = np.array([" " in look for look in forest.look], bool)
+    is_core = (node == core) | (first_twin == first_twin[core]) & has_class & (link_share < 0.2) & ~is_suspect
+    n_cores = below(is_core)
+    holds_core, in_core = n_cores > 0, above(is_core) > 0
+    holds_both = (n_cores == n_cores[root]) & (holds_headline | ~has_headline)
     is_joint = holds_both & (below(holds_both) == 1)
-    twins = Counter(zip(parent.tolist(), forest.look))
-    has_twin = np.array([twins[key] > 1 for key in zip(parent.tolist(), forest.look)], bool)
     is_only_child = n_blocks == n_blocks[parent]
     n_headings = below(is_kind["heading"])
 
@@ -233,6 +278,8 @@ def node_features(forest: Forest) -> np.ndarray:
         *is_kind.values(),
         *hinted.values(),
         above(is_suspect & ~holds_core) > 0,
+        above((hinted["comments"] | is_kind["furniture"]) & ~holds_headline) > 0,
+        above(is_suspect & ~holds_headline & (below(is_story & ~is_suspect) == 0)) > 0,
         above(is_masthead & ~holds_core) > 0,
         above(is_kind["form"] & ~holds_core) > 0,
         (below(forest.has_control) > 0) & ~holds_core,
@@ -253,5 +300,7 @@ def node_features(forest: Forest) -> np.ndarray:
         holds_both & ~is_joint,
         above(is_joint) > 0,
     ]
-    page_share = n_plain / np.maximum(n_plain[np.searchsorted(page, page)], 1)
-    return np.column_stack([*flags, link_share, page_share, np.log1p(np.minimum(n_plain / n_blocks, 400)) / 6])
+    page_share = n_plain / np.maximum(n_plain[root], 1)
+    n_trusted = below((length - forest.n_linked) * (above(is_suspect) == 0))
+    shares = [link_share, page_share, n_trusted / np.maximum(n_trusted[root], 1)]
+    return np.column_stack([*flags, *shares, np.log1p(np.minimum(n_plain / n_blocks, 400)) / 6])
