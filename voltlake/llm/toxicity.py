@@ -38,8 +38,8 @@ _N_SELECTIONS = 3
 _LEAST_EXPECTED = 0.01
 # A stem's rate is measured as if it had also been absent from this many words, so that one stray use counts little.
 _PRIOR_WORDS = 5000
-# The surprise, in nats, that gives a raw score of 1 - 1/e.
-_SURPRISE_SCALE = 8
+# The surprise, in nats, that gives a raw score of 1 - 1/e. One unambiguous insult then scores nearly as high as two.
+_SURPRISE_SCALE = 2
 
 
 def _stem_uses(restored: pa.Array, known: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
