@@ -1,11 +1,13 @@
 import random
 import re
+from itertools import product
 
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, corpus, last_row_of_distances, long_text, prose, smallest_reachable
 from tests.support import by_key, tuples
-from voltlake.llm.line_dedup import MIN_SIMILARITY, dedup_lines, drop_repeated_lines, line_signature, repeated_lines
+from voltlake.llm.edit_distance import edit_distances
+from voltlake.llm.line_dedup import MIN_SIMILARITY, dedup_lines, drop_repeated_lines, repeated_lines
 
 
 def with_typos(rng, line, n):
@@ -20,14 +22,11 @@ def test_groups_equal_those_of_all_pairs(spark, block_items):
     rng = random.Random(2)
     originals = [prose(rng, rng.randint(3, 9)) for _ in range(12)]
     lines = [with_typos(rng, line, rng.randint(0, 5)) for line in rng.choices(originals, [20] + [1] * 11, k=160)]
-    signed = corpus(spark, enumerate(lines)).withColumn("blocks", line_signature("text").blocks)
-    blocks = {n: set(values) - {0} for n, values in by_key(signed, "doc_id", "blocks").items()}
     forms = [" ".join(re.findall(r"\w+", line)) for line in lines]
 
     def is_link(a, b):
         budget = round((1 - MIN_SIMILARITY) * max(len(forms[a]), len(forms[b])), 6)
-        is_near = blocks[a] & blocks[b] and last_row_of_distances(forms[a], forms[b], anchored=True)[-1] <= budget
-        return forms[a] == forms[b] or is_near
+        return last_row_of_distances(forms[a], forms[b], anchored=True)[-1] <= budget
 
     firsts = smallest_reachable(range(len(lines)), is_link)
     docs = corpus(spark, ((n, "\n".join(lines[4 * n : 4 * n + 4])) for n in range(40)))
@@ -35,7 +34,7 @@ def test_groups_equal_those_of_all_pairs(spark, block_items):
     assert found == [(*divmod(n, 4), *divmod(first, 4)) for n, first in firsts.items() if n != first]
 
 
-def test_nearly_all_edited_lines_go_and_no_other(spark):
+def test_all_edited_lines_go_and_no_other(spark):
     rng = random.Random(3)
     originals = [prose(rng, rng.randint(12, 80)) for _ in range(300)]
     typos = [with_typos(rng, line, 1) for line in originals[:150]]
@@ -43,7 +42,28 @@ def test_nearly_all_edited_lines_go_and_no_other(spark):
     removed = by_key(dedup_lines(corpus(spark, enumerate(originals + typos + reworded))), "doc_id", "n_removed")
     assert not any(removed[n] for n in range(300))
     assert sum(removed[n] for n in range(300, 450)) == 150
-    assert sum(removed[n] for n in range(450, 600)) >= 0.9 * 150
+    assert sum(removed[n] for n in range(450, 600)) == 150
+
+
+@pytest.mark.parametrize("block_chars", [1 << 23, 1 << 15])
+def test_long_lines_go_down_to_the_least_similarity_and_no_further(spark, block_chars):
+    rng = random.Random(5)
+    lines, expected = [], []
+    for n_words, share, kind in product([8, 30, 120, 500], [0.03, 0.08, 0.12, 0.15, 0.19], range(4)):
+        original = prose(rng, n_words)
+        letters, n_edits = list(original), int(share * len(original))
+        inner = [place for place in range(1, len(original)) if " " not in original[place - 1 : place + 1]]
+        # The typos are made up for the test, and spread evenly so that they spoil as much as they can.
+        for nth in range(n_edits):
+            place = inner[nth * len(inner) // n_edits]
+            added = f"{letters[place]}q"
+            letters[place] = ["q", "", added, added if 2 * nth < n_edits else ""][kind]
+        lines += [original, "".join(letters)]
+        if edit_distances(*lines[-2:], anchored=True)[-1] <= 15 * max(map(len, lines[-2:])) // 100:
+            expected.append((len(lines) - 1, len(lines) - 2))
+    assert 64 <= len(expected) < 80
+    found = repeated_lines(corpus(spark, enumerate(lines)), block_chars=block_chars)
+    assert tuples(found, "doc_id", "kept_doc_id") == expected
 
 
 def test_odd_rows_spelling_blank_lines_and_long_lines(spark):

@@ -1,9 +1,11 @@
 """Removes lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line's *form* is its words in lower case, without punctuation. Its SimHash has twelve blocks, and each
-distinct character 4-gram votes on the bits of one block only. By the pigeonhole principle, forms that
-differ in fewer than twelve grams agree in a block; so do most that differ in a word or two.
-Two forms link if they agree in a block that is not blank and their edit similarity is high enough.
+A line's *form* is its words in lower case, without punctuation. Two forms link if their edit similarity
+is high enough, whatever their length and wherever the edits lie.
+
+Close copies are linked first, by SimHash, which connects a crowd of them at linear cost. The hash has twelve
+blocks, and each distinct character 4-gram votes on the bits of one block only, so a small edit leaves
+whole blocks unchanged. The exhaustive search of ``edit_join`` then finds every link between those groups.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 
 from voltlake.llm import arrays
 from voltlake.llm.edit_distance import within_edits
+from voltlake.llm.edit_join import BLOCK_CHARS, edit_budget, missing_links
 from voltlake.llm.frames import broadcast_if_few, map_texts, row_key, spare_name, store
 from voltlake.llm.linking import BLOCK_ITEMS, neighbourhoods, similar_groups
+from voltlake.operators.graph import connected_components
 from voltlake.storage.workspace import scratch
 
 MIN_SIMILARITY = 0.85
@@ -86,10 +90,18 @@ def line_signature(line: Column | str) -> Column:
     return map_texts(line, lambda: _signatures, "struct<node: long, blocks: array<long>>")
 
 
+def _spelled(points: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    text, bounds = arrays.spelled(points), offsets.tolist()
+    return pa.array([text[start:end].rstrip() for start, end in zip(bounds, bounds[1:])], pa.string())
+
+
+def _plain_forms(lines: pa.Array) -> pa.Array:
+    return _spelled(*_forms(lines))
+
+
 def _spelled_forms(lines: pa.Array) -> pa.Array:
     points, offsets = _forms(lines)
-    text, bounds = arrays.spelled(points), offsets.tolist()
-    forms = pa.array([text[start:end].rstrip() for start, end in zip(bounds, bounds[1:])], pa.string())
+    forms = _spelled(points, offsets)
     return pa.StructArray.from_arrays([forms, arrays.matrix_rows(_simhashes(points, offsets))], ["form", "blocks"])
 
 
@@ -97,14 +109,14 @@ class EditJudge:
     """Links the forms of a tile that share a block and need few edits for the length of the longer."""
 
     def __init__(self, min_similarity: float, forms: Sequence[str], blocks: Sequence[np.ndarray]):
-        self.edit_share, self.forms, self.blocks = 1 - min_similarity, forms, np.array(blocks)
+        self.min_similarity, self.forms, self.blocks = min_similarity, forms, np.array(blocks)
 
     def partners(self, item: int, others: np.ndarray, is_apart: Callable[[int], bool]) -> Iterator[int]:
         form, blocks = self.forms[item], self.blocks[item]
         n_shared = ((self.blocks[others] == blocks) & (blocks != 0)).sum(axis=1)
         likeliest_first = others[np.argsort(-n_shared)[: np.count_nonzero(n_shared)]]
         for other in filter(is_apart, likeliest_first.tolist()):
-            budget = int(self.edit_share * max(len(form), len(self.forms[other])) + 1e-9)
+            budget = int(edit_budget(max(len(form), len(self.forms[other])), self.min_similarity))
             if within_edits(form, self.forms[other], budget):
                 yield other
 
@@ -118,8 +130,8 @@ def _line_key() -> Column:
     return F.xxhash64("row_key", "line_no")
 
 
-def _linked_forms(lines: DataFrame, occurrences: DataFrame, min_similarity: float, block_items: int) -> DataFrame:
-    """The ``component`` of every form, its ``node``, that links with another. Only candidates are read again."""
+def _close_copies(lines: DataFrame, occurrences: DataFrame, min_similarity: float, block_items: int) -> DataFrame:
+    """The ``component`` of every form, its ``node``, that links with another with which it shares a block."""
     postings = occurrences.select("node", F.explode("blocks").alias("token")).where("token != 0")
     members = neighbourhoods(postings)
     forms = occurrences.groupBy("node").agg(F.min(_line_key()).alias("key"), (-F.count("*")).alias("oddness"))
@@ -131,8 +143,31 @@ def _linked_forms(lines: DataFrame, occurrences: DataFrame, min_similarity: floa
     return similar_groups(members, items, partial(EditJudge, min_similarity), block_items)
 
 
+def _labelled_forms(lines: DataFrame, occurrences: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``text`` and ``size`` of every form, with its group of close copies as ``label``."""
+    firsts = occurrences.groupBy("node").agg(F.min(_line_key()).alias("key"))
+    labels = store(firsts.join(copies, "node", "left").select("key", F.coalesce("component", "node").alias("label")))
+    found = lines.select(_line_key().alias("key"), "line").join(broadcast_if_few(labels), "key").dropDuplicates(["key"])
+    spelled = found.select("label", map_texts("line", lambda: _plain_forms, "string").alias("text"))
+    return spelled.withColumn("size", F.length("text"))
+
+
+def _linked_forms(
+    lines: DataFrame, occurrences: DataFrame, min_similarity: float, block_items: int, block_chars: int
+) -> DataFrame:
+    """The ``component`` of every form, its ``node``, that links with another."""
+    with scratch(lines.sparkSession) as keep:
+        copies = keep(_close_copies(lines, occurrences, min_similarity, block_items))
+    with scratch(lines.sparkSession) as keep:
+        links = missing_links(store(_labelled_forms(lines, occurrences, copies)), min_similarity, block_chars)
+        return keep(connected_components(links.union(copies.select("component", "node"))))
+
+
 def repeated_lines(
-    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, block_items: int = BLOCK_ITEMS
+    docs: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    block_items: int = BLOCK_ITEMS,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Every line but the first of its connected group, with the line that stays in its place.
 
@@ -143,7 +178,7 @@ def repeated_lines(
     with scratch(docs.sparkSession) as keep:
         signed = lines.withColumn("line", line_signature("line")).select("doc_id", "row_key", "line_no", "line.*")
         occurrences = store(signed.where("node IS NOT NULL"))
-        linked = store(_linked_forms(lines, occurrences, min_similarity, block_items))
+        linked = _linked_forms(lines, occurrences, min_similarity, block_items, block_chars)
         place = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "line_no", "row_key").alias("place")
         grouped = occurrences.join(broadcast_if_few(linked), "node", "left")
         grouped = grouped.select(F.coalesce("component", "node").alias("component"), place)
