@@ -66,6 +66,20 @@ def test_long_lines_go_down_to_the_least_similarity_and_no_further(spark, block_
     assert tuples(found, "doc_id", "kept_doc_id") == expected
 
 
+def test_short_lines_are_grouped_as_by_all_pairs(spark):
+    rng = random.Random(6)
+    originals = ["".join(rng.choices("abcdeé漢", k=length)) for length in range(5, 31) for _ in range(3)]
+    # The typos are made up for the test.
+    lines = originals + [with_typos(rng, line, n) for line in originals for n in {1, len(line) // 7}]
+
+    def is_link(a, b):
+        return edit_distances(lines[a], lines[b], anchored=True)[-1] <= 15 * max(len(lines[a]), len(lines[b])) // 100
+
+    firsts = smallest_reachable(range(len(lines)), is_link)
+    found = tuples(repeated_lines(corpus(spark, enumerate(lines))), "doc_id", "kept_doc_id")
+    assert found == [(n, first) for n, first in firsts.items() if n != first]
+
+
 def test_odd_rows_spelling_blank_lines_and_long_lines(spark):
     long = long_text(40_000)
     edited = with_typos(random.Random(4), long, 1)

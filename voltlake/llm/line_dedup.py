@@ -32,6 +32,7 @@ N_BLOCKS = 12
 _BLOCK_BITS = 40
 _GRAM_LENGTH = 4
 # A block with fewer votes would match unrelated lines. It stays blank, which is written as 0.
+# Short lines have few other blocks or none, and are linked by the exhaustive search.
 _LEAST_VOTES = 3
 _MOST_VOTES_PER_BYTE = 255
 
