@@ -2,6 +2,7 @@
 
 An item that may have ``k`` errors is split into ``k + 1`` pieces, one of which must survive any ``k`` edits.
 Only the surroundings of exact hits of pieces are verified, so no match is missed and nothing is shuffled.
+A long passage quoted from an item can count as well, and is looked up by the hash of its words.
 Words are runs of letters, marks and digits, compared without case.
 """
 
@@ -22,6 +23,8 @@ from voltlake.llm.frames import map_texts, store
 
 ERROR_RATE = 0.2
 BLOCK_BYTES = 16 << 20
+# Unrelated texts hardly ever share so many words in a row.
+PASSAGE_WORDS = 13
 
 # An item's budget is lowered until its pieces have this many words, since fewer occur everywhere.
 _LEAST_PIECE_WORDS = 3
@@ -49,6 +52,12 @@ def _keys(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield size, keys
 
 
+def _passages(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position and the hash of every run of ``size`` words within one text."""
+    at = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - size + 1, 0))
+    return at, reduce(arrays.chain, (words[at + nth] for nth in range(size)))
+
+
 def _filter_slots(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
@@ -66,8 +75,8 @@ def _merged(spans: set[tuple[int, int]]) -> list[list[int]]:
 class PieceIndex:
     """The pieces of a block of benchmark items, sorted by key, behind a table that rules out most keys at once."""
 
-    def __init__(self, item_ids: list[int | None], texts: pa.Array, error_rate: float):
-        self.item_ids = item_ids
+    def __init__(self, item_ids: list[int | None], texts: pa.Array, error_rate: float, passage_words: int | None):
+        self.item_ids, self.passage_words = item_ids, passage_words
         parts = [_words(chunk)[:2] for _, chunk in arrays.chunks(texts)] or [_words(texts)[:2]]
         self.words = np.concatenate([words for words, _ in parts])
         sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
@@ -86,6 +95,11 @@ class PieceIndex:
         self.key_sizes = set(key_size.tolist())
         self.may_be_key = np.zeros(1 << _FILTER_BITS, bool)
         self.may_be_key[_filter_slots(keys)] = True
+        if passage_words:
+            at, keys = _passages(self.words, self.offsets, passage_words)
+            order = np.argsort(keys)
+            self.passage_keys, self.passage_places = keys[order], at[order]
+            self.may_be_key[_filter_slots(keys)] = True
 
     def _hits(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """For every exact hit of a piece: the text, the item, and the word at which the item would begin."""
@@ -97,6 +111,17 @@ class PieceIndex:
                 text = np.searchsorted(offsets, at, "right") - 1
                 yield from zip(text.tolist(), self.items[piece].tolist(), (at - self.places[piece]).tolist())
 
+    def _quotes(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """Each text and item that have a passage in common."""
+        if not self.passage_words:
+            return set()
+        at, keys = _passages(words, offsets, self.passage_words)
+        likely = self.may_be_key[_filter_slots(keys)]
+        first, end = (np.searchsorted(self.passage_keys, keys[likely], side) for side in ("left", "right"))
+        text = np.searchsorted(offsets, np.repeat(at[likely], end - first), "right") - 1
+        item = np.searchsorted(self.offsets, self.passage_places[arrays.ranges(first, end - first)], "right") - 1
+        return set(zip(text.tolist(), item.tolist()))
+
     def matches(self, texts: pa.Array) -> pa.Array:
         words, offsets, starts, ends = _words(texts)
         origins = defaultdict(set)
@@ -104,10 +129,14 @@ class PieceIndex:
             origins[text, item].add(origin)
 
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for (text, item), places in sorted(origins.items()):
+        quotes = self._quotes(words, offsets)
+        for text, item in sorted(origins.keys() | quotes):
             pattern, budget = self.words[self.offsets[item] : self.offsets[item + 1]].tolist(), self.budgets.item(item)
             first, last = offsets[text : text + 2].tolist()
-            spans = {(max(place - budget, first), min(place + len(pattern) + budget, last)) for place in places}
+            if (text, item) in quotes:
+                spans, budget = {(first, last)}, len(pattern)
+            else:
+                spans = {(max(at - budget, first), min(at + len(pattern) + budget, last)) for at in origins[text, item]}
             near = [
                 (match[0], start + match[1], start + match[2])
                 for start, end in _merged(spans)
@@ -119,7 +148,9 @@ class PieceIndex:
         return pa.array(found, pa.list_(_MATCH))
 
 
-def _matches_by_block(benchmark: DataFrame, error_rate: float, block_bytes: int) -> Iterator[Column]:
+def _matches_by_block(
+    benchmark: DataFrame, error_rate: float, block_bytes: int, passage_words: int | None
+) -> Iterator[Column]:
     """The matches in ``text``, for one block of about ``block_bytes`` of items after another."""
     if not 0 <= error_rate < 1:
         raise ValueError(f"error_rate must be at least 0 and below 1, not {error_rate}")
@@ -128,24 +159,29 @@ def _matches_by_block(benchmark: DataFrame, error_rate: float, block_bytes: int)
 
     def matches(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        index = PieceIndex(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), error_rate)
+        index = PieceIndex(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), error_rate, passage_words)
         return map_texts("text", lambda: index.matches, _MATCHES)
 
     return map(matches, range(n_blocks))
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_bytes: int = BLOCK_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """One row for each row of ``docs`` and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     A document holds an item if a run of its words is within ``error_rate`` edits per word of the item.
+    With ``passage_words``, so many consecutive words of the item suffice too, whatever became of the rest.
     The row has ``doc_id``, ``item_id``, ``n_edits``, ``item_words``, and the ``start`` and ``end`` in code
     points of the nearest run, the first on a tie. Items of fewer than three words match nothing, and
     repeated items count once. The corpus is scanned once for every ``block_bytes`` of benchmark text.
     """
     found: list[DataFrame] = []
-    for matches in _matches_by_block(benchmark, error_rate, block_bytes):
+    for matches in _matches_by_block(benchmark, error_rate, block_bytes, passage_words):
         # Finishing one block before the next begins keeps only their two indexes in memory.
         found[-1:] = map(store, found[-1:])
         found.append(docs.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches")))
@@ -153,9 +189,13 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_bytes: int = BLOCK_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    for block, matches in enumerate(_matches_by_block(benchmark, error_rate, block_bytes)):
+    for block, matches in enumerate(_matches_by_block(benchmark, error_rate, block_bytes, passage_words)):
         docs = (store(docs) if block else docs).where(F.size(matches) == 0)
     return docs

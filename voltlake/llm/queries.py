@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm.decontamination import find_contamination
+from voltlake.llm.decontamination import PASSAGE_WORDS, find_contamination
 from voltlake.llm.jaccard import jaccard_components
 from voltlake.llm.line_dedup import dedup_lines
 from voltlake.llm.packing import cut_pieces, pack_pieces
@@ -111,8 +111,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which documents hold which benchmark items, and where."""
-    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """List which documents hold which benchmark items, or long passages of them, and where."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark, passage_words=PASSAGE_WORDS)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
