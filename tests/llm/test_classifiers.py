@@ -43,6 +43,14 @@ def test_disguised_words_are_restored_and_plain_ones_left_alone(spark, toxicity)
     assert [text for _, text in restored] == [*(f"bako {word} tisul" for word in DISGUISES.values()), plain, ""]
 
 
+def test_a_long_spaced_passage_is_restored_without_breaking_a_word(spark, toxicity):
+    # The spaced insults are made up for the test.
+    passages = [["scum"] * n + ["stupid", "idiot"] * 30 for n in range(6)]
+    docs = corpus(spark, enumerate(" ".join("".join(passage)) for passage in passages))
+    restored = tuples(docs.select("doc_id", toxicity.characters.restored("text")))
+    assert [text.split() for _, text in restored] == passages
+
+
 def test_only_insults_are_learned_and_length_neither_hides_nor_feigns_them(spark, toxicity):
     assert all(any(f"{word} ".startswith(stem) for word in INSULTS) for stem in toxicity.lexicon())
     clean = [*ODD_ROWS, (7, long_text()), (8, "1$ " * 5000 + "7" * 5000)]

@@ -44,8 +44,6 @@ _SEPARATOR_COST = 2 * _NAT
 _REPEAT_COST = 2 * _NAT
 # Two neighbouring characters that together cost more than this under their plain reading are in doubt.
 _SURPRISE = 12 * _NAT
-# A longer stretch in doubt is decoded in pieces of this length.
-_LATTICE_LENGTH = 96
 
 # The model's symbols are the word boundary 0, the letters a to z, and five classes for all other letters.
 _BITS = 5
@@ -107,10 +105,7 @@ def _doubtful_spans(points: np.ndarray, plain: np.ndarray, costs: np.ndarray) ->
 
     starts, ends, _ = arrays.runs(~gap | doubtful, np.array([0]))
     chosen = np.unique(np.searchsorted(starts, np.flatnonzero(doubtful), "right") - 1)
-    starts, ends = starts[chosen], ends[chosen]
-    n_pieces = (ends - starts) // _LATTICE_LENGTH + 1
-    firsts = np.repeat(starts, n_pieces) + arrays.ranges(0, n_pieces) * _LATTICE_LENGTH
-    return firsts, np.minimum(firsts + _LATTICE_LENGTH - 1, np.repeat(ends, n_pieces))
+    return starts[chosen], ends[chosen]
 
 
 def _viterbi(points: np.ndarray, plain: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -136,7 +131,7 @@ def _viterbi(points: np.ndarray, plain: np.ndarray, costs: np.ndarray) -> np.nda
         context = np.where(dropped, context[parent], gram % (1 << _CONTEXT_BITS) * (symbol > 0)) * ~is_last[path]
 
         state = lattice[parent] << _CONTEXT_BITS | context
-        order = np.argsort(state << 20 | total, kind="stable")
+        order = np.argsort(state * (total.max() + 1) + total, kind="stable")
         best = order[np.diff(state[order], prepend=-1) != 0]
         lattice, context, total, ended = lattice[parent[best]], context[best], total[best], is_last[path[best]]
         steps.append((parent[best], at[path[best]], reading[best], np.flatnonzero(ended)))
