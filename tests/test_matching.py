@@ -68,6 +68,18 @@ def test_more_evidence_bridges_more_distance(spark, tmp_path, work_dir):
     assert by_key(warehouse.read("place_connections"), "id", "place_uuid") == {1: "a2", 2: "a2", 3: "a2", 4: None}
 
 
+def test_sites_that_match_each_other_need_not_match_the_best_described_one(spark, tmp_path):
+    sites = [
+        entry("a1", 1, 0, "Harbour Hotel", "5 Quay Street", "Volt"),
+        entry("a2", 1, 20, address="12 Station Road"),
+        entry("a3", 1, 40, address="12 Staton Road"),
+        *(entry(f"c{n}", 3, 110 * n, "Town Museum") for n in (1, 2, 3)),
+    ]
+    matches = match_duplicate_sites(spark, write_tables(tmp_path, stored_pois=sites))
+    merged = tuples(matches.where("poi_uuid != place_uuid"), "poi_uuid", "place_uuid")
+    assert merged == [("a3", "a2"), ("c2", "c1"), ("c3", "c1")]
+
+
 def test_planted_duplicates_are_found_among_close_neighbours(spark, tmp_path):
     chance = random.Random(1)
 

@@ -3,7 +3,9 @@
 The more two sites agree in, the further apart they may be. Each rule turns a site into keys that
 similar sites share, and sites with a common key are chained by distance. Every site of a chain is then
 weighed against the chain's best-described one: it must be within the rule's distance of it, and agree
-with it in more than it contradicts it. So a pile of sites at one spot costs no more than its number of rows.
+with it in more than it contradicts it. A site that fails is weighed against all others of its chain that
+are near it, and must then also agree in title or address. So a pile of copies costs its number of rows,
+and only a pile of unlike sites costs its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from voltlake.operators.graph import connected_components
 from voltlake.operators.joins import skew_join
 from voltlake.operators.proximity import chain_points, not_alone
 from voltlake.operators.spatial import BoxIndex
-from voltlake.storage.workspace import materialize
+from voltlake.storage.workspace import materialize, spread
 
 
 @dataclass(frozen=True)
@@ -114,30 +116,46 @@ def match_sites(sites: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def _agreement(name: str) -> Column:
-    """1 if a site agrees with its ``anchor`` in a piece of evidence, -1 if it contradicts it, else 0."""
-    own, other = F.col(f"site.{name}"), F.col(f"anchor.{name}")
+    """1 if a site agrees with its ``partner`` in a piece of evidence, -1 if it contradicts it, else 0."""
+    own, other = F.col(f"site.{name}"), F.col(f"partner.{name}")
     same_numbers = F.regexp_replace(own, r"\D", "") == F.regexp_replace(other, r"\D", "")
     n_typos = F.levenshtein(own, other, _MOST_TYPOS)
     verdict = F.when(own.isNull() | other.isNull(), 0).when(same_numbers & n_typos.between(0, F.length(own) / 5), 1)
     if name == "title":
-        n_shared = F.size(F.array_intersect("site.words", "anchor.words"))
-        verdict = verdict.when(2 * n_shared >= F.size(F.array_union("site.words", "anchor.words")), 1)
+        n_shared = F.size(F.array_intersect("site.words", "partner.words"))
+        verdict = verdict.when(2 * n_shared >= F.size(F.array_union("site.words", "partner.words")), 1)
     return verdict.otherwise(-1)
 
 
+def _with_neighbours(sites: DataFrame, members: DataFrame, reach: Column) -> DataFrame:
+    """Each of ``sites`` with every ``partner`` in its chain that may be within ``reach``; of equal ones, the first."""
+    looks = [f"site.{name}" for name in (*POSITION, "title", "address", "operator")]
+    partners = members.groupBy("chain", "rule_no", *looks).agg(F.expr("min_by(site, poi_uuid) AS partner"))
+    cells = {axis: F.floor(value / F.greatest(reach, F.lit(1.0))) for axis, value in geo.cartesian().items()}
+    seekers = spread(sites).select("*", *(f"site.{axis}" for axis in POSITION))
+    for axis, cell in cells.items():
+        seekers = seekers.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn(axis, cell + F.col("step"))
+    return skew_join(seekers, partners.withColumns(cells).select("chain", *cells, "partner"), ["chain", *cells])
+
+
 def _confirmed(chains: DataFrame, described: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Links ``src``-``dst``, in both directions, between each chain's anchor and the sites that bear comparison."""
+    """Links ``src``-``dst``, in both directions, between the sites of a chain that bear comparison."""
     sites = described.select("poi_uuid", F.struct(*described.columns).alias("site"))
     members = chains.join(sites, "poi_uuid")
     gaps = "struct(int(isnull(site.title)) + int(isnull(site.address)) + int(isnull(site.operator)), poi_uuid)"
-    pairs = skew_join(members, members.groupBy("chain").agg(F.expr(f"min_by(site, {gaps}) AS anchor")), "chain")
+    anchors = members.groupBy("chain").agg(F.expr(f"min_by(site, {gaps}) AS partner"))
+    pairs = materialize(skew_join(members, anchors, "chain"))
 
-    distance = geo.great_circle_m(*(F.col(f"{side}.{axis}") for side in ("site", "anchor") for axis in POSITION))
+    distance = geo.great_circle_m(*(F.col(f"{side}.{axis}") for side in ("site", "partner") for axis in POSITION))
     verdicts = [_agreement(name) for name in ("title", "address", "operator")]
-    is_near = distance <= F.lit([float(rule.within_m) for rule in rules])[F.col("rule_no")]
-    is_credible = (F.least(*verdicts) >= 0) | (sum(verdicts) > 0)
-    confirmed = pairs.where((F.col("poi_uuid") != F.col("anchor.poi_uuid")) & is_near & is_credible)
-    both_ways = "stack(2, poi_uuid, anchor.poi_uuid, anchor.poi_uuid, poi_uuid) AS (src, dst)"
+    reach = F.lit([float(rule.within_m) for rule in rules])[F.col("rule_no")]
+    is_match = (distance <= reach) & ((F.least(*verdicts) >= 0) | (sum(verdicts) > 0))
+    # Two sites that both match the anchor are connected through it, and need no comparison.
+    late_pairs = _with_neighbours(pairs.where(~is_match).drop("partner"), pairs, reach).select(pairs.columns)
+    # Without an agreeing title or address, a sparsely described site would join all its neighbours into one place.
+    late_pairs = late_pairs.where((_agreement("title") > 0) | (_agreement("address") > 0))
+    confirmed = pairs.union(late_pairs).where((F.col("poi_uuid") != F.col("partner.poi_uuid")) & is_match)
+    both_ways = "stack(2, poi_uuid, partner.poi_uuid, partner.poi_uuid, poi_uuid) AS (src, dst)"
     return confirmed.selectExpr(both_ways, "rule_no")
 
 
