@@ -105,6 +105,7 @@ def vanished_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, field by field and without loading them, how the waiting documents differ from the stored ones."""
     incoming = versions.newest_copies(extract.screen(waiting_documents(spark, data_dir)), "doc")
-    pairs = stored_sites(spark, data_dir).select("poi_uuid", "raw_json").join(incoming, "poi_uuid")
+    # Documents compress so well that Spark would take a table of them for small, and broadcast it.
+    pairs = stored_sites(spark, data_dir).select("poi_uuid", "raw_json").hint("merge").join(incoming, "poi_uuid")
     objects = with_parsed(pairs.where("raw_json != doc"), "raw_json").where(parsed().is_object())
     return leaf_differences(objects.selectExpr("poi_uuid", "raw_json AS old", "doc AS new"), ["poi_uuid"])
