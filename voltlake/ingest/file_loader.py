@@ -17,7 +17,7 @@ from voltlake.operators.upsert import Loads, count_actions, last_changes, plan_u
 from voltlake.schemas import CONNECTIONS, SITES
 from voltlake.sources.landing import FILE_KEY, LandingZone
 from voltlake.storage.warehouse import Staged, Warehouse
-from voltlake.storage.workspace import cached, materialize, together
+from voltlake.storage.workspace import materialize, materialized, together
 
 # A placeholder UUID may come in every file, so one key's loads are compared in blocks.
 _FILE_LOADS = Loads("load_no", block=65_536)
@@ -42,7 +42,7 @@ def load_files(warehouse: Warehouse, zone: LandingZone, listing: DataFrame, load
 
     opened = zone.open(number_rows(listing, ["modified_at", *FILE_KEY], "load_no"))
     documents = extract.well_formed(opened.elements.select(*FILE_KEY, "load_no", "pos", "doc"))
-    with cached(extract.screen(documents)) as screened:
+    with materialized(extract.screen(documents)) as screened:
         refused = screened.where("reason = 'country_too_long'").selectExpr("load_no", "true AS refused").distinct()
         accepted = screened.join(refused, "load_no", "left_anti")
         rejected, (sites, site_counts), (connections, connection_counts) = together(

@@ -19,7 +19,7 @@ from voltlake.operators.ranking import Precedence, keep_first
 from voltlake.operators.upsert import COUNT_NAMES, Loads, after_load, as_changes, count_actions, plan_upsert
 from voltlake.schemas import CONNECTIONS, SITE_VALUES, SITES, Table, columns
 from voltlake.storage.warehouse import Staged, Warehouse
-from voltlake.storage.workspace import cached, materialize, scratch, together
+from voltlake.storage.workspace import materialize, materialized, scratch, together
 
 # ``origin`` locates a document, as a JSON object of the columns that its load ordered documents by.
 QUARANTINE = Table(
@@ -91,7 +91,7 @@ def split_documents(
     """Parse documents once, into staged rejects and the written batches of sites and of connections."""
     origin = [*load_columns, *precedence.columns]
     needed = [name for name in documents.columns if name in (*origin, "doc", extract.WELL_FORMED)]
-    with cached(extract.screen(documents.select(*needed))) as screened:
+    with materialized(extract.screen(documents.select(*needed))) as screened:
         return together(
             warehouse.spark,
             lambda: stage_rejects(warehouse, screened, origin),

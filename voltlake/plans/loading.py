@@ -19,7 +19,7 @@ from voltlake.schemas import CONNECTION_VALUES, CONNECTIONS, SITES
 from voltlake.sources.landing import FILE_KEY, restored_zone
 from voltlake.sources.tables import OverWarehouse, read_table, stored_connections, waiting_documents
 from voltlake.storage.warehouse import Warehouse, no_rows
-from voltlake.storage.workspace import cached, materialize, together
+from voltlake.storage.workspace import materialize, materialized, together
 
 # The time that jobs stamp on new rows unless they are given one; fixed, so that results can be repeated.
 LOAD_TIME = datetime(2025, 5, 1)
@@ -49,7 +49,7 @@ def ingest_connections(
     """Upsert the connections of the waiting documents by site and connection id, keeping stored ids."""
     warehouse = inherited_warehouse(spark, data_dir, work_dir)
     origin = extract.NEWEST_COPY.columns
-    with cached(extract.screen(waiting_documents(spark, data_dir).select(*origin, "doc"))) as screened:
+    with materialized(extract.screen(waiting_documents(spark, data_dir).select(*origin, "doc"))) as screened:
         rejected, batch = together(
             spark,
             partial(loader.stage_rejects, warehouse, screened, origin),
