@@ -11,6 +11,7 @@ from voltlake.jobs import all_jobs
 
 LOADS = [
     "incremental_ingest",
+    "ingest_connections",
 ]
 
 
