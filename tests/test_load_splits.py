@@ -12,6 +12,7 @@ from voltlake.jobs import all_jobs
 LOADS = [
     "incremental_ingest",
     "ingest_connections",
+    "ingest_documents",
 ]
 
 
