@@ -13,6 +13,7 @@ LOADS = [
     "incremental_ingest",
     "ingest_connections",
     "ingest_documents",
+    "load_and_serve",
 ]
 
 
