@@ -14,6 +14,7 @@ LOADS = [
     "ingest_connections",
     "ingest_documents",
     "load_and_serve",
+    "replay_runs",
 ]
 
 
