@@ -70,9 +70,8 @@ def open_arrays(root: str, files: DataFrame, path: Column, range_bytes: int = RA
     # Only the elements of a file in several parts depend on what other tasks found.
     is_whole = F.expr("_start = 0 AND _end IS NULL")
     good_parts = verdicts.where((F.col("status") == OK) & ~is_whole).select("_path", "_start", "_first_pos")
-    found = rows.where("status IS NULL")
-    elements = found.where(is_whole).withColumn("_first_pos", F.lit(0))
-    elements = elements.unionByName(found.where(~is_whole).join(materialize(good_parts), ["_path", "_start"]))
+    found = rows.where("status IS NULL").join(materialize(good_parts), ["_path", "_start"], "left")
+    elements = found.where(is_whole | F.isnotnull("_first_pos")).fillna({"_first_pos": 0})
     return OpenedArrays(
         verdicts.where("_start = 0").select(*listed, "n_bytes", "status", "n_docs"),
         elements.select(*listed, F.expr("int(_first_pos + pos) AS pos"), *Element._fields),
