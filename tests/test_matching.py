@@ -3,6 +3,7 @@ import random
 from datetime import timedelta
 
 from tests.support import T0, by_key, numbered, tuples, write_tables
+from voltlake.operators.spatial import BoxIndex
 from voltlake.plans.network import match_duplicate_sites
 from voltlake.storage.warehouse import Warehouse
 
@@ -101,3 +102,19 @@ def test_planted_duplicates_are_found_among_close_neighbours(spark, tmp_path):
     merged = set(tuples(matches.where("poi_uuid != place_uuid"), "poi_uuid", "place_uuid"))
     assert len(merged & planted) >= 0.95 * len(merged)
     assert len(merged & planted) >= 0.9 * len(planted)
+
+
+def test_only_keys_with_an_equal_nearby_are_indexed(spark, tmp_path, monkeypatch):
+    build, indexed = BoxIndex.build, set()
+
+    def recording(points, *arguments, **options):
+        indexed.update(row.spot for row in points.select("spot").collect())
+        return build(points, *arguments, **options)
+
+    monkeypatch.setattr(BoxIndex, "build", recording)
+    street = [entry(f"lone{n}", 1, 400 * n, address=f"{n} Mill Road", operator="Volt") for n in range(30)]
+    pairs = [entry(f"{name}{town}", town, 37 * town + 24 * n) for town in range(2, 42) for n, name in enumerate("ab")]
+    matches = match_duplicate_sites(spark, write_tables(tmp_path, stored_pois=street + pairs))
+    expected = {row["poi_uuid"]: row["poi_uuid"].replace("b", "a") for row in street + pairs}
+    assert by_key(matches, "poi_uuid", "place_uuid") == expected
+    assert indexed == {row["poi_uuid"] for row in pairs}

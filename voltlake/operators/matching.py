@@ -21,7 +21,7 @@ from voltlake.functions import geo
 from voltlake.functions.geo import POSITION
 from voltlake.operators.graph import connected_components
 from voltlake.operators.joins import skew_join
-from voltlake.operators.proximity import chain_points, not_alone
+from voltlake.operators.proximity import chain_points, not_alone, not_alone_in_layer
 from voltlake.operators.spatial import BoxIndex
 from voltlake.storage.workspace import materialize, spread
 
@@ -163,6 +163,8 @@ def _chains(keyed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every ``chain`` of two or more sites that a site's keys put it in."""
     # Measuring each key's positions in units of its rule's distance lets one search serve all rules.
     unit = F.lit([geo.chord_m(rule.within_m) for rule in rules])[F.col("rule_no")]
+    # Most keys have no equal within their rule's distance, and need no place in the index.
+    keyed = materialize(not_alone_in_layer(keyed, "key", unit))
     spots = (
         keyed.groupBy("rule_no", "key", *POSITION)
         .agg(F.expr("min(poi_uuid) AS spot"), F.expr("count(*) AS n_sites"))

@@ -37,18 +37,29 @@ def _cube(side: float) -> Column:
     return F.concat_ws(",", *(F.floor(F.col(axis) / side) for axis in SPACE))
 
 
-def not_alone(sites: DataFrame, within_m: float) -> DataFrame:
-    """The located sites but for most of those that have no other within ``within_m``.
+def _sharing_a_cube(points: DataFrame, name: str, chord: Column, *layer: str) -> DataFrame:
+    """The column ``name`` of all points with another of their ``layer`` within ``chord``, and of few others.
 
     Of four grids, each shifted by a quarter cube along every axis, at most one per axis can part two
     points that are under a quarter cube apart. Any such pair therefore shares a cube in some grid.
     """
-    side = 4.01 * geo.chord_m(within_m)
-    cube = ", ".join(f"floor({axis} / {side!r}D + grid / 4)" for axis in SPACE)
-    grids = sites.withColumns(geo.cartesian()).withColumn("grid", F.expr("explode(sequence(0, 3))"))
-    cubes = grids.selectExpr("poi_uuid", f"xxhash64(grid, {cube}) AS cube")
-    sharing = skew_join(cubes, cubes.groupBy("cube").count().where("count > 1"), "cube", "left_semi")
-    return sites.join(sharing, "poi_uuid", "left_semi")
+    scaled = points.withColumns({axis: value / (4.01 * chord) for axis, value in geo.cartesian().items()})
+    cube = F.xxhash64("grid", *layer, *(F.expr(f"floor({axis} + grid / 4)") for axis in SPACE))
+    cubes = scaled.withColumn("grid", F.expr("explode(sequence(0, 3))")).select(name, cube.alias("cube"))
+    return skew_join(cubes, cubes.groupBy("cube").count().where("count > 1"), "cube", "left_semi").select(name)
+
+
+def not_alone(sites: DataFrame, within_m: float) -> DataFrame:
+    """The located sites but for most of those that have no other within ``within_m``."""
+    return sites.join(_sharing_a_cube(sites, "poi_uuid", F.lit(geo.chord_m(within_m))), "poi_uuid", "left_semi")
+
+
+def not_alone_in_layer(points: DataFrame, layer: str, chord: Column) -> DataFrame:
+    """The located points but for most of those with no other of their ``layer`` within that layer's ``chord``."""
+    # Spots that share a hash are kept together, which loses none.
+    spots = points.withColumn("_spot", F.xxhash64(layer, *POSITION))
+    sharing = _sharing_a_cube(spots, "_spot", chord, layer).distinct()
+    return skew_join(spots, sharing, "_spot", "left_semi").drop("_spot")
 
 
 def _in_range(pairs: pa.RecordBatch, radius: float) -> Iterator[tuple[slice, slice, np.ndarray]]:
