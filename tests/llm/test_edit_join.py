@@ -1,8 +1,12 @@
 import random
 
-from tests.llm.corpora import prose
+import pyarrow as pa
+import pytest
+
+from tests.llm.corpora import prose, smallest_reachable, with_replaced, words
 from tests.support import physical_plan, tuples
 from voltlake.llm import edit_join
+from voltlake.llm.edit_distance import edit_distances
 from voltlake.llm.frames import store
 
 
@@ -24,3 +28,42 @@ def test_each_tile_is_a_task_that_reads_its_blocks_without_a_shuffle(spark, monk
     assert sum(n_tasks for _, n_tasks in searches) > 4
     for plan, n_tasks in searches:
         assert "Exchange" not in plan and n_tasks == plan.count("MapInArrow")
+
+
+@pytest.mark.parametrize("blocks_per_tile, n_tiles", [(32, 8), (3, 15)])
+def test_a_tile_reads_many_blocks_past_one(spark, monkeypatch, blocks_per_tile, n_tiles):
+    branches = []
+
+    def recording(frame, **layout):
+        branches.append(physical_plan(frame).count("MapInArrow"))
+        return store(frame, **layout)
+
+    monkeypatch.setattr(edit_join, "store", recording)
+    monkeypatch.setattr(edit_join, "_BLOCKS_PER_TILE", blocks_per_tile)
+    rng = random.Random(8)
+    originals = [prose(rng, 20)[:60] for _ in range(100)]
+    rows = [(text, 60, n) for n, text in enumerate(originals + [f"{text[1:]}q" for text in originals])]
+    texts = store(spark.createDataFrame(rows, "text string, size int, label long"))
+    links = edit_join.missing_links(texts, 0.85, block_chars=3101)
+    assert tuples(links.distinct()) == [(n, n + 100) for n in range(100)]
+    assert sum(branches) == n_tiles
+
+
+@pytest.mark.parametrize("block_comes_first", [True, False])
+def test_a_tile_links_a_crowd_and_lone_pairs_as_all_pairs_would(monkeypatch, block_comes_first):
+    monkeypatch.setattr(edit_join, "_BATCH_TEXTS", 4)
+    rng = random.Random(9)
+    sources = [words(rng, 16)] * 120 + [words(rng, 16) for _ in range(30)] * 2
+    texts = sorted((" ".join(with_replaced(rng, source, rng.randint(1, 2))) for source in sources), key=len)
+    rows = [{"text": text, "size": len(text), "label": n, "is_indexed": n < 100} for n, text in enumerate(texts)]
+    batches = pa.Table.from_pylist(rows if block_comes_first else rng.sample(rows, len(rows))).to_batches(7)
+    found = pa.Table.from_batches(edit_join._tile_edges(0.85, 100, True, iter(batches)))
+    edges = {frozenset(edge.values()) for edge in found.to_pylist()}
+
+    def is_link(a, b):
+        budget = 15 * len(texts[max(a, b)]) // 100
+        return min(a, b) < 100 and edit_distances(texts[a], texts[b], anchored=True)[-1] <= budget
+
+    expected = smallest_reachable(range(len(texts)), is_link)
+    assert 30 < len(set(expected.values())) < 150
+    assert smallest_reachable(range(len(texts)), lambda a, b: frozenset((a, b)) in edges) == expected
