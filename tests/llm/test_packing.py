@@ -1,17 +1,19 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpora import ODD_ROWS, corpus, prose, tokenizer_path
 from tests.support import by_key, read_rows
 from voltlake.llm import queries
-from voltlake.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from voltlake.llm.packing import Encoder, assemble_sequences, cut_pieces, pack_pieces
 from voltlake.llm.packing_plan import nonnegative_repeats, plan_packing
 
 
@@ -82,3 +84,31 @@ def test_the_sample_is_packed_with_under_one_percent_of_padding(spark, sample_di
     for piece in pieces:
         assert piece.doc_tokens == len(ids[piece.doc_id])
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))
+
+
+def test_spellings_of_one_stem_are_not_each_sent_through_the_tokenizer(monkeypatch):
+    encoder, sent = Encoder(Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")).to_str()), []
+    whole_ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: sent.extend(text.split()) or whole_ids(text))
+    encoder(pa.array(["river River RIVER river, River. river!!! rivière", "rivière river?"]))
+    assert sent == ["rivière"]
+
+
+@pytest.mark.parametrize("variant", ["plain", "cased", "marks attached", "added word"])
+def test_the_encoder_gives_the_ids_of_the_library(variant):
+    rng, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    if variant == "cased":
+        tokenizer.normalizer = normalizers.NFC()
+    elif variant == "marks attached":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    elif variant == "added word":
+        tokenizer.add_tokens(["koba"])
+    encoder = Encoder(tokenizer.to_str())
+    assert encoder.by_stem == (variant == "plain")
+    # The garbled texts are made up for the test.
+    parts = [*punctuation, *"sStd7éİΣ漢😀\u0301\u0338\x00\x1c\x85\xa0\n\t", "'s", "'LL", "<|endoftext|>"]
+    parts += [" ", " ", "ko", "Ba", "ba"] * 10
+    for n_texts in (2000, 1, 2000):
+        texts = ["", *("".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(n_texts - 1))]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(pa.array(texts))]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
