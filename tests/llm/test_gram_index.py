@@ -1,10 +1,12 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import prose
+from voltlake.llm import gram_index
 from voltlake.llm.edit_distance import edit_distances
 from voltlake.llm.gram_index import GramIndex
 
@@ -43,3 +45,32 @@ def test_few_unrelated_texts_are_candidates():
     block, strangers = ([prose(rng, 50)[:200] for _ in range(2000)] for _ in range(2))
     rows, _, crowded = index_of(block).candidates(pa.array(strangers), 200, 30)
     assert len(rows) + len(crowded) * len(block) < 0.01 * len(block) * len(strangers)
+
+
+@pytest.mark.parametrize("share", [0.02, 0.15, 0.3])
+def test_no_text_is_missed_when_many_are_asked_at_once(share):
+    rng = random.Random(3)
+    for length in [*range(20, 130, 3), 300]:
+        texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzéж漢😀", k=length)) for _ in range(120)]
+        budget = max(int(share * length), 1)
+        pairs = sorted(enumerate(edited(rng, text, budget) for text in texts), key=lambda pair: len(pair[1]))
+        rows, others, crowded = index_of([other for _, other in pairs]).candidates(pa.array(texts), length, budget)
+        expected = {(row, other) for other, (row, _) in enumerate(pairs) if row not in crowded}
+        assert len(expected) > 100 and expected <= set(zip(rows.tolist(), others.tolist()))
+
+
+def test_pieces_get_the_cheapest_places_that_do_not_overlap():
+    costs, weights = np.random.default_rng(4).integers(0, 9, (14, 50)), np.array([1, 3, 2])
+    disjoint = [places for places in combinations(range(14), 3) if min(np.diff(places)) >= 4]
+    for text, places in zip(costs.T, gram_index._cheapest_places(costs, 4, weights), strict=True):
+        assert tuple(places) in disjoint
+        assert text[places] @ weights == (text[np.array(disjoint)] @ weights).min()
+
+
+def test_the_index_is_not_built_again_and_again_as_texts_grow(monkeypatch):
+    rng, built, postings = random.Random(5), [], gram_index._Postings
+    monkeypatch.setattr(gram_index, "_Postings", lambda *parts: built.append(parts) or postings(*parts))
+    index = index_of([prose(rng, 90)[:340] for _ in range(20)])
+    for length in range(340, 400):
+        index.candidates(pa.array([prose(rng, 90)[:length]]), length, 15 * length // 100)
+    assert len(built) == 1
