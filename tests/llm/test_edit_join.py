@@ -67,3 +67,16 @@ def test_a_tile_links_a_crowd_and_lone_pairs_as_all_pairs_would(monkeypatch, blo
     expected = smallest_reachable(range(len(texts)), is_link)
     assert 30 < len(set(expected.values())) < 150
     assert smallest_reachable(range(len(texts)), lambda a, b: frozenset((a, b)) in edges) == expected
+
+
+def test_texts_are_dealt_into_blocks_without_python_workers(spark, monkeypatch):
+    plans = []
+
+    def recording(frame, **layout):
+        plans.append(physical_plan(frame))
+        return store(frame, **layout)
+
+    monkeypatch.setattr(edit_join, "store", recording)
+    texts = store(spark.createDataFrame([("one line", 8, 1), ("one lane", 8, 2)], "text string, size int, label long"))
+    assert tuples(edit_join.missing_links(texts, 0.85).distinct()) == [(1, 2)]
+    assert "LocalTableScan" in plans[0] and "ExistingRDD" not in plans[0]
