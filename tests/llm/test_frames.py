@@ -3,6 +3,7 @@ import sys
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from voltlake.llm.frames import limit_buffers, map_batches, map_texts
@@ -37,3 +38,16 @@ def test_vectored_reads_are_off_unless_the_session_asks_for_them(spark, prefix,
         session.conf.set(prefix + name, "true")
     limit_buffers(session)
     assert session.conf.get(name, None) == expected
+
+
+@pytest.mark.parametrize("chosen_rows, n_batches", [(None, 16), (2048, 2)])
+def test_a_scan_decodes_few_texts_at_a_time_unless_the_session_asks_for_more(spark, tmp_path, chosen_rows, n_batches):
+    session, path = spark.newSession(), str(tmp_path / "texts.parquet")
+    if chosen_rows:
+        session.conf.set("spark.sql.parquet.columnarReaderBatchSize", chosen_rows)
+    limit_buffers(session)
+    pq.write_table(pa.table({"text": [f"text {n}" for n in range(4096)]}), path)
+    texts = session.read.parquet(path)
+    assert len(texts.collect()) == 4096
+    decoding = texts._jdf.queryExecution().executedPlan().child()
+    assert decoding.metrics().apply("numInputBatches").value() == n_batches
