@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from voltlake.llm.frames import limit_buffers, map_batches, map_texts
+from voltlake.llm.frames import limit_buffers, map_batches, map_texts, store
 
 
 @pytest.mark.parametrize("by_text", [True, False])
@@ -51,3 +51,13 @@ def test_a_scan_decodes_few_texts_at_a_time_unless_the_session_asks_for_more(spa
     assert len(texts.collect()) == 4096
     decoding = texts._jdf.queryExecution().executedPlan().child()
     assert decoding.metrics().apply("numInputBatches").value() == n_batches
+
+
+def test_the_application_gives_back_freed_memory_when_it_stores_a_table(spark):
+    def resident_mb():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    surviving_blocks = [b"x" * 50_000 for _ in range(4000)][99::100]
+    before = resident_mb()
+    assert store(spark.range(len(surviving_blocks))).count() == 40
+    assert resident_mb() < before - 100

@@ -3,6 +3,7 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, corpus, last_row_of_distances, long_text, prose, smallest_reachable
 from tests.support import by_key, tuples
@@ -93,3 +94,14 @@ def test_odd_rows_spelling_blank_lines_and_long_lines(spark):
 def test_documents_that_lose_every_line_are_dropped(spark):
     docs = corpus(spark, [(1, "a\nb"), (2, "b\n\na"), (3, ""), (4, "a\nc")], "n_removed")
     assert tuples(drop_repeated_lines(docs)) == [(1, "a\nb", "n_removed"), (3, "", "n_removed"), (4, "c", "n_removed")]
+
+
+def test_lines_and_their_groups_are_not_broadcast(spark, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda lookup: sizes.append(lookup.count()) or broadcast(lookup))
+    rng = random.Random(7)
+    # The lines are made up for the test, and have nothing in common but their length.
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(100)]
+    found = repeated_lines(corpus(spark, enumerate(lines * 2)))
+    assert tuples(found, "doc_id", "kept_doc_id") == [(n + 100, n) for n in range(100)]
+    assert max(sizes) <= 1
